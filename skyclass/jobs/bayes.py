@@ -11,7 +11,6 @@ from skyclass.operators.bayes import NaiveBayes
 from skyclass.operators.splitting import SEED, fold_of
 from skyclass.operators.tuning import cross_validate_bayes
 from skyclass.plans.experiment import with_sizes
-from skyclass.sources.tables import local_table
 from skyclass.sources.workspace import Output
 
 
@@ -31,24 +30,18 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_only_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the held-out rows without leakage: bounds and ranges come from the training rows alone.
 
-    The test rows keep their outliers. Their accuracy and weighted F1 are stored as a report.
+    The test rows keep their outliers. Stores the predictions, and their accuracy and weighted F1.
     """
+    output = Output.open(spark, output_dir, "train_only_preparation")
     holdout = held_out_history(spark, data_dir, fit_on="train")
     scored = NaiveBayes.fit(holdout.train, holdout.layout).predict(holdout.test)
-    scores = evaluation.metrics(evaluation.count_cells(scored, CLASS))
-    Output.open(spark, output_dir, "train_only_preparation").table("reports/scores", scores)
-    return scored.select(HISTORY.key, CLASS, "predicted")
+    predictions = output.table("predictions", scored.select(HISTORY.key, CLASS, "predicted"))
+    output.table("reports/scores", evaluation.metrics(evaluation.count_cells(predictions, CLASS)))
+    return predictions
 
 
 def naive_bayes_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Score each fold with a model trained on the others, for a steadier estimate than one split gives."""
     prepared = prepared_history(spark, data_dir, SEED)
     rows = prepared.rows.withColumn("fold", F.expr(fold_of(folds)))
-    cells = cross_validate_bayes(rows, prepared.layout, "fold", folds)
-    tested = {row.fold: row for row in evaluation.metrics(cells, ["fold"]).collect()}
-    total = sum(row.n for row in tested.values())
-    report = [
-        (fold, total - row.n, row.n, row.accuracy, row.f1) if (row := tested.get(fold)) else (fold, total, 0, None, None)
-        for fold in range(folds)
-    ]
-    return with_sizes(local_table(spark, report, "fold int, n_train bigint, n bigint, accuracy double, f1 double"), ["fold"])
+    return with_sizes(cross_validate_bayes(rows, prepared.layout, "fold", folds), ["fold"])

@@ -76,12 +76,17 @@ def wide_sigma_filter(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def sigma_filter_per_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Remove outliers within each class, so that heavy rain is not judged by the bounds of dry days."""
+    """Remove outliers within each class, so that heavy rain is not judged by the bounds of dry days.
+
+    Stores the survivors, and each class's rows before and after.
+    """
     complete = _complete_history(spark, data_dir)
     outliers = fit_group_sigma_filter(complete, FEATURES, [CLASS])
-    report = class_survival(outliers.with_bounds(complete), CLASS, outliers.keeps)
-    Output.open(spark, output_dir, "sigma_filter_per_class").table("reports/class_counts", report)
-    return outliers.transform(complete)
+    tables = {
+        "survivors": outliers.transform(complete),
+        "reports/class_counts": class_survival(outliers.with_bounds(complete), CLASS, outliers.keeps),
+    }
+    return Output.open(spark, output_dir, "sigma_filter_per_class").tables(tables)["survivors"]
 
 
 def sigma_width_sweep(spark: SparkSession, data_dir: str, widths: Sequence[float] = WIDTHS) -> DataFrame:

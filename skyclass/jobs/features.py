@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.jobs.weather import CLASS, FEATURES, HISTORY, READINGS, cleaned_history, mast_days, monthly, prepared_history
+from skyclass.jobs.weather import (
+    CLASS,
+    FEATURES,
+    HISTORY,
+    cleaned_history,
+    mast_days,
+    prepared_history,
+    usable_readings,
+)
 from skyclass.layout import feature_columns
 from skyclass.operators import scaling, vectors
-from skyclass.operators.cleaning import drop_missing, has_features
+from skyclass.operators.cleaning import drop_missing
 from skyclass.operators.labels import index_label
 from skyclass.operators.splitting import SEED, WEIGHTS, split
 from skyclass.parallel import concurrently
@@ -31,11 +39,11 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def apply_saved_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the history's ranges and class numbers, and apply them unchanged to the new readings."""
-    path = Output.open(spark, output_dir, "apply_saved_features").path("feature_model")
-    FeatureModel.fit(prepared_history(spark, data_dir)).save(spark, path)
-    readings = monthly(read_table(spark, data_dir, "incoming_readings")).where(has_features(READINGS))
-    return FeatureModel.load(spark, path).transform(readings.select(*READINGS.columns).distinct()).drop(CLASS)
+    """Save the history's ranges and class numbers, apply them unchanged to the new readings, and store those."""
+    output = Output.open(spark, output_dir, "apply_saved_features")
+    FeatureModel.fit(prepared_history(spark, data_dir)).save(spark, output.path("feature_model"))
+    saved = FeatureModel.load(spark, output.path("feature_model"))
+    return output.table("readings", saved.transform(usable_readings(spark, data_dir)).drop(CLASS))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from skyclass.layout import feature_columns
 from skyclass.operators import profiling
 from skyclass.operators.cleaning import deduplicate
 from skyclass.operators.joins import join_null_safe, lookup
-from skyclass.operators.outliers import fit_sigma_filter
 from skyclass.operators.trees import MAX_BINS
 from skyclass.plans.preparation import COMPLETE, DistinctRows
 from skyclass.sources.tables import read_table
@@ -44,7 +43,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = history(spark, data_dir)
     distinct = DistinctRows.of(rows, HISTORY, carry=[LOCATION])
-    outliers = fit_sigma_filter(distinct.complete, FEATURES)
+    outliers = distinct.without_outliers().outliers
     stages = {"n_distinct": "true", "n_complete": COMPLETE, "n_kept": f"{COMPLETE} AND {outliers.keeps}"}
     left = distinct.everything.groupBy(LOCATION).agg(
         *(F.expr(f"count_if({reached}) AS {name}") for name, reached in stages.items())

@@ -12,8 +12,7 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from skyclass.jobs.weather import CLASS, DATE, MEASUREMENTS, UNKEYED, monthly
 from skyclass.operators import csv_lines
-from skyclass.parallel import concurrently
-from skyclass.plans.experiment import previews, run_experiment
+from skyclass.plans.experiment import classify_and_report
 from skyclass.plans.preparation import clean, hold_out
 from skyclass.sources import files
 from skyclass.sources.csv_files import read_csv_lines
@@ -81,14 +80,6 @@ def classify_csv_end_to_end(spark: SparkSession, source: str, output_dir: str |
     """
     output = Output.open(spark, output_dir, "classify_csv_end_to_end")
     loaded = _typed_rows(spark, source)
-    holdout = hold_out(monthly(loaded), UNKEYED)
-    experiment = concurrently(
-        spark,
-        {
-            "experiment": lambda: run_experiment(holdout),
-            "stages": lambda: output.tables({**holdout.prepared.cleaned.reports(), **previews(loaded, holdout)}),
-        },
-    )["experiment"]
-    reports = output.tables(experiment.reports())
+    reports = classify_and_report(hold_out(monthly(loaded), UNKEYED), output, loaded)
     scores = reports["reports/scores"].select("model", F.expr("n_train + n_test AS n_prepared"), "accuracy", "f1")
     return reports["reports/confusion_matrices"].join(scores, "model")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyclass.layout import SCALED_SUFFIX, Layout
 from skyclass.operators.bayes import NaiveBayes
-from skyclass.operators.cleaning import as_doubles, date_to_month
+from skyclass.operators.cleaning import as_doubles, date_to_month, has_features
 from skyclass.operators.splitting import SEED
 from skyclass.plans.preparation import Cleaned, Holdout, Prepared, clean, hold_out, prepare
 from skyclass.sources.tables import local_table, read_table
@@ -43,6 +43,12 @@ def held_out_history(spark: SparkSession, data_dir: str, fit_on: str = "all") ->
     return hold_out(history(spark, data_dir), HISTORY, fit_on, seed=SEED)
 
 
+def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new readings that have all their features, labelled or not, each once."""
+    readings = monthly(read_table(spark, data_dir, "incoming_readings"))
+    return readings.where(has_features(READINGS)).select(*READINGS.columns).distinct()
+
+
 def mast_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layout]:
     """The wide table, with the month for the date and the measurements as doubles, and its layout."""
     rows = monthly(read_table(spark, data_dir, "mast_days"))
@@ -62,4 +68,5 @@ def bayes_parameters(spark: SparkSession, model: NaiveBayes) -> DataFrame:
         for name, n_rows, prior, weights in model.parameters()
         for feature, weight in zip(model.features, weights)
     ]
-    return local_table(spark, rows, f"{CLASS} string, feature string, n_rows bigint, log_prior double, log_weight double")
+    schema = f"{CLASS} string, feature string, n_rows bigint, log_prior double, log_weight double"
+    return local_table(spark, rows, schema)

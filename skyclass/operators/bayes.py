@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyclass.functions.sql import double, quoted
@@ -45,12 +45,12 @@ class NaiveBayes:
 
     @classmethod
     def fit(cls, rows: DataFrame, layout: Layout, smoothing: float = SMOOTHING) -> NaiveBayes:
-        return cls(layout.features, {}, smoothing).plus(class_sums(rows, layout))
+        return cls(layout.features, {}, smoothing).plus(collect_classes(class_sums(rows, layout)))
 
-    def plus(self, sums: DataFrame) -> NaiveBayes:
-        """The model that has also learned the rows behind ``sums``, a result of ``class_sums``."""
+    def plus(self, sums: Iterable[Row]) -> NaiveBayes:
+        """The model that has also learned the rows behind ``sums``, which are rows of ``class_sums``."""
         counts = dict(self.counts)
-        for name, n_rows, totals in collect_classes(sums):
+        for *_, name, n_rows, totals in sums:
             added = [n_rows, *totals]
             counts[name] = [a + b for a, b in zip(counts.get(name, [0] * len(added)), added)]
         check_class_count(len(counts))
@@ -106,14 +106,10 @@ class GroupNaiveBayes:
     models: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, layout: Layout, by: Sequence[str], smoothing: float = SMOOTHING) -> GroupNaiveBayes:
-        return cls.from_sums(class_sums(rows, layout, by), layout, by, smoothing)
-
-    @classmethod
-    def from_sums(
-        cls, sums: DataFrame, layout: Layout, by: Sequence[str], smoothing: float = SMOOTHING
+    def fit(
+        cls, rows: DataFrame, layout: Layout, by: Sequence[str], smoothing: float = SMOOTHING
     ) -> GroupNaiveBayes:
-        sums = stage(sums)
+        sums = stage(class_sums(rows, layout, by))
         check_class_count(sums.groupBy(*by).count().agg(F.max("count")).first()[0] or 0)
         total = f"aggregate(sums, {double(smoothing * len(layout.features))}, (total, x) -> total + x)"
         # The prior's denominator is the same for all classes of a group, and so changes no prediction.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
@@ -28,11 +29,12 @@ def index_label(rows: DataFrame, target: str, by: Sequence[str] = (), out: str =
     return lookup(rows, number_classes(rows, target, by, out), [*by, target], "left")
 
 
-def collect_classes(per_class: DataFrame) -> list[Row]:
-    """Fetch a table of one row per class, refusing more classes than a model can hold."""
-    classes = per_class.orderBy(per_class.columns[0]).limit(MAX_MODEL_CLASSES + 1).collect()
-    check_class_count(len(classes))
-    return classes
+def collect_classes(per_class: DataFrame, n_groups: int = 1) -> list[Row]:
+    """Fetch a table of one row per group and class, refusing more classes than a model can hold."""
+    # Ordering makes the limit a single job that keeps a bounded heap in each task.
+    rows = per_class.orderBy(per_class.columns[0]).limit(n_groups * MAX_MODEL_CLASSES + 1).collect()
+    check_class_count(math.ceil(len(rows) / n_groups))
+    return rows
 
 
 def check_class_count(n_classes: int) -> None:

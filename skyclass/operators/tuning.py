@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.functions.sql import quoted
 from skyclass.layout import Layout
-from skyclass.operators.bayes import GroupNaiveBayes, class_sums
-from skyclass.operators.evaluation import count_cells
+from skyclass.operators.bayes import NaiveBayes, class_sums
+from skyclass.operators.evaluation import count_cells, metrics
+from skyclass.operators.labels import collect_classes
 from skyclass.operators.trees import TreeModel
+from skyclass.sources.tables import local_table
 
 
 def accuracy_by_depth(tree: TreeModel, rows: DataFrame, target: str, depths: Sequence[int]) -> dict[int, float | None]:
@@ -68,17 +72,16 @@ def cells_by_forest_size(forest: TreeModel, rows: DataFrame, target: str, sizes:
 
 
 def cross_validate_bayes(rows: DataFrame, layout: Layout, fold: str, folds: int) -> DataFrame:
-    """The cells, per value of the column ``fold``, of naive Bayes trained on the other folds.
+    """Per value of the column ``fold``: ``n_train`` and the metrics of a model trained on the other folds.
 
-    One pass sums each fold; a fold's model is then the sum of the others.
+    One pass sums every fold, and a fold's model is the sum of the others.
     """
-    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col(fold)))
-    added = ", ".join(f"sum(sums[{i}])" for i in range(len(layout.features)))
-    sums = (
-        class_sums(rows, layout, [fold])
-        .withColumn(fold, others)
-        .groupBy(fold, layout.target)
-        .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"array({added}) AS sums"))
-    )
-    models = GroupNaiveBayes.from_sums(sums, layout, [fold])
-    return count_cells(models.predict(rows), layout.target, by=[fold])
+    spark = rows.sparkSession
+    sums = collect_classes(class_sums(rows, layout, [fold]), folds)
+    scored, sizes = [], []
+    for number in range(folds):
+        others = [row for row in sums if row[fold] != number]
+        scored.append(NaiveBayes(layout.features, {}).plus(others).predict(rows.where(F.col(fold) == number)))
+        sizes.append((number, sum(row.n_rows for row in others)))
+    cells = count_cells(reduce(DataFrame.unionByName, scored), layout.target, by=[fold])
+    return local_table(spark, sizes, f"{quoted(fold)} int, n_train bigint").join(metrics(cells, [fold]), fold, "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,8 @@ MAX_THREADS = 8
 
 
 def concurrently(spark: SparkSession, actions: Mapping[K, Callable[[], V]]) -> dict[K, V]:
-    """Run each action in a thread that keeps the caller's job group, and return the results by name."""
+    """Run each action in a thread that keeps the caller's context and job group; return the results by name."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(run)) for name, run in actions.items()}
+        running = {name: pool.submit(copy_context().run, inheriting(action)) for name, action in actions.items()}
         return {name: future.result() for name, future in running.items()}

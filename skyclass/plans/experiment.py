@@ -12,9 +12,10 @@ from skyclass.operators import evaluation
 from skyclass.operators.classifiers import KINDS, Classifier, fit_classifiers, score
 from skyclass.operators.profiling import preview
 from skyclass.operators.trees import training_classes
-from skyclass.plans.preparation import Holdout
+from skyclass.parallel import concurrently
+from skyclass.plans.preparation import Holdout, Prepared
 from skyclass.sources.tables import local_table
-from skyclass.sources.workspace import stage
+from skyclass.sources.workspace import Output, stage
 
 
 @dataclass(frozen=True)
@@ -73,9 +74,20 @@ def with_sizes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def previews(loaded: DataFrame, holdout: Holdout) -> dict[str, DataFrame]:
-    """A few rows after each stage, by the names under which jobs store them."""
-    prepared = holdout.prepared
+def classify_and_report(holdout: Holdout, output: Output, loaded: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Run the experiment, store the cleaning reports and the evaluation, and return the latter as stored.
+
+    With ``loaded``, the rows as they were read, a few rows of each stage are stored too.
+    """
+    stages = {} if loaded is None else _previews(loaded, holdout.prepared)
+    steps = {
+        "cleaning": lambda: output.tables({**holdout.prepared.cleaned.reports(), **stages}),
+        "evaluation": lambda: output.tables(run_experiment(holdout).reports()),
+    }
+    return concurrently(output.spark, steps)["evaluation"]
+
+
+def _previews(loaded: DataFrame, prepared: Prepared) -> dict[str, DataFrame]:
     table = prepared.table()
     stages = {
         "loaded": loaded,

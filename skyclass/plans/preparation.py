@@ -58,6 +58,9 @@ class DistinctRows:
     def null_report(self) -> DataFrame:
         return null_counts(self.everything, self.layout.content)
 
+    def without_outliers(self, n_sigma: float = N_SIGMA) -> Cleaned:
+        return Cleaned(self, fit_sigma_filter(self.complete, self.layout.features, n_sigma))
+
 
 @dataclass(frozen=True)
 class Cleaned:
@@ -82,11 +85,13 @@ class Cleaned:
         """What the cleaning found, by the names under which jobs store it."""
         return {"reports/null_counts": self.distinct.null_report(), "reports/class_counts": self.class_report()}
 
+    def scaled(self) -> Prepared:
+        return Prepared(self, MinMaxScaler.fit(self.rows, self.layout.features))
+
 
 def clean(rows: DataFrame, layout: Layout, n_sigma: float = N_SIGMA, seed: int | None = None) -> Cleaned:
     """Remove repeats, incomplete rows and outliers."""
-    distinct = DistinctRows.of(rows, layout, seed=seed)
-    return Cleaned(distinct, fit_sigma_filter(distinct.complete, layout.features, n_sigma))
+    return DistinctRows.of(rows, layout, seed=seed).without_outliers(n_sigma)
 
 
 @dataclass(frozen=True)
@@ -114,8 +119,7 @@ class Prepared:
 
 def prepare(rows: DataFrame, layout: Layout, n_sigma: float = N_SIGMA, seed: int | None = None) -> Prepared:
     """Clean a table, and min-max scale its features over the rows that are left."""
-    cleaned = clean(rows, layout, n_sigma, seed)
-    return Prepared(cleaned, MinMaxScaler.fit(cleaned.rows, layout.features))
+    return clean(rows, layout, n_sigma, seed).scaled()
 
 
 @dataclass(frozen=True)
@@ -152,8 +156,6 @@ def hold_out(
         raise ValueError(f"fit_on is 'all' or 'train', not {fit_on!r}")
     distinct = DistinctRows.of(rows, layout, seed=seed)
     train, _ = sides(distinct.everything, weights)
-    train = DistinctRows(layout, train)
-    cleaned = Cleaned(train, fit_sigma_filter(train.complete, layout.features, n_sigma))
-    prepared = Prepared(cleaned, MinMaxScaler.fit(cleaned.rows, layout.features))
     _, test = sides(distinct.complete, weights)
+    prepared = DistinctRows(layout, train).without_outliers(n_sigma).scaled()
     return Holdout(prepared, prepared.rows, prepared.scaler.transform(test, digits=None, clip=True))

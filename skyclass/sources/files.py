@@ -75,3 +75,4 @@ class TemporaryFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

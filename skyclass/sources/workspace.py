@@ -10,7 +10,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -27,6 +29,7 @@ SMALL_TABLE_BYTES = 8 * 2**20
 log = logging.getLogger(__name__)
 _scratch: dict[str, files.TemporaryFolder] = {}
 _scratch_lock = threading.Lock()
+_block_scratch: ContextVar[files.TemporaryFolder | None] = ContextVar("block_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +45,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in this application's scratch folder, which is removed when the application ends."""
+    """A new path that is removed when the enclosing ``temporary_stages``, or else the application, ends."""
+    if folder := _block_scratch.get():
+        return f"{folder.path}/{uuid4().hex}"
     application = spark.sparkContext.applicationId
     with _scratch_lock:
         if application not in _scratch:
@@ -51,11 +56,18 @@ def scratch_path(spark: SparkSession) -> str:
         return f"{_scratch[application].path}/{uuid4().hex}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove everything staged so far. Results that were not written to an output become unreadable."""
-    with _scratch_lock:
-        folder = _scratch.pop(spark.sparkContext.applicationId, None)
-    if folder:
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stages when it ends, so that a long-lived session does not fill the folder.
+
+    Results have to be stored or collected inside the block.
+    """
+    folder = files.TemporaryFolder(spark, scratch_path(spark))
+    outer = _block_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(outer)
         folder.remove()
 
 

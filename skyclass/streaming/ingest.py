@@ -9,10 +9,12 @@ from skyclass.jobs.uploads import SCHEMA
 from skyclass.jobs.weather import MEASUREMENTS, UNKEYED, monthly
 from skyclass.operators.cleaning import is_complete, replace_columns
 from skyclass.operators.csv_lines import parse_lines
-from skyclass.streaming.runner import Pace, StreamJob
+from skyclass.streaming.runner import Pace, StreamJob, first_copies
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Load CSV lines as typed monthly rows, judging each line alone.
 
     Lines that are no complete record go to the partition ``status=quarantined`` of the same table, with
@@ -33,9 +35,11 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.where("status = 'accepted'").select("line_id", *UNKEYED.content)
 
 
-def stream_clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_clean_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Add each complete, labelled monthly row to a table the first time it is seen."""
     job = StreamJob.open(spark, output_dir, "stream_clean_readings", pace)
     rows = monthly(job.read(data_dir, "incoming_readings")).where(is_complete(UNKEYED)).select(*UNKEYED.content)
     comparable = replace_columns(rows, {name: unsigned_zero(name) for name in MEASUREMENTS})
-    return job.append(comparable.dropDuplicates(), "clean")
+    return job.append(first_copies(comparable), "clean")

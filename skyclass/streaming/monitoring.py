@@ -14,26 +14,26 @@ from skyclass.operators.outliers import SigmaFilter
 from skyclass.operators.profiling import null_counters
 from skyclass.sources import files
 from skyclass.streaming.current_counts import CurrentCounts
-from skyclass.streaming.runner import Pace, StreamJob
+from skyclass.streaming.runner import Pace, StreamJob, first_copies
 
 
-def stream_null_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_null_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep, for each UTC day of arrival, the readings' nulls per column and the incomplete readings."""
     job = StreamJob.open(spark, output_dir, "stream_null_report", pace)
     columns = [DATE, *MEASUREMENTS, CLASS]
     gaps = [*(f"{name} IS NULL" for name in columns), *(f"isnan({name})" for name in MEASUREMENTS)]
     counters = ["count(*) AS n_readings", *null_counters(columns), f"count_if({' OR '.join(gaps)}) AS n_incomplete"]
-    daily = (
-        job.read(data_dir, "incoming_readings")
-        .selectExpr(READINGS.key, f"{utc_day('received_at')} AS received_day", *columns)
-        .dropDuplicates([READINGS.key])
-        .groupBy("received_day")
-        .agg(*map(F.expr, counters))
-    )
+    received_day = f"{utc_day('received_at')} AS received_day"
+    readings = job.read(data_dir, "incoming_readings").selectExpr(READINGS.key, received_day, *columns)
+    daily = first_copies(readings, [READINGS.key]).groupBy("received_day").agg(*map(F.expr, counters))
     return job.keep_current(daily, "daily_nulls")
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_daily_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each provider's accuracy and weighted F1 per UTC day of issue. A late row counts for its own day."""
     job = StreamJob.open(spark, output_dir, "stream_daily_metrics", pace)
     by = [PROVIDER, "issued_day"]
@@ -41,16 +41,18 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
         job.read(data_dir, "forecast_log")
         .where(f"{IS_VERIFIED} AND issued_at IS NOT NULL")
         .selectExpr("forecast_id", PROVIDER, f"{utc_day('issued_at')} AS issued_day", "observed", "predicted")
-        .dropDuplicates(["forecast_id"])
     )
+    running = evaluation.count_cells(first_copies(forecasts, ["forecast_id"]), "observed", by=by)
 
     def scores(cells: DataFrame) -> DataFrame:
         return evaluation.metrics(cells, by).select(*by, "n", "accuracy", "f1")
 
-    return job.keep_current(evaluation.count_cells(forecasts, "observed", by=by), "daily_scores", scores)
+    return job.keep_current(running, "daily_scores", scores)
 
 
-def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_outlier_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append an alert for each feature of a reading that lies outside the history's 3-sigma bounds."""
     job = StreamJob.open(spark, output_dir, "stream_outlier_alerts", pace)
 
@@ -60,15 +62,18 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     bounds = SigmaFilter.from_json(files.read_json(spark, f"{job.frozen('bounds', save_bounds)}/bounds.json"))
     alerts = bounds.violations(monthly(job.read(data_dir, "incoming_readings")))
     # Removing redeliveries last keeps state for the few alerts only, not for every reading.
-    once = alerts.select(READINGS.key, "feature", "reading", "bound").dropDuplicates([READINGS.key, "feature"])
+    once = first_copies(alerts.select(READINGS.key, "feature", "reading", "bound"), [READINGS.key, "feature"])
     return job.append(once, "alerts")
 
 
-def stream_class_distribution(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_class_distribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each location's days per class current. A station day counts by its latest reading only."""
     job = StreamJob.open(spark, output_dir, "stream_class_distribution", pace)
     rank, groups = ["received_at", READINGS.key], [LOCATION, CLASS]
-    readings = job.read(data_dir, "incoming_readings").where(F.col(DATE).isNotNull()).select(*STATION_DAY, *rank, *groups)
+    dated = job.read(data_dir, "incoming_readings").where(F.col(DATE).isNotNull())
+    readings = dated.select(*STATION_DAY, *rank, *groups)
     counts = CurrentCounts(job.versions("class_counts"), readings.schema, STATION_DAY, DATE, rank, groups)
     job.publish(readings, "class_counts", counts.update)
     return counts.read().withColumnRenamed("n", "n_days")
