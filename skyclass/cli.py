@@ -28,14 +28,28 @@ from skyclass.sources.workspace import Output
 from skyclass.streaming import ingest, learning, monitoring
 from skyclass.streaming.runner import Pace
 
-BATCH_MODULES = (uploads, profiles, cleaning, features, bayes, trees, tuning, classifiers, locations, forecasts, corrections)
-STREAM_MODULES = (ingest, monitoring, learning)
+JOB_MODULES = (
+    uploads,
+    profiles,
+    cleaning,
+    features,
+    bayes,
+    trees,
+    tuning,
+    classifiers,
+    locations,
+    forecasts,
+    corrections,
+    ingest,
+    monitoring,
+    learning,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that need only a session and a data folder."""
     found = {}
-    for module in (*BATCH_MODULES, *STREAM_MODULES):
+    for module in JOB_MODULES:
         for name, job in vars(module).items():
             if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
                 required = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
@@ -61,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("--schema", help="the columns in DDL, which spares the scan that infers their types")
     classify.add_argument("--date", default="date", help="the column to reduce to its month; '' if there is none")
     classify.add_argument("--key", help="a unique row id, which is no feature")
-    classify.add_argument("--fit-on", choices=["all", "train"], default="all", help="the rows that fix bounds and ranges")
+    classify.add_argument("--fit-on", choices=["all", "train"], default="all", help="the rows that fix the scaling")
     return parser
 
 

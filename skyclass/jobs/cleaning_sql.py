@@ -17,7 +17,9 @@ SELECT min(obs_id) AS obs_id, {MONTH}, {each("{} + 0 AS {}", MEASUREMENTS)}, wea
 FROM observations GROUP BY ALL
 """
 
-COMPLETE_MAST_DAYS = f"FROM mast_days WHERE COLUMNS(*) IS NOT NULL AND {each('NOT isnan({})', MAST_MEASUREMENTS, ' AND ')}"
+COMPLETE_MAST_DAYS = f"""
+FROM mast_days WHERE COLUMNS(*) IS NOT NULL AND {each("NOT isnan({})", MAST_MEASUREMENTS, " AND ")}
+"""
 
 ROWS_IN_RANGE = "SELECT * EXCLUDE (location_id, station_id) FROM observations WHERE temp_max BETWEEN -10 AND 35"
 

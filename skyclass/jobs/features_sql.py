@@ -72,4 +72,6 @@ SELECT profile_id,
 FROM hours JOIN ranges USING (hour) GROUP BY profile_id, weather
 """
 
-SPLIT_SIDES = f"SELECT obs_id, weather, CASE WHEN {BUCKET} < 8000 THEN 'train' ELSE 'test' END AS side FROM observations"
+SPLIT_SIDES = f"""
+SELECT obs_id, weather, CASE WHEN {BUCKET} < 8000 THEN 'train' ELSE 'test' END AS side FROM observations
+"""

@@ -28,7 +28,8 @@ FROM class_scores
 SCORES_BY_CLIMATE_AND_MONTH = f"""
 WITH {VERIFIED},
 placed AS (
-    SELECT *, month(make_timestamp(epoch_us(issued_at)))::INT AS month FROM verified LEFT JOIN locations USING (location_id)
+    SELECT *, month(make_timestamp(epoch_us(issued_at)))::INT AS month
+    FROM verified LEFT JOIN locations USING (location_id)
 ),{scores("placed", "observed", "provider, climate, month")}
 SELECT provider, climate, month, n, accuracy, baseline, f1 FROM scores
 """

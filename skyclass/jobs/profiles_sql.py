@@ -14,7 +14,10 @@ COLUMN_STATISTICS = each(
 SELECT '{}' AS column_name, count(*) - count(value) AS n_null, count(value) - count(x) AS n_non_finite,
        count(x) AS n_values, favg(x) AS mean, stddev_samp(x - smallest) AS stddev,
        min(x) AS min_value, max(x) AS max_value
-FROM (SELECT {}::DOUBLE AS value, CASE WHEN isfinite(value) THEN value END AS x, min(x) OVER () AS smallest FROM mast_days)
+FROM (
+    SELECT {}::DOUBLE AS value, CASE WHEN isfinite(value) THEN value END AS x, min(x) OVER () AS smallest
+    FROM mast_days
+)
 """,
     MAST_MEASUREMENTS,
     "UNION ALL",

@@ -41,7 +41,7 @@ def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tree as a table. Node k sends scaled values up to its threshold to 2k, others to 2k + 1."""
     tree, holdout = _train(spark, data_dir, DECISION_TREE)
-    nodes = centre_thresholds(tree.nodes, holdout.train)
+    nodes = centre_thresholds(tree.nodes, holdout.prepared.rows)
     return local_table(spark, [_describe(node, tree.classes) for node in nodes], NODE_COLUMNS)
 
 
@@ -63,7 +63,7 @@ def random_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = [
         (node.tree, *_describe(node, classes), raw_threshold(node), classes, node.shares[: len(classes)])
-        for node in centre_thresholds(forest.nodes, holdout.train)
+        for node in centre_thresholds(forest.nodes, holdout.prepared.rows)
     ]
     schema = f"tree_id int, {NODE_COLUMNS}, raw_threshold double, classes array<string>, shares array<double>"
     return local_table(spark, rows, schema)

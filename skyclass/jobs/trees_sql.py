@@ -2,11 +2,11 @@
 
 from skyclass.jobs.weather_sql import CLEANED, each
 
+_VALUE_COUNTS = "SELECT '{}' AS feature, {}::DOUBLE AS x, weather, count(*) AS n FROM survivors GROUP BY ALL"
+
 BEST_SPLITS = f"""
 WITH {CLEANED},
-counts AS (
-    {each("SELECT '{}' AS feature, {}::DOUBLE AS x, weather, count(*) AS n FROM survivors GROUP BY ALL", separator=" UNION ALL ")}
-),
+counts AS ({each(_VALUE_COUNTS, separator=" UNION ALL ")}),
 grid AS (
     SELECT feature, x, weather, sum(coalesce(n, 0)) OVER (PARTITION BY feature, weather ORDER BY x) AS on_left,
            size - on_left AS on_right, size

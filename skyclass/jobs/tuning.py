@@ -97,5 +97,6 @@ def outlier_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         recalls.where("support > 0")
         .join(local_table(spark, trained, "model string, class string, n_train bigint"), ["model", "class"], "left")
-        .selectExpr("model AS variant", f"class AS {CLASS}", "coalesce(n_train, 0) AS n_train", "support", "n_correct", "class_recall")
+        .na.fill(0, ["n_train"])
+        .selectExpr("model AS variant", f"class AS {CLASS}", "n_train", "support", "n_correct", "class_recall")
     )

@@ -74,7 +74,8 @@ cells AS (
 )
 SELECT file_name, col_no, column_name, count(value) AS n_values,
        CASE WHEN n_values = 0 THEN 'string'
-            WHEN count_if(regexp_full_match(value, {_INTEGER}) AND try_cast(value AS INT) IS NOT NULL) = n_values THEN 'int'
+            WHEN count_if(regexp_full_match(value, {_INTEGER}) AND try_cast(value AS INT) IS NOT NULL) = n_values
+                THEN 'int'
             WHEN count_if(regexp_full_match(value, {_INTEGER}) AND try_cast(value AS BIGINT) IS NOT NULL) = n_values
                 THEN 'bigint'
             WHEN count_if({_is_number("value")}) = n_values THEN 'double'
@@ -85,7 +86,9 @@ FROM cells GROUP BY file_name, col_no, column_name
 
 FILE_LAYOUTS = f"""
 WITH {_LINES},
-headers AS (SELECT file_name, arg_min(raw_line, line_no) AS header, arg_min(fields, line_no) AS names FROM lines GROUP BY 1),
+headers AS (
+    SELECT file_name, arg_min(raw_line, line_no) AS header, arg_min(fields, line_no) AS names FROM lines GROUP BY 1
+),
 judged AS (
     SELECT file_name, names, raw_line NOT IN ('', header) AS is_data, len(fields) = len(names) AS fits,
            len(list_filter(

@@ -39,7 +39,9 @@ def _over(by: str) -> str:
     return f"OVER (PARTITION BY {by})" if by else "OVER ()"
 
 
-def complete(source: str = "observations", key: str = "obs_id", features: Sequence[str] = FEATURES, by: str = "") -> str:
+def complete(
+    source: str = "observations", key: str = "obs_id", features: Sequence[str] = FEATURES, by: str = ""
+) -> str:
     """``complete``: the distinct rows that have a class and finite features."""
     return f"""
 complete AS MATERIALIZED (

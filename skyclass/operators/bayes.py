@@ -27,7 +27,7 @@ SMOOTHING = 1.0
 def class_sums(rows: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
     """Per group and class: ``n_rows`` and the array ``sums`` of the features. Also works on a stream."""
     sums = ", ".join(f"sum({_count_like(name)})" for name in layout.features)
-    return rows.groupBy(*by, layout.target).agg(F.count("*").alias("n_rows"), F.expr(f"array({sums}) AS sums"))
+    return rows.groupBy(*by, quoted(layout.target)).agg(F.expr("count(*) AS n_rows"), F.expr(f"array({sums}) AS sums"))
 
 
 def _count_like(feature: str) -> str:
@@ -114,7 +114,7 @@ class GroupNaiveBayes:
         total = f"aggregate(sums, {double(smoothing * len(layout.features))}, (total, x) -> total + x)"
         # The prior's denominator is the same for all classes of a group, and so changes no prediction.
         parameters = F.struct(
-            F.col(layout.target).alias("name"),
+            F.col(quoted(layout.target)).alias("name"),
             F.expr(f"ln(n_rows + {double(smoothing)})").alias("prior"),
             F.expr(f"transform(sums, s -> ln((s + {double(smoothing)}) / {total}))").alias("weights"),
         )
@@ -127,5 +127,6 @@ class GroupNaiveBayes:
         """Classify each row by its group's model; the class is null if the group has none."""
         score = _score("c.prior", (f"c.weights[{i}]" for i in range(len(self.features))), self.features)
         models = self.models.select(*self.by, F.col("classes").alias("_classes"))
-        scored = lookup(rows, models, self.by, "left").withColumn("_scores", F.expr(f"transform(_classes, c -> {score})"))
+        scores = F.expr(f"transform(_classes, c -> {score})")
+        scored = lookup(rows, models, self.by, "left").withColumn("_scores", scores)
         return _choose(scored, F.col("_classes.name"), out, probability).drop("_classes")

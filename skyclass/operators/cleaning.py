@@ -54,7 +54,7 @@ def is_complete(layout: Layout) -> str:
 
 def filter_range(rows: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """Keep the rows with ``low <= column <= high``; null and NaN fail."""
-    return rows.where(F.col(column).between(low, high))
+    return rows.where(F.col(quoted(column)).between(low, high))
 
 
 def deduplicate(
@@ -67,10 +67,11 @@ def deduplicate(
     """
     if carry and not key:
         raise ValueError("Carried columns need a key that says which copy they come from")
-    kept = [F.min(key).alias(key)] if key else []
-    kept += [F.min_by(name, key).alias(name) for name in carry]
+    kept = [F.min(quoted(key)).alias(key)] if key else []
+    kept += [F.min_by(quoted(name), quoted(key)).alias(name) for name in carry]
     counted = [copies] if copies else []
     kept += [F.count("*").alias(name) for name in counted]
     if not kept:
         return rows.distinct()
-    return rows.groupBy(*feature_columns(rows, [key, *carry])).agg(*kept).select(*rows.columns, *counted)
+    merged = rows.groupBy(*map(quoted, feature_columns(rows, [key, *carry]))).agg(*kept)
+    return merged.select(*map(quoted, [*rows.columns, *counted]))

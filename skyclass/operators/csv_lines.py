@@ -89,8 +89,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .where("value <> ''")
     )
     # Bit i is set if the value fits type i. An int is also a bigint, and both are doubles.
-    whole = f"CASE WHEN {parse_integer('value', 'int')} IS NOT NULL THEN 7 WHEN {parse_integer('value', 'bigint')} IS NOT NULL THEN 6 ELSE 4 END"
-    fits = f"CASE WHEN {is_number('value')} THEN {whole} WHEN {parse_date('value')} IS NOT NULL THEN 8 ELSE 0 END"
+    is_int, is_bigint = (f"{parse_integer('value', name)} IS NOT NULL" for name in ("int", "bigint"))
+    number = f"CASE WHEN {is_int} THEN {0b0111} WHEN {is_bigint} THEN {0b0110} ELSE {0b0100} END"
+    other = f"if({parse_date('value')} IS NOT NULL, {0b1000}, 0)"
+    fits = f"if({is_number('value')}, {number}, {other})"
     seen = values.groupBy("file_name", "position").agg(F.count("*").alias("n"), F.expr(f"bit_and({fits}) AS fits"))
     narrowest = " ".join(f"WHEN getbit(fits, {bit}) = 1 THEN '{name}'" for bit, name in enumerate(_TYPES))
     return (

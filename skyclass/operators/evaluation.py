@@ -11,16 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.functions.sql import quoted
+
 
 def count_cells(scored: DataFrame, actual: str, predicted: str = "predicted", by: Sequence[str] = ()) -> DataFrame:
     """The cells of one column of predictions. Also works on a stream."""
-    pair = F.col(actual).alias("actual"), F.col(predicted).alias("predicted")
+    pair = F.col(quoted(actual)).alias("actual"), F.col(quoted(predicted)).alias("predicted")
     return scored.groupBy(*by, *pair).agg(F.count("*").alias("n"))
 
 
 def count_model_cells(scored: DataFrame, actual: str, models: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The cells of several columns of predictions, which are told apart by a new column ``model``."""
-    stacked = scored.unpivot([*by, actual], list(models), "model", "predicted")
+    stacked = scored.unpivot([*by, quoted(actual)], list(models), "model", "predicted")
     return count_cells(stacked, actual, by=[*by, "model"])
 
 

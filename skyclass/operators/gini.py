@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.functions.sql import quoted
 from skyclass.layout import Layout
 from skyclass.operators.joins import lookup
 from skyclass.operators.running import running_totals
@@ -23,12 +24,13 @@ def best_splits(rows: DataFrame, layout: Layout) -> DataFrame:
     value's classes. So two running totals over the value counts replace a count per threshold and class.
     """
     counts = stage(
-        rows.select(F.col(layout.target).alias("class"), F.posexplode(feature_array(layout.features)))
+        rows.select(F.col(quoted(layout.target)).alias("class"), F.posexplode(feature_array(layout.features)))
         .groupBy("pos", "col", "class")
         .agg(F.count("*").alias("n"))
     )
     class_sizes = counts.where("pos = 0").groupBy("class").agg(F.sum("n").alias("class_size"))
-    n_rows, squares = class_sizes.selectExpr("sum(class_size)", f"sum(cast(class_size AS {_WIDE}) * class_size)").first()
+    square = f"cast(class_size AS {_WIDE}) * class_size"
+    n_rows, squares = class_sizes.selectExpr("sum(class_size)", f"sum({square})").first()
     n_rows, squares = n_rows or 0, f"cast('{squares or 0}' AS {_WIDE})"
 
     passed = running_totals(counts, ["pos", "class"], ["col"], {"class_left": F.col("n")})
@@ -59,7 +61,7 @@ def best_splits(rows: DataFrame, layout: Layout) -> DataFrame:
         .select(
             F.lit(list(layout.features))[F.col("pos")].alias("feature"),
             F.expr("below / 2 + above / 2").alias("threshold"),
-            F.expr(f"greatest((-cost - double({squares}) / {n_rows}) / {n_rows}, 0D)").alias("gain"),
+            F.expr(f"greatest((-cost - double({squares}) / (n_left + n_right)) / {n_rows}, 0D)").alias("gain"),
             "n_left",
             "n_right",
         )

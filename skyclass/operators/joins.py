@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.functions.sql import all_of, quoted
 from skyclass.sources.workspace import is_small, stage
 
 HOT_KEYS = 1_000
@@ -24,9 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if is_small(table):
         return join_null_safe(rows, F.broadcast(table), on, how)
 
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    counts = rows.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows"))
     hot = stage(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS))
-    hot = F.broadcast(hot.select(*on, F.least("_rows", F.lit(SALTS)).alias("_salts")))
+    hot = F.broadcast(hot.select(*map(quoted, on), F.least("_rows", F.lit(SALTS)).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     # Any salt finds the same match, so a retried task may salt its rows differently.
     salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.monotonically_increasing_id() % salts)
@@ -36,6 +35,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match. The keys are returned once, from the left side."""
-    renamed = {name: f"_right_{name}" for name in on}
-    condition = reduce(and_, (F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()))
+    renamed = {name: f"_right_{i}" for i, name in enumerate(on)}
+    condition = F.expr(all_of(f"{quoted(name)} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyclass.functions.sql import quoted
 from skyclass.operators.joins import lookup
 from skyclass.operators.profiling import class_counts
 from skyclass.operators.running import running_totals
@@ -19,9 +20,10 @@ MAX_MODEL_CLASSES = 10_000
 
 def number_classes(rows: DataFrame, target: str, by: Sequence[str] = (), out: str = "label") -> DataFrame:
     """A table of the non-null classes, numbered from 0 by descending count, ties by code point."""
-    counts = stage(class_counts(rows.where(F.col(target).isNotNull()), target, by))
-    ranked = running_totals(counts, by, [F.desc("n"), F.asc(target)], {"_rank": F.lit(1)})
-    return ranked.select(*by, target, (F.col("_rank") - 1).cast("double").alias(out))
+    name = F.col(quoted(target))
+    counts = stage(class_counts(rows.where(name.isNotNull()), target, by))
+    ranked = running_totals(counts, by, [F.desc("n"), name], {"_rank": F.lit(1)})
+    return ranked.select(*by, name, (F.col("_rank") - 1).cast("double").alias(out))
 
 
 def index_label(rows: DataFrame, target: str, by: Sequence[str] = (), out: str = "label") -> DataFrame:
@@ -32,7 +34,7 @@ def index_label(rows: DataFrame, target: str, by: Sequence[str] = (), out: str =
 def collect_classes(per_class: DataFrame, n_groups: int = 1) -> list[Row]:
     """Fetch a table of one row per group and class, refusing more classes than a model can hold."""
     # Ordering makes the limit a single job that keeps a bounded heap in each task.
-    rows = per_class.orderBy(per_class.columns[0]).limit(n_groups * MAX_MODEL_CLASSES + 1).collect()
+    rows = per_class.orderBy(quoted(per_class.columns[0])).limit(n_groups * MAX_MODEL_CLASSES + 1).collect()
     check_class_count(math.ceil(len(rows) / n_groups))
     return rows
 

@@ -108,7 +108,7 @@ class SigmaFilter:
             for step in self.steps
         ]
         checked = rows.select("*", F.inline(F.array(*checks))).where("_crossed IS NOT NULL")
-        return checked.select(*rows.columns, "feature", "_crossed.*")
+        return checked.select(*map(quoted, rows.columns), "feature", "_crossed.*")
 
     def to_json(self) -> dict:
         return asdict(self)

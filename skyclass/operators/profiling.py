@@ -21,7 +21,7 @@ SKETCH_MERGE_TASKS = 512
 
 def preview(rows: DataFrame, n: int = PREVIEW_ROWS, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows. Only with ``order_by`` are they the same in every run."""
-    return (rows.orderBy(order_by) if order_by else rows).limit(n)
+    return (rows.orderBy(quoted(order_by)) if order_by else rows).limit(n)
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -35,13 +35,13 @@ def null_counters(columns: Sequence[str]) -> list[str]:
 
 def class_counts(rows: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """The number ``n`` of rows in each class."""
-    return rows.groupBy(*by, target).agg(F.count("*").alias("n"))
+    return rows.groupBy(*by, quoted(target)).agg(F.count("*").alias("n"))
 
 
 def class_survival(rows: DataFrame, target: str, kept: str, by: Sequence[str] = ()) -> DataFrame:
     """Each class's rows before and after the filter condition ``kept``, and the share it loses."""
     return (
-        rows.groupBy(*by, target)
+        rows.groupBy(*by, quoted(target))
         .agg(F.count("*").alias("n_before"), F.expr(f"count_if({kept})").alias("n_after"))
         .withColumn("removed_share", F.expr("(n_before - n_after) / n_before"))
     )
@@ -49,10 +49,10 @@ def class_survival(rows: DataFrame, target: str, kept: str, by: Sequence[str] =
 
 def class_profile(rows: DataFrame, target: str, by: str, columns: Sequence[str]) -> DataFrame:
     """Per value of ``by`` and class: its rows, their share of that value's rows, and ``<column>_mean``."""
-    means = {f"{name}_mean": F.avg(name).alias(f"{name}_mean") for name in columns}
-    classes = stage(rows.groupBy(by, target).agg(F.count("*").alias("n"), *means.values()))
+    means = {f"{name}_mean": F.avg(quoted(name)).alias(f"{name}_mean") for name in columns}
+    classes = stage(rows.groupBy(by, quoted(target)).agg(F.count("*").alias("n"), *means.values()))
     totals = classes.groupBy(by).agg(F.sum("n").alias("_total"))
-    return lookup(classes, totals, [by]).select(by, target, "n", F.expr("n / _total AS share"), *means)
+    return lookup(classes, totals, [by]).selectExpr(by, quoted(target), "n", "n / _total AS share", *map(quoted, means))
 
 
 def _long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -35,4 +35,5 @@ def running_totals(
         name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(so_far)
         for name, value in totals.items()
     }
-    return lookup(ranges, stage(offsets), [*by, "_range"]).withColumns(shifted).select(*table.columns, *totals)
+    summed = lookup(ranges, stage(offsets), [*by, "_range"]).withColumns(shifted)
+    return summed.drop("_range", *(f"_before_{name}" for name in totals))

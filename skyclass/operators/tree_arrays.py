@@ -73,12 +73,14 @@ class Trees:
 
     def to_table(self, group: pa.Table) -> pa.Table:
         arrays = {name: pa.array(getattr(self, name).ravel()) for name in ("cuts", "feature", "cut_no", "counts")}
-        lists = {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in {"classes": self.classes, **arrays}.items()}
+        arrays = {"classes": self.classes, **arrays}
+        lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
         return pa.table({name: group[name][:1] for name in self.settings.by} | lists)
 
     def bin(self, rows: pa.Table) -> np.ndarray:
         """Each value's bin, as feature x row."""
-        return np.stack([np.searchsorted(c, rows[name].to_numpy()) for c, name in zip(self.cuts, self.settings.features)])
+        values = (rows[name].to_numpy() for name in self.settings.features)
+        return np.stack([np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, values)])
 
     def descend(self, tree: int, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Move each row one level down; a row at a leaf stays."""
@@ -110,7 +112,9 @@ class Trees:
     def histogram_shape(self, level: int) -> tuple[int, ...]:
         return len(self.settings.features), 2**level, self.settings.bins, len(self.classes)
 
-    def histogram(self, level: int, node: np.ndarray, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def histogram(
+        self, level: int, node: np.ndarray, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
         """The weight of the rows by feature, node of this level, bin and class."""
         _, n_nodes, n_bins, n_classes = shape = self.histogram_shape(level)
         base = node * (n_bins * n_classes) + labels

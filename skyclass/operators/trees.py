@@ -101,7 +101,7 @@ class TreeModel:
         if not classes:
             return cls(rows.sparkSession, kind, layout.features, classes, None)
         learner, _, defaults = _LEARNERS[kind]
-        label = (F.array_position(F.lit(classes), F.col(layout.target)) - 1).cast("double")
+        label = (F.array_position(F.lit(classes), F.col(quoted(layout.target))) - 1).cast("double")
         # Declaring the classes spares the learner a pass, and it insists on at least two.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         examples = assemble(rows, layout.features, "_features").select(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.functions.sql import quoted
 from skyclass.operators import evaluation
 from skyclass.operators.classifiers import KINDS, Classifier, fit_classifiers, score
 from skyclass.operators.profiling import preview
@@ -91,8 +92,8 @@ def _previews(loaded: DataFrame, prepared: Prepared) -> dict[str, DataFrame]:
     table = prepared.table()
     stages = {
         "loaded": loaded,
-        "cleaned": prepared.cleaned.distinct.complete.select(*prepared.cleaned.layout.columns),
-        "scaled": table.select(*prepared.layout.columns),
+        "cleaned": prepared.cleaned.distinct.complete.select(*map(quoted, prepared.cleaned.layout.columns)),
+        "scaled": table.select(*map(quoted, prepared.layout.columns)),
         "assembled": table,
     }
     return {f"previews/{name}": preview(rows) for name, rows in stages.items()}

@@ -47,7 +47,7 @@ class DistinctRows:
         if seed is not None:
             # Spark ML draws its samples in row order, so a fixed order makes the trees repeatable.
             order = [layout.key] if layout.key else layout.content
-            distinct = with_bucket(distinct, layout.key, seed).sortWithinPartitions(*order)
+            distinct = with_bucket(distinct, layout.key, seed).sortWithinPartitions(*map(quoted, order))
         return cls(layout, stage(distinct.selectExpr("*", f"coalesce({is_complete(layout)}, false) AS {COMPLETE}")))
 
     @cached_property

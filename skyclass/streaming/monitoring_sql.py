@@ -4,12 +4,13 @@ from skyclass.jobs.forecasts_sql import VERIFIED
 from skyclass.jobs.weather_sql import CLEANED, MEASUREMENTS, READINGS, bounds, each, scores
 
 _COLUMNS = ("obs_date", *MEASUREMENTS, "weather")
+_HAS_GAP = each("{} IS NULL", _COLUMNS, " OR ") + " OR " + each("isnan({})", MEASUREMENTS, " OR ")
 
 DAILY_NULLS = f"""
 WITH {READINGS}
 SELECT make_timestamp(epoch_us(received_at))::DATE AS received_day, count(*) AS n_readings,
        {each("count(*) - count({}) AS {}_nulls", _COLUMNS)},
-       count_if({each("{} IS NULL", _COLUMNS, " OR ")} OR {each("isnan({})", MEASUREMENTS, " OR ")})::BIGINT AS n_incomplete
+       count_if({_HAS_GAP})::BIGINT AS n_incomplete
 FROM readings GROUP BY received_day
 """
 
