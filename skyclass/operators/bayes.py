@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from skyclass.functions.sql import double, quoted
 from skyclass.layout import Layout
 from skyclass.operators.joins import lookup
-from skyclass.operators.labels import check_class_count, collect_classes
+from skyclass.operators.labels import check_class_count, class_map, collect_classes
 from skyclass.sources import files
 from skyclass.sources.workspace import stage
 
 SMOOTHING = 1.0
 
+# The odds of all classes against the best one. Subtracting the best score keeps them from underflowing.
+_TOTAL_ODDS = "aggregate(_scores, 0D, (total, score) -> total + exp(score - _best))"
+
 
 def class_sums(rows: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
     """Per group and class: ``n_rows`` and the array ``sums`` of the features. Also works on a stream."""
@@ -70,11 +73,20 @@ class NaiveBayes:
 
     def predict(self, rows: DataFrame, out: str = "predicted", probability: str | None = None) -> DataFrame:
         """Add the likeliest class and, if named, its posterior. Both are null where a feature is."""
+        return _choose(self._with_scores(rows), F.lit(list(self.counts)), out, probability)
+
+    def probabilities(self, rows: DataFrame, out: str = "probabilities") -> DataFrame:
+        """Add a map from every class to its posterior."""
+        scored = self._with_scores(rows).withColumn("_best", F.array_max("_scores"))
+        summed = scored.withColumn("_total", F.expr(_TOTAL_ODDS))
+        posteriors = F.expr("transform(_scores, score -> exp(score - _best) / _total)")
+        return summed.withColumn(out, class_map(list(self.counts), posteriors)).drop("_scores", "_best", "_total")
+
+    def _with_scores(self, rows: DataFrame) -> DataFrame:
         scores = [
             _score(double(prior), map(double, weights), self.features) for _, _, prior, weights in self.parameters()
         ]
-        scored = rows.withColumn("_scores", F.expr(f"array({', '.join(scores) or double(None)})"))
-        return _choose(scored, F.lit(list(self.counts)), out, probability)
+        return rows.withColumn("_scores", F.expr(f"array({', '.join(scores) or double(None)})"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, f"{path}/model.json", asdict(self))
@@ -93,7 +105,7 @@ def _choose(scored: DataFrame, classes: Column, out: str, probability: str | Non
     best = scored.withColumn("_best", F.array_max("_scores"))
     chosen = {out: F.get(classes, F.expr("int(array_position(_scores, _best)) - 1")).cast("string")}
     if probability:
-        chosen[probability] = F.expr("1 / aggregate(_scores, 0D, (total, score) -> total + exp(score - _best))")
+        chosen[probability] = F.expr(f"1 / {_TOTAL_ODDS}")
     return best.withColumns(chosen).drop("_scores", "_best")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from skyclass.functions.sql import quoted
 
+CALIBRATION_BINS = 10
+
 
 def count_cells(scored: DataFrame, actual: str, predicted: str = "predicted", by: Sequence[str] = ()) -> DataFrame:
     """The cells of one column of predictions. Also works on a stream."""
@@ -78,6 +80,20 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = (), classes: DataFram
     return counted.groupBy(*by, "actual", "predicted").agg(F.sum("n").alias("n"))
 
 
+def calibration(scored: DataFrame, actual: str, models: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per ``model``, ``class`` and ``bin`` of its probability: how likely the class was said to be, and was.
+
+    Each of ``models`` is a column that maps classes to probabilities. Bin 0 has the lowest probabilities.
+    """
+    stacked = scored.withColumnRenamed(actual, "actual").unpivot("actual", list(models), "model", "probabilities")
+    claims = stacked.selectExpr("model", "actual", "explode(probabilities) AS (class, probability)")
+    return claims.groupBy("model", "class", F.expr(f"least(int(probability * {bins:d}), {bins - 1}) AS bin")).agg(
+        F.count("*").alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.expr("avg(int(actual = class)) AS observed_share"),
+    )
+
+
 def compare_pairs(scored: DataFrame, model: str, case: str, actual: str, predicted: str) -> DataFrame:
     """Compare every two models on the cases they share. Takes one row per model and case.
 

@@ -26,7 +26,9 @@ from skyclass.operators.splitting import SEED
 from skyclass.operators.trees import DECISION_TREE, MAX_BINS, MAX_DEPTH, N_TREES, RANDOM_FOREST
 from skyclass.sources.workspace import stage
 
-SHARD_ROWS = 500_000
+# A training shard has to be large for its histograms to be smaller than its rows.
+TRAINING_SHARD_ROWS = 500_000
+SCORING_SHARD_ROWS = 50_000
 
 cloudpickle.register_pickle_by_value(tree_arrays)
 
@@ -38,7 +40,6 @@ class GroupTrees:
     settings: tree_arrays.Settings
     layout: Layout
     models: DataFrame
-    shard_rows: int
 
     @classmethod
     def fit(
@@ -49,7 +50,7 @@ class GroupTrees:
         n_trees: int = N_TREES,
         depth: int = MAX_DEPTH,
         seed: int = SEED,
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: int = TRAINING_SHARD_ROWS,
     ) -> GroupTrees:
         """Fit to stored rows that are complete and, unless the layout has a key, distinct."""
         settings = tree_arrays.Settings(tuple(by), layout.features, layout.target, n_trees, depth, MAX_BINS, seed)
@@ -71,12 +72,12 @@ class GroupTrees:
             large = groups.where("_shards > 1").select(*by, "_shards")
             grown = _grow(settings, examples.where("_shards > 1"), join_null_safe(models, large, by, "semi"), large)
             models = join_null_safe(models, large, by, "anti").unionByName(grown)
-        return cls(settings, layout, models, shard_rows)
+        return cls(settings, layout, models)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, shard_rows: int = SCORING_SHARD_ROWS) -> DataFrame:
         """Add the columns ``decision_tree`` and ``random_forest``; they are null if the group has no model."""
         by = self.settings.by
-        groups = stage(rows.groupBy(*by).agg(F.ceil(F.count("*") / self.shard_rows).alias("_shards")))
+        groups = stage(rows.groupBy(*by).agg(F.ceil(F.count("*") / shard_rows).alias("_shards")))
         shards = _shard(rows, self.layout, groups, by, self.settings.seed).drop("_identity", "_shards")
         schema = StructType([*shards.schema, *StructType.fromDDL(f"{DECISION_TREE} string, {RANDOM_FOREST} string")])
         copies = _copy_per_shard(self.models, groups, by)

@@ -27,8 +27,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     hot = stage(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS))
     hot = F.broadcast(hot.select(*map(quoted, on), F.least("_rows", F.lit(SALTS)).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
-    # Any salt finds the same match, so a retried task may salt its rows differently.
-    salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.monotonically_increasing_id() % salts)
+    # The salt follows from the row's content, so that a retried task sends it to the same place again.
+    own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
+    salted = join_null_safe(rows, hot, on, "left").withColumn("_salt", own_salt)
     copies = join_null_safe(table, hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted.drop("_salts"), copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyclass.functions.sql import quoted
@@ -31,6 +31,11 @@ def index_label(rows: DataFrame, target: str, by: Sequence[str] = (), out: str =
     return lookup(rows, number_classes(rows, target, by, out), [*by, target], "left")
 
 
+def class_map(classes: Sequence[str], values: Column) -> Column:
+    """A map from each class to the element of the array ``values`` at its position."""
+    return F.map_from_arrays(F.lit(list(classes)).cast("array<string>"), F.slice(values, 1, len(classes)))
+
+
 def collect_classes(per_class: DataFrame, n_groups: int = 1) -> list[Row]:
     """Fetch a table of one row per group and class, refusing more classes than a model can hold."""
     # Ordering makes the limit a single job that keeps a bounded heap in each task.

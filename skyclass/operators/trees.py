@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyclass.functions.sql import double, quoted
 from skyclass.layout import Layout
-from skyclass.operators.labels import collect_classes
+from skyclass.operators.labels import class_map, collect_classes
 from skyclass.operators.profiling import class_counts
 from skyclass.operators.splitting import SEED
 from skyclass.operators.vectors import assemble
@@ -126,9 +126,18 @@ class TreeModel:
         if not probability:
             scored = self._transform(rows, predictionCol="_label")
             return scored.withColumn(out, classes[F.col("_label").cast("int")]).drop("_label")
-        scored = self._transform(rows, probabilityCol="_shares").withColumn("_shares", vector_to_array("_shares"))
         best = F.expr("int(array_position(_shares, array_max(_shares))) - 1")
-        return scored.withColumns({out: classes[best], probability: F.array_max("_shares")}).drop("_shares")
+        chosen = {out: classes[best], probability: F.array_max("_shares")}
+        return self._with_shares(rows).withColumns(chosen).drop("_shares")
+
+    def probabilities(self, rows: DataFrame, out: str = "probabilities") -> DataFrame:
+        """Add a map from every class to its share of the leaf, averaged over the trees."""
+        return self._with_shares(rows).withColumn(out, class_map(self.classes, F.col("_shares"))).drop("_shares")
+
+    def _with_shares(self, rows: DataFrame) -> DataFrame:
+        if self.model is None:
+            return rows.withColumn("_shares", F.array().cast("array<double>"))
+        return self._transform(rows, probabilityCol="_shares").withColumn("_shares", vector_to_array("_shares"))
 
     def with_leaves(self, rows: DataFrame, out: str = "leaves") -> DataFrame:
         """Add, for each tree, the position among its ``leaves`` of the leaf that the row reaches."""

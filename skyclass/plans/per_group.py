@@ -73,6 +73,6 @@ def run_group_experiment(rows: DataFrame, layout: Layout, by: Sequence[str], see
             "sizes": lambda: stage(prepared.groupBy(*by).agg(F.expr(f"count_if({is_training()}) AS n_train"))),
         },
     )
-    scored = fitted["bayes"].predict(fitted["trees"].predict(test), out=NAIVE_BAYES)
+    scored = fitted["trees"].predict(fitted["bayes"].predict(test, out=NAIVE_BAYES))
     cells = evaluation.count_model_cells(scored, layout.target, KINDS, by)
     return GroupExperiment(by, fitted["sizes"], stage(cells))

@@ -49,6 +49,13 @@ def test_several_models_are_counted_in_one_pass_and_no_answer_is_a_wrong_one(spa
     assert_rows(scores, [("good", 2, 1.0), ("mute", 2, 0.5)])
 
 
+def test_calibration_bins_every_class_by_its_own_probability(spark):
+    rows = [("a", {"a": 1.0, "b": 0.0}), ("b", {"a": 0.6, "b": 0.4}), ("unseen", {"a": 0.2, "b": 0.8})]
+    scored = spark.createDataFrame(rows, "kind string, guess map<string, double>")
+    expected = [("a", 0, 1, 0.2, 0.0), ("a", 1, 2, 0.8, 0.5), ("b", 0, 2, 0.2, 0.5), ("b", 1, 1, 0.8, 0.0)]
+    assert_rows(evaluation.calibration(scored, "kind", ["guess"], bins=2).drop("model"), expected)
+
+
 def test_models_are_compared_on_shared_cases_only(spark):
     rows = [("x", 1, "a", "a"), ("y", 1, "a", "b"), ("x", 2, "a", "b"), ("y", 2, "a", "b"), ("z", 3, "a", "a")]
     scored = table(spark, "model string, day int, kind string, said string", rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyclass.jobs import bayes, classifiers, features, locations, trees, tuning, uploads
 from skyclass.jobs.weather import CLASS, HISTORY, usable_readings
-from skyclass.jobs.weather_sql import BUCKET, CLEANED, complete
+from skyclass.jobs.weather_sql import BUCKET, CLEANED, HAS_FEATURES, READINGS, complete
 from skyclass.operators.classifiers import KINDS, NAIVE_BAYES
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST
 from skyclass.sources.tables import read_table
@@ -31,6 +31,8 @@ TRAINING_JOBS = {
     tuning.outlier_filter_effect: 0,
     classifiers.compare_classifiers: 3,
     classifiers.classify_wide_table: 3,
+    classifiers.probability_calibration: 0,
+    classifiers.holdout_versus_new_readings: 0,
     classifiers.score_new_readings: 0,
     locations.classify_each_location: 0,
     uploads.classify_csv_end_to_end: 0,
@@ -150,6 +152,31 @@ def test_new_readings_are_scored_by_the_saved_models(spark, sample_dir, tmp_path
         assert accuracy(pairs) > commonest_share([row.weather for row in labelled]) + 0.15
 
 
+def test_calibration_accounts_for_every_test_row(spark, sample_dir, history_split):
+    _, tested = history_split
+    rows = classifiers.probability_calibration(spark, sample_dir).collect()
+    assert all(row.bin / 10 <= row.mean_probability <= (row.bin + 1) / 10 for row in rows)
+    for model in KINDS:
+        own = [row for row in rows if row.model == model]
+        rain = [row for row in own if row.weather == "rain"]
+        assert sum(row.n for row in rain) == len(tested)
+        assert sum(row.n * row.observed_share for row in rain) == pytest.approx(tested.count("rain"))
+        assert sum(row.n * row.mean_probability for row in own) == pytest.approx(len(tested))
+    large_bins = [row for row in rows if row.model == DECISION_TREE and row.n > 1000]
+    assert large_bins and all(abs(row.observed_share - row.mean_probability) < 0.05 for row in large_bins)
+
+
+def test_the_same_models_are_scored_on_held_out_rows_and_on_new_readings(spark, sample_dir):
+    scores = classifiers.holdout_versus_new_readings(spark, sample_dir)
+    compared = classifiers.compare_classifiers(spark, sample_dir).drop("n_train")
+    assert_rows(scores.where("tested_on = 'held_out'").select("model", "n", "accuracy", "f1"), tuples(compared))
+    labelled = f"SELECT DISTINCT ON (reading_id) weather FROM readings WHERE weather IS NOT NULL AND {HAS_FEATURES}"
+    _, classes = run_sql(sample_dir, f"WITH {READINGS} {labelled}")
+    new = {row.model: row for row in scores.where("tested_on = 'new_readings'").collect()}
+    assert {(new[model].n, new[model].baseline) for model in KINDS} == {(len(classes), commonest_share(classes))}
+    assert all(new[model].accuracy > new[model].baseline + 0.15 for model in TREE_MODELS)
+
+
 def test_depth_search_tests_only_the_best_depth(spark, sample_dir, history_split):
     training, tested = history_split
     rows = tuning.tree_depth_search(spark, sample_dir).collect()

@@ -67,5 +67,5 @@ def test_tree_of_a_group_is_the_one_that_spark_ml_fits(train, held_out, scored):
 
 
 def test_spreading_groups_over_shards_changes_no_prediction(train, held_out, scored):
-    sharded = GroupTrees.fit(train, LAYOUT, ["place"], shard_rows=300).predict(held_out)
+    sharded = GroupTrees.fit(train, LAYOUT, ["place"], shard_rows=300).predict(held_out, shard_rows=100)
     assert_rows(sharded, tuples(scored))
