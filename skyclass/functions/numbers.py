@@ -1,4 +1,4 @@
-"""Tests, rounding and scaling of numbers."""
+"""Tests, means, rounding and scaling of numbers."""
 
 from __future__ import annotations
 
@@ -20,6 +20,16 @@ def unsigned_zero(value: str) -> str:
     return f"({value} + 0D)"
 
 
+def precise_mean(value: str) -> str:
+    """The mean of doubles as an aggregate, also of many that are huge but close together.
+
+    A plain sum drops their last digits once it has grown, and the mean can then be off by many deviations.
+    Their leading bits, which add up exactly, are therefore summed apart from the rest.
+    """
+    leading = f"if(abs({value}) < 1e38, double(float({value})), 0D)"
+    return f"(sum({leading}) + sum({value} - {leading})) / count({value})"
+
+
 def rounded(value: str, digits: int | None = DIGITS) -> str:
     """Round half to even; ``None`` leaves the value as it is."""
     return value if digits is None else f"bround({value}, {digits:d})"

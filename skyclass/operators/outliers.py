@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from skyclass.functions.numbers import precise_mean
 from skyclass.functions.sql import all_of, double, quoted
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
@@ -21,7 +22,7 @@ from skyclass.sources.workspace import stage
 N_SIGMA = 3.0
 
 # A pass measures this many upcoming columns. One that removes nothing leaves the next one's figures valid.
-LOOKAHEAD = 3
+LOOKAHEAD = 2
 
 # The last bits of a mean depend on the order of summation; a value exactly on a bound must stay anyway.
 _INCLUSIVE = 1 + 1e-13
@@ -166,7 +167,7 @@ def _fit(
 def _measure(column: str, alive: str) -> str:
     x = f"if({alive}, double({quoted(column)}), NULL)"
     return (
-        f"struct(count({x}) AS n, avg({x}) AS mean, stddev_samp({x}) AS stddev, "
+        f"struct(count({x}) AS n, {precise_mean(x)} AS mean, stddev_samp({x}) AS stddev, "
         f"min({x}) AS smallest, max({x}) AS largest)"
     )
 
@@ -211,7 +212,7 @@ def fit_group_sigma_filter(
         x = f"double({quoted(name)})"
         constant, stddev = F.expr(f"min({x}) = max({x})"), F.expr(f"stddev_samp({x})")
         reach = F.when(stddev < math.inf, stddev * (n_sigma * _INCLUSIVE)).otherwise(F.raise_error(_not_finite(name)))
-        value, mean = F.expr(f"min({x})"), F.expr(f"avg({x})")
+        value, mean = F.expr(f"min({x})"), F.expr(precise_mean(x))
         bounds = survivors.groupBy(*by).agg(
             *(F.expr(f"any_value({limit}) AS {limit}") for limit in carried),
             F.when(constant, value).otherwise(mean - reach).alias(f"_lo_{i}"),

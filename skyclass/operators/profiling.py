@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyclass.functions.hashing import content_hash
-from skyclass.functions.numbers import finite_or_null
+from skyclass.functions.numbers import finite_or_null, precise_mean
 from skyclass.functions.sql import double, quoted
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
@@ -74,7 +74,7 @@ def column_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "count_if(counted AND value IS NULL) AS n_null",
         "count(value) - count(x) AS n_non_finite",
         "count(x) AS n_values",
-        "if(min(x) = max(x), min(x), avg(x)) AS mean",
+        f"if(min(x) = max(x), min(x), {precise_mean('x')}) AS mean",
         "if(min(x) = max(x) AND count(x) > 1, 0D, stddev_samp(x)) AS stddev",
         "min(x) AS min_value",
         "max(x) AS max_value",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.numbers import DIGITS, finite_or_null, rescaled, rounded
+from skyclass.functions.numbers import DIGITS, finite_or_null, precise_mean, rescaled, rounded
 from skyclass.functions.sql import double, quoted
 from skyclass.layout import SCALED_SUFFIX
 from skyclass.operators.cleaning import replace_columns
@@ -69,7 +69,7 @@ def standard_scale(
     The mean is subtracted only with ``center``; without it signs are kept and 0 stays 0.
     """
     values = {name: finite_or_null(quoted(name)) for name in columns}
-    moments = (f"array(avg({x}), if(min({x}) < max({x}), stddev_samp({x}), 0D))" for x in values.values())
+    moments = (f"array({precise_mean(x)}, if(min({x}) < max({x}), stddev_samp({x}), 0D))" for x in values.values())
     (fitted,) = rows.selectExpr(*moments).collect()
     scaled = {}
     for (name, x), (mean, stddev) in zip(values.items(), fitted):

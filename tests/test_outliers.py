@@ -61,6 +61,7 @@ def test_each_column_sees_what_the_earlier_ones_left(masked, order, bounds, remo
         pytest.param([0.0] * 10 + [1000.0], 10, id="eleven rows can"),
         pytest.param([0.1] * 3, 3, id="constant whose mean drifts"),
         pytest.param([1e9 + i % 2 for i in range(30)] + [1e9 + 50], 30, id="huge mean and tiny spread"),
+        pytest.param([1e100 * (i % 2) for i in range(30)] + [1e102], 30, id="beyond the range of a float"),
         pytest.param([5.0], 1, id="one row"),
         pytest.param([], 0, id="no rows"),
     ],
@@ -72,6 +73,13 @@ def test_edge_cases_alone_and_as_a_group(spark, values, n_kept):
     assert fit_group_sigma_filter(grouped, ["x"], ["place"]).transform(grouped).count() == n_kept
 
 
+def test_a_huge_mean_does_not_drift_over_many_rows(spark):
+    rows = spark.range(0, 1_000_000, 1, 1).selectExpr("1e12 + 0.25 + id % 3 / 8 AS x", "1 AS place")
+    (step,) = fit_sigma_filter(rows, ["x"]).steps
+    assert step.mean == pytest.approx(1e12 + 0.375, abs=1e-3) and not step.removes
+    assert fit_group_sigma_filter(rows, ["x"], ["place"]).transform(rows).count() == 1_000_000
+
+
 @pytest.mark.parametrize("value", [inf, nan])
 def test_a_value_that_is_not_finite_is_an_error_that_names_its_column(spark, value):
     rows = column(spark, [1.0, value])

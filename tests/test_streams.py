@@ -78,6 +78,13 @@ def test_bounds_stay_frozen_when_the_history_changes(spark, odd_dir, arrivals, t
     assert_matches_sql(job(spark, arrivals.data_dir, tmp_path / "out"), odd_dir, STREAM_SQL[job])
 
 
+@pytest.mark.parametrize("job", [learning.stream_score_readings, learning.stream_naive_bayes_update], ids=job_name)
+def test_readings_without_any_history_stop_no_job(spark, arrivals, job):
+    odd_tables.write(arrivals.folder, {"observations": []})
+    arrivals.deliver(0)
+    assert job(spark, arrivals.data_dir).dropna().count() == 0
+
+
 def test_every_line_is_accepted_or_quarantined_with_its_place(spark, odd_dir, tmp_path):
     accepted = ingest.stream_csv_ingest(spark, odd_dir, tmp_path)
     lines = read_table(spark, odd_dir, "csv_lines")
