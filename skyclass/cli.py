@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     classify.add_argument("path", help="a CSV file, folder or glob; the last column is the class")
     classify.add_argument("--output", help="the folder for previews and reports")
     classify.add_argument("--schema", help="the columns in DDL, which spares the scan that infers their types")
+    classify.add_argument("--csv", nargs=2, action="append", default=[], help="a reader option, such as: nullValue NA")
     classify.add_argument("--date", default="date", help="the column to reduce to its month; '' if there is none")
     classify.add_argument("--key", help="a unique row id, which is no feature")
     classify.add_argument("--fit-on", choices=["all", "train"], default="all", help="the rows that fix the scaling")
@@ -97,11 +99,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return
+    logging.basicConfig()
+    logging.getLogger("skyclass").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("skyclass").getOrCreate()
     with default_settings(spark, BATCH_SETTINGS):
         if options.command == "run":
             result = _run(spark, options)
         else:
-            rows = read_csv(spark, options.path, options.schema)
+            rows = read_csv(spark, options.path, options.schema, **dict(options.csv))
             result = classifiers.classify_table(rows, options.output, options.date, options.key, options.fit_on)
         result.show(PREVIEW_ROWS)

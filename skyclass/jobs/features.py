@@ -41,7 +41,7 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
 def apply_saved_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the history's ranges and class numbers, apply them unchanged to the new readings, and store those."""
     output = Output.open(spark, output_dir, "apply_saved_features")
-    FeatureModel.fit(prepared_history(spark, data_dir)).save(spark, output.path("feature_model"))
+    FeatureModel.fit(cleaned_history(spark, data_dir).rows, HISTORY).save(spark, output.path("feature_model"))
     saved = FeatureModel.load(spark, output.path("feature_model"))
     return output.table("readings", saved.transform(usable_readings(spark, data_dir)).drop(CLASS))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyclass.jobs.weather import CLASS, FEATURES, HISTORY, LOCATION, MEASUREMENTS, cleaned_history, history, mast_days
 from skyclass.layout import feature_columns
-from skyclass.operators import profiling
+from skyclass.operators import profiling, sketches
 from skyclass.operators.cleaning import deduplicate
 from skyclass.operators.joins import join_null_safe, lookup
 from skyclass.operators.trees import MAX_BINS
@@ -56,9 +56,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each location's rows without repeats, to size a run without paying for its shuffle."""
-    return profiling.estimate_distinct(history(spark, data_dir), HISTORY.content, [LOCATION])
+    return sketches.estimate_distinct(history(spark, data_dir), HISTORY.content, [LOCATION])
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each feature into the 32 equally filled bins from which trees choose their thresholds."""
-    return profiling.quantile_cuts(history(spark, data_dir), FEATURES, MAX_BINS)
+    return sketches.quantile_cuts(history(spark, data_dir), FEATURES, MAX_BINS)

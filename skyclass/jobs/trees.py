@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyclass.jobs.weather import CLASS, HISTORY, cleaned_history, held_out_history, unscaled_name
 from skyclass.operators.gini import best_splits
-from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, Node, TreeModel, centre_thresholds
+from skyclass.operators.tree_nodes import Node, centre_thresholds
+from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
 from skyclass.plans.preparation import Holdout
 from skyclass.sources.tables import local_table
 

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from skyclass.functions.sql import quoted
 from skyclass.layout import Layout
 from skyclass.operators.joins import lookup
+from skyclass.operators.profiling import class_counts
 from skyclass.operators.running import running_totals
 from skyclass.operators.vectors import feature_array
 from skyclass.sources.workspace import stage
 
-# Squares and cubes of row counts overflow 64 bits, and ties must be seen exactly.
-_WIDE = "decimal(38, 0)"
-
 
 def best_splits(rows: DataFrame, layout: Layout) -> DataFrame:
     """Per non-constant feature: the ``threshold`` with the highest ``gain``, ties to the lowest.
@@ -23,46 +21,58 @@ def best_splits(rows: DataFrame, layout: Layout) -> DataFrame:
     threshold passes a value, both sums change by an amount that needs only the running counts of that
     value's classes. So two running totals over the value counts replace a count per threshold and class.
     """
-    counts = stage(
-        rows.select(F.col(quoted(layout.target)).alias("class"), F.posexplode(feature_array(layout.features)))
-        .groupBy("pos", "col", "class")
-        .agg(F.count("*").alias("n"))
+    values = F.posexplode(feature_array(layout.features)).alias("position", "value")
+    stacked = rows.select(F.col(quoted(layout.target)).alias("class"), values)
+    counts = stage(class_counts(stacked, "class", by=["position", "value"]))
+    class_sizes = counts.where("position = 0").groupBy("class").agg(F.sum("n").alias("class_size"))
+    n_rows, squares = class_sizes.selectExpr("sum(class_size)", f"sum({_wide('class_size')} * class_size)").first()
+    n_rows, squares = n_rows or 0, _wide(f"'{squares or 0}'")
+
+    moves = _moves(counts, class_sizes)
+    best = _purest_cuts(moves, n_rows, squares)
+    # `best` has one row per feature, whatever the size of the data.
+    higher = moves.select("position", "value").join(F.broadcast(best), "position").where("value > below")
+    return (
+        higher.groupBy(*best.columns)
+        .agg(F.min("value").alias("above"))
+        .select(
+            F.lit(list(layout.features))[F.col("position")].alias("feature"),
+            F.expr("below / 2 + above / 2 AS threshold"),
+            F.expr(f"greatest((purity - double({squares}) / (n_left + n_right)) / {n_rows}, 0D) AS gain"),
+            "n_left",
+            "n_right",
+        )
     )
-    class_sizes = counts.where("pos = 0").groupBy("class").agg(F.sum("n").alias("class_size"))
-    square = f"cast(class_size AS {_WIDE}) * class_size"
-    n_rows, squares = class_sizes.selectExpr("sum(class_size)", f"sum({square})").first()
-    n_rows, squares = n_rows or 0, f"cast('{squares or 0}' AS {_WIDE})"
 
-    passed = running_totals(counts, ["pos", "class"], ["col"], {"class_left": F.col("n")})
-    moves = stage(
+
+def _wide(number: str) -> str:
+    """Squares and cubes of row counts overflow 64 bits, and ties must be seen exactly."""
+    return f"cast({number} AS decimal(38, 0))"
+
+
+def _moves(counts: DataFrame, class_sizes: DataFrame) -> DataFrame:
+    """Per feature and value: its ``n`` rows, and what moving them left does to each side's sum of squares."""
+    passed = running_totals(counts, ["position", "class"], ["value"], {"class_left": F.col("n")})
+    return stage(
         lookup(passed, class_sizes, ["class"])
-        .groupBy("pos", "col")
+        .groupBy("position", "value")
         .agg(
             F.sum("n").alias("n"),
-            F.expr(f"sum(cast(n AS {_WIDE}) * (2 * class_left - n))").alias("left_gains"),
-            F.expr(f"sum(cast(n AS {_WIDE}) * (2 * (class_size - class_left) + n))").alias("right_loses"),
+            F.expr(f"sum({_wide('n')} * (2 * class_left - n)) AS left_gains"),
+            F.expr(f"sum({_wide('n')} * (2 * (class_size - class_left) + n)) AS right_loses"),
         )
     )
+
+
+def _purest_cuts(moves: DataFrame, n_rows: int, squares: str) -> DataFrame:
+    """Per feature: the value ``below`` the cut of highest ``purity``, the sum of the sides' squares per row."""
     totals = {"n_left": F.col("n"), "left_squares": F.col("left_gains"), "lost": F.col("right_loses")}
     purity = f"double(left_squares * n_right + ({squares} - lost) * n_left) / (double(n_left) * n_right)"
-    best = (
-        running_totals(moves, ["pos"], ["col"], totals)
+    return (
+        running_totals(moves, ["position"], ["value"], totals)
         .withColumn("n_right", F.lit(n_rows) - F.col("n_left"))
         .where("n_right > 0")
-        .groupBy("pos")
-        .agg(F.expr(f"min(struct(-({purity}) AS cost, col AS below, n_left, n_right))").alias("best"))
-        .select("pos", "best.*")
-    )
-    # `best` has one row per feature, whatever the size of the data.
-    above = moves.select("pos", "col").join(F.broadcast(best), "pos").where("col > below")
-    return (
-        above.groupBy(*best.columns)
-        .agg(F.min("col").alias("above"))
-        .select(
-            F.lit(list(layout.features))[F.col("pos")].alias("feature"),
-            F.expr("below / 2 + above / 2").alias("threshold"),
-            F.expr(f"greatest((-cost - double({squares}) / (n_left + n_right)) / {n_rows}, 0D)").alias("gain"),
-            "n_left",
-            "n_right",
-        )
+        .groupBy("position")
+        .agg(F.expr(f"min(struct(-({purity}) AS cost, value, n_left, n_right)) AS best"))
+        .selectExpr("position", "-best.cost AS purity", "best.value AS below", "best.n_left", "best.n_right")
     )

@@ -148,20 +148,25 @@ def _fit(
 ) -> list[SigmaFilter]:
     """Advance one filter per width, pass by pass, until none has an upcoming column."""
     filters = [SigmaFilter(width) for width in widths]
-    while pending := {i: names[:LOOKAHEAD] for i, f in enumerate(filters) if (names := upcoming(f.steps))}:
-        alive = rows.selectExpr("*", *(f"{filters[i].keeps} AS _alive_{i}" for i in pending))
-        measures = (
-            f"array({', '.join(_measure(name, f'_alive_{i}') for name in names)}) AS filter_{i}"
-            for i, names in pending.items()
-        )
-        (measured,) = alive.selectExpr(*measures).collect()
-        for i, names in pending.items():
-            for name, stats in zip(names, measured[f"filter_{i}"]):
-                step = SigmaStep.from_stats(name, stats, widths[i])
-                filters[i] = SigmaFilter(widths[i], (*filters[i].steps, step))
-                if step.removes:
-                    break
-    return filters
+    while True:
+        pending = {i: upcoming(f.steps)[:LOOKAHEAD] for i, f in enumerate(filters) if upcoming(f.steps)}
+        if not pending:
+            return filters
+        flagged = rows.selectExpr("*", *(f"{filters[i].keeps} AS _alive_{i}" for i in pending))
+        measures = (", ".join(_measure(name, f"_alive_{i}") for name in names) for i, names in pending.items())
+        (measured,) = flagged.selectExpr(*(f"array({listed})" for listed in measures)).collect()
+        for (i, names), stats in zip(pending.items(), measured):
+            filters[i] = _advance(filters[i], names, stats)
+
+
+def _advance(fitted: SigmaFilter, columns: Sequence[str], measured: Sequence[Row]) -> SigmaFilter:
+    """Take steps up to the first that removes rows, which puts the later columns' figures out of date."""
+    steps = list(fitted.steps)
+    for name, stats in zip(columns, measured):
+        steps.append(SigmaStep.from_stats(name, stats, fitted.n_sigma))
+        if steps[-1].removes:
+            break
+    return SigmaFilter(fitted.n_sigma, tuple(steps))
 
 
 def _measure(column: str, alive: str) -> str:

@@ -7,16 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.hashing import content_hash
 from skyclass.functions.numbers import finite_or_null, precise_mean
-from skyclass.functions.sql import double, quoted
+from skyclass.functions.sql import quoted
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
 
 PREVIEW_ROWS = 40
-DISTINCT_SKETCH_BITS = 16  # a standard error of 0.4%, in at most 64 KiB per group
-QUANTILE_SKETCH_SIZE = 16_384  # a rank error of about 0.02%
-SKETCH_MERGE_TASKS = 512
 
 
 def preview(rows: DataFrame, n: int = PREVIEW_ROWS, order_by: str | None = None) -> DataFrame:
@@ -55,7 +51,7 @@ def class_profile(rows: DataFrame, target: str, by: str, columns: Sequence[str])
     return lookup(classes, totals, [by]).selectExpr(by, quoted(target), "n", "n / _total AS share", *map(quoted, means))
 
 
-def _long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def long_form(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per value: the ``position`` of its column and the ``value`` as a double."""
     values = ", ".join(f"double({quoted(name)})" for name in columns)
     return rows.selectExpr(f"posexplode(array({values})) AS (position, value)")
@@ -69,7 +65,7 @@ def column_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     # A row of nulls that is not counted keeps every column in the report when the table is empty.
     placeholders = spark.range(0, len(columns), 1, 1).selectExpr("int(id) AS position", "false AS counted")
-    values = _long_form(rows, columns).selectExpr("*", f"{finite_or_null('value')} AS x", "true AS counted")
+    values = long_form(rows, columns).selectExpr("*", f"{finite_or_null('value')} AS x", "true AS counted")
     stats = [
         "count_if(counted AND value IS NULL) AS n_null",
         "count(value) - count(x) AS n_non_finite",
@@ -86,37 +82,3 @@ def column_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .select(F.lit(list(columns))[F.col("position")].alias("column_name"), "*")
         .drop("position")
     )
-
-
-def estimate_distinct(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group: the exact ``n_rows`` and a HyperLogLog estimate ``n_distinct`` of the distinct rows."""
-    sketch = f"hll_sketch_agg({content_hash(rows.schema[name] for name in columns)}, {DISTINCT_SKETCH_BITS})"
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"least(hll_sketch_estimate({sketch}), count(*))").alias("n_distinct"),
-    )
-
-
-def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """Approximate cut points that divide each column's finite values into equally filled bins.
-
-    Every task sketches its own rows. The sketches are merged in two levels, so that no task has to
-    read one sketch from each input split.
-    """
-    size = QUANTILE_SKETCH_SIZE
-    ranks = ", ".join(double(cut / bins) for cut in range(1, bins))
-    sketches = (
-        _long_form(rows, columns)
-        .selectExpr("position", f"{finite_or_null('value')} AS x")
-        .where("x IS NOT NULL")
-        .withColumn("merge_task", F.spark_partition_id() % SKETCH_MERGE_TASKS)
-        .groupBy("position", "merge_task")
-        .agg(F.expr(f"kll_sketch_agg_double(x, {size})").alias("sketch"))
-        .groupBy("position")
-        .agg(F.expr(f"kll_merge_agg_double(sketch, {size})").alias("sketch"))
-    )
-    return sketches.select(
-        F.lit(list(columns))[F.col("position")].alias("feature"),
-        F.expr("kll_sketch_get_n_double(sketch) AS n_values"),
-        F.expr(f"posexplode(kll_sketch_get_quantile_double(sketch, array({ranks}))) AS (index, cut)"),
-    ).selectExpr("feature", "index + 1 AS cut_no", "n_values", "cut")

@@ -61,18 +61,37 @@ def minmax_scale_by_group(
     return replace_columns(lookup(rows, ranges, by), scaled, SCALED_SUFFIX).drop(*extremes)
 
 
+@dataclass(frozen=True)
+class StandardScaler:
+    """The mean and the sample deviation of each column's finite values. A constant's deviation is 0."""
+
+    moments: dict[str, Sequence[float | None]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> StandardScaler:
+        values = (finite_or_null(quoted(name)) for name in columns)
+        measures = (f"array({precise_mean(x)}, if(min({x}) < max({x}), stddev_samp({x}), 0D))" for x in values)
+        (moments,) = rows.selectExpr(*measures).collect()
+        return cls(dict(zip(columns, moments)))
+
+    def transform(self, rows: DataFrame, digits: int | None = DIGITS, center: bool = False) -> DataFrame:
+        """Replace each column by ``<column>_s``, divided by its deviation.
+
+        A constant column gives 0 and a non-finite value null. The mean is subtracted only with ``center``;
+        without it signs are kept and 0 stays 0.
+        """
+        scaled = {}
+        for name, (mean, stddev) in self.moments.items():
+            x = finite_or_null(quoted(name))
+            shifted = f"({x} - {double(mean)})" if center else x
+            scaled[name] = rounded(f"{shifted} / {double(stddev)}", digits) if stddev else f"abs({x}) * 0D"
+        return replace_columns(rows, scaled, SCALED_SUFFIX)
+
+
 def standard_scale(
     rows: DataFrame, columns: Sequence[str], center: bool = False, digits: int | None = DIGITS
 ) -> DataFrame:
-    """Replace each column by ``<column>_s``, divided by its sample deviation. A constant gives 0.
-
-    The mean is subtracted only with ``center``; without it signs are kept and 0 stays 0.
-    """
-    values = {name: finite_or_null(quoted(name)) for name in columns}
-    moments = (f"array({precise_mean(x)}, if(min({x}) < max({x}), stddev_samp({x}), 0D))" for x in values.values())
-    (fitted,) = rows.selectExpr(*moments).collect()
-    scaled = {}
-    for (name, x), (mean, stddev) in zip(values.items(), fitted):
-        shifted = f"({x} - {double(mean)})" if center else x
-        scaled[name] = rounded(f"{shifted} / {double(stddev)}", digits) if stddev else f"abs({x}) * 0D"
-    return replace_columns(rows, scaled, SCALED_SUFFIX)
+    return StandardScaler.fit(rows, columns).transform(rows, digits, center)
+
+
+SCALERS = {"minmax": MinMaxScaler, "standard": StandardScaler}

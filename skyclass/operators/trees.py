@@ -1,10 +1,10 @@
-"""Decision trees and random forests: Spark ML's learners, with class names and readable nodes."""
+"""Decision trees and random forests: Spark ML's learners, working with class names and named features."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
@@ -15,17 +15,17 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.functions.sql import double, quoted
+from skyclass.functions.sql import quoted
 from skyclass.layout import Layout
 from skyclass.operators.labels import class_map, collect_classes
 from skyclass.operators.profiling import class_counts
 from skyclass.operators.splitting import SEED
+from skyclass.operators.tree_nodes import FittedTrees, Node, read_nodes
 from skyclass.operators.vectors import assemble
 from skyclass.sources import files
-from skyclass.sources.workspace import scratch_path
 
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
@@ -43,37 +43,6 @@ _LEARNERS = {
 }
 
 
-@dataclass(frozen=True)
-class Node:
-    """The root is node 1; node k sends ``feature <= threshold`` to 2k and the other rows to 2k + 1.
-
-    ``counts`` holds the training rows of each class, as weighted by the tree's bootstrap sample.
-    """
-
-    tree: int
-    node_id: int
-    feature: str | None
-    threshold: float | None
-    counts: Sequence[float]
-
-    @property
-    def n_rows(self) -> int:
-        return int(sum(self.counts))
-
-    @property
-    def shares(self) -> list[float]:
-        n_rows = self.n_rows or 1
-        return [count / n_rows for count in self.counts]
-
-    @property
-    def gini(self) -> float:
-        return 1 - sum(share * share for share in self.shares) if self.n_rows else 0.0
-
-    @property
-    def label(self) -> int:
-        return self.counts.index(max(self.counts))
-
-
 def training_classes(rows: DataFrame, target: str) -> dict[str, int]:
     """The rows of each class, the commonest class first and ties by code point."""
     return dict(sorted(collect_classes(class_counts(rows, target)), key=lambda row: (-row[1], row[0])))
@@ -87,7 +56,7 @@ class TreeModel:
     kind: str
     features: Sequence[str]
     classes: Sequence[str]
-    model: DecisionTreeClassificationModel | RandomForestClassificationModel | None
+    model: FittedTrees | None
 
     @classmethod
     def fit(
@@ -154,25 +123,8 @@ class TreeModel:
 
     @cached_property
     def nodes(self) -> list[Node]:
-        """All nodes, tree by tree in preorder. Spark ML exposes them only as a saved model's table."""
-        if self.model is None:
-            return []
-        path = scratch_path(self.spark)
-        self.model.write().save(path)
-        saved = self.spark.read.parquet(f"{path}/data")
-        columns = ("treeID", "nodeData.*") if self.kind == RANDOM_FOREST else ("0 AS treeID", "*")
-        by_id = {(row.treeID, row.id): row for row in saved.selectExpr(*columns).collect()}
-        return [node for tree, number in sorted(by_id) if number == 0 for node in self._walk(by_id, tree, 0, 1)]
-
-    def _walk(self, saved: dict[tuple[int, int], Row], tree: int, number: int, node_id: int) -> Iterator[Node]:
-        row = saved[tree, number]
-        if row.leftChild < 0:
-            yield Node(tree, node_id, None, None, row.impurityStats)
-            return
-        feature, threshold = self.features[row.split.featureIndex], row.split.leftCategoriesOrThreshold[0]
-        yield Node(tree, node_id, feature, threshold, row.impurityStats)
-        yield from self._walk(saved, tree, row.leftChild, 2 * node_id)
-        yield from self._walk(saved, tree, row.rightChild, 2 * node_id + 1)
+        """All nodes, tree by tree in preorder."""
+        return [] if self.model is None else read_nodes(self.spark, self.model, self.features)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree's impurity decrease, averaged over the trees that split."""
@@ -190,39 +142,3 @@ class TreeModel:
         description = files.read_json(spark, f"{path}/model.json")
         _, model_type, _ = _LEARNERS[description["kind"]]
         return cls(spark, **description, model=model_type.load(f"{path}/trees") if description["classes"] else None)
-
-
-def centre_thresholds(nodes: Sequence[Node], rows: DataFrame) -> list[Node]:
-    """Move each threshold midway between the nearest values that ``rows`` has on either side of it.
-
-    The learner takes thresholds from a sample, so one can coincide with a value outside the sample, and
-    a reader who rounds differently would send those rows the other way. No row of ``rows`` changes side.
-    """
-    thresholds = defaultdict(set)
-    for node in nodes:
-        if node.feature:
-            thresholds[node.feature].add(node.threshold)
-    if not thresholds:
-        return list(nodes)
-    ordered = {feature: sorted(values) for feature, values in thresholds.items()}
-    slots = (
-        F.struct(
-            F.lit(feature).alias("feature"),
-            F.expr(" + ".join(f"int({quoted(feature)} > {double(t)})" for t in values)).alias("slot"),
-            F.expr(f"double({quoted(feature)})").alias("value"),
-        )
-        for feature, values in ordered.items()
-    )
-    extremes = rows.select(F.inline(F.array(*slots))).groupBy("feature", "slot").agg(F.min("value"), F.max("value"))
-    edges = defaultdict(list)
-    for feature, _, smallest, largest in extremes.collect():
-        edges[feature] += [smallest, largest]
-
-    def centred(node: Node) -> Node:
-        below = max((value for value in edges[node.feature] if value <= node.threshold), default=None)
-        above = min((value for value in edges[node.feature] if value > node.threshold), default=None)
-        if below is None or above is None or (below + above) / 2 == above:
-            return node
-        return replace(node, threshold=(below + above) / 2)
-
-    return [centred(node) if node.feature else node for node in nodes]

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 from skyclass.sources.workspace import stage
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str) -> DataFrame:
     """Read well-formed CSV files that share one header. An empty field is null.
 
     Without ``schema`` the types are inferred, which costs one more scan. A file with another header
-    is an error, so that columns are never mixed up by position.
+    is an error, so that columns are never mixed up by position. ``options`` are those of Spark's CSV
+    reader, such as ``nullValue="NA"``.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, escape='"')
+    reader = spark.read.options(header=True, enforceSchema=False, escape='"').options(**options)
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 

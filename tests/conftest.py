@@ -46,6 +46,15 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def one_row_dir(tmp_path_factory):
+    def has_no_gap(row):
+        return all(value is not None and value == value for value in row)
+
+    tables = {name: [next(filter(has_no_gap, rows))] for name, rows in odd_tables.build().items()}
+    return odd_tables.write(tmp_path_factory.mktemp("one_row"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {name: [] for name in odd_tables.SCHEMAS})

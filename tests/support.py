@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in rows.toArrow().columns)))
 
 
+def run_jobs(spark, jobs, data_dir) -> dict[object, Future]:
+    """Run the jobs side by side, as one alone leaves most cores idle. Each keeps its own result or error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(job, spark, data_dir) for job in jobs}
+
+
 def run_sql(data_dir, sql) -> tuple[list[str], list[tuple]]:
     """The column names and the rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -32,9 +32,10 @@ def test_only_a_stream_takes_an_interval(spark, odd_dir):
 @pytest.mark.parametrize("fit_on", ["all", "train"])
 def test_any_labelled_csv_can_be_classified(spark, tmp_path, fit_on):
     days = odd_tables.plain_days(random.Random(3), 600)
-    lines = ["date,rain (mm),max. temp,min `temp`,wind,sky.kind", *(",".join(map(str, day)) for day in days), ",,,,,"]
+    lines = ["date,rain (mm),max. temp,min `temp`,wind,sky.kind", *(",".join(map(str, day)) for day in days), ",NA,,,,"]
     (tmp_path / "days.csv").write_text("\n".join(lines))
-    cli.main(["classify", str(tmp_path / "days.csv"), "--output", str(tmp_path / "out"), "--fit-on", fit_on])
+    options = ["--output", str(tmp_path / "out"), "--fit-on", fit_on, "--csv", "nullValue", "NA"]
+    cli.main(["classify", str(tmp_path / "days.csv"), *options])
     accuracies = {row.model: row.accuracy for row in stored(spark, tmp_path, "out/reports/scores").collect()}
     assert len(accuracies) == 3 and min(accuracies["decision_tree"], accuracies["random_forest"]) > 0.85
     assert stored(spark, tmp_path, "out/previews/assembled").columns[-3:] == ["sky.kind", "label", "features"]

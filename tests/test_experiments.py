@@ -14,7 +14,7 @@ from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST
 from skyclass.sources.tables import read_table
 from skyclass.streaming import learning
 from tests import odd_tables
-from tests.support import accuracy, assert_rows, commonest_share, run_sql, stored, tuples
+from tests.support import accuracy, assert_rows, commonest_share, run_jobs, run_sql, stored, tuples
 
 TREE_MODELS = DECISION_TREE, RANDOM_FOREST
 
@@ -70,9 +70,14 @@ def assert_scores_follow_from_matrices(scores, matrices, margin):
         assert row.model == NAIVE_BAYES or row.accuracy > baseline + margin
 
 
+@pytest.fixture(scope="module")
+def odd_and_empty_runs(spark, odd_dir, empty_dir):
+    return [run_jobs(spark, TRAINING_JOBS, data_dir) for data_dir in (odd_dir, empty_dir)]
+
+
 @pytest.mark.parametrize("job", TRAINING_JOBS, ids=lambda job: job.__name__)
-def test_odd_rows_and_empty_tables_stop_no_job(spark, odd_dir, empty_dir, job):
-    odd, empty = job(spark, odd_dir), job(spark, empty_dir)
+def test_odd_rows_and_empty_tables_stop_no_job(odd_and_empty_runs, job):
+    odd, empty = (runs[job].result() for runs in odd_and_empty_runs)
     assert odd.dtypes == empty.dtypes
     assert len(odd.collect()) > 0
     assert len(empty.collect()) == TRAINING_JOBS[job]

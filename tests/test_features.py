@@ -14,7 +14,6 @@ from skyclass.operators.scaling import MinMaxScaler, minmax_scale, standard_scal
 from skyclass.operators.splitting import split
 from skyclass.operators.vectors import assemble, minmax_scale_vector, unpack_vector
 from skyclass.plans.deployment import FeatureModel
-from skyclass.plans.preparation import prepare
 from tests.support import assert_rows, column, table, tuples
 
 FEATURES = ["a", "b", "fixed"]
@@ -79,11 +78,12 @@ def test_sparse_vectors_unpack_with_their_zeros_and_ties_round_to_even(spark):
     assert tuples(unpack_vector(rows, "v", ["a", "b", "c"]).drop("v")) == [(0.0, 0.0004882812, 0.0014648438)]
 
 
-def test_saved_features_apply_to_new_rows_as_before(spark, tmp_path):
+@pytest.mark.parametrize(("scaling", "scaled"), [("minmax", [2.0, 0.5, 0.0]), ("standard", [5.0, 2.0, 1.0])])
+def test_saved_features_apply_to_new_rows_as_before(spark, tmp_path, scaling, scaled):
     history = table(spark, "x double, kind string", [(1.0, "a"), (2.0, "b"), (3.0, "b")])
-    FeatureModel.fit(prepare(history, Layout.infer(history))).save(spark, str(tmp_path))
+    FeatureModel.fit(history, Layout.infer(history), scaling).save(spark, str(tmp_path))
     new = table(spark, "x double, kind string", [(5.0, "a"), (2.0, "unseen"), (1.0, None)])
-    expected = [(2.0, "a", 1.0), (0.5, "unseen", None), (0.0, None, None)]
+    expected = zip(scaled, ["a", "unseen", None], [1.0, None, None])
     assert_rows(FeatureModel.load(spark, str(tmp_path)).transform(new), expected)
 
 

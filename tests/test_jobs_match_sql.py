@@ -1,4 +1,4 @@
-"""Every job whose result is exact is compared with plain SQL: on the sample, on odd rows and on no rows."""
+"""Every job whose result is exact is compared with plain SQL: on the sample, on odd rows, on one and on none."""
 
 import pytest
 
@@ -24,7 +24,7 @@ from skyclass.jobs import (
 )
 from skyclass.sources import workspace
 from skyclass.streaming import ingest, ingest_sql, learning, learning_sql, monitoring, monitoring_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_jobs
 
 BATCH_SQL = {
     uploads.csv_layout_check: uploads_sql.FILE_LAYOUTS,
@@ -88,11 +88,19 @@ def job_name(job):
     return job.__name__
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "one_row_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, data_dir):
+    return run_jobs(spark, SQL, data_dir)
+
+
 @pytest.mark.parametrize("job", SQL, ids=job_name)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, SQL[job])
+def test_job_matches_its_sql(runs, data_dir, job):
+    assert_matches_sql(runs[job].result(), data_dir, SQL[job])
 
 
 @pytest.mark.parametrize(

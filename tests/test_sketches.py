@@ -7,7 +7,7 @@ import pytest
 
 from skyclass.jobs import profiles
 from skyclass.jobs.weather import FEATURES, history
-from skyclass.operators.profiling import estimate_distinct, quantile_cuts
+from skyclass.operators.sketches import estimate_distinct, quantile_cuts
 from tests.support import run_sql, table, tuples
 
 

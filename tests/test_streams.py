@@ -1,6 +1,8 @@
 """The streams give the same result however their input is cut, and whenever they stop."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 import pytest
@@ -35,7 +37,10 @@ class Arrivals:
                 self.deliver_rows(name, part, self.tables[name][part::3])
 
     def deliver_rows(self, name, part, rows):
-        odd_tables.write_file(self.folder / f"{name}.parquet" / f"{part}.parquet", name, rows)
+        """A file is written under a hidden name first, so that a running stream never sees half of it."""
+        hidden = self.folder / f"{name}.parquet" / f".{part}.parquet"
+        odd_tables.write_file(hidden, name, rows)
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 @pytest.fixture
@@ -69,6 +74,25 @@ def test_a_batch_that_fails_halfway_is_redone(spark, odd_dir, arrivals, tmp_path
     assert_matches_sql(job(spark, arrivals.data_dir, tmp_path / "out"), odd_dir, STREAM_SQL[job])
 
 
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, odd_dir, arrivals, tmp_path):
+    job, output_dir = monitoring.stream_null_report, tmp_path / "out"
+    arrivals.deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, arrivals.data_dir, output_dir, Pace(interval="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrivals.deliver(1, 2)
+            # The first wait can end with a poll that began before the files came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), odd_dir, STREAM_SQL[job])
+
+
 def test_bounds_stay_frozen_when_the_history_changes(spark, odd_dir, arrivals, tmp_path):
     job = monitoring.stream_outlier_alerts
     arrivals.deliver(0)
