@@ -54,7 +54,7 @@ def random_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     and average the leaves' ``shares``, which follow the order of ``classes``.
     """
     forest, holdout = _train(spark, data_dir, RANDOM_FOREST)
-    ranges, classes = holdout.prepared.scaler.ranges, list(forest.classes)
+    ranges, classes = holdout.prepared.scaler.ranges, forest.classes
 
     def raw_threshold(node: Node) -> float | None:
         if node.feature is None:

@@ -10,22 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyclass.jobs.weather import CLASS, FEATURES, HISTORY, held_out_history, history
-from skyclass.layout import Layout
 from skyclass.operators import evaluation
 from skyclass.operators.classifiers import score
 from skyclass.operators.outliers import sigma_filter
 from skyclass.operators.splitting import SEED, WEIGHTS, fold_of, is_training, sides
-from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel, training_classes
+from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
 from skyclass.operators.tuning import accuracy_by_depth, cells_by_forest_size
 from skyclass.parallel import concurrently
 from skyclass.plans.preparation import DistinctRows
 from skyclass.sources.tables import local_table
 
 
-def _fit_tree(rows: DataFrame, layout: Layout, **params) -> tuple[TreeModel, dict[str, int]]:
-    """A decision tree, and the rows of each class that it learned from."""
-    class_sizes = training_classes(rows, layout.target)
-    return TreeModel.fit(rows, layout, DECISION_TREE, list(class_sizes), **params), class_sizes
+def _n_train(tree: TreeModel) -> int:
+    return sum(tree.class_sizes.values())
 
 
 def tree_depth_search(
@@ -39,7 +36,7 @@ def tree_depth_search(
     fold = F.expr(fold_of(folds, share=WEIGHTS[0]))
 
     def validate(number: int) -> dict[int, float | None]:
-        tree, _ = _fit_tree(holdout.train.where(fold != number), holdout.layout, maxDepth=max(depths))
+        tree = TreeModel.fit(holdout.train.where(fold != number), holdout.layout, DECISION_TREE, maxDepth=max(depths))
         return accuracy_by_depth(tree, holdout.train.where(fold == number), CLASS, depths)
 
     validated = concurrently(spark, {number: partial(validate, number) for number in range(folds)}).values()
@@ -47,12 +44,9 @@ def tree_depth_search(
     means = {depth: fmean(accuracies[depth] for accuracies in scored) if scored else None for depth in depths}
     best = max(sorted(depths), key=lambda depth: means[depth] or 0)
 
-    tree, class_sizes = _fit_tree(holdout.train, holdout.layout, maxDepth=best)
+    tree = TreeModel.fit(holdout.train, holdout.layout, DECISION_TREE, maxDepth=best)
     tested = tree.predict(holdout.test).agg(F.avg((F.col("predicted") == F.col(CLASS)).cast("int"))).first()[0]
-    rows = [
-        (depth, sum(class_sizes.values()), means[depth], depth == best, tested if depth == best else None)
-        for depth in depths
-    ]
+    rows = [(depth, _n_train(tree), means[depth], depth == best, tested if depth == best else None) for depth in depths]
     schema = "max_depth int, n_train bigint, cv_accuracy double, is_best boolean, test_accuracy double"
     return local_table(spark, rows, schema)
 
@@ -69,12 +63,17 @@ def forest_size_curve(spark: SparkSession, data_dir: str, sizes: Sequence[int] =
 def tree_learning_curve(spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 25, 100)) -> DataFrame:
     """Train trees on nested samples of the training rows and test them alike, to see what data is worth."""
     holdout = held_out_history(spark, data_dir)
-    samples = {percent: holdout.train.where(is_training(percent=percent)) for percent in percents}
-    fitted = concurrently(spark, {p: partial(_fit_tree, sample, holdout.layout) for p, sample in samples.items()})
-    scored = score({f"tree_{percent}": tree for percent, (tree, _) in fitted.items()}, holdout.test)
-    (tested,) = scored.selectExpr("count(*)", *(f"avg(int(tree_{p} = {CLASS}))" for p in percents)).collect()
-    n_test, *accuracies = tested
-    rows = [(p, sum(fitted[p][1].values()), n_test, accuracy) for p, accuracy in zip(percents, accuracies)]
+
+    def train(percent: int) -> TreeModel:
+        return TreeModel.fit(holdout.train.where(is_training(percent=percent)), holdout.layout, DECISION_TREE)
+
+    trees = concurrently(spark, {f"tree_{percent}": partial(train, percent) for percent in percents})
+    hits = (f"avg(int({name} = {CLASS}))" for name in trees)
+    n_test, *accuracies = score(trees, holdout.test).selectExpr("count(*)", *hits).first()
+    rows = [
+        (percent, _n_train(tree), n_test, accuracy)
+        for percent, tree, accuracy in zip(percents, trees.values(), accuracies)
+    ]
     return local_table(spark, rows, "train_percent int, n_train bigint, n_test bigint, accuracy double")
 
 
@@ -84,16 +83,13 @@ def outlier_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     Both trees classify all test rows, outliers included, as they would have to in use.
     """
     train, test = sides(DistinctRows.of(history(spark, data_dir), HISTORY, seed=SEED).complete)
-    fitted = concurrently(
-        spark,
-        {
-            "unfiltered": lambda: _fit_tree(train, HISTORY),
-            "filtered": lambda: _fit_tree(sigma_filter(train, FEATURES), HISTORY),
-        },
-    )
-    scored = score({variant: tree for variant, (tree, _) in fitted.items()}, test)
-    recalls = evaluation.class_report(evaluation.count_model_cells(scored, CLASS, list(fitted)), ["model"])
-    trained = [(variant, name, n) for variant, (_, class_sizes) in fitted.items() for name, n in class_sizes.items()]
+    variants = {
+        "unfiltered": lambda: TreeModel.fit(train, HISTORY, DECISION_TREE),
+        "filtered": lambda: TreeModel.fit(sigma_filter(train, FEATURES), HISTORY, DECISION_TREE),
+    }
+    trees = concurrently(spark, variants)
+    recalls = evaluation.class_report(evaluation.count_model_cells(score(trees, test), CLASS, list(trees)), ["model"])
+    trained = [(variant, name, n) for variant, tree in trees.items() for name, n in tree.class_sizes.items()]
     return (
         recalls.where("support > 0")
         .join(local_table(spark, trained, "model string, class string, n_train bigint"), ["model", "class"], "left")

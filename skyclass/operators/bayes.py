@@ -59,9 +59,13 @@ class NaiveBayes:
         check_class_count(len(counts))
         return NaiveBayes(self.features, dict(sorted(counts.items())), self.smoothing)
 
+    @property
+    def class_sizes(self) -> dict[str, int]:
+        return {name: n_rows for name, (n_rows, *_) in self.counts.items()}
+
     def parameters(self) -> list[tuple[str, int, float, list[float]]]:
         """Per class: its name, rows, log prior and log feature weights."""
-        priors = self._log_shares([n_rows for n_rows, *_ in self.counts.values()])
+        priors = self._log_shares(list(self.class_sizes.values()))
         return [
             (name, n_rows, prior, self._log_shares(sums))
             for (name, (n_rows, *sums)), prior in zip(self.counts.items(), priors)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyclass.layout import Layout
 from skyclass.operators.bayes import NaiveBayes
-from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel, training_classes
+from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
 from skyclass.parallel import concurrently
 
 NAIVE_BAYES = "naive_bayes"
@@ -28,17 +28,14 @@ def fit_classifier(train: DataFrame, layout: Layout, kind: str, **params: Any) -
     return TreeModel.fit(train, layout, kind, **params)
 
 
-def fit_classifiers(
-    train: DataFrame, layout: Layout, kinds: Sequence[str] = KINDS, classes: Sequence[str] | None = None
-) -> dict[str, Classifier]:
-    """Fit several kinds side by side. ``classes`` spares a pass if those of ``train`` are known."""
-    if classes is None and set(kinds) != {NAIVE_BAYES}:
-        classes = list(training_classes(train, layout.target))
-    fits = {
-        kind: partial(fit_classifier, train, layout, kind, **({} if kind == NAIVE_BAYES else {"classes": classes}))
-        for kind in kinds
-    }
-    return concurrently(train.sparkSession, fits)
+def fit_classifiers(train: DataFrame, layout: Layout, kinds: Sequence[str] = KINDS) -> dict[str, Classifier]:
+    """Fit several kinds. Naive Bayes goes first, as it counts the classes for the tree models on its way."""
+    bayes = NaiveBayes.fit(train, layout) if NAIVE_BAYES in kinds else None
+    class_sizes = bayes.class_sizes if bayes else None
+    tree_kinds = [kind for kind in kinds if kind != NAIVE_BAYES]
+    fits = {kind: partial(fit_classifier, train, layout, kind, class_sizes=class_sizes) for kind in tree_kinds}
+    trees = concurrently(train.sparkSession, fits)
+    return {kind: trees.get(kind, bayes) for kind in kinds}
 
 
 def score(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:

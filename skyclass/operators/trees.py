@@ -43,32 +43,32 @@ _LEARNERS = {
 }
 
 
-def training_classes(rows: DataFrame, target: str) -> dict[str, int]:
-    """The rows of each class, the commonest class first and ties by code point."""
-    return dict(sorted(collect_classes(class_counts(rows, target)), key=lambda row: (-row[1], row[0])))
-
-
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted tree or forest. ``model`` is ``None`` if there were no rows; it then predicts null."""
+    """A fitted tree or forest. ``model`` is ``None`` if there were no rows; it then predicts null.
+
+    ``class_sizes`` has the training rows of each class, in the order in which the model numbers them.
+    """
 
     spark: SparkSession
     kind: str
     features: Sequence[str]
-    classes: Sequence[str]
+    class_sizes: dict[str, int]
     model: FittedTrees | None
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, layout: Layout, kind: str, classes: Sequence[str] | None = None, **params: Any
+        cls, rows: DataFrame, layout: Layout, kind: str, class_sizes: dict[str, int] | None = None, **params: Any
     ) -> TreeModel:
         """Fit a Gini tree or forest. ``params`` are those of the Spark ML learner.
 
-        ``classes`` spares a pass if the classes of ``rows`` are already known.
+        Classes are numbered by descending count, ties by code point. Giving ``class_sizes`` spares a pass.
         """
-        classes = list(training_classes(rows, layout.target) if classes is None else classes)
+        counted = collect_classes(class_counts(rows, layout.target)) if class_sizes is None else class_sizes.items()
+        class_sizes = dict(sorted(counted, key=lambda size: (-size[1], size[0])))
+        classes = list(class_sizes)
         if not classes:
-            return cls(rows.sparkSession, kind, layout.features, classes, None)
+            return cls(rows.sparkSession, kind, layout.features, class_sizes, None)
         learner, _, defaults = _LEARNERS[kind]
         label = (F.array_position(F.lit(classes), F.col(quoted(layout.target))) - 1).cast("double")
         # Declaring the classes spares the learner a pass, and it insists on at least two.
@@ -78,7 +78,11 @@ class TreeModel:
         )
         settings = {"maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "seed": SEED, **defaults, **params}
         model = learner(featuresCol="_features", labelCol="_label", **settings).fit(examples)
-        return cls(rows.sparkSession, kind, layout.features, classes, model)
+        return cls(rows.sparkSession, kind, layout.features, class_sizes, model)
+
+    @property
+    def classes(self) -> list[str]:
+        return list(self.class_sizes)
 
     def _transform(self, rows: DataFrame, **outputs: str) -> DataFrame:
         """Compute only the named outputs of the Spark ML model; each one walks the trees again."""
@@ -91,7 +95,7 @@ class TreeModel:
         if self.model is None:
             unknown = {out: "string", probability: "double"}
             return rows.withColumns({name: F.lit(None).cast(type_) for name, type_ in unknown.items() if name})
-        classes = F.lit(list(self.classes))
+        classes = F.lit(self.classes)
         if not probability:
             scored = self._transform(rows, predictionCol="_label")
             return scored.withColumn(out, classes[F.col("_label").cast("int")]).drop("_label")
@@ -134,11 +138,11 @@ class TreeModel:
     def save(self, spark: SparkSession, path: str) -> None:
         if self.model is not None:
             self.model.write().save(f"{path}/trees")
-        description = {"kind": self.kind, "features": self.features, "classes": self.classes}
+        description = {"kind": self.kind, "features": self.features, "class_sizes": self.class_sizes}
         files.write_json(spark, f"{path}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TreeModel:
         description = files.read_json(spark, f"{path}/model.json")
         _, model_type, _ = _LEARNERS[description["kind"]]
-        return cls(spark, **description, model=model_type.load(f"{path}/trees") if description["classes"] else None)
+        return cls(spark, **description, model=model_type.load(f"{path}/trees") if description["class_sizes"] else None)

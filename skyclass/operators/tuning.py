@@ -28,7 +28,7 @@ def accuracy_by_depth(tree: TreeModel, rows: DataFrame, target: str, depths: Seq
     if tree.model is None:
         return dict.fromkeys(depths)
     # Unknown classes share label -1, which bounds the fetched counts by the size of the tree.
-    label = F.array_position(F.lit(list(tree.classes)), F.col(target)) - 1
+    label = F.array_position(F.lit(tree.classes), F.col(target)) - 1
     reached = tree.with_leaves(rows).groupBy(F.col("leaves")[0], label).count().collect()
     (leaves,) = tree.leaves()
     labels = {node.node_id: node.label for node in tree.nodes}
@@ -66,7 +66,7 @@ def cells_by_forest_size(forest: TreeModel, rows: DataFrame, target: str, sizes:
     scored = voted.select(
         target,
         F.lit(list(sizes))[F.col("pos")].alias("n_trees"),
-        F.lit(list(forest.classes))[F.col("col")].alias("predicted"),
+        F.lit(forest.classes)[F.col("col")].alias("predicted"),
     )
     return count_cells(scored, target, by=["n_trees"])
 

@@ -12,7 +12,6 @@ from skyclass.functions.sql import quoted
 from skyclass.operators import evaluation
 from skyclass.operators.classifiers import KINDS, Classifier, fit_classifiers, score
 from skyclass.operators.profiling import preview
-from skyclass.operators.trees import training_classes
 from skyclass.parallel import concurrently
 from skyclass.plans.preparation import Holdout, Prepared
 from skyclass.sources.tables import local_table
@@ -21,13 +20,16 @@ from skyclass.sources.workspace import Output, stage
 
 @dataclass(frozen=True)
 class Experiment:
-    """The fitted ``models``, the training rows of each class, and the stored test ``cells``."""
+    """The fitted ``models`` by kind, and the stored ``cells`` of their answers on the test rows."""
 
-    holdout: Holdout
     models: dict[str, Classifier]
-    class_sizes: dict[str, int]
     cells: DataFrame
 
+    @property
+    def class_sizes(self) -> dict[str, int]:
+        """The training rows of each class, which all the models share."""
+        return next(iter(self.models.values())).class_sizes
+
     @property
     def n_train(self) -> int:
         return sum(self.class_sizes.values())
@@ -57,11 +59,9 @@ class Experiment:
 
 def run_experiment(holdout: Holdout, kinds: Sequence[str] = KINDS) -> Experiment:
     """Fit each kind of classifier to the training rows, and score the test rows in one pass."""
-    target = holdout.layout.target
-    class_sizes = training_classes(holdout.train, target)
-    models = fit_classifiers(holdout.train, holdout.layout, kinds, list(class_sizes))
-    cells = evaluation.count_model_cells(score(models, holdout.test), target, kinds)
-    return Experiment(holdout, models, class_sizes, stage(cells))
+    models = fit_classifiers(holdout.train, holdout.layout, kinds)
+    cells = evaluation.count_model_cells(score(models, holdout.test), holdout.layout.target, kinds)
+    return Experiment(models, stage(cells))
 
 
 def with_sizes(scored: DataFrame, by: Sequence[str]) -> DataFrame:
