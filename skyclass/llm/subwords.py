@@ -13,7 +13,7 @@ from skyclass.llm.batches import hash_words, occurrence_numbers, shingles
 _SPREAD = np.uint32(0x9E3779B1)
 _END_OF_TEXT, _REPEATED_BIGRAM, _REPEATED_WORD = 0, 1, 2
 # An average over many rows barely moves with their gradients, so the embeddings take longer steps.
-_EMBEDDING_PACE = 100
+_EMBEDDING_PACE = 600
 
 
 @dataclass(frozen=True)
