@@ -99,8 +99,12 @@ def _grow(
     return tuple(conditions)
 
 
-def _best_threshold(name: str, above: bool, values: np.ndarray, positive: np.ndarray) -> tuple[float, Condition] | None:
-    """The gain and the condition of the best cut, which lies halfway between two neighbouring values."""
+def _best_threshold(name: str, above: bool, values: np.ndarray, positive: np.ndarray) -> tuple[tuple, Condition] | None:
+    """The merit and the condition of the best cut, which lies halfway between two neighbouring values.
+
+    The merit is the gain and then the gap at the cut: of statistics that separate equally well, the one
+    with the widest margin is the least likely to misjudge new examples.
+    """
     order = np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], positive[order].cumsum()
     cuts = np.flatnonzero((values[1:] != values[:-1]) & (hits[:-1] > 0))
@@ -108,4 +112,5 @@ def _best_threshold(name: str, above: bool, values: np.ndarray, positive: np.nda
     if not len(cuts) or gains.max() <= 0:
         return None
     cut = cuts[gains.argmax()]
-    return gains.max(), Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
+    margin = abs(values[cut + 1] - values[cut]) / np.ptp(values)
+    return (gains.max(), margin), Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
