@@ -16,7 +16,7 @@ def common_subsequence(a: np.ndarray, b: np.ndarray, at_least: int = 0) -> int:
     """
     if min(len(a), len(b)) < max(at_least, 1):
         return 0
-    behind, ahead = len(a) - at_least, len(b) - at_least
+    behind, ahead = len(a) - int(at_least), len(b) - int(at_least)
     row = settled = low = high = 0
     for top in range(0, len(a), _ROWS_AT_ONCE):
         leaving = max(0, top - behind) - low

@@ -13,11 +13,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running results of an associative ``combine``, in n log n steps by doubling the reach."""
 
     def widen(so_far: Column, reach: Column) -> Column:
-        return F.transform(so_far, lambda value, i: F.when(i >= reach, combine(so_far[i - reach], value)).otherwise(value))
+        return F.transform(so_far, lambda own, i: F.when(i >= reach, combine(so_far[i - reach], own)).otherwise(own))
 
     def run(array: Column) -> Column:
         steps = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))

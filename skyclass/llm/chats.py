@@ -53,15 +53,14 @@ def format_chats(log: DataFrame, template: Template = Template(), turns_per_row:
     turns = _turns(log)
     prefixes = _prefix_hashes(turns)
     kept = lookup(prefixes.drop(*_LANES), stage(_maximal(prefixes)), ["conv_id"])
-    entry = F.struct("position", template.defuse(F.col("role")).alias("role"), template.defuse(F.col("text")).alias("text"))
+    entry = F.struct("position", *(template.defuse(F.col(name)).alias(name) for name in ("role", "text")))
     parts = (
         join_null_safe(turns, kept, _TURN)
         .groupBy("conv_id", F.expr(f"(position - 1) DIV {turns_per_row}").alias("part"), "n_copies")
         .agg(F.sort_array(F.collect_set(entry)).alias("turns"))
     )
-    return parts.select(
-        "conv_id", "part", "n_copies", F.size("turns").alias("n_turns"), F.inline(F.array(_render(F.col("turns"), template)))
-    )
+    rendered = F.inline(F.array(_render(F.col("turns"), template)))
+    return parts.select("conv_id", "part", "n_copies", F.size("turns").alias("n_turns"), rendered)
 
 
 def _turns(log: DataFrame) -> DataFrame:
@@ -85,7 +84,8 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """``conv_id`` and ``n_copies`` of the conversations that no other continues."""
-    whole = prefixes.groupBy("conv_id").agg(F.max(F.struct("position", *_LANES)).alias("last")).select("conv_id", "last.*")
+    last = F.max(F.struct("position", *_LANES)).alias("last")
+    whole = prefixes.groupBy("conv_id").agg(last).select("conv_id", "last.*")
     distinct = whole.groupBy("position", *_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     # What a turn continues is its own hash less its own step.
     continued = prefixes.where("position > 1").select(

@@ -90,8 +90,9 @@ def build_index(items: Sequence[Item], idf: np.ndarray, sample: DataFrame, retri
     own = [terms for item in items for _, terms in item.passages()]
     vocabulary = np.unique(np.concatenate(own))
     weight = (len(own) / max(sample.count(), len(own))) ** 0.5
-    weighted = local_table(sample.sparkSession, [(terms, 1.0) for terms in own], "terms array<int>, weight double")
-    rows = weighted.union(sample.withColumn("weight", F.lit(weight))).coalesce(sample.sparkSession.sparkContext.defaultParallelism)
+    spark = sample.sparkSession
+    weighted = local_table(spark, [(terms, 1.0) for terms in own], "terms array<int>, weight double")
+    rows = weighted.union(sample.withColumn("weight", F.lit(weight))).coalesce(spark.sparkContext.defaultParallelism)
     matrix = stage(map_rows(rows, partial(_tf_idf_rows, idf, vocabulary), "columns array<int>, values array<double>"))
     basis = right_singular_vectors(matrix, len(vocabulary), retrieval.rank, seed=retrieval.seed)
     return LatentIndex.build(items, idf, vocabulary, basis)
@@ -120,7 +121,8 @@ def _sample_passages(texts: DataFrame, n_docs: int, retrieval: Retrieval) -> Dat
 
 def _item_blocks(benchmark: DataFrame, criteria: Criteria, retrieval: Retrieval) -> Iterator[list[Item]]:
     answer = text_of("answer") if "answer" in benchmark.columns else F.lit("")
-    items = stage(benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"), answer.alias("answer")).distinct())
+    given = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"), answer.alias("answer"))
+    items = stage(given.distinct())
     size = F.size(words_of(F.concat_ws(" ", "text", "answer"))) + 1
     counted = running_totals(items, [], items.columns, {"through": size})
     blocks = stage(counted.select(*items.columns, F.expr(f"through DIV {retrieval.block_words}").alias("block")))

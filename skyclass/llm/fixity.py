@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyclass.llm.batches import map_rows
@@ -80,20 +80,21 @@ def _classify(expected: DataFrame, found: DataFrame) -> DataFrame:
     """Name what became of each leaf. The windows hold one archive's leaves at most."""
     leaves = expected.withColumn("side", F.lit(1)).unionByName(found.withColumn("side", F.lit(2)))
 
-    def on_both_sides(*same: str):
+    def on_both_sides(*same: str) -> Column:
         return F.bit_or("side").over(Window.partitionBy("archive", *same)) == 3
 
     changed = leaves.repartition("archive").withColumn("intact", on_both_sides("offset", "digest")).where("NOT intact")
     lost = changed.withColumn("moved", on_both_sides("digest")).where("side = 1 OR NOT moved")
     replaced = lost.withColumn("replaced", on_both_sides("moved", "offset")).where("side = 1 OR NOT replaced")
-    status = F.expr("CASE WHEN side = 2 THEN 'extra' WHEN moved THEN 'moved' WHEN replaced THEN 'corrupt' ELSE 'missing' END")
-    return replaced.select("archive", "offset", "length", "page_id", "url", status.alias("status"))
+    status = "CASE WHEN side = 2 THEN 'extra' WHEN moved THEN 'moved' WHEN replaced THEN 'corrupt' ELSE 'missing' END"
+    return replaced.select("archive", "offset", "length", "page_id", "url", F.expr(status).alias("status"))
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
     """Hash the ordered children of each parent, whose own parent is its name less two digits."""
     children = F.sort_array(F.collect_set(F.concat_ws(" ", F.hex("digest"), "node")))
-    parents = nodes.groupBy(F.col("parent").alias("node")).agg(F.unhex(F.sha2(F.array_join(children, "\n"), 256)).alias("digest"))
+    digest = F.unhex(F.sha2(F.array_join(children, "\n"), 256))
+    parents = nodes.groupBy(F.col("parent").alias("node")).agg(digest.alias("digest"))
     return parents.withColumn("parent", F.left("node", F.length("node") - 2))
 
 
@@ -102,11 +103,13 @@ def _archive_nodes(archives: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
         view, nodes = memoryview(content), []
         for record in scan_records(content):
             digest = hashlib.sha256(view[record.offset : record.end]).digest()
-            details = archive, record.offset, record.end - record.offset, record.page_id, record.headers.get("warc-target-uri")
-            yield RECORD_LEVEL, _range_name(archive, record.offset, RANGE_BITS[-1]), f"{record.offset}:{archive}", digest, *details
+            parent, node = (_range_name(archive, record.offset, bits) for bits in (RANGE_BITS[-1], 0))
+            place = archive, record.offset, record.end - record.offset
+            yield RECORD_LEVEL, parent, node, digest, *place, record.page_id, record.url
             nodes.append((record.offset, digest))
         for depth, bits in reversed(list(enumerate(RANGE_BITS))):
-            nodes = [(key << bits, _combine(children)) for key, children in groupby(nodes, lambda node: node[0] >> bits)]
+            ranges = groupby(nodes, lambda node: node[0] >> bits)
+            nodes = [(number << bits, _combine(children)) for number, children in ranges]
             for offset, digest in nodes:
                 parent = _range_name(archive, offset, RANGE_BITS[depth - 1]) if depth else archive
                 yield ARCHIVE_LEVEL + 1 + depth, parent, _range_name(archive, offset, bits), digest, *[None] * 5

@@ -88,7 +88,8 @@ class Fragmenter:
         for chunk in chunks(cuts, lambda cut: len(cut[1]), _ANCHORS_AT_ONCE):
             sizes = np.array([len(hashes) for _, hashes in chunk])
             doc_ids, numbers = np.repeat([doc_id for doc_id, _ in chunk], sizes), count_up(sizes).astype(np.int32)
-            anchors, weights = self._bucketed(np.concatenate([hashes for _, hashes in chunk])), np.ones(len(doc_ids), np.int32)
+            anchors = self._bucketed(np.concatenate([hashes for _, hashes in chunk]))
+            weights = np.ones(len(anchors), np.int32)
             order = np.argsort(anchors)
             firsts = run_starts(anchors[order])
             counts, shared = run_sizes(firsts, len(order)), _spans_documents(doc_ids[order], firsts)
@@ -102,7 +103,7 @@ class Fragmenter:
     def find_shared(self, bucket: pa.Table) -> pa.Table:
         """Per document the numbers of its anchors that another one has too, and a row for each hot anchor."""
         order = np.argsort(flat(bucket["tags"]))
-        tags, doc_ids, numbers, weights = (flat(bucket[name])[order] for name in ("tags", "doc_ids", "numbers", "weights"))
+        tags, doc_ids, numbers, weights = (flat(lists)[order] for lists in bucket.columns[1:])
         firsts = run_starts(tags)
         shared = _spans_documents(doc_ids, firsts) | np.logical_or.reduceat(weights != 1, firsts)
         chosen = np.repeat(shared, run_sizes(firsts, len(tags)))
@@ -110,7 +111,8 @@ class Fragmenter:
         hot = totals >= self.hot_weight
         anchors = bucket["bucket"][0].as_py() << 32 | tags[firsts[hot]].view(np.uint32).astype(np.int64)
         marks = lists_by("doc_id", doc_ids[chosen], numbers=numbers[chosen])
-        return pa.concat_tables([marks, pa.table({"hot_anchor": anchors, "weight": totals[hot]})], promote_options="default")
+        hottest = pa.table({"hot_anchor": anchors, "weight": totals[hot]})
+        return pa.concat_tables([marks, hottest], promote_options="default")
 
     def pack_shared(self, hot: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The fragments that ``(doc_id, data, numbers)`` names, compressed by bucket."""
@@ -130,7 +132,8 @@ class Fragmenter:
         starts, hashes = self.cut(data)
         fragments, numbers = np.zeros(len(numbers), self.record), np.sort(numbers)
         room = fragments["bytes"].shape[1]
-        fragments["anchor"], fragments["doc_id"], fragments["start"] = self._bucketed(hashes[numbers]), doc_id, starts[numbers]
+        fragments["anchor"] = self._bucketed(hashes[numbers])
+        fragments["doc_id"], fragments["start"] = doc_id, starts[numbers]
         fragments["length"] = run_sizes(starts, len(data) - self.width + 1)[numbers] + self.width - 1
         following = np.ndarray((len(data), room), np.uint8, data + bytes(room), strides=(1, 1))[fragments["start"]]
         fragments["bytes"] = following * (np.arange(room) < fragments["length"][:, None])
@@ -167,14 +170,16 @@ class Fragmenter:
         Fragments that repeat as a whole are settled first, so only the distinct ones are sorted suffix by suffix.
         """
         decompressor = zstandard.ZstdDecompressor()
-        fragments = np.frombuffer(b"".join(decompressor.decompress(packed.as_buffer()) for packed in bucket["fragments"]), self.record)
+        unpacked = (decompressor.decompress(packed.as_buffer()) for packed in bucket["fragments"])
+        fragments = np.frombuffer(b"".join(unpacked), self.record)
         place = ["doc_id", "start", "length"]
         repeats = [[fragments[name][fragments["settled"]] for name in place]]
         for part in _whole_anchors(fragments, np.flatnonzero(~fragments["settled"])):
             later = _later_copies(part)
             rest = part[~later]
             firsts = run_starts(rest["anchor"])
-            windows = self._windows(rest[np.repeat(_spans_documents(rest["doc_id"], firsts), run_sizes(firsts, len(rest)))])
+            contested = np.repeat(_spans_documents(rest["doc_id"], firsts), run_sizes(firsts, len(rest)))
+            windows = self._windows(rest[contested])
             for found, chosen in ((part, later), (windows, _later_copies(windows, self.width))):
                 repeats.append([found[name][chosen] for name in place])
         doc_ids, starts, lengths = map(np.concatenate, zip(*repeats))
@@ -182,7 +187,7 @@ class Fragmenter:
         return lists_by("doc_id", doc_ids, starts=starts, ends=ends)
 
 
-def merge_ranges(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def merge_ranges(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join the ranges of a document that overlap or touch, and put them in order."""
     distinct, ranks = np.unique(doc_ids, return_inverse=True)
     order = np.argsort(ranks << 32 | starts)

@@ -40,6 +40,11 @@ class _Chain:
     notice_end: int
     covered: int
 
+    def followed_by(self, end: int, notice_end: int, length: int) -> _Chain:
+        """The chain with one more match, which counts as far as it overlaps the chain on neither side."""
+        gained = min(length, end - self.end, notice_end - self.notice_end)
+        return _Chain(self.start, end, notice_end, self.covered + gained)
+
 
 class LicenseMatcher:
     """``phrases`` and ``notices`` are pairs of a label and a text.
@@ -94,7 +99,7 @@ class LicenseMatcher:
             end, notice_end = start + length, notice_start + length
             reachable = [chain for chain in reachable if start - chain.end <= self.max_gap]
             options = [
-                _Chain(chain.start, end, notice_end, chain.covered + min(length, end - chain.end, notice_end - chain.notice_end))
+                chain.followed_by(end, notice_end, length)
                 for chain in reachable
                 if chain.end < end and chain.notice_end < notice_end
             ]

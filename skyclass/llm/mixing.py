@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyclass.llm.arrays import let
+from skyclass.llm.arrays import let, record
 from skyclass.llm.documents import SPACE, WORD, text_of, words_of
 from skyclass.operators.joins import lookup
 from skyclass.operators.running import running_totals
@@ -122,12 +122,14 @@ class Mix:
                 first, end = F.greatest(start, block * width), F.least(start + size, (block + 1) * width)
                 fields = {"block": block, "at": first - block * width, "tokens": end - first}
                 if tokens is not None:
-                    fields["piece"] = F.array_join(F.slice(tokens, (first - start + 1).cast("int"), (end - first).cast("int")), "")
-                return F.struct(*(value.alias(name) for name, value in fields.items()))
+                    own = F.slice(tokens, (first - start + 1).cast("int"), (end - first).cast("int"))
+                    fields["piece"] = F.array_join(own, "")
+                return record(**fields)
 
-            return F.transform(F.sequence(_div(start, width), _div(start + F.greatest(size - 1, F.lit(0)), width)), piece)
+            last = start + F.greatest(size - 1, F.lit(0))
+            return F.transform(F.sequence(_div(start, width), _div(last, width)), piece)
 
-        pieces = let(_tokens(F.col("text")), lambda tokens: cut(tokens)) if "text" in sized.columns else cut(None)
+        pieces = let(_tokens(F.col("text")), cut) if "text" in sized.columns else cut(None)
         return placed.select("*", F.inline(pieces)).drop("text")
 
 
@@ -214,8 +216,9 @@ def _slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     spread = granted.repartition(sources.sparkSession.sparkContext.defaultParallelism, "shard", "rank")
 
     epoch, index, n_full = _div(k, F.col("n_blocks")), k % F.col("n_blocks"), _div(size, width)
+    key = F.xxhash64(F.lit(recipe.seed), "rank", epoch)
     # The short block at a source's end stays last in every pass, so that k tells the tokens taken so far.
-    block = F.when(index < n_full, permuted(index, n_full, F.xxhash64(F.lit(recipe.seed), "rank", epoch))).otherwise(index)
+    block = F.when(index < n_full, permuted(index, n_full, key)).otherwise(index)
     length = F.least(F.lit(width), size - index * width, F.col("tokens") - epoch * size - index * width)
     return spread.withColumn("k", F.explode(F.sequence(first, end - 1))).select(
         "shard",

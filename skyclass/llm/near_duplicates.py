@@ -79,9 +79,9 @@ def _weight() -> Column:
     return F.greatest("size", F.lit(MIN_WEIGHT))
 
 
-def _blocks(chosen: Column) -> Column:
-    """An aggregate: into how many blocks the chosen rows have to be cut."""
-    return F.least(F.count_if(chosen), F.ceil(F.sum(F.when(chosen, _weight()).otherwise(0)) / TILE_SHINGLES))
+def _blocks(n: Column, weight: Column) -> Column:
+    """Into how many blocks ``n`` texts of this total weight have to be cut."""
+    return F.least(n, F.ceil(weight / TILE_SHINGLES))
 
 
 def _leader_tiles(members: DataFrame) -> DataFrame:
@@ -89,9 +89,10 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     shared = members.where("doc_id <> leader").groupBy("doc_id", "size", "leader").count()
     best = F.max_by("leader", F.struct("count", -F.col("leader")))
     followers = stage(shared.groupBy("doc_id", "size").agg(best.alias("leader")))
-    leaders = stage(followers.groupBy("leader").agg(_blocks(F.lit(True)).alias("blocks")))
+    leaders = stage(followers.groupBy("leader").agg(_blocks(F.count("*"), F.sum(_weight())).alias("blocks")))
     left = leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "leader", F.lit(True))
-    right = lookup(followers, leaders, ["leader"]).select("leader", F.pmod(F.xxhash64("doc_id"), "blocks"), "doc_id", F.lit(False))
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    right = lookup(followers, leaders, ["leader"]).select("leader", block, "doc_id", F.lit(False))
     seats = left.union(right).toDF("leader", "block", "doc_id", "left")
     tile = F.xxhash64("leader", "block").alias("tile")
     return seats.select(tile, "doc_id", F.col("doc_id").alias("label"), "left", (~F.col("left")).alias("right"))
@@ -103,11 +104,13 @@ def _contested(members: DataFrame, followed: DataFrame, shingles: DataFrame, met
     A text's label is the leader that it was found similar to, or else its own id.
     """
     linked = followed.select("doc_id", F.col("partner").alias("label"))
-    labelled = lookup(members.drop("leader"), linked, ["doc_id"], "left").withColumn("label", F.coalesce("label", "doc_id"))
-    mixed = stage(_in_mixed_buckets(labelled))
+    labelled = lookup(members.drop("leader"), linked, ["doc_id"], "left")
+    mixed = stage(_in_mixed_buckets(labelled.withColumn("label", F.coalesce("label", "doc_id"))))
 
     occurrences = matching(shingles, mixed, ["doc_id"]).select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = occurrences.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    holders = occurrences.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")
+    )
     private = stage(holders.where("doc_id = last").groupBy("doc_id").agg(F.sum("n").alias("private")))
     # A partner is no shorter than the bucket's shortest text, nor than the threshold allows.
     partner_size = F.greatest("shortest", method.threshold * F.col("size"))
@@ -116,7 +119,8 @@ def _contested(members: DataFrame, followed: DataFrame, shingles: DataFrame, met
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    buckets = members.groupBy("key").agg(F.min("size").alias("shortest"), (F.min("label") < F.max("label")).alias("mixed"))
+    mixed = F.min("label") < F.max("label")
+    buckets = members.groupBy("key").agg(F.min("size").alias("shortest"), mixed.alias("mixed"))
     return lookup(members, stage(buckets.where("mixed").drop("mixed")), ["key"])
 
 
@@ -128,14 +132,10 @@ def _bucket_tiles(members: DataFrame) -> DataFrame:
     """
     labels = members.groupBy("key", "label").agg(F.count("*").alias("n"), F.sum(_weight()).alias("weight"))
     commonest = F.max(F.struct("weight", "n", "label"))
-
-    def blocks(n: Column, weight: Column) -> Column:
-        return F.least(n, F.ceil(weight / TILE_SHINGLES))
-
     buckets = labels.groupBy("key").agg(
         commonest.label.alias("main_label"),
-        blocks(commonest.n, commonest.weight).alias("main"),
-        blocks(F.sum("n") - commonest.n, F.sum("weight") - commonest.weight).alias("rest"),
+        _blocks(commonest.n, commonest.weight).alias("main"),
+        _blocks(F.sum("n") - commonest.n, F.sum("weight") - commonest.weight).alias("rest"),
     )
     draw, main, rest, block = F.xxhash64("doc_id"), F.col("main"), F.col("rest"), F.col("block")
     is_main = F.col("label") == F.col("main_label")

@@ -20,7 +20,7 @@ _PASSAGES_AT_ONCE = 256
 _WORDS_AT_ONCE = 2**16
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Punctuation beyond ASCII: Latin-1 marks, the general block (dashes, quotes, spaces) and CJK marks.
-_OTHER_MARKS = re.compile("[ -¿ -⁯　-〿]")
+_OTHER_MARKS = re.compile(r"[ -¿ -⁯　-〿]")
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -118,10 +118,13 @@ class LatentIndex:
         row_of_term[vocabulary] = np.arange(1, len(vocabulary) + 1)
         term_vectors = np.vstack([np.zeros((1, basis.shape[1]), np.float32), basis * idf[vocabulary, None]])
         passages = [(number, *passage) for number, item in enumerate(items) for passage in item.passages()]
-        latent = np.array([term_vectors[row_of_term[terms]].sum(axis=0) / np.linalg.norm(idf[terms]) for *_, terms in passages])
+        latent = np.array(
+            [term_vectors[row_of_term[terms]].sum(axis=0) / np.linalg.norm(idf[terms]) for *_, terms in passages]
+        )
         # Dividing by the share of a passage that the space retains makes its cosine with itself 1 again.
         probes = latent / np.square(latent).sum(axis=1, keepdims=True).clip(min=1e-6)
-        return cls(items, idf, row_of_term, term_vectors, np.ascontiguousarray(probes.T), [place[:2] for place in passages])
+        places = [(number, start) for number, start, _ in passages]
+        return cls(items, idf, row_of_term, term_vectors, np.ascontiguousarray(probes.T), places)
 
     def cosines(self, passages: np.ndarray) -> np.ndarray:
         """Between the given passages and those of the items, as far as the latent space tells."""
@@ -141,8 +144,8 @@ class LatentIndex:
             for doc, number, aligned in sorted(self._candidates([words for *_, words in chunk], criteria.min_cosine)):
                 item, known = self.items[number], leaks.get((doc, number), (0, 0.0))
                 if known[1] < 1:
-                    start = max(0, aligned - PASSAGE_WORDS)
-                    verdict = criteria.check(item, chunk[doc][2][start : aligned + len(item.words) + PASSAGE_WORDS + STRIDE])
+                    start, end = max(0, aligned - PASSAGE_WORDS), aligned + len(item.words) + PASSAGE_WORDS + STRIDE
+                    verdict = criteria.check(item, chunk[doc][2][start:end])
                     if verdict and verdict[0] > known[1]:
                         leaks[doc, number] = start, *verdict
             yield from ((*chunk[doc][:2], self.items[number].item_id, *leak) for (doc, number), leak in leaks.items())

@@ -58,7 +58,8 @@ class QualityModel:
         weights = Weights.initial(subwords, training.dimensions, training.seed)
         if not n_shards:
             return cls(subwords, weights)
-        shards = sample.withColumn("shard", F.pmod("draw", F.lit(n_shards))).repartition(n_shards, "shard").groupBy("shard")
+        dealt = sample.withColumn("shard", F.pmod("draw", F.lit(n_shards)))
+        shards = dealt.repartition(n_shards, "shard").groupBy("shard")
         schedule = np.linspace(training.rate, 0, training.passes * training.steps).reshape(training.passes, -1)
         for number, rates in enumerate(schedule):
             descend = partial(_descend, subwords, weights, rates, [training.seed, number])
@@ -76,18 +77,20 @@ def _descend(subwords: Subwords, start: Weights, rates: np.ndarray, seed: list[i
     examples = [(*subwords.weighted(text.as_py()), label.as_py()) for text, label in zip(shard["text"], shard["label"])]
     weights = Weights(*(values.copy() for values in vars(start).values()))
     weights.descend(examples, rates, seed)
-    return pa.table({"shard": shard["shard"][:1]} | {name: [values.tobytes()] for name, values in vars(weights).items()})
+    packed = {name: [values.tobytes()] for name, values in vars(weights).items()}
+    return pa.table({"shard": shard["shard"][:1], **packed})
 
 
 def _average(shards: pa.Table, like: Weights) -> Weights:
     def mean(name: str, shape: tuple[int, ...]) -> np.ndarray:
-        return sum(np.frombuffer(values.as_buffer(), np.float32) for values in ordered[name]).reshape(shape) / len(shards)
+        summed = sum(np.frombuffer(values.as_buffer(), np.float32) for values in ordered[name])
+        return summed.reshape(shape) / len(shards)
 
     ordered = shards.sort_by("shard")
     return Weights(*(mean(name, values.shape) for name, values in vars(like).items()))
 
 
-def _score(subwords: Subwords, log_odds: np.ndarray, constant: float, docs: Iterable[tuple[int, str]]) -> Iterator[tuple]:
+def _score(subwords: Subwords, log_odds: np.ndarray, constant: float, docs: Iterable[tuple]) -> Iterator[tuple]:
     for doc_id, text in docs:
         groups = subwords.groups(text)
         logit = constant + sum(float(log_odds.take(rows).mean()) for rows in groups) / len(groups)

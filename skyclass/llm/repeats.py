@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, hot_weight: int = HOT_WE
     n_buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
     fragmenter = Fragmenter(width, n_buckets, hot_weight)
 
-    anchors = texts.where(f"doc_id IS NOT NULL AND length(data) >= {width}").mapInArrow(fragmenter.list_anchors, ANCHORS_SCHEMA)
+    comparable = texts.where(f"doc_id IS NOT NULL AND length(data) >= {width}")
+    anchors = comparable.mapInArrow(fragmenter.list_anchors, ANCHORS_SCHEMA)
     shared = stage(anchors.groupBy("bucket").applyInArrow(lambda bucket: fragmenter.find_shared(bucket), SHARED_SCHEMA))
     hottest = shared.where("hot_anchor IS NOT NULL").orderBy(F.desc("weight"), "hot_anchor").limit(HOT_ANCHORS)
     hot = hottest.toArrow()["hot_anchor"].to_numpy().astype(np.uint64)
@@ -76,6 +77,7 @@ def _cut_out(docs: Iterable[tuple]) -> Iterator[tuple]:
         if not starts:
             yield doc_id, len(data), [], data
             continue
-        _, starts, ends = map(np.ndarray.tolist, merge_ranges(np.zeros(len(starts), int), np.array(starts), np.array(ends)))
+        merged = merge_ranges(np.zeros(len(starts), int), np.array(starts), np.array(ends))
+        _, starts, ends = (values.tolist() for values in merged)
         kept = b"".join(data[first:end] for first, end in zip([0, *ends], [*starts, len(data)]))
         yield doc_id, len(data), list(zip(starts, ends)), kept

@@ -16,7 +16,7 @@ from string import ascii_letters, ascii_uppercase, digits, hexdigits
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.llm.arrays import beside, let, running_sums, scan
+from skyclass.llm.arrays import beside, let, record, running_sums, scan
 from skyclass.llm.documents import text_of
 
 MASK = "[SECRET]"
@@ -42,8 +42,10 @@ class CharacterClass:
     bits: float
 
 
+# A value assigned to a telling name, a cloud access key, and a long hexadecimal string.
+_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = (
-    Shape("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Shape("assign", _ASSIGNMENT, group=2, min_length=12),
     Shape("access", "AKIA[A-Z0-9]{14,}"),
     Shape("hex", "[0-9a-f]{16,}"),
 )
@@ -88,12 +90,12 @@ def secret_spans(
         return F.filter(_locate(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
 
     def ranked(rank: int, matches: Column) -> Column:
-        return F.transform(matches, lambda m: F.struct(m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")))
+        return F.transform(matches, lambda m: record(start=m.start, rank=F.lit(rank), end=m.end))
 
     found = [*map(shaped, shapes), *map(random_looking, classes)]
     kinds = F.lit([finder.kind for finder in (*shapes, *classes)])
     ordered = F.sort_array(F.concat(*(ranked(rank, matches) for rank, matches in enumerate(found))))
-    return F.transform(ordered, lambda s: F.struct(kinds[s.rank].alias("kind"), s.start.alias("start"), s.end.alias("end")))
+    return F.transform(ordered, lambda s: record(kind=kinds[s.rank], start=s.start, end=s.end))
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
@@ -107,9 +109,6 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     def term(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
 
-    def state(counts: Column, terms: Column, least: Column) -> Column:
-        return F.struct(counts.alias("counts"), terms.alias("terms"), least.alias("least"))
-
     def over(codes: Column) -> Column:
         def slide(before: Column, i: Column) -> Column:
             enters, leaves = codes[i], F.get(codes, i - width)
@@ -119,9 +118,10 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             counts = F.transform(
                 before.counts, lambda n, code: n + (code == enters).cast("int") - code.eqNullSafe(leaves).cast("int")
             )
-            return state(counts, terms, F.when(i >= width - 1, F.least(before.least, terms)))
+            return record(counts=counts, terms=terms, least=F.when(i >= width - 1, F.least(before.least, terms)))
 
-        empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0.0), F.lit(None).cast("double"))
+        no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
+        empty = record(counts=no_counts, terms=F.lit(0.0), least=F.lit(None).cast("double"))
         positions = F.transform(codes, lambda _, i: i)
         return F.aggregate(positions, empty, slide, lambda last: math.log2(width) - last.least / width)
 
@@ -141,7 +141,7 @@ def _locate(text: Column, pattern: str, group: int = 0) -> Column:
         return F.zip_with(
             values,
             F.coalesce(ends, F.array()),
-            lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")),
+            lambda value, end: record(value=value, start=end - F.length(value), end=end),
         )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), placed)
@@ -174,4 +174,5 @@ def scan_secrets(docs: DataFrame, **options) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = MASK, **options) -> DataFrame:
     """Every row, with its secrets masked. A text without any, null included, stays as it is."""
-    return docs.withColumn("text", let(secret_spans(text_of(), **options), lambda spans: masked(F.col("text"), spans, mask)))
+    found = secret_spans(text_of(), **options)
+    return docs.withColumn("text", let(found, lambda spans: masked(F.col("text"), spans, mask)))

@@ -69,10 +69,10 @@ class Weights:
         output = np.random.default_rng(seed).normal(size=(dimensions, 2)).astype(np.float32)
         return cls(np.zeros((2**subwords.bits, dimensions), np.float32), output, np.zeros(2, np.float32))
 
-    def descend(self, examples: Sequence[tuple[np.ndarray, np.ndarray, int]], rates: np.ndarray, seed: Sequence[int]) -> None:
-        """One step of stochastic gradient descent on the cross-entropy per rate, over reshuffled examples."""
-        random = np.random.default_rng(seed)
-        order = np.concatenate([random.permutation(len(examples)) for _ in range(math.ceil(len(rates) / len(examples)))])
+    def descend(self, examples: Sequence[tuple], rates: np.ndarray, seed: Sequence[int]) -> None:
+        """One step of stochastic gradient descent per rate, over reshuffled ``(rows, shares, label)`` examples."""
+        random, epochs = np.random.default_rng(seed), math.ceil(len(rates) / len(examples))
+        order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
         for rate, chosen in zip(rates.astype(np.float32), order):
             rows, shares, label = examples[chosen]
             vectors = self.embeddings.take(rows, axis=0)

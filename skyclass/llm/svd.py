@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.llm.batches import map_rows
+from skyclass.llm.batches import flat, map_rows
 
 OVERSAMPLING = 8
 
@@ -34,10 +34,10 @@ def _gram_product(rows: DataFrame, subspace: np.ndarray) -> np.ndarray:
     multiply = partial(_multiply, subspace.astype(np.float32))
     shares = map_rows(rows.select("columns", "values"), multiply, "column int, share array<double>")
     zero = F.array_repeat(F.lit(0.0), subspace.shape[1])
-    added = F.aggregate(F.collect_list("share"), zero, lambda total, share: F.zip_with(total, share, lambda a, b: a + b))
+    added = F.aggregate(F.collect_list("share"), zero, lambda left, right: F.zip_with(left, right, lambda a, b: a + b))
     sums = shares.groupBy("column").agg(added.alias("sum")).toArrow()
     product = np.zeros_like(subspace)
-    product[sums["column"].to_numpy()] = sums["sum"].combine_chunks().flatten().to_numpy().reshape(-1, subspace.shape[1])
+    product[sums["column"].to_numpy()] = flat(sums["sum"]).reshape(-1, subspace.shape[1])
     return product
 
 

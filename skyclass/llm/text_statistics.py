@@ -62,7 +62,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, k: Column) -> Column:
-            return entry.window.eqNullSafe(F.get(ordered, k - 1).window) | entry.window.eqNullSafe(F.get(ordered, k + 1).window)
+            before, after = F.get(ordered, k - 1), F.get(ordered, k + 1)
+            return entry.window.eqNullSafe(before.window) | entry.window.eqNullSafe(after.window)
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 

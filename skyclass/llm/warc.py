@@ -44,6 +44,10 @@ class Record:
     headers: dict[str, str]
     block: bytes | None = None
 
+    @property
+    def url(self) -> str | None:
+        return self.headers.get("warc-target-uri")
+
     @property
     def page_id(self) -> int | None:
         value = self.headers.get("page-id", "")
@@ -125,7 +129,9 @@ def _parse(content: bytes, offset: int) -> Record | None:
         return None
     first = header_end + len(_BLANK_LINE)
     end = first + int(headers["content-length"])
-    return Record(offset, end + len(_BLANK_LINE), headers, content[first:end]) if content.startswith(_BLANK_LINE, end) else None
+    if not content.startswith(_BLANK_LINE, end):
+        return None
+    return Record(offset, end + len(_BLANK_LINE), headers, content[first:end])
 
 
 def _record(page_id: int | None, url: str | None, block: bytes, date: str) -> bytes:
@@ -155,4 +161,4 @@ def _unpack(archives: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
     for _, content in archives:
         for record in scan_records(content):
             if record.headers.get("warc-type") == "resource":
-                yield record.page_id, record.headers.get("warc-target-uri"), record.block.decode(errors="replace")
+                yield record.page_id, record.url, record.block.decode(errors="replace")
