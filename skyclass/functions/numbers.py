@@ -4,6 +4,10 @@ from __future__ import annotations
 
 DIGITS = 10
 
+# Scaling by a power of two is exact. This one brings the squares of all huge doubles into range.
+_HUGE = "1e100D"
+_SHRINK = f"{2.0**-600!r}D"
+
 
 def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
@@ -24,10 +28,24 @@ def precise_mean(value: str) -> str:
     """The mean of doubles as an aggregate, also of many that are huge but close together.
 
     A plain sum drops their last digits once it has grown, and the mean can then be off by many deviations.
-    Their leading bits, which add up exactly, are therefore summed apart from the rest.
+    Their leading bits, which add up exactly, are therefore summed apart from the rest. Values whose sum
+    could overflow are shrunk first.
     """
     leading = f"if(abs({value}) < 1e38, double(float({value})), 0D)"
-    return f"(sum({leading}) + sum({value} - {leading})) / count({value})"
+    rest = f"if(abs({value}) < {_HUGE}, {value} - {leading}, 0D)"
+    ordinary = f"(sum({leading}) + sum({rest})) / nullif(count({value}), 0)"
+    return f"({ordinary} + avg({_shrunk(value, _HUGE)}) / {_SHRINK})"
+
+
+def sample_deviation(value: str) -> str:
+    """The sample standard deviation of doubles as an aggregate, also of values whose squares overflow."""
+    # Beside a huge value, one below its square root is as good as 0.
+    of_shrunk = f"stddev_samp({_shrunk(value, f'sqrt({_HUGE})')}) / {_SHRINK}"
+    return f"if(max(abs({value})) < {_HUGE}, stddev_samp({value}), {of_shrunk})"
+
+
+def _shrunk(value: str, least: str) -> str:
+    return f"if(abs({value}) < {least}, 0D, {value} * {_SHRINK})"
 
 
 def rounded(value: str, digits: int | None = DIGITS) -> str:
@@ -37,7 +55,8 @@ def rounded(value: str, digits: int | None = DIGITS) -> str:
 
 def rescaled(value: str, low: str, high: str, clip: bool = False) -> str:
     """Map ``[low, high]`` to ``[0, 1]``. A range without width gives 0.5, a non-finite value null."""
-    share = f"(double({value}) - {low}) / ({high} - {low})"
+    unit = f"if({high} - {low} < double('inf'), 1D, 0.5D)"  # halves keep the widest ranges finite
+    share = f"(double({value}) * {unit} - {low} * {unit}) / ({high} * {unit} - {low} * {unit})"
     if clip:
         share = f"least(greatest({share}, 0D), 1D)"
     usable = f"{is_finite(f'double({value})')} AND {low} IS NOT NULL"

@@ -11,14 +11,16 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyclass.functions.numbers import precise_mean
+from skyclass.functions.numbers import is_finite, precise_mean, sample_deviation
 from skyclass.functions.sql import all_of, double, quoted
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
 
+Number = float | Column
+
 N_SIGMA = 3.0
 
 # A pass measures this many upcoming columns. One that removes nothing leaves the next one's figures valid.
@@ -46,10 +48,9 @@ class SigmaStep:
             return cls(feature, stats.n, stats.mean)
         if stats.smallest == stats.largest:
             return cls(feature, stats.n, stats.smallest, 0.0, stats.smallest, stats.smallest)
-        if not math.isfinite(stats.stddev):
+        if not (math.isfinite(stats.smallest) and math.isfinite(stats.largest)):
             raise ValueError(_not_finite(feature))
-        reach = n_sigma * _INCLUSIVE * stats.stddev
-        lo, hi = stats.mean - reach, stats.mean + reach
+        lo, hi = _bounds(stats.mean, stats.stddev, n_sigma)
         return cls(feature, stats.n, stats.mean, stats.stddev, lo, hi, stats.smallest < lo or stats.largest > hi)
 
     @property
@@ -172,13 +173,19 @@ def _advance(fitted: SigmaFilter, columns: Sequence[str], measured: Sequence[Row
 def _measure(column: str, alive: str) -> str:
     x = f"if({alive}, double({quoted(column)}), NULL)"
     return (
-        f"struct(count({x}) AS n, {precise_mean(x)} AS mean, stddev_samp({x}) AS stddev, "
+        f"struct(count({x}) AS n, {precise_mean(x)} AS mean, {sample_deviation(x)} AS stddev, "
         f"min({x}) AS smallest, max({x}) AS largest)"
     )
 
 
+def _bounds(mean: Number, stddev: Number, n_sigma: float) -> tuple[Number, Number]:
+    """Working in halves keeps a bound finite whenever it can be, even if its distance from the mean is not."""
+    reach = stddev * (n_sigma * _INCLUSIVE / 2)
+    return (mean / 2 - reach) * 2, (mean / 2 + reach) * 2
+
+
 def _not_finite(column: str) -> str:
-    return f"Column {column} has no finite deviation: it holds NaN, an infinity or values beyond 1e154"
+    return f"Column {column} has no finite deviation: it holds NaN or an infinity"
 
 
 @dataclass(frozen=True)
@@ -215,13 +222,14 @@ def fit_group_sigma_filter(
     fitted, survivors, carried = None, rows, []
     for i, name in enumerate(columns):
         x = f"double({quoted(name)})"
-        constant, stddev = F.expr(f"min({x}) = max({x})"), F.expr(f"stddev_samp({x})")
-        reach = F.when(stddev < math.inf, stddev * (n_sigma * _INCLUSIVE)).otherwise(F.raise_error(_not_finite(name)))
-        value, mean = F.expr(f"min({x})"), F.expr(precise_mean(x))
+        constant, value = F.expr(f"min({x}) = max({x})"), F.expr(f"min({x})")
+        finite = F.expr(is_finite(f"max(abs({x}))"))
+        stddev = F.when(finite, F.expr(sample_deviation(x))).otherwise(F.raise_error(_not_finite(name)))
+        lo, hi = _bounds(F.expr(precise_mean(x)), stddev, n_sigma)
         bounds = survivors.groupBy(*by).agg(
             *(F.expr(f"any_value({limit}) AS {limit}") for limit in carried),
-            F.when(constant, value).otherwise(mean - reach).alias(f"_lo_{i}"),
-            F.when(constant, value).otherwise(mean + reach).alias(f"_hi_{i}"),
+            F.when(constant, value).otherwise(lo).alias(f"_lo_{i}"),
+            F.when(constant, value).otherwise(hi).alias(f"_hi_{i}"),
         )
         fitted = GroupSigmaFilter(tuple(by), tuple(columns[: i + 1]), stage(bounds))
         if i + 1 < len(columns):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.numbers import finite_or_null, precise_mean
+from skyclass.functions.numbers import finite_or_null, precise_mean, sample_deviation
 from skyclass.functions.sql import quoted
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
@@ -71,7 +71,7 @@ def column_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "count(value) - count(x) AS n_non_finite",
         "count(x) AS n_values",
         f"if(min(x) = max(x), min(x), {precise_mean('x')}) AS mean",
-        "if(min(x) = max(x) AND count(x) > 1, 0D, stddev_samp(x)) AS stddev",
+        f"if(min(x) = max(x) AND count(x) > 1, 0D, {sample_deviation('x')}) AS stddev",
         "min(x) AS min_value",
         "max(x) AS max_value",
     ]

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.numbers import DIGITS, finite_or_null, precise_mean, rescaled, rounded
+from skyclass.functions.numbers import DIGITS, finite_or_null, precise_mean, rescaled, rounded, sample_deviation
 from skyclass.functions.sql import double, quoted
 from skyclass.layout import SCALED_SUFFIX
 from skyclass.operators.cleaning import replace_columns
@@ -28,6 +28,10 @@ class MinMaxScaler:
         (ranges,) = rows.selectExpr(*(f"array(min({x}), max({x}))" for x in values)).collect()
         return cls(dict(zip(columns, ranges)))
 
+    @property
+    def columns(self) -> list[str]:
+        return list(self.ranges)
+
     def transform(self, rows: DataFrame, digits: int | None = DIGITS, clip: bool = False) -> DataFrame:
         """Replace each column by ``<column>_s``, which is 0 at the minimum and 1 at the maximum.
 
@@ -70,10 +74,14 @@ class StandardScaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> StandardScaler:
         values = (finite_or_null(quoted(name)) for name in columns)
-        measures = (f"array({precise_mean(x)}, if(min({x}) < max({x}), stddev_samp({x}), 0D))" for x in values)
+        measures = (f"array({precise_mean(x)}, if(min({x}) < max({x}), {sample_deviation(x)}, 0D))" for x in values)
         (moments,) = rows.selectExpr(*measures).collect()
         return cls(dict(zip(columns, moments)))
 
+    @property
+    def columns(self) -> list[str]:
+        return list(self.moments)
+
     def transform(self, rows: DataFrame, digits: int | None = DIGITS, center: bool = False) -> DataFrame:
         """Replace each column by ``<column>_s``, divided by its deviation.
 

@@ -117,3 +117,15 @@ def test_saved_bounds_judge_new_rows(spark):
     new = table(spark, "x double, fixed double", [(x, 99.0) for x in (3.0, 3.1, -inf, nan, None)])
     alerts = tuples(bounds.violations(new).select("feature", "reading", "bound"))
     assert alerts == [("x", 3.1, pytest.approx(3.0)), ("x", -inf, pytest.approx(-3.0))]
+
+
+@pytest.mark.parametrize("huge", [[1e200], [1e308, -1e308], [1.7e308, 1.7e308]])
+def test_any_finite_value_is_an_outlier_like_another_and_affects_no_other_group(spark, huge):
+    ordinary = [float(i % 10) for i in range(60)]
+    places = {1: ordinary + huge, 2: [*ordinary, 99.0]}
+    rows = table(spark, "place int, x double", [(place, x) for place, values in places.items() for x in values])
+    (step,) = fit_sigma_filter(rows.where("place = 1"), ["x"]).steps
+    assert (step.mean, step.stddev) == pytest.approx((statistics.mean(places[1]), statistics.stdev(places[1])))
+    assert_rows(sigma_filter(rows.where("place = 1"), ["x"]), [(1, x) for x in ordinary])
+    kept = fit_group_sigma_filter(rows, ["x"], ["place"]).transform(rows)
+    assert_rows(kept, [(place, x) for place in (1, 2) for x in ordinary])
