@@ -1,10 +1,14 @@
-"""Names, numbers and conjunctions as SQL text."""
+"""Names, numbers and conjunctions as SQL text, and constants of any size."""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted(name: str) -> str:
     """A column name, safe whatever characters it holds."""
@@ -18,6 +22,11 @@ def double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def constant(values: Iterable, element_type: str = "string") -> Column:
+    """An array as one literal. ``F.lit`` would make an expression of each element, which is slow for many."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def all_of(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions; true if there are none."""
     return " AND ".join(f"({condition})" for condition in conditions) or "true"

@@ -14,10 +14,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.functions.sql import double, quoted
+from skyclass.functions.sql import constant, double, quoted
 from skyclass.layout import Layout
 from skyclass.operators.joins import lookup
-from skyclass.operators.labels import check_class_count, class_map, collect_classes
+from skyclass.operators.labels import class_map
 from skyclass.sources import files
 from skyclass.sources.workspace import stage
 
@@ -48,7 +48,7 @@ class NaiveBayes:
 
     @classmethod
     def fit(cls, rows: DataFrame, layout: Layout, smoothing: float = SMOOTHING) -> NaiveBayes:
-        return cls(layout.features, {}, smoothing).plus(collect_classes(class_sums(rows, layout)))
+        return cls(layout.features, {}, smoothing).plus(class_sums(rows, layout).collect())
 
     def plus(self, sums: Iterable[Row]) -> NaiveBayes:
         """The model that has also learned the rows behind ``sums``, which are rows of ``class_sums``."""
@@ -56,13 +56,16 @@ class NaiveBayes:
         for *_, name, n_rows, totals in sums:
             added = [n_rows, *totals]
             counts[name] = [a + b for a, b in zip(counts.get(name, [0] * len(added)), added)]
-        check_class_count(len(counts))
         return NaiveBayes(self.features, dict(sorted(counts.items())), self.smoothing)
 
     @property
     def class_sizes(self) -> dict[str, int]:
         return {name: n_rows for name, (n_rows, *_) in self.counts.items()}
 
+    @property
+    def classes(self) -> list[str]:
+        return list(self.counts)
+
     def parameters(self) -> list[tuple[str, int, float, list[float]]]:
         """Per class: its name, rows, log prior and log feature weights."""
         priors = self._log_shares(list(self.class_sizes.values()))
@@ -77,20 +80,20 @@ class NaiveBayes:
 
     def predict(self, rows: DataFrame, out: str = "predicted", probability: str | None = None) -> DataFrame:
         """Add the likeliest class and, if named, its posterior. Both are null where a feature is."""
-        return _choose(self._with_scores(rows), F.lit(list(self.counts)), out, probability)
+        return _choose(self.raw_scores(rows, "_scores"), constant(self.counts), out, probability)
 
     def probabilities(self, rows: DataFrame, out: str = "probabilities") -> DataFrame:
         """Add a map from every class to its posterior."""
-        scored = self._with_scores(rows).withColumn("_best", F.array_max("_scores"))
+        scored = self.raw_scores(rows, "_scores").withColumn("_best", F.array_max("_scores"))
         summed = scored.withColumn("_total", F.expr(_TOTAL_ODDS))
         posteriors = F.expr("transform(_scores, score -> exp(score - _best) / _total)")
-        return summed.withColumn(out, class_map(list(self.counts), posteriors)).drop("_scores", "_best", "_total")
+        return summed.withColumn(out, class_map(self.classes, posteriors)).drop("_scores", "_best", "_total")
 
-    def _with_scores(self, rows: DataFrame) -> DataFrame:
-        scores = [
-            _score(double(prior), map(double, weights), self.features) for _, _, prior, weights in self.parameters()
-        ]
-        return rows.withColumn("_scores", F.expr(f"array({', '.join(scores) or double(None)})"))
+    def raw_scores(self, rows: DataFrame, out: str = "raw_scores") -> DataFrame:
+        """Add an array of the log of prior times likelihood, in the order of ``classes``."""
+        parameters = [{"prior": prior, "weights": weights} for _, _, prior, weights in self.parameters()]
+        classes = constant(parameters, "struct<prior: double, weights: array<double>>")
+        return rows.withColumn(out, _log_scores(classes, self.features))
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, f"{path}/model.json", asdict(self))
@@ -100,8 +103,13 @@ class NaiveBayes:
         return cls(**files.read_json(spark, f"{path}/model.json"))
 
 
-def _score(prior: str, weights: Iterable[str], features: Sequence[str]) -> str:
-    return " + ".join([prior, *(f"{quoted(name)} * {weight}" for name, weight in zip(features, weights))])
+def _log_scores(classes: Column, features: Sequence[str]) -> Column:
+    """One score for each ``(prior, weights)``. The model is data, so the expression does not grow with its classes."""
+
+    def score(own: Column) -> Column:
+        return sum((F.col(quoted(name)) * own.weights[i] for i, name in enumerate(features)), own.prior)
+
+    return F.transform(classes, score)
 
 
 def _choose(scored: DataFrame, classes: Column, out: str, probability: str | None) -> DataFrame:
@@ -109,7 +117,7 @@ def _choose(scored: DataFrame, classes: Column, out: str, probability: str | Non
     best = scored.withColumn("_best", F.array_max("_scores"))
     chosen = {out: F.get(classes, F.expr("int(array_position(_scores, _best)) - 1")).cast("string")}
     if probability:
-        chosen[probability] = F.expr(f"1 / {_TOTAL_ODDS}")
+        chosen[probability] = F.expr(f"try_divide(1, {_TOTAL_ODDS})")
     return best.withColumns(chosen).drop("_scores", "_best")
 
 
@@ -125,8 +133,7 @@ class GroupNaiveBayes:
     def fit(
         cls, rows: DataFrame, layout: Layout, by: Sequence[str], smoothing: float = SMOOTHING
     ) -> GroupNaiveBayes:
-        sums = stage(class_sums(rows, layout, by))
-        check_class_count(sums.groupBy(*by).count().agg(F.max("count")).first()[0] or 0)
+        sums = class_sums(rows, layout, by)
         total = f"aggregate(sums, {double(smoothing * len(layout.features))}, (total, x) -> total + x)"
         # The prior's denominator is the same for all classes of a group, and so changes no prediction.
         parameters = F.struct(
@@ -141,8 +148,7 @@ class GroupNaiveBayes:
 
     def predict(self, rows: DataFrame, out: str = "predicted", probability: str | None = None) -> DataFrame:
         """Classify each row by its group's model; the class is null if the group has none."""
-        score = _score("c.prior", (f"c.weights[{i}]" for i in range(len(self.features))), self.features)
         models = self.models.select(*self.by, F.col("classes").alias("_classes"))
-        scores = F.expr(f"transform(_classes, c -> {score})")
+        scores = _log_scores(F.col("_classes"), self.features)
         scored = lookup(rows, models, self.by, "left").withColumn("_scores", scores)
         return _choose(scored, F.col("_classes.name"), out, probability).drop("_classes")

@@ -3,7 +3,8 @@
 Spark ML fits one model per call, so thousands of groups would take thousands of separate fits, while
 one task per group would choke on the largest. Here groups are cut into shards of bounded size. A group
 of one shard is fitted by its task. Larger groups grow level by level: each shard counts its rows by
-node, feature, bin and class, Spark sums the counts, and the splits are chosen from the sums.
+node, feature, bin and class, Spark sums the counts, and the splits are chosen from the sums. Either way
+the bins come from all rows of a group, so the size of the shards changes no tree.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from pyspark.sql.types import StructType
 from skyclass.layout import Layout
 from skyclass.operators import tree_arrays
 from skyclass.operators.cleaning import as_doubles
-from skyclass.operators.joins import join_null_safe, lookup
-from skyclass.operators.labels import check_class_count
-from skyclass.operators.profiling import class_counts
+from skyclass.operators.joins import lookup
+from skyclass.operators.running import running_totals
 from skyclass.operators.splitting import SEED
 from skyclass.operators.trees import DECISION_TREE, MAX_BINS, MAX_DEPTH, N_TREES, RANDOM_FOREST
+from skyclass.operators.vectors import feature_array
 from skyclass.sources.workspace import stage
 
 # A training shard has to be large for its histograms to be smaller than its rows.
@@ -51,45 +52,61 @@ class GroupTrees:
         depth: int = MAX_DEPTH,
         seed: int = SEED,
         shard_rows: int = TRAINING_SHARD_ROWS,
+        sizes: DataFrame | None = None,
     ) -> GroupTrees:
-        """Fit to stored rows that are complete and, unless the layout has a key, distinct."""
+        """Fit to stored rows that are complete and, unless the layout has a key, distinct.
+
+        ``sizes``, a stored table of the rows ``n`` of each group, spares a pass here and in ``predict``.
+        """
         settings = tree_arrays.Settings(tuple(by), layout.features, layout.target, n_trees, depth, MAX_BINS, seed)
-        counts = stage(class_counts(rows, layout.target, by))
-        sizes = counts.groupBy(*by).agg(F.count("*").alias("classes"), F.sum("n").alias("n"))
-        most_classes, most_rows = sizes.agg(F.max("classes"), F.max("n")).first()
-        check_class_count(most_classes or 0)
-        groups = counts.groupBy(*by).agg(
-            F.sort_array(F.collect_list(layout.target)).alias("classes"),
-            F.ceil(F.sum("n") / shard_rows).alias("_shards"),
-        )
+        groups = _shard_counts(rows, by, shard_rows, sizes)
         examples = _shard(as_doubles(rows, layout.features), layout, groups, by, seed)
         examples = examples.select(*by, "_shard", "_shards", "_identity", *layout.content)
 
-        # Shards are drawn by hash, so the first is a fair sample from which to choose the bins.
-        first_shards = examples.where("_shard = 0")
-        models = stage(_apply(tree_arrays.start_trees, [settings], first_shards, groups, by, _model_schema(rows, by)))
-        if (most_rows or 0) > shard_rows:
-            large = groups.where("_shards > 1").select(*by, "_shards")
-            grown = _grow(settings, examples.where("_shards > 1"), join_null_safe(models, large, by, "semi"), large)
-            models = join_null_safe(models, large, by, "anti").unionByName(grown)
+        whole = examples.where("_shards = 1").groupBy(*by)
+        models = stage(whole.applyInArrow(lambda own: tree_arrays.grow_trees(settings, own), _model_schema(rows, by)))
+        large = groups.where("_shards > 1")
+        if not large.isEmpty():
+            models = models.unionByName(_grow(settings, examples.where("_shards > 1"), large))
         return cls(settings, layout, models)
 
-    def predict(self, rows: DataFrame, shard_rows: int = SCORING_SHARD_ROWS) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, shard_rows: int = SCORING_SHARD_ROWS, sizes: DataFrame | None = None
+    ) -> DataFrame:
         """Add the columns ``decision_tree`` and ``random_forest``; they are null if the group has no model."""
         by = self.settings.by
-        groups = stage(rows.groupBy(*by).agg(F.ceil(F.count("*") / shard_rows).alias("_shards")))
+        groups = _shard_counts(rows, by, shard_rows, sizes)
         shards = _shard(rows, self.layout, groups, by, self.settings.seed).drop("_identity", "_shards")
         schema = StructType([*shards.schema, *StructType.fromDDL(f"{DECISION_TREE} string, {RANDOM_FOREST} string")])
         copies = _copy_per_shard(self.models, groups, by)
         return _apply(tree_arrays.classify, [self.settings], shards, copies, [*by, "_shard"], schema).drop("_shard")
 
 
-def _grow(settings: tree_arrays.Settings, examples: DataFrame, models: DataFrame, groups: DataFrame) -> DataFrame:
+def bin_ranges(rows: DataFrame, features: Sequence[str], by: Sequence[str], bins: int) -> DataFrame:
+    """Per group and feature ``position``: the ``low`` and ``high`` end of each bin, from all of the group's rows.
+
+    If a feature has no more values than bins, each gets its own. Otherwise a value's bin is the share of
+    the rows below it, times ``bins``, rounded down.
+    """
+    feature = [*by, "position"]
+    values = rows.select(*by, F.posexplode(feature_array(features)).alias("position", "value"))
+    counts = stage(values.groupBy(*feature, "value").agg(F.count("*").alias("n")))
+    sizes = stage(counts.groupBy(*feature).agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_values")))
+    ranked = running_totals(counts, feature, ["value"], {"through": F.col("n"), "rank": F.lit(1)})
+    number = F.expr(f"if(n_values <= {bins:d}, rank, (through - n) * {bins:d} div n_rows)")
+    binned = lookup(ranked, sizes, feature).groupBy(*feature, number)
+    return binned.agg(F.min("value").alias("low"), F.max("value").alias("high")).select(*feature, "low", "high")
+
+
+def _grow(settings: tree_arrays.Settings, examples: DataFrame, groups: DataFrame) -> DataFrame:
     """Grow the trees of groups that span several shards, with one pass over their rows per level."""
     by, shard = settings.by, [*settings.by, "_shard"]
-    counts_schema = StructType([*models.select(*by).schema, *StructType.fromDDL(tree_arrays.COUNTS_SCHEMA)])
+    counts_schema = StructType([*examples.select(*by).schema, *StructType.fromDDL(tree_arrays.COUNTS_SCHEMA)])
     examples = examples.repartition(*shard).persist()
     try:
+        bins = bin_ranges(examples, settings.features, by, settings.bins)
+        classes = examples.select(*by, settings.target).distinct()
+        models = stage(_apply(tree_arrays.start_trees, [settings], bins, classes, by, _model_schema(examples, by)))
         for level in range(settings.depth):
             copies = _copy_per_shard(models, groups, by)
             counts = _apply(tree_arrays.count_level, [settings, level], examples, copies, shard, counts_schema)
@@ -100,6 +117,11 @@ def _grow(settings: tree_arrays.Settings, examples: DataFrame, models: DataFrame
     return models
 
 
+def _shard_counts(rows: DataFrame, by: Sequence[str], shard_rows: int, sizes: DataFrame | None) -> DataFrame:
+    counted = stage(rows.groupBy(*by).agg(F.count("*").alias("n"))) if sizes is None else sizes
+    return counted.where("n > 0").select(*by, F.ceil(F.col("n") / shard_rows).alias("_shards"))
+
+
 def _shard(rows: DataFrame, layout: Layout, groups: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
     identity = F.xxhash64(F.lit(seed), *([layout.key] if layout.key else layout.features))
     sized = lookup(rows, groups.select(*by, "_shards"), by).withColumn("_identity", identity)

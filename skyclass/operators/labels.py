@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.sql import quoted
+from skyclass.functions.sql import constant, quoted
 from skyclass.operators.joins import lookup
 from skyclass.operators.profiling import class_counts
 from skyclass.operators.running import running_totals
 from skyclass.sources.workspace import stage
 
-# A model holds figures for each of its classes in every task. Numbering alone has no such limit.
-MAX_MODEL_CLASSES = 10_000
-
 
 def number_classes(rows: DataFrame, target: str, by: Sequence[str] = (), out: str = "label") -> DataFrame:
     """A table of the non-null classes, numbered from 0 by descending count, ties by code point."""
+    counts = class_counts(rows.where(F.col(quoted(target)).isNotNull()), target, by)
+    return number_counted(stage(counts), target, by, out)
+
+
+def number_counted(counts: DataFrame, target: str, by: Sequence[str] = (), out: str = "label") -> DataFrame:
+    """The same from a stored table of each class's count ``n``."""
     name = F.col(quoted(target))
-    counts = stage(class_counts(rows.where(name.isNotNull()), target, by))
     ranked = running_totals(counts, by, [F.desc("n"), name], {"_rank": F.lit(1)})
     return ranked.select(*by, name, (F.col("_rank") - 1).cast("double").alias(out))
 
@@ -33,17 +34,4 @@ def index_label(rows: DataFrame, target: str, by: Sequence[str] = (), out: str =
 
 def class_map(classes: Sequence[str], values: Column) -> Column:
     """A map from each class to the element of the array ``values`` at its position."""
-    return F.map_from_arrays(F.lit(list(classes)).cast("array<string>"), F.slice(values, 1, len(classes)))
-
-
-def collect_classes(per_class: DataFrame, n_groups: int = 1) -> list[Row]:
-    """Fetch a table of one row per group and class, refusing more classes than a model can hold."""
-    # Ordering makes the limit a single job that keeps a bounded heap in each task.
-    rows = per_class.orderBy(quoted(per_class.columns[0])).limit(n_groups * MAX_MODEL_CLASSES + 1).collect()
-    check_class_count(math.ceil(len(rows) / n_groups))
-    return rows
-
-
-def check_class_count(n_classes: int) -> None:
-    if n_classes > MAX_MODEL_CLASSES:
-        raise ValueError(f"A model holds at most {MAX_MODEL_CLASSES} classes; is the class column free text?")
+    return F.map_from_arrays(constant(classes), F.slice(values, 1, len(classes)))

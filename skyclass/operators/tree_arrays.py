@@ -7,7 +7,7 @@ from the package, so that it can travel to the executors inside the tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 LEAF = -1
-MODEL_SCHEMA = "classes array<string>, cuts array<double>, feature array<int>, cut_no array<int>, counts array<double>"
+MODEL_SCHEMA = (
+    "classes array<string>, cuts array<double>, feature array<int>, cut_no array<int>, "
+    "leaf_cells array<bigint>, leaf_shares array<double>"
+)
 COUNTS_SCHEMA = "tree int, cell bigint, weight double"
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(18)])
 _MIN_GAIN = 1e-12  # below this, a gain per row is rounding noise
+_VOTES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -37,43 +41,41 @@ class Settings:
 
 @dataclass
 class Trees:
-    """One group's trees. Node 1 is the root, and the children of node k are 2k and 2k + 1."""
+    """One group's trees. Node 1 is the root, and the children of node k are 2k and 2k + 1.
+
+    Histograms and leaves are kept as the cells that occur, so rare classes cost no more than their rows.
+    """
 
     settings: Settings
     classes: pa.Array
     cuts: np.ndarray  # feature x cut, ascending and padded with infinity
     feature: np.ndarray  # tree x node
     cut_no: np.ndarray  # tree x node
-    counts: np.ndarray  # tree x node x class
+    leaf_cells: np.ndarray  # flat positions in tree x node x class
+    leaf_shares: np.ndarray
 
     @classmethod
-    def start(cls, settings: Settings, classes: pa.Array, sample: pa.Table) -> Trees:
-        """Trees that are only a root, with bins that the sample fills about equally."""
+    def start(cls, settings: Settings, classes: pa.Array, ranges: Iterable[tuple[np.ndarray, np.ndarray]]) -> Trees:
+        """Trees that are only a root. Per feature, ``ranges`` has the lowest and the highest value of each bin."""
         cuts = np.full((len(settings.features), settings.bins - 1), np.inf)
-        for row, name in zip(cuts, settings.features):
-            values, repeats = np.unique(sample[name].to_numpy(), return_counts=True)
-            below = np.arange(len(values) - 1)
-            if len(values) > settings.bins:
-                quantiles = np.arange(1, settings.bins) * (len(sample) / settings.bins)
-                below = np.unique(np.searchsorted(repeats.cumsum(), quantiles).clip(max=len(values) - 2))
-            row[: len(below)] = values[below] / 2 + values[below + 1] / 2
+        for row, (lows, highs) in zip(cuts, ranges):
+            row[: len(lows) - 1] = highs[:-1] / 2 + lows[1:] / 2
         shape = (settings.n_trees + 1, 2 ** (settings.depth + 1))
         no_splits = np.full(shape, LEAF, np.int32), np.zeros(shape, np.int32)
-        return cls(settings, classes, cuts, *no_splits, np.zeros((*shape, len(classes))))
+        return cls(settings, classes, cuts, *no_splits, np.zeros(0, np.int64), np.zeros(0))
 
     @classmethod
     def from_table(cls, settings: Settings, model: pa.Table) -> Trees:
-        def array(name: str, *shape: int) -> np.ndarray:
-            return model[name][0].values.to_numpy().reshape(shape).copy()
+        def array(name: str, *rows: int) -> np.ndarray:
+            return model[name][0].values.to_numpy().reshape(*rows, -1).copy()
 
-        classes, trees = model["classes"][0].values, settings.n_trees + 1
-        splits = array("feature", trees, -1), array("cut_no", trees, -1)
-        cuts = array("cuts", len(settings.features), -1)
-        return cls(settings, classes, cuts, *splits, array("counts", trees, -1, len(classes)))
+        splits = array("feature", settings.n_trees + 1), array("cut_no", settings.n_trees + 1)
+        cuts = array("cuts", len(settings.features))
+        return cls(settings, model["classes"][0].values, cuts, *splits, array("leaf_cells"), array("leaf_shares"))
 
     def to_table(self, group: pa.Table) -> pa.Table:
-        arrays = {name: pa.array(getattr(self, name).ravel()) for name in ("cuts", "feature", "cut_no", "counts")}
-        arrays = {"classes": self.classes, **arrays}
+        names = "cuts", "feature", "cut_no", "leaf_cells", "leaf_shares"
+        arrays = {"classes": self.classes, **{name: pa.array(getattr(self, name).ravel()) for name in names}}
         lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
         return pa.table({name: group[name][:1] for name in self.settings.by} | lists)
 
@@ -110,47 +112,90 @@ class Trees:
             yield tree, bins[:, drawn], labels[drawn], weights[drawn].astype(float)
 
     def histogram_shape(self, level: int) -> tuple[int, ...]:
-        return len(self.settings.features), 2**level, self.settings.bins, len(self.classes)
+        return len(self.settings.features), 2**level, len(self.classes), self.settings.bins
 
     def histogram(
         self, level: int, node: np.ndarray, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """The weight of the rows by feature, node of this level, bin and class."""
-        _, n_nodes, n_bins, n_classes = shape = self.histogram_shape(level)
-        base = node * (n_bins * n_classes) + labels
-        per_node = [np.bincount(base + b * n_classes, weights, 2 * n_nodes * n_bins * n_classes) for b in bins]
-        return np.stack([counts[len(counts) // 2 :] for counts in per_node]).reshape(shape)
-
-    def split(self, tree: int, level: int, histogram: np.ndarray) -> None:
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending cells of feature, node of this level, class and bin that have rows, and their weights."""
+        n_features, n_nodes, n_classes, n_bins = self.histogram_shape(level)
+        per_feature, alive = n_nodes * n_classes * n_bins, np.flatnonzero(node >= n_nodes)
+        base = ((node[alive] - n_nodes) * n_classes + labels[alive]) * n_bins
+        cells = bins[:, alive] + base + np.arange(n_features)[:, None] * per_feature
+        return _sum_by(cells.ravel(), np.tile(weights[alive], n_features), n_features * per_feature)
+
+    def split(self, tree: int, level: int, cells: np.ndarray, weights: np.ndarray) -> None:
         """Give each node of the level the split that lowers its Gini impurity most, if any does."""
-        n_features, n_nodes, n_bins, _ = histogram.shape
-        left = histogram.cumsum(axis=2)
-        total = left[0, :, -1]
-        right = total[:, None] - left
-        gain = _purity(left) + _purity(right) - _purity(total)[:, None]
+        if not len(cells):
+            return
+        n_features, n_nodes, n_classes, n_bins = self.histogram_shape(level)
+        run, bin_no = np.divmod(cells, n_bins)
+        place, label = np.divmod(run, n_classes)
+
+        def up_to_each_cut(changes: np.ndarray) -> np.ndarray:
+            summed = np.bincount(place * n_bins + bin_no, changes, n_features * n_nodes * n_bins)
+            return summed.reshape(n_features, n_nodes, n_bins).cumsum(axis=2)
+
+        # Purity is the sum of squared class counts over their sum; a cell changes one square on each side.
+        opens = np.diff(run, prepend=-1) > 0
+        firsts, own_run, through = np.flatnonzero(opens), opens.cumsum() - 1, weights.cumsum()
+        before = through - weights - (through - weights)[firsts][own_run]
+        after = np.add.reduceat(weights, firsts)[own_run] - before - weights
+        n_left, left = up_to_each_cut(weights), up_to_each_cut(weights * (2 * before + weights))
+        n_rows, whole = n_left[..., -1:], left[..., -1:]
+        right = whole - up_to_each_cut(weights * (2 * after + weights))
+        gain = left / n_left.clip(min=1) + right / (n_rows - n_left).clip(min=1) - whole / n_rows.clip(min=1)
+        gain[(n_left == 0) | (n_left == n_rows)] = 0
         if tree > 0:
             shuffled = np.random.default_rng([self.settings.seed, tree, level]).random((n_features, n_nodes))
             gain[shuffled.argsort(axis=0) >= math.ceil(math.sqrt(n_features))] = 0
         nodes = np.arange(n_nodes)
         feature, cut_no = np.divmod(gain.transpose(1, 0, 2).reshape(n_nodes, -1).argmax(axis=1), n_bins)
-        splits = gain[feature, nodes, cut_no] > _MIN_GAIN * total.sum(axis=1)
-        ids = n_nodes + nodes
-        self.feature[tree, ids] = np.where(splits, feature, LEAF)
-        self.cut_no[tree, ids] = cut_no
-        self.counts[tree, ids] = total
-        self.counts[tree, 2 * ids] = left[feature, nodes, cut_no] * splits[:, None]
-        self.counts[tree, 2 * ids + 1] = right[feature, nodes, cut_no] * splits[:, None]
+        splits = gain[feature, nodes, cut_no] > _MIN_GAIN * n_rows[0, :, 0]
+        self.feature[tree, n_nodes + nodes] = np.where(splits, feature, LEAF)
+        self.cut_no[tree, n_nodes + nodes] = cut_no
+
+        own_feature, node = np.divmod(place, n_nodes)
+        ending = (own_feature == feature[node]) & (~splits[node] | (level + 1 == self.settings.depth))
+        leaf = np.where(splits[node], 2 * (n_nodes + node) + (bin_no > cut_no[node]), n_nodes + node)
+        self._add_leaves(tree, leaf[ending], label[ending], weights[ending])
+
+    def _add_leaves(self, tree: int, leaf: np.ndarray, label: np.ndarray, weights: np.ndarray) -> None:
+        per_tree = self.feature.shape[1] * len(self.classes)
+        cells, shares = _sum_by(leaf * len(self.classes) + label, weights, per_tree)
+        shares = shares / np.bincount(leaf, weights)[cells // len(self.classes)]
+        self.leaf_cells = np.append(self.leaf_cells, tree * per_tree + cells)
+        self.leaf_shares = np.append(self.leaf_shares, shares)
 
     def vote(self, trees: range, bins: np.ndarray) -> pa.Array:
-        """The class with the highest leaf share, summed over the trees."""
-        shares = self.counts / self.counts.sum(axis=2, keepdims=True).clip(min=1)
-        votes = sum(shares[tree][self.reach(tree, bins, self.settings.depth)] for tree in trees)
-        return self.classes.take(votes.argmax(axis=1))
-
-
-def _purity(counts: np.ndarray) -> np.ndarray:
-    """Rows times one minus Gini impurity, for class counts along the last axis."""
-    return np.einsum("...c,...c->...", counts, counts) / counts.sum(axis=-1).clip(min=1)
+        """The first class with the highest leaf share, summed over the trees. Classes are tallied in blocks."""
+        reached = [self.reach(tree, bins, self.settings.depth) for tree in trees]
+        leaf, label = np.divmod(self.leaf_cells, len(self.classes))
+        best, winner = np.full(bins.shape[1], -1.0), np.zeros(bins.shape[1], np.int64)
+        block = min(len(self.classes), _VOTES_AT_ONCE // max(bins.shape[1], self.feature.size) + 1)
+        for first in range(0, len(self.classes), block):
+            shares, own = np.zeros((*self.feature.shape, block)), label // block == first // block
+            shares.reshape(-1, block)[leaf[own], label[own] - first] = self.leaf_shares[own]
+            votes = sum(shares[tree][nodes] for tree, nodes in zip(trees, reached))
+            winner = np.where(votes.max(axis=1) > best, first + votes.argmax(axis=1), winner)
+            best = np.maximum(best, votes.max(axis=1))
+        return self.classes.take(winner)
+
+
+def _sum_by(cells: np.ndarray, weights: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in order, and their summed weights. Sorting is spared while a dense array is small."""
+    if n_cells <= 16 * len(cells):
+        sums = np.bincount(cells, weights)
+        return np.flatnonzero(sums), sums[sums > 0]
+    distinct, inverse = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(inverse, weights)
+
+
+def _bin_ranges(column: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and the highest value of each bin, by the rule of ``group_trees.bin_ranges``."""
+    values, repeats = np.unique(column, return_counts=True)
+    number = np.arange(len(values)) if len(values) <= bins else (repeats.cumsum() - repeats) * bins // len(column)
+    return values[np.diff(number, prepend=-1) > 0], values[np.diff(number, append=bins) > 0]
 
 
 def _uniform(identity: np.ndarray, stream: int) -> np.ndarray:
@@ -161,25 +206,31 @@ def _uniform(identity: np.ndarray, stream: int) -> np.ndarray:
     return (state >> np.uint64(11)) / 2**53
 
 
-def start_trees(settings: Settings, first_shard: pa.Table, group: pa.Table) -> pa.Table:
-    """Choose the bins. If this shard is the whole group, its counts are final: grow the trees as well."""
-    trees = Trees.start(settings, group["classes"][0].values, first_shard)
-    if group["_shards"][0].as_py() == 1:
-        for tree, bins, labels, weights in trees.samples(first_shard):
-            node = trees.reach(tree, bins, 0)
-            for level in range(settings.depth):
-                trees.split(tree, level, trees.histogram(level, node, bins, labels, weights))
-                node = trees.descend(tree, node, bins)
-    return trees.to_table(group)
+def grow_trees(settings: Settings, rows: pa.Table) -> pa.Table:
+    """The finished trees of a group that one task holds."""
+    ranges = (_bin_ranges(rows[name].to_numpy(), settings.bins) for name in settings.features)
+    trees = Trees.start(settings, rows[settings.target].unique().sort(), ranges)
+    for tree, bins, labels, weights in trees.samples(rows):
+        node = trees.reach(tree, bins, 0)
+        for level in range(settings.depth):
+            trees.split(tree, level, *trees.histogram(level, node, bins, labels, weights))
+            node = trees.descend(tree, node, bins)
+    return trees.to_table(rows)
+
+
+def start_trees(settings: Settings, bins: pa.Table, classes: pa.Table) -> pa.Table:
+    """The roots of a larger group's trees, from its bins and its classes."""
+    own = (bins.filter(pc.field("position") == i).sort_by("low") for i in range(len(settings.features)))
+    ranges = ((feature["low"].to_numpy(), feature["high"].to_numpy()) for feature in own)
+    return Trees.start(settings, classes[settings.target].combine_chunks().sort(), ranges).to_table(classes)
 
 
 def count_level(settings: Settings, level: int, shard: pa.Table, model: pa.Table) -> pa.Table:
     """One shard's share of the histograms of a level, as its non-empty cells."""
     trees, parts = Trees.from_table(settings, model), []
     for tree, bins, labels, weights in trees.samples(shard):
-        histogram = trees.histogram(level, trees.reach(tree, bins, level), bins, labels, weights).ravel()
-        cells = np.flatnonzero(histogram)
-        parts.append(pa.table({"tree": np.full(len(cells), tree, np.int32), "cell": cells, "weight": histogram[cells]}))
+        cells, sums = trees.histogram(level, trees.reach(tree, bins, level), bins, labels, weights)
+        parts.append(pa.table({"tree": np.full(len(cells), tree, np.int32), "cell": cells, "weight": sums * 1.0}))
     counts = pa.concat_tables(parts)
     group = {name: pa.repeat(model[name][0], len(counts)) for name in settings.by}
     return pa.table(group | {name: counts[name] for name in counts.column_names})
@@ -187,12 +238,10 @@ def count_level(settings: Settings, level: int, shard: pa.Table, model: pa.Table
 
 def split_level(settings: Settings, level: int, counts: pa.Table, model: pa.Table) -> pa.Table:
     """Grow a group's trees by one level, from the cells summed over its shards."""
-    trees = Trees.from_table(settings, model)
-    owners, cells, weights = (counts[name].to_numpy() for name in ("tree", "cell", "weight"))
-    shape = trees.histogram_shape(level)
+    trees, ordered = Trees.from_table(settings, model), counts.sort_by("cell")
+    owners, cells, weights = (ordered[name].to_numpy() for name in ("tree", "cell", "weight"))
     for tree in range(settings.n_trees + 1):
-        own = owners == tree
-        trees.split(tree, level, np.bincount(cells[own], weights[own], math.prod(shape)).reshape(shape))
+        trees.split(tree, level, cells[owners == tree], weights[owners == tree])
     return trees.to_table(model)
 
 

@@ -18,9 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.functions.sql import quoted
+from skyclass.functions.sql import constant, quoted
 from skyclass.layout import Layout
-from skyclass.operators.labels import class_map, collect_classes
+from skyclass.operators.labels import class_map
 from skyclass.operators.profiling import class_counts
 from skyclass.operators.splitting import SEED
 from skyclass.operators.tree_nodes import FittedTrees, Node, read_nodes
@@ -64,13 +64,13 @@ class TreeModel:
 
         Classes are numbered by descending count, ties by code point. Giving ``class_sizes`` spares a pass.
         """
-        counted = collect_classes(class_counts(rows, layout.target)) if class_sizes is None else class_sizes.items()
+        counted = class_counts(rows, layout.target).collect() if class_sizes is None else class_sizes.items()
         class_sizes = dict(sorted(counted, key=lambda size: (-size[1], size[0])))
         classes = list(class_sizes)
         if not classes:
             return cls(rows.sparkSession, kind, layout.features, class_sizes, None)
         learner, _, defaults = _LEARNERS[kind]
-        label = (F.array_position(F.lit(classes), F.col(quoted(layout.target))) - 1).cast("double")
+        label = (F.array_position(constant(classes), F.col(quoted(layout.target))) - 1).cast("double")
         # Declaring the classes spares the learner a pass, and it insists on at least two.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
         examples = assemble(rows, layout.features, "_features").select(
@@ -95,7 +95,7 @@ class TreeModel:
         if self.model is None:
             unknown = {out: "string", probability: "double"}
             return rows.withColumns({name: F.lit(None).cast(type_) for name, type_ in unknown.items() if name})
-        classes = F.lit(self.classes)
+        classes = constant(self.classes)
         if not probability:
             scored = self._transform(rows, predictionCol="_label")
             return scored.withColumn(out, classes[F.col("_label").cast("int")]).drop("_label")
@@ -107,6 +107,13 @@ class TreeModel:
         """Add a map from every class to its share of the leaf, averaged over the trees."""
         return self._with_shares(rows).withColumn(out, class_map(self.classes, F.col("_shares"))).drop("_shares")
 
+    def raw_scores(self, rows: DataFrame, out: str = "raw_scores") -> DataFrame:
+        """Add an array in the order of ``classes``: a tree's rows in the leaf, or a forest's summed leaf shares."""
+        if self.model is None:
+            return rows.withColumn(out, F.array().cast("array<double>"))
+        scores = F.slice(vector_to_array(out), 1, len(self.classes))
+        return self._transform(rows, rawPredictionCol=out).withColumn(out, scores)
+
     def _with_shares(self, rows: DataFrame) -> DataFrame:
         if self.model is None:
             return rows.withColumn("_shares", F.array().cast("array<double>"))

@@ -11,11 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.sql import quoted
+from skyclass.functions.sql import constant, quoted
 from skyclass.layout import Layout
 from skyclass.operators.bayes import NaiveBayes, class_sums
 from skyclass.operators.evaluation import count_cells, metrics
-from skyclass.operators.labels import collect_classes
 from skyclass.operators.trees import TreeModel
 from skyclass.sources.tables import local_table
 
@@ -28,7 +27,7 @@ def accuracy_by_depth(tree: TreeModel, rows: DataFrame, target: str, depths: Seq
     if tree.model is None:
         return dict.fromkeys(depths)
     # Unknown classes share label -1, which bounds the fetched counts by the size of the tree.
-    label = F.array_position(F.lit(tree.classes), F.col(target)) - 1
+    label = F.array_position(constant(tree.classes), F.col(target)) - 1
     reached = tree.with_leaves(rows).groupBy(F.col("leaves")[0], label).count().collect()
     (leaves,) = tree.leaves()
     labels = {node.node_id: node.label for node in tree.nodes}
@@ -66,7 +65,7 @@ def cells_by_forest_size(forest: TreeModel, rows: DataFrame, target: str, sizes:
     scored = voted.select(
         target,
         F.lit(list(sizes))[F.col("pos")].alias("n_trees"),
-        F.lit(forest.classes)[F.col("col")].alias("predicted"),
+        constant(forest.classes)[F.col("col")].alias("predicted"),
     )
     return count_cells(scored, target, by=["n_trees"])
 
@@ -77,7 +76,7 @@ def cross_validate_bayes(rows: DataFrame, layout: Layout, fold: str, folds: int)
     One pass sums every fold, and a fold's model is the sum of the others.
     """
     spark = rows.sparkSession
-    sums = collect_classes(class_sums(rows, layout, [fold]), folds)
+    sums = sorted(class_sums(rows, layout, [fold]).collect(), key=lambda row: row[fold])
     scored, sizes = [], []
     for number in range(folds):
         others = [row for row in sums if row[fold] != number]

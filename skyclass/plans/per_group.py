@@ -65,14 +65,16 @@ def run_group_experiment(rows: DataFrame, layout: Layout, by: Sequence[str], see
     """Give every group its own cleaning, scaling, tree, forest and naive Bayes, and test them."""
     prepared, layout = stage(prepare_groups(rows, layout, by, seed, digits=None)), layout.scaled
     train, test = sides(prepared)
+    counters = f"count_if({is_training()}) AS n_train", f"count_if(NOT {is_training()}) AS n_test"
+    sizes = stage(prepared.groupBy(*by).agg(*map(F.expr, counters)))
+    n_train, n_test = (sizes.selectExpr(*by, f"{name} AS n") for name in ("n_train", "n_test"))
     fitted = concurrently(
         rows.sparkSession,
         {
-            "trees": lambda: GroupTrees.fit(train, layout, by, seed=seed),
+            "trees": lambda: GroupTrees.fit(train, layout, by, seed=seed, sizes=n_train),
             "bayes": lambda: GroupNaiveBayes.fit(train, layout, by),
-            "sizes": lambda: stage(prepared.groupBy(*by).agg(F.expr(f"count_if({is_training()}) AS n_train"))),
         },
     )
-    scored = fitted["trees"].predict(fitted["bayes"].predict(test, out=NAIVE_BAYES))
+    scored = fitted["trees"].predict(fitted["bayes"].predict(test, out=NAIVE_BAYES), sizes=n_test)
     cells = evaluation.count_model_cells(scored, layout.target, KINDS, by)
-    return GroupExperiment(by, fitted["sizes"], stage(cells))
+    return GroupExperiment(by, sizes.drop("n_test"), stage(cells))

@@ -7,9 +7,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from skyclass.layout import Layout
-from skyclass.operators import labels
 from skyclass.operators.bayes import GroupNaiveBayes, NaiveBayes, class_sums
 from skyclass.operators.vectors import assemble
+from skyclass.sources.workspace import stage
 from tests.support import assert_rows, table, tuples
 
 SCHEMA = "a double, b double, kind string"
@@ -75,9 +75,17 @@ def test_negative_features_are_refused(spark):
         NaiveBayes.fit(table(spark, SCHEMA, [(-1.0, 0.0, "x"), (1.0, 0.0, "y")]), LAYOUT)
 
 
-def test_too_many_classes_are_refused_rather_than_cut_off(examples, monkeypatch):
-    monkeypatch.setattr(labels, "MAX_MODEL_CLASSES", 2)
-    with pytest.raises(ValueError, match="at most 2 classes"):
-        NaiveBayes.fit(examples, LAYOUT)
-    with pytest.raises(ValueError, match="at most 2 classes"):
-        GroupNaiveBayes.fit(examples, LAYOUT, ["place"])
+def test_any_number_of_classes_is_learned_and_the_expression_does_not_grow(spark):
+    def scored(n_classes):
+        rare = spark.range(n_classes).selectExpr("1D", "double(id % 2)", "concat('rare ', id)")
+        rows = table(spark, SCHEMA, [(0.0, 1.0, "common")] * 5).union(rare)
+        return NaiveBayes.fit(rows, LAYOUT).predict(stage(rows.limit(3)), probability="p")
+
+    def expression_size(rows):
+        plan = rows._jdf.queryExecution().optimizedPlan().toJSON()
+        assert "JsonToStructs" not in plan
+        return plan.count('"class"')
+
+    few, many = scored(2), scored(14_000)
+    assert [row.predicted for row in many.collect()] == ["common"] * 3
+    assert expression_size(few) == expression_size(many)

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyclass.layout import Layout
+from skyclass.operators.bayes import GroupNaiveBayes
 from skyclass.operators.group_trees import GroupTrees
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
 from skyclass.sources.workspace import stage
@@ -66,6 +68,21 @@ def test_tree_of_a_group_is_the_one_that_spark_ml_fits(train, held_out, scored):
     assert_rows(scored.where(own).select("id", DECISION_TREE), tuples(expected.select("id", "predicted")))
 
 
-def test_spreading_groups_over_shards_changes_no_prediction(train, held_out, scored):
-    sharded = GroupTrees.fit(train, LAYOUT, ["place"], shard_rows=300).predict(held_out, shard_rows=100)
-    assert_rows(sharded, tuples(scored))
+def test_spreading_groups_over_shards_changes_no_prediction(train, held_out, table_size):
+    # With thousands of values per feature, the trees depend on the rows that the bins are taken from.
+    blurred = {name: F.col(name) + F.abs(F.xxhash64("id", F.lit(name)) % 900) / 600 for name in ("a", "b")}
+    train, held_out = stage(train.withColumns(blurred)), stage(held_out.withColumns(blurred))
+    whole = GroupTrees.fit(train, LAYOUT, ["place"], depth=3).predict(held_out)
+    sharded = GroupTrees.fit(train, LAYOUT, ["place"], depth=3, shard_rows=300).predict(held_out, shard_rows=100)
+    assert_rows(sharded, tuples(whole))
+
+
+def test_a_place_with_very_many_classes_neither_fails_nor_changes_another(spark, train, held_out, scored):
+    rare = spark.range(10_000, 24_000).selectExpr("id", "'chatty'", "id % 5D", "id % 7D", "0D", "concat('note ', id)")
+    common = spark.range(30_000, 30_500).selectExpr("id", "'chatty'", "9D", "9D", "0D", "'sun'")
+    train, test = stage(train.union(rare).union(common)), stage(held_out.union(common.limit(20)))
+    trees = GroupTrees.fit(train, LAYOUT, ["place"])
+    found = stage(GroupNaiveBayes.fit(train, LAYOUT, ["place"]).predict(trees.predict(test)))
+    assert_rows(found.where("id < 10000").drop("predicted"), tuples(scored))
+    assert_rows(found.where("id >= 10000").select(DECISION_TREE, RANDOM_FOREST, "predicted"), [("sun",) * 3] * 20)
+    assert trees.models.agg(F.max(F.size("leaf_cells"))).first()[0] <= 21 * 14_500
