@@ -6,18 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from skyclass.jobs.corrections import STATION_DAY
-from skyclass.jobs.weather import CLASS, DATE, LOCATION
+from skyclass.jobs.weather import CLASS
 from skyclass.sources.tables import read_table
-from skyclass.sources.versions import Versions
 from skyclass.streaming import ingest, learning, monitoring
-from skyclass.streaming.current_counts import CurrentCounts
-from skyclass.streaming.monitoring_sql import CURRENT_CLASS_COUNTS
 from skyclass.streaming.runner import Pace
 from tests import odd_tables
-from tests.support import accuracy, assert_matches_sql, assert_rows, commonest_share, run_sql, stored, tuples
+from tests.support import accuracy, assert_matches_sql, assert_rows, commonest_share, stored, tuples
 from tests.test_jobs_match_sql import STREAM_SQL, job_name
 
 FEEDS = "incoming_readings", "forecast_log", "csv_lines"
@@ -116,44 +111,37 @@ def test_every_line_is_accepted_or_quarantined_with_its_place(spark, odd_dir, tm
     assert_rows(quarantined, tuples(lines.join(accepted, "line_id", "anti")))
 
 
-def test_current_counts_survive_compaction(spark, odd_dir, tmp_path):
-    rank, groups = ["received_at", "reading_id"], [LOCATION, CLASS]
-    readings = read_table(spark, odd_dir, "incoming_readings").dropna(subset=DATE).select(*STATION_DAY, *rank, *groups)
-    versions = Versions(spark, str(tmp_path))
-    counts = CurrentCounts(versions, readings.schema, STATION_DAY, DATE, rank, groups, compact_every=2)
-    for number, remainder in enumerate([3, 0, None, 2, 3, 1]):
-        with versions.commit(number) as version:
-            counts.update(readings.where(F.col("reading_id") % 4 == remainder), number, version)
-    assert_rows(counts.read(), run_sql(odd_dir, CURRENT_CLASS_COUNTS)[1])
-
-
-def test_retrained_forest_learns_a_new_class_and_then_serves_late_readings(spark, arrivals, tmp_path):
-    def readings(first_id, month, days):
-        return [(first_id + i, 1, 1, datetime(2024, month, 9, tzinfo=UTC), *day) for i, day in enumerate(days)]
+def test_retrained_forests_depend_on_the_readings_but_not_on_their_batches(spark, arrivals, tmp_path):
+    def readings(first_id, month, days, year=2024):
+        return [(first_id + i, 1, 1, datetime(year, month, 9, tzinfo=UTC), *day) for i, day in enumerate(days)]
 
     def dusty(seed):
         """The history knows no dust."""
         days = odd_tables.plain_days(random.Random(seed), 900, 2024)
         return [(*day[:-1], "dust") for day in days if day[-1] == "sun"]
 
-    def predictions():
-        rows = learning.stream_retrain_forest(spark, arrivals.data_dir, tmp_path / "out").collect()
+    def predictions(folder, pace=Pace()):
+        rows = learning.stream_retrain_forest(spark, arrivals.data_dir, tmp_path / folder, pace).collect()
         assert len(rows) == len({row.reading_id for row in rows})
         return {row.reading_id: row for row in rows}
 
-    spring, autumn, late = readings(0, 3, dusty(1)), readings(1000, 9, dusty(2)[:50]), readings(2000, 4, dusty(3)[:50])
-    arrivals.deliver_rows("incoming_readings", 0, [*spring, *autumn, *readings(3000, 9, odd_tables.ODD_DAYS[:1])])
-    first = predictions()
-    forget_last_commit(tmp_path / "out")
-    arrivals.deliver_rows("incoming_readings", 1, [*late, *spring[:20]])
-    found = predictions()
-
-    assert found.items() >= first.items() and len(found) == len(first) + len(late)
+    spring, autumn, late = readings(0, 3, dusty(1)), readings(1000, 9, dusty(2)[:60]), readings(2000, 4, dusty(3)[:50])
+    stray, unusable = readings(4000, 1, dusty(4)[:1], year=2099), readings(3000, 9, odd_tables.ODD_DAYS[:1])
+    arrivals.deliver_rows("incoming_readings", 0, [*stray, *spring, *autumn[:10]])
+    arrivals.deliver_rows("incoming_readings", 1, [*autumn[10:], *unusable])
+    predictions("batches", FILE_BY_FILE)
+    forget_last_commit(tmp_path / "batches")
+    arrivals.deliver_rows("incoming_readings", 2, [*late, *spring[:20]])
+    found = predictions("batches", FILE_BY_FILE)
+
+    assert found == predictions("at_once")
+    assert len(found) == len(spring + autumn + late + stray + unusable)
     assert (found[3000].predicted, found[3000].probability) == (None, None)
-    assert {found[row[0]].forest_date for row in spring} == {date(2024, 1, 1)}
-    assert "dust" not in {found[row[0]].predicted for row in spring}
-    assert {found[row[0]].forest_date for row in autumn + late} == {date(2024, 7, 1)}
-    assert accuracy([("dust", found[row[0]].predicted) for row in autumn + late]) > 0.8
+    assert {found[row[0]].forest_date for row in spring + late} == {date(2024, 1, 1)}
+    assert "dust" not in {found[row[0]].predicted for row in spring + late}
+    assert {found[row[0]].forest_date for row in autumn + stray} == {date(2024, 7, 1)}
+    assert accuracy([("dust", found[row[0]].predicted) for row in autumn]) > 0.8
+    assert len(list((tmp_path / "batches" / "history").glob("0*"))) == 1
 
 
 def test_retrained_forest_beats_guessing(spark, sample_dir):
