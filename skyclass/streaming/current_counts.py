@@ -1,78 +1,86 @@
 """Counts over a stream in which a row can replace an earlier one.
 
-A streaming aggregate cannot take back what it has counted. Instead each batch stores its own latest
-row per key, looks up the rows that these keys had before, and moves the counts by the difference.
+A streaming aggregate cannot take back what it has counted. Instead Spark's keyed state holds the latest
+row of each key, and a row that replaces it moves one count from the old group to the new. A batch thus
+costs what it brings, however many keys are known. The days of one year share a state row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
-from skyclass.operators.upsert import latest_rows
 from skyclass.sources.tables import read_parts
 from skyclass.sources.versions import Versions
 from skyclass.sources.workspace import Output
 
-COMPACT_EVERY = 64
+_STATE_SCHEMA = "day array<int>, at array<bigint>, tie array<bigint>, group array<string>"
+
+
+def count_moves(rows: DataFrame, series: str, date: str, at: str, tie: str, groups: Sequence[str]) -> DataFrame:
+    """A stream of ``groups`` and ``n``, the change in the number of days whose latest row is in that group.
+
+    A day is a ``date`` of a ``series``. Its latest row has the greatest timestamp ``at``, and then the
+    greatest integer ``tie``. None of these four may be null.
+    """
+    state_columns = StructType.fromDDL(_STATE_SCHEMA).names
+
+    def latest(frame: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+        return frame.sort_values(["at", "tie"]).drop_duplicates(key, keep="last")
+
+    def reduce_locally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (latest(frame, ["series", "day"]) for frame in frames)
+
+    def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {day: row for day, *row in zip(*state.get)} if state.exists else {}
+        after, moves = dict(before), {}
+        for frame in frames:
+            for day, *row in zip(*(frame[name].tolist() for name in state_columns)):
+                after[day] = max(row, after.get(day, row))
+        for days, sign in ((before, -1), (after, 1)):
+            for *_, group in days.values():
+                moves[group] = moves.get(group, 0) + sign
+        state.update((list(after), *map(list, zip(*after.values()))))
+        yield pd.DataFrame({"group": list(moves), "n": list(moves.values())})
+
+    packed = rows.select(
+        F.col(series).alias("series"),
+        F.year(date).alias("year"),
+        F.unix_date(date).alias("day"),
+        F.unix_micros(at).alias("at"),
+        F.col(tie).alias("tie"),
+        F.to_json(F.struct(*groups)).alias("group"),
+    )
+    # Reducing each batch where it is read keeps a hot day from flooding the task that holds its state.
+    states = packed.mapInPandas(reduce_locally, packed.schema).groupBy("series", "year")
+    moves = states.applyInPandasWithState(
+        update, "group string, n bigint", _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return moves.select(F.from_json("group", rows.select(*groups).schema).alias("group"), "n").select("group.*", "n")
 
 
 @dataclass(frozen=True)
 class CurrentCounts:
-    """The number of keys whose highest-ranking row is in each group. ``date`` is part of the key."""
+    """The stored totals of the moves, with one version per batch. ``groups`` has the groups' columns."""
 
     versions: Versions
-    schema: StructType
-    key: Sequence[str]
-    date: str
-    rank: Sequence[str]
-    groups: Sequence[str]
-    compact_every: int = COMPACT_EVERY
+    groups: StructType
 
     @property
-    def _counts_schema(self) -> StructType:
-        return StructType([*(self.schema[name] for name in self.groups), StructField("n", LongType())])
+    def _schema(self) -> StructType:
+        return StructType([*self.groups, StructField("n", LongType())])
 
     def read(self) -> DataFrame:
-        return self.versions.read_latest("counts", self._counts_schema)
-
-    def update(self, batch: DataFrame, number: int, version: Output) -> None:
-        """Write version ``number`` from the batch and the versions before it."""
-        arrived = version.table("arrived", latest_rows(batch, self.key, self.rank))
-        if number == 0:
-            version.table("counts", arrived.groupBy(*self.groups).agg(F.count("*").alias("n")))
-            return
-        earlier = self.versions.committed()
-        known = self._known_rows(version, earlier, number)
-        counts = read_parts(version.spark, [earlier[number - 1].path("counts")], self._counts_schema)
-        moved = counts.unionByName(self._moves(known, arrived)).groupBy(*self.groups).agg(F.sum("n").alias("n"))
-        version.table("counts", moved.where("n <> 0"))
-        if number % self.compact_every == 0:
-            version.table("compacted", latest_rows(known.unionByName(arrived), self.key, self.rank))
-
-    def _known_rows(self, version: Output, earlier: dict[int, Output], number: int) -> DataFrame:
-        """The last compacted table and what has arrived since, which bounds the folders to read."""
-        base = (number - 1) // self.compact_every * self.compact_every
-        paths = [earlier[base].path("compacted" if base else "arrived")]
-        paths += [earlier[later].path("arrived") for later in range(base + 1, number)]
-        return read_parts(version.spark, paths, self.schema)
-
-    def _moves(self, known: DataFrame, arrived: DataFrame) -> DataFrame:
-        """For every arrived key: -1 for the group of its former row, if any, and +1 for its current one."""
-        # The days are bounded by the calendar; as a pushed-down filter they skip most stored row groups.
-        days = ", ".join(f"DATE'{day}'" for (day,) in arrived.selectExpr(f"string({self.date})").distinct().collect())
-        former = known.where(f"{self.date} IN ({days or 'NULL'})").join(arrived, list(self.key), "semi")
-        row = F.struct(*self.rank, *self.groups)
-        return (
-            former.select(*self.key, row.alias("before"), row.alias("after"))
-            .unionByName(arrived.select(*self.key, row.alias("after")), allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(F.max("before").alias("before"), F.max("after").alias("after"))
-            .selectExpr("inline(array(struct(before AS row, -1L AS n), struct(after AS row, 1L AS n)))")
-            .where("row IS NOT NULL")
-            .select(*(f"row.{name}" for name in self.groups), "n")
-        )
+        return self.versions.read_latest("counts", self._schema)
+
+    def update(self, moves: DataFrame, number: int, version: Output) -> None:
+        """Write version ``number`` from the batch and the version before it."""
+        earlier = [self.versions.committed()[number - 1].path("counts")] if number else []
+        both = read_parts(version.spark, earlier, self._schema).unionByName(moves)
+        version.table("counts", both.groupBy(*self.groups.names).agg(F.sum("n").alias("n")).where("n <> 0"))

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyclass.functions.dates import utc_day
-from skyclass.jobs.corrections import STATION_DAY
 from skyclass.jobs.forecasts import IS_VERIFIED, PROVIDER
 from skyclass.jobs.weather import CLASS, DATE, LOCATION, MEASUREMENTS, READINGS, cleaned_history, monthly
 from skyclass.operators import evaluation
 from skyclass.operators.outliers import SigmaFilter
 from skyclass.operators.profiling import null_counters
 from skyclass.sources import files
-from skyclass.streaming.current_counts import CurrentCounts
+from skyclass.streaming.current_counts import CurrentCounts, count_moves
 from skyclass.streaming.runner import Pace, StreamJob, first_copies
 
 
@@ -71,9 +70,8 @@ def stream_class_distribution(
 ) -> DataFrame:
     """Keep each location's days per class current. A station day counts by its latest reading only."""
     job = StreamJob.open(spark, output_dir, "stream_class_distribution", pace)
-    rank, groups = ["received_at", READINGS.key], [LOCATION, CLASS]
     dated = job.read(data_dir, "incoming_readings").where(F.col(DATE).isNotNull())
-    readings = dated.select(*STATION_DAY, *rank, *groups)
-    counts = CurrentCounts(job.versions("class_counts"), readings.schema, STATION_DAY, DATE, rank, groups)
-    job.publish(readings, "class_counts", counts.update)
+    moves = count_moves(dated, "station_id", DATE, "received_at", READINGS.key, [LOCATION, CLASS])
+    counts = CurrentCounts(job.versions("class_counts"), moves.drop("n").schema)
+    job.publish(moves, "class_counts", counts.update)
     return counts.read().withColumnRenamed("n", "n_days")
