@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyclass.functions.sql import quoted
+from skyclass.operators.joins import lookup, shuffle_partitions
+from skyclass.sources.workspace import stage
 
 CALIBRATION_BINS = 10
 
@@ -72,10 +74,10 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = (), classes: DataFram
     """
     if classes is None:
         classes = cells.select(*by, F.explode(F.array("actual", "predicted")).alias("class"))
-    axes = classes.groupBy(*by).agg(F.collect_set("class").alias("axis"))
-    zeros = axes.select(*by, "axis", F.explode("axis").alias("actual")).select(
-        *by, "actual", F.explode("axis").alias("predicted"), F.lit(0).cast("long").alias("n")
-    )
+    axis = stage(classes.where("class IS NOT NULL").select(*by, "class").distinct().withColumn("n", F.lit(0)))
+    # The rows of a matrix are dealt out before they are widened. Its zero is a join key even without groups.
+    actual = axis.withColumnRenamed("class", "actual").repartition(shuffle_partitions(axis), *by, "actual")
+    zeros = lookup(actual, axis.withColumnRenamed("class", "predicted"), [*by, "n"])
     counted = cells.where("predicted IS NOT NULL").unionByName(zeros)
     return counted.groupBy(*by, "actual", "predicted").agg(F.sum("n").alias("n"))
 

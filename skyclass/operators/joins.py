@@ -11,21 +11,28 @@ from skyclass.functions.sql import all_of, quoted
 from skyclass.sources.workspace import is_small, stage
 
 HOT_KEYS = 1_000
-SALTS = 256
+SALTS_PER_PARTITION = 32
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of the stored ``table`` to ``rows``. Null keys match each other.
 
-    A table that is small on disk is broadcast. A larger one is shuffled, with the most frequent keys
-    of ``rows`` spread over ``SALTS`` tasks; every other key holds at most a thousandth of the rows.
+    A table that is small on disk is broadcast. A larger one is shuffled, and the most frequent keys of
+    ``rows`` are cut, in proportion to their counts, into pieces that each fill a small part of a shuffle
+    partition. Every other key holds at most a thousandth of the rows.
     """
     if is_small(table):
         return join_null_safe(rows, F.broadcast(table), on, how)
 
     counts = rows.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows"))
     hot = stage(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS))
-    hot = F.broadcast(hot.select(*map(quoted, on), F.least("_rows", F.lit(SALTS)).alias("_salts")))
+    pieces = SALTS_PER_PARTITION * shuffle_partitions(rows)
+    piece_rows = (hot.agg(F.sum("_rows")).first()[0] or 0) // pieces + 1
+    hot = F.broadcast(hot.select(*map(quoted, on), F.ceil(F.col("_rows") / piece_rows).alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     # The salt follows from the row's content, so that a retried task sends it to the same place again.
     own_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)

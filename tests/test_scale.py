@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyclass.jobs import bayes, cleaning, features, forecasts, locations, profiles, trees, uploads
+from skyclass.operators.evaluation import confusion_matrix
 from skyclass.operators.joins import lookup
 from skyclass.operators.running import running_totals
 from skyclass.sources import workspace
@@ -63,6 +64,20 @@ def test_running_totals_of_a_large_group_are_spread_and_exact(cluster_like):
     assert max(Counter(tuples(totals.select(F.spark_partition_id()))).values()) < 9000 * 2 / 3
 
 
+def test_one_large_confusion_matrix_is_built_by_many_tasks(cluster_like):
+    cells = stage(cluster_like.range(300).selectExpr("'one' AS provider", "id AS actual", "0L AS predicted", "1L AS n"))
+    matrix = confusion_matrix(cells, ["provider"])
+    assert not any(word in plan_of(matrix) for word in ("collect_", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert tuples(matrix.agg(F.count("*"), F.sum("n"))) == [(300 * 300, 300)]
+
+
+def test_salts_follow_the_number_of_partitions(cluster_like):
+    cluster_like.conf.set("spark.sql.shuffle.partitions", 400)
+    rows = cluster_like.range(0, 30_000, 1, 2).selectExpr("id", "0L AS key")
+    joined = lookup(rows, stage(cluster_like.range(0, 2, 1, 1).toDF("key")), ["key"])
+    assert len(set(tuples(joined.select(F.spark_partition_id())))) > 390
+
+
 def test_copies_are_merged_before_a_stream_shuffles_them(spark):
     rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS key", "double(NULL) AS gap")
     merged = merge_copies(rows)
