@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from skyclass.layout import feature_columns
 from skyclass.parallel import concurrently
-from skyclass.sources import files
 from skyclass.sources.tables import read_parts
 from skyclass.sources.versions import Versions
-from skyclass.sources.workspace import is_small, stage
+from skyclass.sources.workspace import is_small, stage, temporary_stages
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
@@ -29,11 +28,12 @@ def latest_rows(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> Dat
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A stored table with the highest-ranking row of each key, partitioned by the year of ``date``.
+    """A stored table with the highest-ranking row of each key.
 
-    An upsert is one version that holds only the years it touched; each year is read from the newest
-    version that has it. As the winner of a key does not depend on the order or number of upserts,
-    repeating one is harmless. Rows with a null in their key are set aside.
+    The first upsert is the base, partitioned by the year of ``date``. Each later one stores only the rows
+    that win their key, so it writes in proportion to what changed and supersedes no file. As a key's winner
+    does not depend on the order or number of upserts, repeating one is harmless and adds no row. Rows
+    with a null in their key are set aside.
     """
 
     versions: Versions
@@ -42,14 +42,13 @@ class CurrentTable:
     rank: Sequence[str]
     date: str
 
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
-        newest = {}
-        for version in self.versions.committed().values():
-            for name in files.list_names(self.versions.spark, version.path("rows")):
-                if name.startswith("year="):
-                    newest[int(name.removeprefix("year="))] = version.path(f"rows/{name}")
-        paths = [path for year, path in newest.items() if years is None or year in years]
-        return read_parts(self.versions.spark, paths, self.schema)
+    def read(self) -> DataFrame:
+        base, changes = self._base(), self._changes()
+        if not is_small(changes):
+            return latest_rows(base.unionByName(changes), self.key, self.rank)
+        # Few keys have changed: the base is read without a shuffle.
+        unchanged = base.join(F.broadcast(changes.select(*self.key)), list(self.key), "anti")
+        return unchanged.select(*self.schema.names).unionByName(latest_rows(changes, self.key, self.rank))
 
     def set_aside(self) -> DataFrame:
         return self.versions.read_all("set_aside", self.schema)
@@ -58,22 +57,33 @@ class CurrentTable:
         keyed = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in self.key))
         incoming, unkeyed = latest_rows(rows.where(keyed), self.key, self.rank), rows.where(~keyed).distinct()
         number = len(self.versions.committed())
-        if number:
-            incoming, unkeyed = self._merge(stage(incoming)), unkeyed.subtract(self.set_aside())
-        with self.versions.commit(number) as version:
-            by_year = incoming.withColumn("year", F.year(self.date)).write.partitionBy("year")
-            writes = {
-                "rows": lambda: by_year.parquet(version.path("rows")),
-                "set_aside": lambda: version.table("set_aside", unkeyed),
-            }
-            concurrently(self.versions.spark, writes)
-
-    def _merge(self, incoming: DataFrame) -> DataFrame:
-        """The new content of the years that the stored ``incoming`` rows touch."""
-        stored = self.read([year for (year,) in incoming.select(F.year(self.date)).distinct().collect()])
-        if not is_small(incoming):
-            return latest_rows(stored.unionByName(incoming), self.key, self.rank)
-        # Few keys change: the other stored rows are copied without a shuffle.
-        keys = F.broadcast(incoming.select(*self.key))
-        contested = stored.join(keys, list(self.key), "semi").unionByName(incoming)
-        return stored.join(keys, list(self.key), "anti").unionByName(latest_rows(contested, self.key, self.rank))
+        with self.versions.commit(number) as version, temporary_stages(self.versions.spark):
+            if number:
+                tables = {"changes": self._winners(stage(incoming)), "set_aside": unkeyed.subtract(self.set_aside())}
+                version.tables(tables)
+            else:
+                writes = {
+                    "base": partial(version.table, "base", incoming.withColumn("year", F.year(self.date)), ["year"]),
+                    "set_aside": partial(version.table, "set_aside", unkeyed),
+                }
+                concurrently(self.versions.spark, writes)
+
+    def _base(self, years: Sequence[int] | None = None) -> DataFrame:
+        first = list(self.versions.committed().values())[:1]
+        schema = StructType([*self.schema, StructField("year", IntegerType())])
+        base = read_parts(self.versions.spark, [version.path("base") for version in first], schema)
+        return (base if years is None else base.where(F.col("year").isin(*years))).drop("year")
+
+    def _changes(self) -> DataFrame:
+        later = list(self.versions.committed().values())[1:]
+        return read_parts(self.versions.spark, [version.path("changes") for version in later], self.schema)
+
+    def _winners(self, incoming: DataFrame) -> DataFrame:
+        """The stored ``incoming`` rows that outrank what their key has. Only keys and ranks are read for that."""
+        years = [year for (year,) in incoming.select(F.year(self.date)).distinct().collect()]
+        stored = self._base(years).unionByName(self._changes())
+        if is_small(incoming):
+            stored = stored.join(F.broadcast(incoming.select(*self.key)), list(self.key), "semi")
+        held = stored.groupBy(*self.key).agg(F.max(F.struct(*self.rank)).alias("_held"))
+        outranks = F.col("_held").isNull() | (F.struct(*self.rank) > F.col("_held"))
+        return incoming.join(held, list(self.key), "left").where(outranks).select(*self.schema.names)
