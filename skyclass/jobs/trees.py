@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyclass.jobs.weather import CLASS, HISTORY, cleaned_history, held_out_history, unscaled_name
 from skyclass.operators.gini import best_splits
-from skyclass.operators.tree_nodes import Node, centre_thresholds
+from skyclass.operators.tree_nodes import Node, untie_thresholds
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
 from skyclass.plans.preparation import Holdout
 from skyclass.sources.tables import local_table
@@ -42,7 +42,7 @@ def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def decision_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the tree as a table. Node k sends scaled values up to its threshold to 2k, others to 2k + 1."""
     tree, holdout = _train(spark, data_dir, DECISION_TREE)
-    nodes = centre_thresholds(tree.nodes, holdout.prepared.rows)
+    nodes = untie_thresholds(tree.nodes, holdout.train)
     return local_table(spark, [_describe(node, tree.classes) for node in nodes], NODE_COLUMNS)
 
 
@@ -64,7 +64,7 @@ def random_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = [
         (node.tree, *_describe(node, classes), raw_threshold(node), classes, node.shares[: len(classes)])
-        for node in centre_thresholds(forest.nodes, holdout.prepared.rows)
+        for node in untie_thresholds(forest.nodes, holdout.train)
     ]
     schema = f"tree_id int, {NODE_COLUMNS}, raw_threshold double, classes array<string>, shares array<double>"
     return local_table(spark, rows, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -15,6 +16,9 @@ from skyclass.sources.workspace import scratch_path
 
 FittedTrees = DecisionTreeClassificationModel | RandomForestClassificationModel
 
+# Scaled values are stored to ten places, so differences below this are rounding.
+TIE = 1e-9
+
 
 @dataclass(frozen=True)
 class Node:
@@ -68,26 +72,26 @@ def read_nodes(spark: SparkSession, model: FittedTrees, features: Sequence[str])
     return [node for tree, saved_id in sorted(saved) if saved_id == 0 for node in walk(tree, 0, 1)]
 
 
-def centre_thresholds(nodes: Sequence[Node], rows: DataFrame) -> list[Node]:
-    """Move each threshold midway between the nearest values that ``rows`` has on either side of it.
+def untie_thresholds(nodes: Sequence[Node], train: DataFrame) -> list[Node]:
+    """The model's own thresholds, except that one within ``TIE`` of a training value steps that far away from it.
 
     The learner takes thresholds from a sample, so one can coincide with a value outside the sample, and
-    a reader who rounds differently would send those rows the other way. No row of ``rows`` changes side.
+    a reader who rounds differently would send those rows the other way. No training row changes side.
     """
     thresholds = defaultdict(set)
     for node in nodes:
         if node.feature:
             thresholds[node.feature].add(node.threshold)
-    neighbours = _values_next_to(thresholds, rows) if thresholds else {}
+    neighbours = _values_next_to(thresholds, train) if thresholds else {}
 
-    def centred(node: Node) -> Node:
-        below = max((value for value in neighbours[node.feature] if value <= node.threshold), default=None)
-        above = min((value for value in neighbours[node.feature] if value > node.threshold), default=None)
-        if below is None or above is None or (below + above) / 2 == above:
+    def untied(node: Node) -> Node:
+        below = max((value for value in neighbours[node.feature] if value <= node.threshold), default=-math.inf)
+        above = min((value for value in neighbours[node.feature] if value > node.threshold), default=math.inf)
+        if above - below <= 2 * TIE:
             return node
-        return replace(node, threshold=(below + above) / 2)
+        return replace(node, threshold=min(max(node.threshold, below + TIE), above - TIE))
 
-    return [centred(node) if node.feature else node for node in nodes]
+    return [untied(node) if node.feature else node for node in nodes]
 
 
 def _values_next_to(thresholds: dict[str, set[float]], rows: DataFrame) -> dict[str, list[float]]:
