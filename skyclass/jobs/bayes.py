@@ -11,7 +11,7 @@ from skyclass.operators.bayes import NaiveBayes
 from skyclass.operators.splitting import SEED, fold_of
 from skyclass.operators.tuning import cross_validate_bayes
 from skyclass.plans.experiment import with_sizes
-from skyclass.sources.workspace import Output
+from skyclass.sources.workspace import Output, releases_stages
 
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,7 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(HISTORY.key, CLASS, "predicted", "probability")
 
 
+@releases_stages
 def train_only_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify the held-out rows without leakage: bounds and ranges come from the training rows alone.
 

@@ -13,7 +13,7 @@ from skyclass.operators.outliers import fit_group_sigma_filter, fit_sigma_filter
 from skyclass.operators.profiling import class_survival
 from skyclass.plans.preparation import DistinctRows, clean
 from skyclass.sources.tables import local_table, read_table
-from skyclass.sources.workspace import Output
+from skyclass.sources.workspace import Output, releases_stages
 
 WIDTHS = (2.0, 2.5, 3.0, 3.5, 4.0)
 
@@ -68,6 +68,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select(HISTORY.key, CLASS, "feature", "reading", "bound")
 
 
+@releases_stages
 def wide_sigma_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the mast days over all their features in turn, and store the survivors in full."""
     rows, layout = mast_days(spark, data_dir)
@@ -75,6 +76,7 @@ def wide_sigma_filter(spark: SparkSession, data_dir: str, output_dir: str | None
     return survivors.select(layout.key, "month", layout.target)
 
 
+@releases_stages
 def sigma_filter_per_class(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove outliers within each class, so that heavy rain is not judged by the bounds of dry days.
 

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.jobs.weather import (
-    CLASS,
-    FEATURES,
-    HISTORY,
-    cleaned_history,
-    mast_days,
-    prepared_history,
-    usable_readings,
-)
+from skyclass.jobs.weather import CLASS, FEATURES, HISTORY, cleaned_history, mast_days, usable_readings
 from skyclass.layout import feature_columns
 from skyclass.operators import scaling, vectors
 from skyclass.operators.cleaning import drop_missing
@@ -21,23 +13,27 @@ from skyclass.operators.labels import index_label
 from skyclass.operators.splitting import SEED, WEIGHTS, split
 from skyclass.parallel import concurrently
 from skyclass.plans.deployment import FeatureModel
+from skyclass.plans.preparation import Prepared
 from skyclass.sources.tables import read_table
-from skyclass.sources.workspace import Output
+from skyclass.sources.workspace import Output, releases_stages
 
 HOURS = 24
 
 
+@releases_stages
 def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history ready for training: cleaned, scaled to [0, 1], labelled and packed in a vector."""
     output = Output.open(spark, output_dir, "prepare_features")
-    prepared = prepared_history(spark, data_dir)
+    cleaned = cleaned_history(spark, data_dir)
+    prepared = Prepared(cleaned, cleaned.summary.scaler())
     writes = {
         "table": lambda: output.table("prepared", prepared.table()),
-        "reports": lambda: output.tables(prepared.cleaned.reports()),
+        "reports": lambda: output.tables(cleaned.reports()),
     }
     return concurrently(spark, writes)["table"].drop("features")
 
 
+@releases_stages
 def apply_saved_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the history's ranges and class numbers, apply them unchanged to the new readings, and store those."""
     output = Output.open(spark, output_dir, "apply_saved_features")

@@ -13,13 +13,14 @@ from skyclass.operators.scaling import minmax_scale_by_group
 from skyclass.operators.splitting import SEED, sides
 from skyclass.parallel import concurrently
 from skyclass.plans.per_group import clean_groups, prepare_groups, run_group_experiment
-from skyclass.sources.workspace import Output
+from skyclass.sources.workspace import Output, releases_stages
 
 
 def _located_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(spark, data_dir).where(F.col(LOCATION).isNotNull())
 
 
+@releases_stages
 def prepare_per_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean, scale and label each location by its own statistics, and store it in a folder of its own."""
     cleaned = clean_groups(_located_history(spark, data_dir), HISTORY, [LOCATION])
@@ -45,6 +46,7 @@ def naive_bayes_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(HISTORY.key, LOCATION, CLASS, "predicted")
 
 
+@releases_stages
 def classify_each_location(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and score a tree, a forest and naive Bayes for every location, and store their matrices."""
     experiment = run_group_experiment(_located_history(spark, data_dir), HISTORY, [LOCATION])

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.functions.sql import quoted
+from skyclass.functions.sql import constant, quoted
 from skyclass.operators import evaluation
 from skyclass.operators.classifiers import KINDS, Classifier, fit_classifiers, score
 from skyclass.operators.profiling import preview
@@ -44,7 +44,7 @@ class Experiment:
 
     def confusion_matrices(self) -> DataFrame:
         """Each model's square matrix over all prepared classes, whichever side they fell on."""
-        trained = self._model_names().withColumn("class", F.explode(F.lit(list(self.class_sizes))))
+        trained = self._model_names().withColumn("class", F.explode(constant(self.class_sizes)))
         classes = self.cells.selectExpr("model", "actual AS class").unionByName(trained)
         return evaluation.confusion_matrix(self.cells, ["model"], classes)
 
@@ -80,11 +80,12 @@ def classify_and_report(holdout: Holdout, output: Output, loaded: DataFrame | No
 
     With ``loaded``, the rows as they were read, a few rows of each stage are stored too.
     """
-    stages = {} if loaded is None else _previews(loaded, holdout.prepared)
-    steps = {
-        "cleaning": lambda: output.tables({**holdout.prepared.cleaned.reports(), **stages}),
-        "evaluation": lambda: output.tables(run_experiment(holdout).reports()),
-    }
+
+    def report_cleaning() -> None:
+        stages = {} if loaded is None else _previews(loaded, holdout.prepared)
+        output.tables({**holdout.prepared.cleaned.reports(), **stages})
+
+    steps = {"cleaning": report_cleaning, "evaluation": lambda: output.tables(run_experiment(holdout).reports())}
     return concurrently(output.spark, steps)["evaluation"]
 
 

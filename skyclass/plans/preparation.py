@@ -11,13 +11,15 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyclass.functions.sql import quoted
 from skyclass.layout import Layout
 from skyclass.operators.cleaning import deduplicate, is_complete, move_last
-from skyclass.operators.labels import index_label
+from skyclass.operators.joins import lookup
+from skyclass.operators.labels import number_counted
 from skyclass.operators.outliers import N_SIGMA, SigmaFilter, fit_sigma_filter
-from skyclass.operators.profiling import class_survival, null_counts
+from skyclass.operators.profiling import class_survival, null_counters, null_counts
 from skyclass.operators.scaling import MinMaxScaler
 from skyclass.operators.splitting import SEED, WEIGHTS, sides, with_bucket
 from skyclass.operators.vectors import assemble
@@ -62,6 +64,44 @@ class DistinctRows:
         return Cleaned(self, fit_sigma_filter(self.complete, self.layout.features, n_sigma))
 
 
+@dataclass(frozen=True)
+class ClassSummary:
+    """A stored table with one row per class, from one pass: its nulls, its rows and its survivors' ranges."""
+
+    layout: Layout
+    classes: DataFrame
+
+    @classmethod
+    def of(cls, distinct: DistinctRows, outliers: SigmaFilter) -> ClassSummary:
+        layout = distinct.layout
+        kept = [f"if(_kept, double({quoted(name)}), NULL)" for name in layout.features]
+        measures = [
+            "count(*) AS n_rows",
+            *null_counters(layout.content),
+            f"count_if({COMPLETE}) AS n_before",
+            "count_if(_kept) AS n_after",
+            *(f"{extreme}({x}) AS _{extreme}_{i}" for i, x in enumerate(kept) for extreme in ("min", "max")),
+        ]
+        flagged = distinct.everything.selectExpr("*", f"{COMPLETE} AND {outliers.keeps} AS _kept")
+        return cls(layout, stage(flagged.groupBy(quoted(layout.target)).agg(*map(F.expr, measures))))
+
+    def reports(self) -> dict[str, DataFrame]:
+        totals = ["n_rows", *(quoted(f"{name}_nulls") for name in self.layout.content)]
+        nulls = self.classes.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in totals))
+        counts = self.classes.where("n_before > 0").selectExpr(
+            quoted(self.layout.target), "n_before", "n_after", "(n_before - n_after) / n_before AS removed_share"
+        )
+        return {"reports/null_counts": nulls, "reports/class_counts": counts}
+
+    def scaler(self) -> MinMaxScaler:
+        extremes = (f"array(min(_min_{i}), max(_max_{i}))" for i in range(len(self.layout.features)))
+        return MinMaxScaler(dict(zip(self.layout.features, self.classes.selectExpr(*extremes).collect()[0])))
+
+    def labels(self) -> DataFrame:
+        survivors = self.classes.where("n_after > 0").selectExpr(quoted(self.layout.target), "n_after AS n")
+        return number_counted(survivors, self.layout.target)
+
+
 @dataclass(frozen=True)
 class Cleaned:
     """Distinct rows and the outlier filter fitted to them."""
@@ -78,12 +118,16 @@ class Cleaned:
         """The distinct, complete rows that are no outliers."""
         return self.outliers.transform(self.distinct.complete)
 
+    @cached_property
+    def summary(self) -> ClassSummary:
+        return ClassSummary.of(self.distinct, self.outliers)
+
     def class_report(self) -> DataFrame:
         return class_survival(self.distinct.complete, self.layout.target, self.outliers.keeps)
 
     def reports(self) -> dict[str, DataFrame]:
         """What the cleaning found, by the names under which jobs store it."""
-        return {"reports/null_counts": self.distinct.null_report(), "reports/class_counts": self.class_report()}
+        return self.summary.reports()
 
     def scaled(self) -> Prepared:
         return Prepared(self, MinMaxScaler.fit(self.rows, self.layout.features))
@@ -112,8 +156,8 @@ class Prepared:
 
     def table(self) -> DataFrame:
         """The table to keep: rounded features, the class, its ``label`` and the ``features`` vector."""
-        target = self.layout.target
-        labelled = index_label(self.cleaned.rows.selectExpr(*map(quoted, self.cleaned.layout.columns)), target)
+        rows = self.cleaned.rows.selectExpr(*map(quoted, self.cleaned.layout.columns))
+        labelled = lookup(rows, self.cleaned.summary.labels(), [self.layout.target])
         return assemble(move_last(self.scaler.transform(labelled), "label"), self.layout.features)
 
 

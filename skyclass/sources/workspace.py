@@ -10,11 +10,11 @@ from __future__ import annotations
 import logging
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +71,17 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def releases_stages(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job that returns a table of its own output inside ``temporary_stages``."""
+
+    @wraps(job)
+    def releasing(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_stages(spark):
+            return job(spark, *arguments, **options)
+
+    return releasing
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table."""
     return write_table(rows, scratch_path(rows.sparkSession))

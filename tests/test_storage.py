@@ -10,11 +10,13 @@ from pyspark.errors import AnalysisException
 
 from skyclass.jobs.corrections import merge_corrected_readings
 from skyclass.jobs.corrections_sql import CURRENT_STATION_DAYS
+from skyclass.jobs.locations import prepare_per_location
 from skyclass.parallel import concurrently
 from skyclass.settings import default_settings
 from skyclass.sources import files
+from skyclass.sources.tables import read_table, table_path
 from skyclass.sources.versions import Versions
-from skyclass.sources.workspace import Output, shared_folder, stage, temporary_stages
+from skyclass.sources.workspace import Output, scratch_path, shared_folder, stage, temporary_stages
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_rows, run_sql
 
@@ -96,3 +98,24 @@ def test_a_merge_that_stops_before_its_commit_can_be_run_again(spark, odd_dir, t
     with stop_after(commits=finished):
         merge_corrected_readings(spark, odd_dir, tmp_path)
     assert_matches_sql(merge_corrected_readings(spark, odd_dir, tmp_path), odd_dir, CURRENT_STATION_DAYS)
+
+
+def test_a_small_feed_over_all_years_writes_only_its_winners(spark, sample_dir, tmp_path):
+    history, out = read_table(spark, sample_dir, "observations"), tmp_path / "out"
+    days = history.dropna(subset="obs_date").dropDuplicates(["station_id", "obs_date"]).where("obs_id % 500 = 0")
+    history.write.parquet(table_path(tmp_path, "observations"))
+    feed = days.selectExpr("obs_id AS reading_id", "timestamp'2024-01-01' AS received_at", "*")
+    feed.write.parquet(table_path(tmp_path, "incoming_readings"))
+    for _ in range(2):
+        assert_matches_sql(merge_corrected_readings(spark, tmp_path, out), tmp_path, CURRENT_STATION_DAYS)
+    changes = spark.read.parquet(str(out / "station_days/*/changes"))
+    assert changes.selectExpr("year(obs_date)").distinct().count() == 8
+    assert changes.count() == read_table(spark, tmp_path, "incoming_readings").count()
+    assert len(list(out.glob("station_days/*/base"))) == 1
+
+
+def test_a_job_that_returns_its_output_leaves_no_staged_table(spark, odd_dir, tmp_path):
+    scratch = Path(urlparse(scratch_path(spark)).path).parent
+    before = set(scratch.iterdir())
+    assert prepare_per_location(spark, odd_dir, tmp_path).count() > 0
+    assert set(scratch.iterdir()) == before
