@@ -17,6 +17,7 @@ from skyclass.jobs import (
     features,
     forecasts,
     locations,
+    next_day,
     profiles,
     trees,
     tuning,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     tuning,
     classifiers,
     locations,
+    next_day,
     forecasts,
     corrections,
     ingest,

@@ -5,10 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.jobs.weather import CLASS, FEATURES, HISTORY, LOCATION, MEASUREMENTS, cleaned_history, history, mast_days
+from skyclass.jobs.weather import (
+    CLASS,
+    FEATURES,
+    HISTORY,
+    LOCATION,
+    MEASUREMENTS,
+    READINGS,
+    cleaned_history,
+    history,
+    mast_days,
+    monthly,
+)
 from skyclass.layout import feature_columns
 from skyclass.operators import profiling, sketches
 from skyclass.operators.cleaning import deduplicate
+from skyclass.operators.drift import distribution_drift
 from skyclass.operators.joins import join_null_safe, lookup
 from skyclass.operators.trees import MAX_BINS
 from skyclass.plans.preparation import COMPLETE, DistinctRows
@@ -62,3 +74,13 @@ def approx_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each feature into the 32 equally filled bins from which trees choose their thresholds."""
     return sketches.quantile_cuts(history(spark, data_dir), FEATURES, MAX_BINS)
+
+
+def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the new readings no longer resemble the history, to tell when to retrain.
+
+    Each measurement is compared per location and calendar month, over all dated rows, outliers included.
+    """
+    by, dated = [LOCATION, "month"], F.col("month").isNotNull()
+    readings = monthly(read_table(spark, data_dir, "incoming_readings")).select(READINGS.key, *by, *MEASUREMENTS)
+    return distribution_drift(history(spark, data_dir).where(dated), readings.where(dated).distinct(), MEASUREMENTS, by)

@@ -41,3 +41,24 @@ SELECT location_id, location_name, count(*) AS n_raw,
        count_if(obs_id IN (SELECT obs_id FROM survivors))::BIGINT AS n_kept
 FROM observations LEFT JOIN locations USING (location_id) GROUP BY location_id, location_name
 """
+
+_DRIFT_COLUMNS = f"location_id, {MONTH}, {each('{}', MEASUREMENTS)}"
+
+MEASUREMENT_DRIFT = f"""
+WITH sides AS (
+    SELECT 0 AS is_new, {_DRIFT_COLUMNS} FROM observations
+    UNION ALL SELECT 1, {_DRIFT_COLUMNS} FROM (SELECT DISTINCT * FROM incoming_readings)
+),
+shares AS (
+    SELECT *, sum(1 - is_new) OVER up_to / nullif(sum(1 - is_new) OVER whole, 0) AS of_history,
+           sum(is_new) OVER up_to / nullif(sum(is_new) OVER whole, 0) AS of_new
+    FROM sides UNPIVOT (x FOR measurement IN ({each("{}", MEASUREMENTS)}))
+    WHERE month IS NOT NULL AND isfinite(x)
+    WINDOW whole AS (PARTITION BY location_id, month, measurement),
+           up_to AS (PARTITION BY location_id, month, measurement ORDER BY x)
+)
+SELECT location_id, month, measurement, sum(1 - is_new)::BIGINT AS n_history, sum(is_new)::BIGINT AS n_new,
+       min(x) FILTER (of_history >= 0.5) AS median_history, min(x) FILTER (of_new >= 0.5) AS median_new,
+       max(abs(of_history - of_new)) AS distance
+FROM shares GROUP BY ALL HAVING n_new > 0
+"""

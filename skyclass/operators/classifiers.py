@@ -7,7 +7,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyclass.functions.sql import constant
 from skyclass.layout import Layout
 from skyclass.operators.bayes import NaiveBayes
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
@@ -45,5 +47,23 @@ def score(models: Mapping[str, Classifier], rows: DataFrame) -> DataFrame:
     return rows
 
 
+def full_scores(model: Classifier, rows: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Add ``raw_prediction`` and ``probability``, in the given order of the model's classes, and ``predicted``.
+
+    The raw scores are those of the model's ``raw_scores``. Of equally likely classes the first is predicted.
+    """
+    own = {name: position for position, name in enumerate(model.classes)}
+    ordered = F.transform(constant(map(own.get, classes), "int"), lambda position: F.col("_own")[position])
+    scored = model.raw_scores(rows, "_own").withColumn("raw_prediction", ordered)
+    odds = "transform(raw_prediction, x -> exp(x - _best))" if isinstance(model, NaiveBayes) else "raw_prediction"
+    weighed = scored.withColumn("_best", F.array_max("raw_prediction")).withColumn("_odds", F.expr(odds))
+    summed = weighed.withColumn("_total", F.expr("aggregate(_odds, 0D, (total, x) -> total + x)"))
+    outputs = {
+        "probability": F.expr("transform(_odds, x -> try_divide(x, _total))"),
+        "predicted": F.get(constant(classes), F.expr("int(array_position(raw_prediction, _best)) - 1")),
+    }
+    return summed.withColumns(outputs).drop("_own", "_best", "_odds", "_total")
+
+
 def load_classifier(spark: SparkSession, path: str, kind: str) -> Classifier:
     return (NaiveBayes if kind == NAIVE_BAYES else TreeModel).load(spark, path)

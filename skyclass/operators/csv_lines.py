@@ -6,11 +6,14 @@ is spread over as many tasks as any other data.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from skyclass.functions.csv_text import is_number, parse_date, parse_field, parse_integer, split_fields
 from skyclass.functions.sql import quoted
@@ -133,3 +136,41 @@ def check_layout(lines: DataFrame, date: str, target: str) -> DataFrame:
         )
         .withColumn("usable", F.expr("has_date AND class_last AND n_non_numeric = 0"))
     )
+
+
+def judge_files(lines: DataFrame, types: DataFrame, date: str, target: str) -> DataFrame:
+    """Per file: its ``header``, its field ``names``, and the ``refusal`` if it is no labelled table.
+
+    A labelled table has one column ``date``, the class ``target`` last, and other columns that are numeric
+    by their inferred ``types`` or empty. A file without line 1 has no header.
+    """
+    is_text = (F.col("n_values") > 0) & ~F.col("inferred_type").isin("int", "bigint", "double")
+    first_text = F.min(F.when(is_text & (F.col("column_name") != date), F.col("col_no")))
+    texts = types.groupBy("file_name").agg(first_text.alias("first_text"))
+    text_name = F.element_at("names", F.col("first_text"))
+    refusal = (
+        F.when(F.col("header_no") != 1, "no header")
+        .when(F.size(F.filter("names", lambda name: name == date)) != 1, f"not exactly one column {date}")
+        .when(F.element_at("names", -1) != target, f"the last column is not {target}")
+        .when(F.col("first_text") < F.size("names"), F.concat(text_name, F.lit(" is not numeric")))
+    )
+    judged = file_headers(lines).join(texts, "file_name", "left")
+    return judged.select("file_name", "header", "names", refusal.alias("refusal"))
+
+
+def labelled_schema(names: Sequence[str], date: str, reserved: Collection[str] = ()) -> StructType:
+    """The columns of such a table: its date, doubles, and the class as text.
+
+    A measurement whose name is not plain, or would clash with another column, is named by its position.
+    """
+    taken = Counter(name.lower() for name in [*names, *reserved])
+
+    def measurement(position: int, name: str) -> StructField:
+        is_plain = re.fullmatch(r"(?!column_)[a-z][a-z0-9_]*(?<!_s)", name.lower()) and taken[name.lower()] == 1
+        return StructField(name if is_plain else f"column_{position}", DoubleType())
+
+    features = (
+        StructField(date, DateType()) if name == date else measurement(position, name)
+        for position, name in enumerate(names[:-1], 1)
+    )
+    return StructType([*features, StructField(names[-1], StringType())])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from skyclass.jobs import bayes, classifiers, features, locations, trees, tuning, uploads
+from skyclass.jobs import bayes, classifiers, features, locations, next_day, trees, tuning, uploads
 from skyclass.jobs.weather import CLASS, HISTORY, usable_readings
 from skyclass.jobs.weather_sql import BUCKET, CLEANED, HAS_FEATURES, READINGS, complete
 from skyclass.operators.classifiers import KINDS, NAIVE_BAYES
@@ -32,6 +32,9 @@ TRAINING_JOBS = {
     classifiers.compare_classifiers: 3,
     classifiers.classify_wide_table: 3,
     classifiers.probability_calibration: 0,
+    classifiers.full_scored_table: 0,
+    next_day.forecast_next_day: 0,
+    uploads.classify_csv_inferred_schema: 0,
     classifiers.holdout_versus_new_readings: 0,
     classifiers.score_new_readings: 0,
     locations.classify_each_location: 0,

@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 
 from skyclass.layout import Layout
 from skyclass.operators.labels import index_label
+from skyclass.operators.profiling import column_stats
 from skyclass.operators.scaling import MinMaxScaler, minmax_scale, standard_scale
 from skyclass.operators.splitting import split
 from skyclass.operators.vectors import assemble, minmax_scale_vector, unpack_vector
@@ -108,3 +109,17 @@ def test_split_without_a_key_is_complete_repeatable_and_keeps_copies_together(sp
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="weights"):
         split(spark.range(1), weights=(-1, 2))
+
+
+def test_the_widest_finite_range_is_scaled_and_profiled(spark):
+    rows = column(spark, [-1e308, 0.0, 1e308])
+    assert_rows(minmax_scale(rows, ["x"]), [(0.0,), (0.5,), (1.0,)])
+    assert_rows(standard_scale(rows, ["x"]), [(-1.0,), (0.0,), (1.0,)])
+    assert_rows(column_stats(rows, ["x"]).select("mean", "stddev"), [(0.0, 1e308)])
+
+
+def test_saved_features_yield_the_vector(spark, tmp_path):
+    history = table(spark, "y double, x double, kind string", [(0.0, 10.0, "a"), (4.0, 20.0, "b")])
+    FeatureModel.fit(history, Layout.infer(history)).save(spark, str(tmp_path))
+    new = table(spark, "x double, y double, kind string", [(15.0, 1.0, None)])
+    assert FeatureModel.load(spark, str(tmp_path)).vectorize(new).first().features.tolist() == [0.25, 0.5]

@@ -31,6 +31,7 @@ BATCH_SQL = {
     uploads.csv_infer_types: uploads_sql.INFERRED_TYPES,
     uploads.csv_read_typed: uploads_sql.TYPED_ROWS,
     uploads.csv_to_clean_table: uploads_sql.CLEAN_TABLE,
+    profiles.measurement_drift: profiles_sql.MEASUREMENT_DRIFT,
     profiles.preview_rows: profiles_sql.FIRST_ROWS,
     profiles.null_report: profiles_sql.NULL_COUNTS,
     profiles.column_statistics: profiles_sql.COLUMN_STATISTICS,
@@ -108,9 +109,11 @@ def test_job_matches_its_sql(runs, data_dir, job):
     [
         uploads.csv_layout_check,
         uploads.csv_read_typed,
+        profiles.measurement_drift,
         features.index_labels,
         trees.best_split_per_feature,
         locations.prepare_per_location,
+        forecasts.confusion_matrix,
         forecasts.metrics_by_climate_month,
         corrections.merge_corrected_readings,
     ],
