@@ -83,7 +83,7 @@ def _worth(covered: np.ndarray) -> float:
 def _grow(
     statistics: Mapping[str, np.ndarray], positive: np.ndarray, rows: np.ndarray, max_conditions: int
 ) -> tuple[Condition, ...]:
-    """Add the condition with the highest FOIL gain until no negative example is covered or nothing gains."""
+    """Add the condition with the highest merit until no negative example is covered or nothing gains."""
     conditions = []
     while len(conditions) < max_conditions and positive[rows].any() and not positive[rows].all():
         options = [
@@ -99,11 +99,11 @@ def _grow(
     return tuple(conditions)
 
 
-def _best_threshold(name: str, above: bool, values: np.ndarray, positive: np.ndarray) -> tuple[tuple, Condition] | None:
+def _best_threshold(name: str, above: bool, values: np.ndarray, positive: np.ndarray) -> tuple[float, Condition] | None:
     """The merit and the condition of the best cut, which lies halfway between two neighbouring values.
 
-    The merit is the gain and then the gap at the cut: of statistics that separate equally well, the one
-    with the widest margin is the least likely to misjudge new examples.
+    The merit is the FOIL gain, up to doubled by the gap at the cut as a share of the range. A cut that hugs
+    the negative examples, to cover one more positive, would misjudge new ones.
     """
     order = np.argsort(-values if above else values, kind="stable")
     values, hits = values[order], positive[order].cumsum()
@@ -111,6 +111,6 @@ def _best_threshold(name: str, above: bool, values: np.ndarray, positive: np.nda
     gains = hits[cuts] * np.log2(hits[cuts] / (cuts + 1) / positive.mean())
     if not len(cuts) or gains.max() <= 0:
         return None
-    cut = cuts[gains.argmax()]
-    margin = abs(values[cut + 1] - values[cut]) / np.ptp(values)
-    return (gains.max(), margin), Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
+    merits = gains * (1 + np.abs(np.diff(values))[cuts] / np.ptp(values))
+    cut = cuts[merits.argmax()]
+    return merits.max(), Condition(name, above, float(values[cut] + values[cut + 1]) / 2)
