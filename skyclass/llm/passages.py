@@ -20,7 +20,7 @@ _PASSAGES_AT_ONCE = 256
 _WORDS_AT_ONCE = 2**16
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Punctuation beyond ASCII: Latin-1 marks, the general block (dashes, quotes, spaces) and CJK marks.
-_OTHER_MARKS = re.compile(r"[ -¿ -⁯　-〿]")
+_OTHER_MARKS = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 
 def word_hashes(text: str) -> np.ndarray:

@@ -20,7 +20,7 @@ def plain_phrases(text):
 
 def test_phrases_equal_a_plain_search(spark, tmp_path):
     parts = ["MIT ", "mit_", "License", "license ", "LİCENSE ", "Apache\n", "General ", "public-"]
-    parts += ["the ", "GNU ", "é", " "]
+    parts += ["the ", "GNU ", "é", "\u00a0"]
     texts = ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(300)]
     texts += [*ODD_TEXTS, *(text for _, text in NOTICES)]
     texts += [f"{prose(0, 100_000)} MIT License", "the mit license " * 5_000]
