@@ -35,7 +35,8 @@ def edited(text, seed, edits):
     return " ".join(result)
 
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "two words", "a\x00b \u00a0 c\u2003d", "😀 " * 40, "line\n\nline\n \nline\r\nline"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "two words"]
+ODD_TEXTS += ["a\x00b \u00a0 c\u2003d", "😀 " * 40, "line\n\nline\n \nline\r\nline"]
 
 
 def documents(spark, texts, sources=None):
