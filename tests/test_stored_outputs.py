@@ -1,6 +1,7 @@
 """What the jobs store beside their results, and the exact parts of the jobs that also train trees."""
 
 from collections import Counter
+from datetime import date
 from math import exp
 
 import numpy as np
@@ -119,6 +120,15 @@ def test_next_day_forecasts(spark, sample_dir, tmp_path):
         assert kind == NAIVE_BAYES or scores[kind] > commonest_share([actual for actual, _ in pairs]) + 0.03
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_next_day_forecasts_on_odd_and_empty_tables(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    forecasts = next_day.forecast_next_day(spark, data_dir, first_test_day=date(2020, 7, 1))
+    expected = BAYES_FORECASTS.replace("2022-01-01", "2020-07-01")
+    assert_matches_sql(forecasts.drop("tree_class", "forest_class"), data_dir, expected)
+    assert (forecasts.count() > 0) == (tables == "odd_dir")
+
+
 def test_each_header_is_a_data_set_and_other_files_are_refused(spark, tmp_path):
     """The files are made up for the test."""
     odd_header = 'month,"a,b",date,Weather,weather'
