@@ -15,13 +15,12 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from skyclass.llm.batches import chunks, count_up, flat, lists_by, mix, run_sizes, run_starts, tuples
+from skyclass.llm.batches import chunks, count_up, lists_by, mix, run_sizes, run_starts, tuples
 from skyclass.llm.suffix_sort import deep_shallow_sort
 
 ANCHOR_BYTES = 20
-ANCHORS_SCHEMA = "bucket int, tags array<int>, doc_ids array<bigint>, numbers array<int>, weights array<int>"
 SHARED_SCHEMA = "doc_id bigint, numbers array<int>, hot_anchor bigint, weight bigint"
-PACKED_SCHEMA = "bucket int, fragments binary"
+PACKED_SCHEMA = "bucket int, numbers binary, texts binary"
 RANGES_SCHEMA = "doc_id bigint, starts array<int>, ends array<int>"
 
 _WINDOWS_AT_ONCE = 2**18
@@ -29,6 +28,7 @@ _ANCHORS_AT_ONCE = 2**19
 _FRAGMENTS_AT_ONCE = 2**17
 _SORTED_AT_ONCE = 2**13
 _HIGH = np.uint64(32)
+_ENTRY = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("number", "i4"), ("weight", "i4")])
 _MULTIPLIERS = {0: 0x9E3779B97F4A7C15, 6: 0xC2B2AE3D27D4EB4F, 12: 0xD6E8FEB86659FD93}
 
 
@@ -97,36 +97,29 @@ class Fragmenter:
             weights[order[firsts[shared]]] = counts[shared]
             known = weights == 0
             anchors[known] = self._bucketed(mix(doc_ids[known].view(np.uint64)) + numbers[known].astype(np.uint64))
-            columns = {"tags": anchors.astype(np.int32), "doc_ids": doc_ids, "numbers": numbers, "weights": weights}
-            yield from lists_by("bucket", (anchors >> _HIGH).astype(np.int32), **columns).to_batches()
+            yield _pack(np.rec.fromarrays([anchors, doc_ids, numbers, weights], _ENTRY).view(_ENTRY, np.ndarray))
 
     def find_shared(self, bucket: pa.Table) -> pa.Table:
         """Per document the numbers of its anchors that another one has too, and a row for each hot anchor."""
-        order = np.argsort(flat(bucket["tags"]))
-        tags, doc_ids, numbers, weights = (flat(lists)[order] for lists in bucket.columns[1:])
-        firsts = run_starts(tags)
+        entries = _unpack(bucket, _ENTRY)
+        order = np.argsort(entries["anchor"])
+        anchors, doc_ids, numbers, weights = (entries[name][order] for name in _ENTRY.names)
+        firsts = run_starts(anchors)
         shared = _spans_documents(doc_ids, firsts) | np.logical_or.reduceat(weights != 1, firsts)
-        chosen = np.repeat(shared, run_sizes(firsts, len(tags)))
+        chosen = np.repeat(shared, run_sizes(firsts, len(anchors)))
         totals = np.add.reduceat(weights, firsts, dtype=np.int64)
         hot = totals >= self.hot_weight
-        anchors = bucket["bucket"][0].as_py() << 32 | tags[firsts[hot]].view(np.uint32).astype(np.int64)
         marks = lists_by("doc_id", doc_ids[chosen], numbers=numbers[chosen])
-        hottest = pa.table({"hot_anchor": anchors, "weight": totals[hot]})
+        hottest = pa.table({"hot_anchor": anchors[firsts[hot]].astype(np.int64), "weight": totals[hot]})
         return pa.concat_tables([marks, hottest], promote_options="default")
 
     def pack_shared(self, hot: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The fragments that ``(doc_id, data, numbers)`` names, compressed by bucket."""
-        compressor = zstandard.ZstdCompressor(level=1)
         marked = (self._fragments(*row) for row in tuples(batches) if row[2])
         for chunk in chunks(marked, len, _FRAGMENTS_AT_ONCE):
             fragments = np.concatenate(chunk)
             is_hot = np.isin(fragments["anchor"], hot)
-            fragments = np.concatenate([fragments[~is_hot], *self._scatter(fragments[is_hot])])
-            buckets = (fragments["anchor"] >> _HIGH).astype(np.int32)
-            order = np.argsort(buckets, kind="stable")
-            firsts = run_starts(buckets[order])
-            packed = [compressor.compress(fragments[own].tobytes()) for own in np.split(order, firsts[1:])]
-            yield pa.record_batch({"bucket": buckets[order[firsts]], "fragments": pa.array(packed, pa.binary())})
+            yield _pack(np.concatenate([fragments[~is_hot], *self._scatter(fragments[is_hot])]))
 
     def _fragments(self, doc_id: int, data: bytes, numbers: list[int]) -> np.ndarray:
         starts, hashes = self.cut(data)
@@ -136,7 +129,7 @@ class Fragmenter:
         fragments["doc_id"], fragments["start"] = doc_id, starts[numbers]
         fragments["length"] = run_sizes(starts, len(data) - self.width + 1)[numbers] + self.width - 1
         following = np.ndarray((len(data), room), np.uint8, data + bytes(room), strides=(1, 1))[fragments["start"]]
-        fragments["bytes"] = following * (np.arange(room) < fragments["length"][:, None])
+        fragments["bytes"] = following * _filled(fragments)
         return fragments
 
     def _scatter(self, fragments: np.ndarray) -> Iterator[np.ndarray]:
@@ -151,7 +144,7 @@ class Fragmenter:
             later_windows = _later_copies(windows, self.width)
             settled, windows = np.concatenate([part[later], windows[later_windows]]), windows[~later_windows]
             windows["anchor"] = self._bucketed(windows["bytes"][:, : self.width] @ salts)
-            settled["anchor"], settled["settled"], settled["bytes"] = self._bucketed(settled["doc_id"]), True, 0
+            settled["anchor"], settled["settled"] = self._bucketed(settled["doc_id"]), True
             yield from (windows, settled)
 
     def _windows(self, fragments: np.ndarray) -> np.ndarray:
@@ -169,9 +162,7 @@ class Fragmenter:
 
         Fragments that repeat as a whole are settled first, so only the distinct ones are sorted suffix by suffix.
         """
-        decompressor = zstandard.ZstdDecompressor()
-        unpacked = (decompressor.decompress(packed.as_buffer()) for packed in bucket["fragments"])
-        fragments = np.frombuffer(b"".join(unpacked), self.record)
+        fragments = _unpack(bucket, self.record)
         place = ["doc_id", "start", "length"]
         repeats = [[fragments[name][fragments["settled"]] for name in place]]
         for part in _whole_anchors(fragments, np.flatnonzero(~fragments["settled"])):
@@ -197,6 +188,43 @@ def merge_ranges(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> t
     return distinct[starts[opens] >> 32], starts[opens].astype(np.int32), reach[np.roll(opens, -1)].astype(np.int32)
 
 
+def _pack(records: np.ndarray) -> pa.RecordBatch:
+    """One compressed row per bucket. The numbers go byte plane by byte plane, and the texts without padding."""
+    compress, width = zstandard.ZstdCompressor(level=1).compress, _number_bytes(records.dtype)
+    buckets = (records["anchor"] >> _HIGH).astype(np.int32)
+    order = np.argsort(buckets, kind="stable")
+    firsts, numbers, texts = run_starts(buckets[order]), [], []
+    for places in np.split(order, firsts[1:]):
+        own = records[places]
+        numbers.append(compress(own.view(np.uint8).reshape(len(own), -1)[:, :width].T.tobytes()))
+        texts.append(compress(own["bytes"][_filled(own)]) if width < own.itemsize else b"")
+    return pa.record_batch({"bucket": buckets[order[firsts]], "numbers": numbers, "texts": texts})
+
+
+def _unpack(bucket: pa.Table, record: np.dtype) -> np.ndarray:
+    decompressor, width = zstandard.ZstdDecompressor(), _number_bytes(record)
+
+    def parts(name: str) -> list[np.ndarray]:
+        return [np.frombuffer(decompressor.decompress(packed.as_buffer()), np.uint8) for packed in bucket[name]]
+
+    planes = np.concatenate([part.reshape(width, -1) for part in parts("numbers")], axis=1)
+    records = np.zeros(planes.shape[1], record)
+    records.view(np.uint8).reshape(len(records), -1)[:, :width] = planes.T
+    if width < record.itemsize:
+        records["bytes"][_filled(records)] = np.concatenate(parts("texts"))
+    return records
+
+
+def _number_bytes(record: np.dtype) -> int:
+    return record.fields["bytes"][1] if "bytes" in record.names else record.itemsize
+
+
+def _filled(fragments: np.ndarray) -> np.ndarray:
+    """Which of the fragments' bytes are text. A settled fragment needs none."""
+    lengths = np.where(fragments["settled"], 0, fragments["length"])
+    return np.arange(fragments["bytes"].shape[1], dtype=np.int16) < lengths[:, None]
+
+
 def _spans_documents(doc_ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return np.minimum.reduceat(doc_ids, firsts) < np.maximum.reduceat(doc_ids, firsts)
 

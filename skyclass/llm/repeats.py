@@ -2,7 +2,7 @@
 
 The result is exact. The suffix array is never built in one piece: its buckets are the anchors that
 ``fragments`` describes, and a first pass over their hashes leaves out those that only one document has.
-The shuffles therefore carry about eight bytes per anchor, and text only where it may be shared.
+The shuffles therefore carry about seven bytes per anchor, and text only where it may be shared.
 
 Texts are UTF-8 bytes, and a null text is empty. Matches never cross documents, repeats within one document
 stay, and all strings are judged on the input. Rows that share an id are one document, the one with the
@@ -20,15 +20,7 @@ from pyspark.sql import functions as F
 
 from skyclass.llm.batches import map_rows
 from skyclass.llm.documents import ids_and_texts, one_per_id
-from skyclass.llm.fragments import (
-    ANCHOR_BYTES,
-    ANCHORS_SCHEMA,
-    PACKED_SCHEMA,
-    RANGES_SCHEMA,
-    SHARED_SCHEMA,
-    Fragmenter,
-    merge_ranges,
-)
+from skyclass.llm.fragments import ANCHOR_BYTES, PACKED_SCHEMA, RANGES_SCHEMA, SHARED_SCHEMA, Fragmenter, merge_ranges
 from skyclass.sources.workspace import stage
 
 WIDTH = 50
@@ -54,7 +46,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, hot_weight: int = HOT_WE
     fragmenter = Fragmenter(width, n_buckets, hot_weight)
 
     comparable = texts.where(f"doc_id IS NOT NULL AND length(data) >= {width}")
-    anchors = comparable.mapInArrow(fragmenter.list_anchors, ANCHORS_SCHEMA)
+    anchors = comparable.mapInArrow(fragmenter.list_anchors, PACKED_SCHEMA)
     shared = stage(anchors.groupBy("bucket").applyInArrow(lambda bucket: fragmenter.find_shared(bucket), SHARED_SCHEMA))
     hottest = shared.where("hot_anchor IS NOT NULL").orderBy(F.desc("weight"), "hot_anchor").limit(HOT_ANCHORS)
     hot = hottest.toArrow()["hot_anchor"].to_numpy().astype(np.uint64)
