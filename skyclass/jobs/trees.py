@@ -54,13 +54,10 @@ def random_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     and average the leaves' ``shares``, which follow the order of ``classes``.
     """
     forest, holdout = _train(spark, data_dir, RANDOM_FOREST)
-    ranges, classes = holdout.prepared.scaler.ranges, forest.classes
+    scaler, classes = holdout.prepared.scaler, forest.classes
 
     def raw_threshold(node: Node) -> float | None:
-        if node.feature is None:
-            return None
-        low, high = ranges[unscaled_name(node.feature)]
-        return low + node.threshold * (high - low)
+        return scaler.raw_threshold(unscaled_name(node.feature), node.threshold) if node.feature else None
 
     rows = [
         (node.tree, *_describe(node, classes), raw_threshold(node), classes, node.shares[: len(classes)])

@@ -44,6 +44,19 @@ class MinMaxScaler:
         }
         return replace_columns(rows, scaled, SCALED_SUFFIX)
 
+    def raw_threshold(self, column: str, threshold: float) -> float:
+        """The largest value that scales, unrounded, to at most ``threshold``, which lies in [0, 1).
+
+        It is found by bisection. Inverting the formula rounds, and a value right on the threshold could change side.
+        """
+        below, above = low, high = self.ranges[column]
+        while below < (middle := below / 2 + above / 2) < above:
+            if (middle / 2 - low / 2) / (high / 2 - low / 2) <= threshold:
+                below = middle
+            else:
+                above = middle
+        return below
+
 
 def minmax_scale(rows: DataFrame, columns: Sequence[str], digits: int | None = DIGITS) -> DataFrame:
     return MinMaxScaler.fit(rows, columns).transform(rows, digits)
