@@ -10,12 +10,13 @@ from tests.test_experiments import TRAINING_JOBS
 from tests.test_jobs_match_sql import SQL
 
 SKETCH_JOBS = {"approx_distinct_rows", "approx_feature_bins"}
+STORED_OUTPUT_JOBS = {"forecast_next_day"}
 
 
 def test_every_listed_job_is_described_and_tested(capsys):
     cli.main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == {job.__name__ for job in SQL | TRAINING_JOBS} | SKETCH_JOBS
+    assert listed.keys() == {job.__name__ for job in SQL | TRAINING_JOBS} | SKETCH_JOBS | STORED_OUTPUT_JOBS
 
 
 def test_a_job_shows_and_stores_its_result(spark, odd_dir, tmp_path, capsys):
