@@ -21,7 +21,7 @@ from skyclass.parallel import concurrently
 from skyclass.plans.experiment import classify_and_report
 from skyclass.plans.preparation import clean, hold_out
 from skyclass.sources import files
-from skyclass.sources.csv_files import read_csv_lines
+from skyclass.sources.csv_files import files_with_header, read_csv_lines, scan_csv_lines
 from skyclass.sources.tables import local_table, read_table, table_path
 from skyclass.sources.workspace import Output, releases_stages, stage
 
@@ -41,14 +41,22 @@ _LAYOUT_SCORES = (
 _WORKING_COLUMNS = ("month", "raw_line", "fields", "n_fields", "n_bad")
 
 
+def _is_landed(spark: SparkSession, source: str) -> bool:
+    return files.exists(spark, table_path(source, "csv_lines"))
+
+
 def _lines(spark: SparkSession, source: str) -> DataFrame:
-    if files.exists(spark, table_path(source, "csv_lines")):
-        return read_table(spark, source, "csv_lines")
-    return read_csv_lines(spark, str(source))
+    return read_table(spark, source, "csv_lines") if _is_landed(spark, source) else read_csv_lines(spark, str(source))
 
 
 def _typed_rows(spark: SparkSession, source: str) -> DataFrame:
-    return csv_lines.read_typed(_lines(spark, source), HEADER, SCHEMA).rows.select(*SCHEMA.names)
+    """The typed lines of the files with the expected header. Files on disk are parsed in the scan, not copied."""
+    if _is_landed(spark, source):
+        typed = csv_lines.read_typed(read_table(spark, source, "csv_lines"), HEADER, SCHEMA)
+    else:
+        accepted = files_with_header(spark, str(source), HEADER)
+        typed = csv_lines.read_accepted(scan_csv_lines(spark, str(source)), accepted, HEADER, SCHEMA)
+    return typed.rows.select(*SCHEMA.names)
 
 
 def csv_layout_check(spark: SparkSession, source: str) -> DataFrame:

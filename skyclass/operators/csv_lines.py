@@ -59,9 +59,13 @@ class TypedLines:
 
 def read_typed(lines: DataFrame, header: str, schema: StructType) -> TypedLines:
     """Read the files whose line 1 is exactly ``header``, skipping that line and any copies of it."""
-    is_header = F.col("raw_line") == header
-    accepted = stage(lines.where(is_header & (F.col("line_no") == 1)).select("file_name").distinct())
-    parsed = parse_lines(lookup(lines.where(~is_header), accepted, ["file_name"], "semi"), schema)
+    first_lines = lines.where((F.col("raw_line") == header) & (F.col("line_no") == 1))
+    return read_accepted(lines, stage(first_lines.select("file_name").distinct()), header, schema)
+
+
+def read_accepted(lines: DataFrame, accepted: DataFrame, header: str, schema: StructType) -> TypedLines:
+    """Read the files that the stored table ``accepted`` names, skipping ``header``. Needs no line numbers."""
+    parsed = parse_lines(lookup(lines.where(F.col("raw_line") != header), accepted, ["file_name"], "semi"), schema)
     fits = F.col("n_fields") == len(schema)
     return TypedLines(parsed.where(fits).drop("n_fields"), parsed.where(~fits).select(*lines.columns, "n_fields"))
 

@@ -26,14 +26,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in parallel blocks. A line's number is its position in its block plus the
     lines of the file's earlier blocks, so no file passes through a single task.
     """
-    lines = stage(
-        spark.read.text(path).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("raw_line"),
-        )
-    )
+    lines = stage(_scan_blocks(spark, path))
     through_block = Window.partitionBy("file_name").orderBy("block")
     blocks = (
         lines.groupBy("file_name", "block")
@@ -43,3 +36,25 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(stage(blocks), ["file_name", "block"]).select(
         "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "raw_line"
     )
+
+
+def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as rows of ``file_name, raw_line``. Without line numbers, nothing has to be stored."""
+    return spark.read.text(path).selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
+
+
+def files_with_header(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """A stored table of each ``file_name`` whose first line is exactly ``header``."""
+    header_id = F.when(F.col("raw_line") == header, F.col("line_id"))
+    first_blocks = _scan_blocks(spark, path).where("block = 0").groupBy("file_name")
+    return stage(first_blocks.agg((F.min(header_id) == F.min("line_id")).alias("fits")).where("fits").drop("fits"))
+
+
+def _scan_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """One task reads a block, in order, so within a block the ids follow the lines."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("raw_line"),
+    )

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 from skyclass.functions.csv_text import split_fields
 from skyclass.jobs import uploads
 from skyclass.operators.csv_lines import parse_lines
-from skyclass.sources.csv_files import read_csv, read_csv_lines
+from skyclass.sources import workspace
+from skyclass.sources.csv_files import files_with_header, read_csv, read_csv_lines
 from tests import odd_tables
 from tests.support import assert_rows, column, run_sql, stored, table, tuples
 
@@ -72,6 +73,30 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     assert found.select("line_id").distinct().count() == len(expected)
 
 
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    texts = {"good.csv": "a,b\n" + "1,2\n" * 900, "late.csv": "1,2\n" + "a,b\n" * 900, "blank.csv": "\na,b\n"}
+    for name, text in {**texts, "bare.csv": "a,b", "windows.csv": "a,b\r\n1,2\r\n", "empty.csv": ""}.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    found = files_with_header(session, str(tmp_path), "a,b").selectExpr("substring_index(file_name, '/', -1)")
+    assert_rows(found, [("good.csv",), ("bare.csv",), ("windows.csv",)])
+
+
+def test_cleaning_files_on_disk_stores_no_copy_of_their_text(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text(f"{odd_tables.HEADER}\n2020-01-01,1,2,3,4,sun\n")
+    written, write_table = [], workspace.write_table
+
+    def record_columns(rows, *arguments):
+        written.extend(rows.columns)
+        return write_table(rows, *arguments)
+
+    monkeypatch.setattr(workspace, "write_table", record_columns)
+    assert_rows(uploads.csv_to_clean_table(spark, str(tmp_path)), [(1, 1.0, 2.0, 3.0, 4.0, "sun")])
+    assert "weather" in written and "raw_line" not in written
+
+
 def test_files_on_disk_give_the_same_clean_table_as_their_landed_lines(spark, odd_dir, tmp_path):
     files = "SELECT file_name, list(raw_line ORDER BY line_no) FROM csv_lines GROUP BY 1 HAVING min(line_no) = 1"
     for name, lines in run_sql(odd_dir, files)[1]:
