@@ -4,6 +4,9 @@ A server that logs the whole history on every request stores each conversation m
 Each turn gets a rolling hash of the conversation up to it. A conversation whose last hash is an inner
 hash of another is such a snapshot. All of this is Spark SQL.
 
+The hash rolls by adding a hash of position and content, so even one huge conversation is summed in ranges.
+Snapshots are found from digests alone; the texts of ordinary conversations are shuffled once, to render them.
+
 The log has the columns ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored. Rows without a
 ``conv_id`` belong to no conversation and are left out. Repeated rows count once. A null role is
 ``unknown`` and a null text is empty. Turns go by ``turn``, nulls last, and ties by a digest of their content.
@@ -13,12 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyclass.llm.arrays import let, running_sums
-from skyclass.llm.documents import text_of
-from skyclass.operators.joins import join_null_safe, lookup
+from skyclass.llm.arrays import let, record, running_sums
+from skyclass.llm.documents import matching, text_of
+from skyclass.operators.joins import join_null_safe
 from skyclass.operators.running import running_totals
 from skyclass.sources.workspace import stage
 
@@ -51,48 +54,73 @@ def format_chats(log: DataFrame, template: Template = Template(), turns_per_row:
     role says up to and including the closing marker.
     """
     turns = _turns(log)
-    prefixes = _prefix_hashes(turns)
-    kept = lookup(prefixes.drop(*_LANES), stage(_maximal(prefixes)), ["conv_id"])
-    entry = F.struct("position", *(template.defuse(F.col(name)).alias(name) for name in ("role", "text")))
-    parts = (
-        join_null_safe(turns, kept, _TURN)
-        .groupBy("conv_id", F.expr(f"(position - 1) DIV {turns_per_row}").alias("part"), "n_copies")
-        .agg(F.sort_array(F.collect_set(entry)).alias("turns"))
-    )
-    rendered = F.inline(F.array(_render(F.col("turns"), template)))
-    return parts.select("conv_id", "part", "n_copies", F.size("turns").alias("n_turns"), rendered)
+    long_ids = stage(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_row))
+    short, long = (matching(turns, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
+    long_digests = stage(long.select(*_TURN).distinct())
+    numbered = stage(running_totals(long_digests, ["conv_id"], _turn_order(), {"position": F.lit(1)}))
+    prefixes = stage(_short_prefixes(short).unionByName(running_totals(numbered, ["conv_id"], ["position"], _steps())))
+
+    part = F.expr(f"(position - 1) DIV {turns_per_row:d}")
+    long_parts = join_null_safe(long, numbered, _TURN).withColumn("part", part).drop("position")
+    placed = short.withColumn("part", F.lit(0)).unionByName(long_parts)
+    parts = placed.groupBy("conv_id", "part").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    kept = _maximal(prefixes).select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
+
+    rendered = F.inline(F.array(let(_in_order(F.col("turns"), template), lambda ordered: _render(ordered, template))))
+    chats = parts.join(stage(kept), ["conv_id", "part"])
+    return chats.select("conv_id", "part", "n_copies", F.size("turns").alias("n_turns"), rendered)
 
 
 def _turns(log: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit("unknown"))
-    content = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text_of())))
+    content = _digest(role, text_of())
     turns = log.select("conv_id", "turn", role.alias("role"), text_of().alias("text"), content.alias("content"))
     return turns.where("conv_id IS NOT NULL")
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its ``position`` from 1, and two lanes of the hash of the turns up to it.
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+
+
+def _turn_order() -> list[Column]:
+    return [F.col("turn").asc_nulls_last(), F.col("content")]
 
-    The hash rolls by adding a hash of position and content, so even one huge conversation is summed in ranges.
-    """
-    distinct = stage(turns.select(*_TURN).distinct())
-    order = [F.col("turn").asc_nulls_last(), "content"]
-    numbered = stage(running_totals(distinct, ["conv_id"], order, {"position": F.lit(1)}))
-    steps = {lane: F.xxhash64(F.lit(lane), "position", "content").cast("decimal(20,0)") for lane in _LANES}
-    return stage(running_totals(numbered, ["conv_id"], ["position"], steps))
+
+def _steps() -> dict[str, Column]:
+    """What a numbered turn adds to each lane of the rolling hash."""
+    return {lane: F.xxhash64(F.lit(lane), "position", "content").cast("decimal(20,0)") for lane in _LANES}
+
+
+def _short_prefixes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn with its ``position`` from 1 and the hash up to it, for conversations that fit one task."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_turn_order())
+    distinct = turns.select(*_TURN).repartition("conv_id").distinct()
+    numbered = distinct.withColumn("position", F.row_number().over(in_order).cast("long"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return numbered.withColumns({lane: F.sum(step).over(so_far) for lane, step in _steps().items()})
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """``conv_id`` and ``n_copies`` of the conversations that no other continues."""
+    """``conv_id``, last ``position`` and ``n_copies`` of the conversations that no other continues."""
     last = F.max(F.struct("position", *_LANES)).alias("last")
     whole = prefixes.groupBy("conv_id").agg(last).select("conv_id", "last.*")
     distinct = whole.groupBy("position", *_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     # What a turn continues is its own hash less its own step.
     continued = prefixes.where("position > 1").select(
         (F.col("position") - 1).alias("position"),
-        *((F.col(lane) - F.xxhash64(F.lit(lane), "position", "content")).alias(lane) for lane in _LANES),
+        *((F.col(lane) - step).cast(prefixes.schema[lane].dataType).alias(lane) for lane, step in _steps().items()),
     )
-    return distinct.join(continued.distinct(), ["position", *_LANES], "anti").select("conv_id", "n_copies")
+    return distinct.join(continued.distinct(), ["position", *_LANES], "anti").drop(*_LANES)
+
+
+def _in_order(turns: Column, template: Template) -> Column:
+    """The turns of one row in the order of ``_turn_order``, with markers defused."""
+
+    def keyed(turn: Column) -> Column:
+        said = {name: template.defuse(turn[name]) for name in ("role", "text")}
+        return record(last=turn.turn.isNull(), turn=turn.turn, content=_digest(turn.role, turn.text), **said)
+
+    return F.sort_array(F.transform(turns, keyed))
 
 
 def _render(turns: Column, template: Template) -> Column:

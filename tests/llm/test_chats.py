@@ -46,5 +46,28 @@ def test_nulls_ties_markers_and_long_conversations(spark):
     assert rows[5, 0].text == rendered([("user", "long " * 200_000)])
 
 
+def test_snapshots_are_found_across_short_and_long_conversations(spark, table_size):
+    turns = [(i, "user", str(i)) for i in range(8)]
+    lengths = {1: 2, 2: 3, 3: 5, 4: 8, 5: 8}
+    log = [(conv_id, *turn) for conv_id, length in lengths.items() for turn in turns[:length]]
+    # Repeated rows make 6 look long; it is a snapshot of the short 7, and 8 is a copy of that.
+    other = [(0, "user", "a"), (None, "user", "b"), (1, "assistant", "c")]
+    log += [(6, *other[0])] * 50 + [(7, *turn) for turn in other] + [(8, *turn) for turn in other * 2]
+    rows = format_chats(table(spark, LOG, log), turns_per_row=3).collect()
+    expected = [(4, part, 2, rendered(turn[1:] for turn in turns[3 * part : 3 * part + 3])) for part in range(3)]
+    expected.append((7, 0, 2, rendered([("user", "a"), ("assistant", "c"), ("user", "b")])))
+    assert sorted((row.conv_id, row.part, row.n_copies, row.text) for row in rows) == expected
+
+
+def test_texts_are_shuffled_once_even_if_nothing_is_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    chats = format_chats(table(session, LOG, [(i // 4, i, "user", str(i)) for i in range(40)]).repartition(3))
+    assert len(chats.collect()) == 10
+    final_plan = chats._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # One for the texts, and one for the ids of the conversations that stay.
+    assert final_plan.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_log(spark):
     assert format_chats(table(spark, LOG, [])).count() == 0
