@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from skyclass.layout import Layout
 from skyclass.operators import tree_arrays
 from skyclass.operators.cleaning import as_doubles
-from skyclass.operators.joins import lookup
+from skyclass.operators.joins import lookup, shuffle_partitions
 from skyclass.operators.running import running_totals
 from skyclass.operators.splitting import SEED
 from skyclass.operators.trees import DECISION_TREE, MAX_BINS, MAX_DEPTH, N_TREES, RANDOM_FOREST
@@ -30,6 +30,9 @@ from skyclass.sources.workspace import stage
 # A training shard has to be large for its histograms to be smaller than its rows.
 TRAINING_SHARD_ROWS = 500_000
 SCORING_SHARD_ROWS = 50_000
+# While large groups have fewer shards than this per shuffle partition, each shard is cut into up to so many pieces.
+SHARDS_PER_PARTITION = 4
+MAX_PIECES = 8
 
 cloudpickle.register_pickle_by_value(tree_arrays)
 
@@ -60,14 +63,17 @@ class GroupTrees:
         """
         settings = tree_arrays.Settings(tuple(by), layout.features, layout.target, n_trees, depth, MAX_BINS, seed)
         groups = _shard_counts(rows, by, shard_rows, sizes)
+        large_shards = groups.where("_shards > 1").agg(F.sum("_shards")).first()[0]
+        if large_shards:
+            pieces = min(MAX_PIECES, -(-SHARDS_PER_PARTITION * shuffle_partitions(rows) // large_shards))
+            groups = groups.withColumn("_shards", F.expr(f"if(_shards > 1, _shards * {pieces:d}, 1)"))
         examples = _shard(as_doubles(rows, layout.features), layout, groups, by, seed)
         examples = examples.select(*by, "_shard", "_shards", "_identity", *layout.content)
 
         whole = examples.where("_shards = 1").groupBy(*by)
         models = stage(whole.applyInArrow(lambda own: tree_arrays.grow_trees(settings, own), _model_schema(rows, by)))
-        large = groups.where("_shards > 1")
-        if not large.isEmpty():
-            models = models.unionByName(_grow(settings, examples.where("_shards > 1"), large))
+        if large_shards:
+            models = models.unionByName(_grow(settings, examples.where("_shards > 1"), groups.where("_shards > 1")))
         return cls(settings, layout, models)
 
     def predict(

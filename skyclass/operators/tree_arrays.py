@@ -82,13 +82,16 @@ class Trees:
     def bin(self, rows: pa.Table) -> np.ndarray:
         """Each value's bin, as feature x row."""
         values = (rows[name].to_numpy() for name in self.settings.features)
-        return np.stack([np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, values)])
+        narrow = np.min_scalar_type(self.settings.bins)
+        return np.stack([np.searchsorted(cuts, column).astype(narrow) for cuts, column in zip(self.cuts, values)])
 
     def descend(self, tree: int, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """Move each row one level down; a row at a leaf stays."""
-        feature = self.feature[tree][node]
-        goes_right = bins[feature, np.arange(len(node))] > self.cut_no[tree][node]
-        return np.where(feature == LEAF, node, 2 * node + goes_right)
+        is_leaf, numbers = self.feature[tree] == LEAF, np.arange(self.feature.shape[1])
+        left = np.where(is_leaf, numbers, 2 * numbers)
+        cut_no = np.where(is_leaf, self.settings.bins, self.cut_no[tree]).astype(bins.dtype)
+        feature_start = self.feature[tree].clip(min=0).astype(np.int64) * len(node)
+        return left.take(node) + (bins.take(feature_start.take(node) + np.arange(len(node))) > cut_no.take(node))
 
     def reach(self, tree: int, bins: np.ndarray, levels: int) -> np.ndarray:
         node = np.ones(bins.shape[1], np.int64)
@@ -109,7 +112,7 @@ class Trees:
         for tree in range(1, self.settings.n_trees + 1):
             weights = np.searchsorted(_POISSON_CDF, _uniform(identity, tree))
             drawn = np.flatnonzero(weights)
-            yield tree, bins[:, drawn], labels[drawn], weights[drawn].astype(float)
+            yield tree, bins.take(drawn, axis=1), labels.take(drawn), weights.take(drawn).astype(float)
 
     def histogram_shape(self, level: int) -> tuple[int, ...]:
         return len(self.settings.features), 2**level, len(self.classes), self.settings.bins
@@ -119,10 +122,16 @@ class Trees:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ascending cells of feature, node of this level, class and bin that have rows, and their weights."""
         n_features, n_nodes, n_classes, n_bins = self.histogram_shape(level)
-        per_feature, alive = n_nodes * n_classes * n_bins, np.flatnonzero(node >= n_nodes)
-        base = ((node[alive] - n_nodes) * n_classes + labels[alive]) * n_bins
-        cells = bins[:, alive] + base + np.arange(n_features)[:, None] * per_feature
-        return _sum_by(cells.ravel(), np.tile(weights[alive], n_features), n_features * per_feature)
+        per_feature = n_nodes * n_classes * n_bins
+        # Rows that rest in a leaf of an earlier level fall into the lower half of the cells, which is dropped.
+        base = (node * n_classes + labels) * n_bins
+        all_cells, all_sums = [], []
+        for feature in range(n_features):
+            cells, sums = _sum_by(base + bins[feature], weights, 2 * per_feature)
+            first = np.searchsorted(cells, per_feature)
+            all_cells.append(cells[first:] + (feature - 1) * per_feature)
+            all_sums.append(sums[first:])
+        return np.concatenate(all_cells), np.concatenate(all_sums)
 
     def split(self, tree: int, level: int, cells: np.ndarray, weights: np.ndarray) -> None:
         """Give each node of the level the split that lowers its Gini impurity most, if any does."""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyclass.layout import Layout
+from skyclass.operators import group_trees
 from skyclass.operators.bayes import GroupNaiveBayes
 from skyclass.operators.group_trees import GroupTrees
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
@@ -77,6 +78,18 @@ def test_spreading_groups_over_shards_changes_no_prediction(train, held_out, tab
     assert_rows(sharded, tuples(whole))
 
 
+def test_a_lone_large_group_keeps_most_tasks_busy(train, monkeypatch):
+    filled, grow = [], group_trees._grow
+
+    def watching(settings, rows, groups):
+        filled.append(rows.repartition(8, "place", "_shard").select(F.spark_partition_id()).distinct().count())
+        return grow(settings, rows, groups)
+
+    monkeypatch.setattr(group_trees, "_grow", watching)
+    GroupTrees.fit(train, LAYOUT, ["place"], n_trees=1, depth=1, shard_rows=2000)
+    assert filled[0] >= 5
+
+
 def test_a_place_with_very_many_classes_neither_fails_nor_changes_another(spark, train, held_out, scored):
     rare = spark.range(10_000, 24_000).selectExpr("id", "'chatty'", "id % 5D", "id % 7D", "0D", "concat('note ', id)")
     common = spark.range(30_000, 30_500).selectExpr("id", "'chatty'", "9D", "9D", "0D", "'sun'")
