@@ -59,15 +59,22 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str, max_bytes: int | None = None) -> bytes:
+    """A whole file; one of more than ``max_bytes`` is an error."""
     file_system, location = _locate(spark, path)
+    if max_bytes is not None and file_system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes} bytes")
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
 class TemporaryFolder:
     """A folder that this object creates, and removes on request or when the application ends."""
 
