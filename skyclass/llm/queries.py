@@ -1,7 +1,7 @@
 """Each operator as a job over a folder of tables, with production settings and one flat result.
 
-``documents`` has ``doc_id``, ``text`` and ``source``; ``labels`` has ``doc_id`` and ``quality``; ``benchmark``
-has ``item_id`` and ``text``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id``, ``quality`` and ``toxic``;
+``benchmark`` has ``item_id`` and ``text``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from skyclass.llm.arrays import total
 from skyclass.llm.chats import format_chats
 from skyclass.llm.decontamination import find_leaks, leak_report
+from skyclass.llm.divergence import SourceProfiles
+from skyclass.llm.filter_audit import audit_filters, common_filters
 from skyclass.llm.licenses import scan_licenses
 from skyclass.llm.mixing import Mix, cycling_weights
 from skyclass.llm.near_duplicates import near_duplicate_classes
@@ -19,11 +21,13 @@ from skyclass.llm.quality_model import QualityModel
 from skyclass.llm.quality_rules import QualityRules
 from skyclass.llm.repeats import remove_repeats
 from skyclass.llm.secret_scan import SHAPES, scan_secrets
+from skyclass.llm.tokenization import decode, encode, load_tokenizer, n_tokens
 from skyclass.sources.tables import read_table
 
 SOURCE_WEIGHTS = (3, 1, 2)
 FOLDS = 5
 GOOD_SCORE = 0.3
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,3 +116,28 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it gives benchmark items away, which ones, and the highest overlap with one."""
     docs = read_table(spark, data_dir, "documents")
     return leak_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its divergence from each other source, and the ten terms that it overuses most."""
+    profiles = SourceProfiles.fit(read_table(spark, data_dir, "documents"))
+    pairs = profiles.pairs().selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank")
+    return pairs.union(profiles.telling_terms().selectExpr("lang", "source", "'term'", "term", "value", "rank"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number of its tokens, a digest of their ids, and a digest of the bytes that they decode to."""
+    tokenizer = load_tokenizer(spark, RANKS_FILE, tokenizer_dir)
+    return decode(encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+        "doc_id",
+        n_tokens(F.col("ids")).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, order of five common filters and step: what it removes, good and toxic documents among them."""
+    labels = read_table(spark, data_dir, "labels")
+    tracked = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    return audit_filters(read_table(spark, data_dir, "documents"), common_filters(), "source", tracked)

@@ -3,7 +3,9 @@
 import random
 from pathlib import Path
 
-from tests.support import table
+import duckdb
+
+from tests.support import assert_rows, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int"
@@ -57,6 +59,17 @@ def folder_of(path, **tables):
     return str(path)
 
 
+def assert_matches_sql(actual, data_dir, sql):
+    """Compare with what DuckDB gives over the documents and labels of a folder."""
+    with duckdb.connect() as connection:
+        for path in (Path(data_dir) / f"{name}.parquet" for name in ("documents", "labels")):
+            if path.exists():
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        expected = connection.sql(sql)
+        assert actual.columns == expected.columns
+        assert_rows(actual, expected.fetchall())
+
+
 def by_id(rows):
     return {row.doc_id: row for row in rows.collect()}
 
