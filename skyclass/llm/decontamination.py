@@ -1,46 +1,47 @@
 """Find the documents that give away benchmark items, word for word or reworded.
 
-Terms are weighted by their inverse document frequency in the whole corpus. A randomised SVD of the
-items' passages and a sample of the corpus's spans a latent space. Every passage of every document is
-compared there with all item passages, without a shuffle, and close ones are checked by their longest
-common subsequence and for the answer. A large benchmark is searched in blocks, one pass for each.
-
-The benchmark has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation do not matter.
-Items that are null or too short to prove anything are ignored. Each row of the documents is judged
-alone, whatever its id; a null or empty text leaks nothing, and nothing leaks from an empty benchmark.
+1. A randomised SVD of TF-IDF passages spans a latent space, and the items' passages are filed in its cells.
+2. One pass lists the passages of all documents that lie in an occupied cell, and Spark joins them to the items'.
+3. Those with a high cosine are candidates, and are checked by their longest common subsequence and for the answer.
+
+The benchmark stays a table throughout. However large it is, the corpus is read equally often.
+
+It has ``item_id``, ``text`` and optionally ``answer``. Case and punctuation do not matter, and in scripts without
+spaces every character is a word. ``unsearchable_items`` lists the items that are null or have too few words.
+Each row of the documents is judged alone and whole, whatever its id and its length, so repeated rows agree. A
+null or empty text leaks nothing, an empty table gives no rows, and nothing leaks from an empty benchmark. Other
+columns are ignored or passed on whatever their names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+import logging
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.llm import passages
-from skyclass.llm.batches import map_rows
-from skyclass.llm.documents import matching, text_of, words_of
-from skyclass.llm.passages import LEAKS_SCHEMA, Criteria, Item, LatentIndex
-from skyclass.llm.svd import right_singular_vectors
-from skyclass.operators.running import running_totals
-from skyclass.sources.tables import local_table
+from skyclass.llm.batches import map_rows, tuples
+from skyclass.llm.bloom import BloomFilter
+from skyclass.llm.documents import matching, text_of
+from skyclass.llm.latent import CONTEXT_WORDS, CORE_DISTANCE, LatentSpace, Retrieval, contexts, lead_keys
+from skyclass.llm.passages import WORD_BYTES, Criteria, WordHasher, unpacked
+from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
 
+# An item is looked for this many words, and half its own length, around where a candidate places it.
+SLACK_WORDS = 8
+# And this many more if it has an answer, which need not follow the question at once.
+ANSWER_GAP_WORDS = 32
 
-@dataclass(frozen=True)
-class Retrieval:
-    """The space has ``rank`` dimensions and is fitted on one passage each of at most ``fit_passages`` documents.
+_PAIRS_AT_ONCE = 128
 
-    Items are taken in blocks of about ``block_words`` words, which bounds what is collected and broadcast.
-    """
-
-    rank: int = 128
-    fit_passages: int = 4_000
-    block_words: int = 50_000
-    seed: int = 1
+log = logging.getLogger(__name__)
 
 
 def find_leaks(
@@ -49,17 +50,27 @@ def find_leaks(
     """A stored table with a row for each document and each item that it leaks.
 
     The columns are ``doc_id``, ``row_key`` (a hash of id and text), ``item_id``, the ``start`` of the examined
-    stretch in words, the ``overlap`` as a share of the item's words, and ``has_answer``.
+    stretch in words, the ``overlap`` as a share of the question's words, and ``has_answer``. Of several stretches
+    the first with the most overlap counts. Copies and verbatim runs are always found, and paraphrases nearly always.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), _row_key().alias("row_key"), text_of().alias("text"))
-    idf, n_docs = _inverse_frequencies(texts)
-    sample = _sample_passages(texts, n_docs, retrieval)
-    found = [local_table(spark, [], LEAKS_SCHEMA)]
-    for items in _item_blocks(benchmark, criteria, retrieval):
-        index = build_index(items, idf, sample, retrieval)
-        found.append(stage(map_rows(texts, partial(index.search, criteria), LEAKS_SCHEMA)))
-    return stage(reduce(DataFrame.union, found))
+    hasher = WordHasher.build()
+    texts = docs.select(F.col("doc_id").cast("long"), _row_key().alias("key"), _valid_text())
+    every_item = stage(_hashed_items(benchmark, hasher))
+    items = every_item.where(_is_searchable(criteria))
+    if n_short := every_item.where(~_is_searchable(criteria)).count():
+        log.warning("%d benchmark items are too short to be searched; unsearchable_items lists them", n_short)
+
+    space = docs.sparkSession.sparkContext.broadcast(LatentSpace.fit(texts, items, hasher, retrieval))
+    file_items = partial(_file_items, space, criteria.verbatim_words, retrieval)
+    index_schema = "cell bigint, lead bigint, item_key bigint, offset bigint, own binary"
+    index = stage(map_rows(items.select("key", "words", "n_question"), file_items, index_schema))
+    candidates = stage(_candidates(texts, index, hasher, space, retrieval))
+    return stage(_confirmed(candidates, texts, items, hasher, criteria))
+
+
+def unsearchable_items(benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """``item_id`` and ``n_words`` of the items that are too short to tell a leak from chance."""
+    return _hashed_items(benchmark, WordHasher.build()).where(~_is_searchable(criteria)).select("item_id", "n_words")
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -82,65 +93,106 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return matching(rows, leaks, ["row_key"], "anti").select("row.*")
 
 
-def build_index(items: Sequence[Item], idf: np.ndarray, sample: DataFrame, retrieval: Retrieval) -> LatentIndex:
-    """Fit the space over the items' terms; other terms cannot add to a cosine, and only count in its norm.
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), text_of())
 
-    The sampled passages together weigh as much as those of the items.
-    """
-    own = [terms for item in items for _, terms in item.passages()]
-    vocabulary = np.unique(np.concatenate(own))
-    weight = (len(own) / max(sample.count(), len(own))) ** 0.5
-    spark = sample.sparkSession
-    weighted = local_table(spark, [(terms, 1.0) for terms in own], "terms array<int>, weight double")
-    rows = weighted.union(sample.withColumn("weight", F.lit(weight))).coalesce(spark.sparkContext.defaultParallelism)
-    matrix = stage(map_rows(rows, partial(_tf_idf_rows, idf, vocabulary), "columns array<int>, values array<double>"))
-    basis = right_singular_vectors(matrix, len(vocabulary), retrieval.rank, seed=retrieval.seed)
-    return LatentIndex.build(items, idf, vocabulary, basis)
 
+def _valid_text(name: str = "text") -> Column:
+    return F.make_valid_utf8(text_of(name)).alias(name)
 
-def _row_key() -> Column:
-    return F.xxhash64(F.col("doc_id").cast("long"), text_of())
 
+def _is_searchable(criteria: Criteria) -> Column:
+    return F.col("n_words") >= max(criteria.shortest_item, 2)
+
+
+def _hashed_items(benchmark: DataFrame, hasher: WordHasher) -> DataFrame:
+    """The distinct items. ``words`` is the question and then the answer; an answer alone counts as the question."""
+
+    def hashed(items: Iterable[tuple]) -> Iterator[tuple]:
+        for key, item_id, question, answer in items:
+            words, (_, n_question, n_words) = hasher.joined([question, answer])
+            yield key, item_id, f"{question} {answer}", words.tobytes(), n_question or n_words, n_words
 
-def _inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The smoothed idf of each hashed term, and the number of documents."""
-    counts = map_rows(texts.select("text"), passages.count_terms, "term int, n bigint")
-    summed = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(2**passages.TERM_BITS)
-    frequency[summed["term"].to_numpy()] = summed["n"].to_numpy()
-    idf = (1 + np.log((1 + frequency[0]) / (1 + frequency))).astype(np.float32)
-    idf[0] = 0
-    return idf, int(frequency[0])
-
-
-def _sample_passages(texts: DataFrame, n_docs: int, retrieval: Retrieval) -> DataFrame:
-    draw = F.pmod(F.xxhash64(F.lit(retrieval.seed), "row_key"), F.lit(max(n_docs, 1)))
-    chosen = map_rows(texts.where(draw < retrieval.fit_passages), _one_passage, "row_key bigint, terms array<int>")
-    return stage(chosen.orderBy("row_key").limit(retrieval.fit_passages).select("terms"))
-
-
-def _item_blocks(benchmark: DataFrame, criteria: Criteria, retrieval: Retrieval) -> Iterator[list[Item]]:
-    answer = text_of("answer") if "answer" in benchmark.columns else F.lit("")
-    given = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text"), answer.alias("answer"))
-    items = stage(given.distinct())
-    size = F.size(words_of(F.concat_ws(" ", "text", "answer"))) + 1
-    counted = running_totals(items, [], items.columns, {"through": size})
-    blocks = stage(counted.select(*items.columns, F.expr(f"through DIV {retrieval.block_words}").alias("block")))
-    for (block,) in sorted(blocks.select("block").distinct().collect()):
-        rows = sorted(blocks.where(F.col("block") == block).select(*items.columns).collect(), key=repr)
-        if usable := [item for row in rows if len((item := Item.of(*row)).words) >= criteria.min_words]:
-            yield usable
-
-
-def _one_passage(docs: Iterable[tuple[int, int, str]]) -> Iterator[tuple]:
-    for _, row_key, text in docs:
-        sliding = passages.sliding_passages(passages.word_hashes(text))
-        yield row_key, np.unique(sliding[row_key % len(sliding)])
-
-
-def _tf_idf_rows(idf: np.ndarray, vocabulary: np.ndarray, rows: Iterable[tuple[list[int], float]]) -> Iterator[tuple]:
-    for terms, weight in rows:
-        columns = np.searchsorted(vocabulary, terms).clip(max=len(vocabulary) - 1)
-        columns = columns[vocabulary[columns] == terms]
-        if len(columns):
-            yield columns.astype(np.int32), idf[vocabulary[columns]].astype(float) * weight / np.linalg.norm(idf[terms])
+    answer = _valid_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
+    given = benchmark.select(F.col("item_id").cast("long"), _valid_text(), answer).distinct()
+    schema = "key bigint, item_id bigint, text string, words binary, n_question bigint, n_words bigint"
+    return map_rows(given.select(F.xxhash64("*"), "*"), hashed, schema)
+
+
+def _candidates(
+    texts: DataFrame, index: DataFrame, hasher: WordHasher, space: Broadcast, retrieval: Retrieval
+) -> DataFrame:
+    """``row_key``, ``item_key``, and the word ``at`` which the item would start, for all close passages."""
+    occupied = BloomFilter.broadcast(index.select(F.explode(F.array("cell", "lead"))))
+    probe = partial(_probe, hasher, space, occupied)
+    hits = map_rows(texts.select("key", "text"), probe, "cell bigint, row_key bigint, place bigint, found binary")
+    pairs = lookup(stage(hits), index, ["cell"]).selectExpr("row_key", "item_key", "place - offset", "own", "found")
+    close = map_rows(pairs, partial(_close, space, retrieval.min_cosine), "row_key bigint, item_key bigint, at bigint")
+    nearby = close.groupBy("row_key", "item_key", F.floor(F.col("at") / SLACK_WORDS).alias("step"))
+    return nearby.agg(F.min("at").alias("at")).drop("step")
+
+
+def _confirmed(
+    candidates: DataFrame, texts: DataFrame, items: DataFrame, hasher: WordHasher, criteria: Criteria
+) -> DataFrame:
+    """Check each candidate against its stretch. Only the words of suspected documents are shuffled."""
+    suspected = partial(_suspects, hasher, BloomFilter.broadcast(candidates.select("row_key")))
+    suspects = texts.mapInArrow(suspected, "doc_id bigint, row_key bigint, text binary").dropDuplicates(["row_key"])
+    described = lookup(candidates, items.drop("text").withColumnRenamed("key", "item_key"), ["item_key"])
+    slack = f"({SLACK_WORDS} + n_words DIV 2 + if(n_question < n_words, {ANSWER_GAP_WORDS}, 0))"
+    start, end = f"greatest(at - {slack}, 0)", f"at + n_words + {slack}"
+    stretch = f"substring(text, int({start} * {WORD_BYTES} + 1), int(({end} - {start}) * {WORD_BYTES}))"
+    pair = ["doc_id", "row_key", "item_id", "item_key"]
+    cases = described.join(suspects, "row_key").selectExpr(*pair, start, "words", "n_question", stretch)
+    schema = ", ".join([*(f"{name} bigint" for name in pair), "start bigint, overlap double, has_answer boolean"])
+    found = map_rows(cases, partial(_check, criteria), schema)
+    best = F.max_by(F.struct("start", "overlap", "has_answer"), F.struct("overlap", -F.col("start"), "has_answer"))
+    return found.groupBy(*pair).agg(best.alias("best")).select(*pair[:3], "best.*")
+
+
+def _file_items(space: Broadcast, run: int, retrieval: Retrieval, items: Iterable[tuple]) -> Iterator[tuple]:
+    for key, packed, n_question in items:
+        words, postings = unpacked(packed), set()
+        for length in {n_question, len(words)}:
+            leads, partners = space.value.cores(words[:length], run, retrieval)
+            postings.update(zip(space.value.cells(words[leads], words[partners]).tolist(), leads.tolist()))
+        cells, leads = np.array(sorted(postings), np.int64).reshape(-1, 2).T
+        around = map(bytes, contexts(words, leads, 0, len(words)))
+        yield from zip(cells.tolist(), lead_keys(words[leads]).tolist(), [key] * len(leads), leads.tolist(), around)
+
+
+def _probe(hasher: WordHasher, space: Broadcast, occupied: Broadcast, texts: Iterable[tuple]) -> Iterator[tuple]:
+    """Try every word that leads some core with each lighter word near it."""
+    distances = np.setdiff1d(np.arange(-CORE_DISTANCE, CORE_DISTANCE + 1), 0)
+    for chunk, words, firsts in hasher.stream(texts):
+        leads = occupied.value.admitted(lead_keys(words))
+        owners = np.searchsorted(firsts, leads, side="right") - 1
+        near = leads[:, None] + distances
+        lighter = space.value.weights(words.take(near, mode="clip")) <= space.value.weights(words[leads])[:, None]
+        tried, steps = np.nonzero(lighter & (firsts[owners, None] <= near) & (near < firsts[owners + 1, None]))
+        cells = space.value.cells(words[leads[tried]], words[near[tried, steps]])
+        hits = occupied.value.admitted(cells)
+        leads, owners = leads[tried[hits]], owners[tried[hits]]
+        around = map(bytes, contexts(words, leads, firsts[owners], firsts[owners + 1]))
+        keys = (chunk[owner][0] for owner in owners.tolist())
+        yield from zip(cells[hits].tolist(), keys, (leads - firsts[owners]).tolist(), around)
+
+
+def _close(space: Broadcast, min_cosine: float, pairs: Iterable[tuple]) -> Iterator[tuple]:
+    for some in batched(pairs, _PAIRS_AT_ONCE):
+        own, found = (unpacked(b"".join(pair[side] for pair in some)).reshape(-1, CONTEXT_WORDS) for side in (-2, -1))
+        yield from (some[number][:-2] for number in np.flatnonzero(space.value.cosines(own, found) >= min_cosine))
+
+
+def _suspects(hasher: WordHasher, keys: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    suspected = (batch.take(keys.value.admitted(batch["key"].to_numpy())) for batch in batches)
+    for chunk, words, firsts in hasher.stream(tuples(suspected)):
+        doc_ids, row_keys = (pa.array([row[column] for row in chunk], pa.int64()) for column in (0, 1))
+        texts = [own.tobytes() for own in np.split(words, firsts[1:-1])]
+        yield pa.record_batch({"doc_id": doc_ids, "row_key": row_keys, "text": texts})
+
+
+def _check(criteria: Criteria, cases: Iterable[tuple]) -> Iterator[tuple]:
+    for *case, words, n_question, stretch in cases:
+        if verdict := criteria.check(unpacked(words), n_question, unpacked(stretch)):
+            yield *case, *verdict

@@ -1,165 +1,115 @@
-"""What one task does for decontamination: search passages in a latent space, and check what it finds."""
+"""The words of texts and benchmark items as decontamination sees them, and when a stretch gives an item away."""
 
 from __future__ import annotations
 
-import re
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from skyclass.llm.alignment import common_subsequence
-from skyclass.llm.batches import chunks, hash_words, shingles
+from skyclass.llm.batches import chunks, mix, shingles
 
-TERM_BITS = 20
-PASSAGE_WORDS = 32
-STRIDE = 16
-LEAKS_SCHEMA = "doc_id bigint, row_key bigint, item_id bigint, start bigint, overlap double, has_answer boolean"
+WORD_BYTES = 4
 
-_PASSAGES_AT_ONCE = 256
-_WORDS_AT_ONCE = 2**16
-_WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
-# Punctuation beyond ASCII: Latin-1 marks, the general block (dashes, quotes, spaces) and CJK marks.
-_OTHER_MARKS = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
-
-
-def word_hashes(text: str) -> np.ndarray:
-    """The words of a text regardless of case and punctuation."""
-    plain = text if text.isascii() else _OTHER_MARKS.sub(" ", text)
-    return hash_words(plain.lower().encode().translate(_WORD_BYTES).split())
-
-
-def terms_of(words: np.ndarray) -> np.ndarray:
-    """Words as terms, which are hashed to 1 and above; term 0 is padding."""
-    return np.maximum(words >> np.uint64(64 - TERM_BITS), 1).astype(np.int32)
-
-
-def count_terms(docs: Iterable[tuple[str]]) -> Iterator[tuple[int, int]]:
-    """How many of the texts hold each term. Term 0 counts all of them."""
-    counts = np.zeros(2**TERM_BITS, np.int32)
-    for (text,) in docs:
-        counts[terms_of(word_hashes(text))] += 1
-        counts[0] += 1
-    terms = np.flatnonzero(counts)
-    return zip(terms.tolist(), counts[terms].tolist())
-
-
-def sliding_passages(words: np.ndarray) -> np.ndarray:
-    """The terms of a passage that starts at every ``STRIDE``-th word, as rows padded with 0."""
-    count = max(1, -(-(len(words) - PASSAGE_WORDS) // STRIDE) + 1)
-    padded = np.zeros((count - 1) * STRIDE + PASSAGE_WORDS, np.int32)
-    padded[: len(words)] = terms_of(words)
-    return np.ndarray((count, PASSAGE_WORDS), np.int32, padded, strides=(4 * STRIDE, 4))
+# Scripts that put no spaces between words: Thai, Lao and Tibetan; Myanmar; Khmer; kana; the ideographs.
+_UNSPACED = (
+    (0x0E00, 0x0FFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x31FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFD),
+)
+_N_CODES = 0x40000
+_BASE = 0x9E3779B1
+_CHARACTERS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
-class Item:
-    """A benchmark item as word hashes. Without an answer of its own, its closing words stand for it."""
+class WordHasher:
+    """Turns texts into 32-bit hashes of their words, regardless of case, width and punctuation. No word is 0.
 
-    item_id: int
-    words: np.ndarray
-    answer: np.ndarray
+    In a script without spaces each character is a word. ``codes`` has 0 for a character that separates words,
+    an odd number for one that stands alone, and an even one for the others.
+    """
 
-    @classmethod
-    def of(cls, item_id: int, text: str, answer: str, closing_words: int = 5) -> Item:
-        words, answer = word_hashes(text), word_hashes(answer)
-        return cls(item_id, words, answer if len(answer) else words[-closing_words:])
+    codes: np.ndarray
 
-    def passages(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Where each of its equally long passages starts, and its distinct terms."""
-        for places in np.array_split(np.arange(len(self.words)), -(-len(self.words) // PASSAGE_WORDS)):
-            yield places[0], np.unique(terms_of(self.words[places]))
+    @classmethod
+    def build(cls) -> WordHasher:
+        folded = np.zeros(_N_CODES, np.uint64)
+        for character in map(chr, range(_N_CODES)):
+            if unicodedata.category(character)[0] in "LMN":
+                folded[ord(character)] = ord(unicodedata.normalize("NFKC", character).casefold()[0])
+        alone = np.any([(low <= folded) & (folded <= high) for low, high in _UNSPACED], axis=0)
+        return cls((mix(folded) << np.uint64(1)).astype(np.uint32) | alone)
+
+    def words(self, text: str) -> np.ndarray:
+        return self.joined([text])[0]
+
+    def joined(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all the texts, and where each text's begin, followed by their number."""
+        codes = self.codes.take(np.frombuffer(" ".join(["", *texts]).encode("utf-32-le"), np.uint32), mode="clip")
+        inside, alone = codes > 0, (codes & 1).astype(bool)
+        starts = 1 + np.flatnonzero(inside[1:] & (alone[1:] | alone[:-1] | ~inside[:-1]))
+        # A polynomial in the places of the whole string, shifted back to each word's own start.
+        powers = np.full(len(codes), _BASE, np.uint32).cumprod(dtype=np.uint32)
+        shift = powers[-starts] * np.uint32(pow(_BASE, -len(codes), 2**32))
+        words = np.add.reduceat(codes * powers, starts, dtype=np.uint32) * shift
+        return words.clip(min=1), np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+
+    def stream(self, rows: Iterable[tuple]) -> Iterator[tuple[list[tuple], np.ndarray, np.ndarray]]:
+        """Rows that end in a text, a few at a time, with the result of ``joined``."""
+        for chunk in chunks(rows, lambda row: len(row[-1]) + 100, _CHARACTERS_AT_ONCE):
+            yield chunk, *self.joined([row[-1] for row in chunk])
+
+
+def unpacked(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, np.uint32)
 
 
 @dataclass(frozen=True)
 class Criteria:
-    """When a stretch of a document gives an item away.
+    """When a stretch of a document gives an item away. One of these suffices:
+
+    - It holds ``overlap`` of the question's words in order, or ``paraphrase_overlap`` of them and ``answer_overlap``
+      of the answer, and these are at least ``min_words`` together.
+    - It holds a run of ``verbatim_words`` from the question followed by the answer.
+    - It holds the question and the answer word for word.
 
-    It is examined if a passage reaches ``min_cosine``. It leaks the item if it holds ``overlap`` of its
-    words in order; or ``paraphrase_overlap`` of them and ``answer_overlap`` of the answer; or a
-    ``verbatim_words`` long run of them. Fewer than ``min_words`` common words never suffice.
+    Without an answer, the question's ``closing_words`` stand for it. An item with fewer than ``shortest_item``
+    words in all would be found by chance, and cannot be searched.
     """
 
-    min_cosine: float = 0.25
     overlap: float = 0.7
     paraphrase_overlap: float = 0.5
     answer_overlap: float = 0.8
     verbatim_words: int = 13
     min_words: int = 8
-
-    def check(self, item: Item, stretch: np.ndarray) -> tuple[float, bool] | None:
-        """The overlap and whether the answer is there, if the stretch leaks the item."""
-        common = common_subsequence(item.words, stretch)
-        if common < self.min_words:
+    closing_words: int = 5
+    shortest_item: int = 4
+
+    def check(self, words: np.ndarray, n_question: int, stretch: np.ndarray) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if the stretch leaks the item that has these words."""
+        question, own_answer = words[:n_question], words[n_question:]
+        common = common_subsequence(question, stretch)
+        overlap = common / n_question
+        if overlap < min(self.overlap, self.paraphrase_overlap) and common + len(own_answer) < self.verbatim_words:
             return None
-        overlap = common / len(item.words)
-        has_answer = common_subsequence(item.answer, stretch) >= self.answer_overlap * len(item.answer)
-        if overlap >= (self.paraphrase_overlap if has_answer else self.overlap):
-            return overlap, has_answer
-        runs = (shingles(words, self.verbatim_words).tolist() for words in (item.words, stretch))
-        return None if set(next(runs)).isdisjoint(next(runs)) else (overlap, has_answer)
-
-
-@dataclass(frozen=True)
-class LatentIndex:
-    """The passages of some items in a latent space. A passage is the set of its terms, weighted by ``idf``."""
+        answer = own_answer if len(own_answer) else question[-self.closing_words :]
+        answered = common_subsequence(answer, stretch)
+        has_answer = answered >= self.answer_overlap * len(answer)
+        evidence = common + (answered if has_answer and len(own_answer) else 0)
+        leaks = (
+            (evidence >= self.min_words and overlap >= (self.paraphrase_overlap if has_answer else self.overlap))
+            or _share_run(words, stretch, self.verbatim_words)
+            or (overlap == 1 and all(_share_run(part, stretch, len(part)) for part in (question, answer)))
+        )
+        return (overlap, has_answer) if leaks else None
 
-    items: Sequence[Item]
-    idf: np.ndarray
-    row_of_term: np.ndarray  # into term_vectors, whose row 0 is zero
-    term_vectors: np.ndarray
-    probes: np.ndarray  # dimension x item passage
-    places: Sequence[tuple[int, int]]  # the item and the start of each item passage
 
-    @classmethod
-    def build(cls, items: Sequence[Item], idf: np.ndarray, vocabulary: np.ndarray, basis: np.ndarray) -> LatentIndex:
-        """``basis`` has a row for each term of the vocabulary."""
-        row_of_term = np.zeros(len(idf), np.int32)
-        row_of_term[vocabulary] = np.arange(1, len(vocabulary) + 1)
-        term_vectors = np.vstack([np.zeros((1, basis.shape[1]), np.float32), basis * idf[vocabulary, None]])
-        passages = [(number, *passage) for number, item in enumerate(items) for passage in item.passages()]
-        latent = np.array(
-            [term_vectors[row_of_term[terms]].sum(axis=0) / np.linalg.norm(idf[terms]) for *_, terms in passages]
-        )
-        # Dividing by the share of a passage that the space retains makes its cosine with itself 1 again.
-        probes = latent / np.square(latent).sum(axis=1, keepdims=True).clip(min=1e-6)
-        places = [(number, start) for number, start, _ in passages]
-        return cls(items, idf, row_of_term, term_vectors, np.ascontiguousarray(probes.T), places)
-
-    def cosines(self, passages: np.ndarray) -> np.ndarray:
-        """Between the given passages and those of the items, as far as the latent space tells."""
-        terms = np.sort(passages, axis=1)
-        terms[:, 1:] *= terms[:, 1:] != terms[:, :-1]
-        latent = np.zeros((len(terms), len(self.probes)), np.float32)
-        for rows in self.row_of_term[terms.T]:
-            latent += self.term_vectors.take(rows, axis=0)
-        latent /= np.linalg.norm(self.idf[terms], axis=1, keepdims=True).clip(min=1e-6)
-        return latent @ self.probes
-
-    def search(self, criteria: Criteria, docs: Iterable[tuple[int, int, str]]) -> Iterator[tuple]:
-        """For each ``(doc_id, row_key, text)`` and each item that it leaks, the stretch with the most overlap."""
-        hashed = ((doc_id, row_key, word_hashes(text)) for doc_id, row_key, text in docs)
-        for chunk in chunks(hashed, lambda doc: len(doc[2]) + STRIDE, _WORDS_AT_ONCE):
-            leaks = {}
-            for doc, number, aligned in sorted(self._candidates([words for *_, words in chunk], criteria.min_cosine)):
-                item, known = self.items[number], leaks.get((doc, number), (0, 0.0))
-                if known[1] < 1:
-                    start, end = max(0, aligned - PASSAGE_WORDS), aligned + len(item.words) + PASSAGE_WORDS + STRIDE
-                    verdict = criteria.check(item, chunk[doc][2][start:end])
-                    if verdict and verdict[0] > known[1]:
-                        leaks[doc, number] = start, *verdict
-            yield from ((*chunk[doc][:2], self.items[number].item_id, *leak) for (doc, number), leak in leaks.items())
-
-    def _candidates(self, texts: Sequence[np.ndarray], min_cosine: float) -> set[tuple[int, int, int]]:
-        """The text, the item, and about where in the text the item would start, for all close passages."""
-        sliding = [sliding_passages(words) for words in texts]
-        passages, firsts = np.concatenate(sliding), np.cumsum([0, *map(len, sliding)])
-        found = set()
-        for top in range(0, len(passages), _PASSAGES_AT_ONCE):
-            close = np.flatnonzero(self.cosines(passages[top : top + _PASSAGES_AT_ONCE]) >= min_cosine)
-            rows, probes = np.divmod(close, len(self.places))
-            owners = np.searchsorted(firsts, top + rows, side="right") - 1
-            for owner, step, probe in zip(owners.tolist(), (top + rows - firsts[owners]).tolist(), probes.tolist()):
-                number, offset = self.places[probe]
-                found.add((owner, number, int(step - -(-offset // STRIDE)) * STRIDE))
-        return found
+def _share_run(a: np.ndarray, b: np.ndarray, length: int) -> bool:
+    return not set(shingles(a, length).tolist()).isdisjoint(shingles(b, length).tolist())

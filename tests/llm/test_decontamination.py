@@ -1,12 +1,26 @@
 """The benchmark items here are made up for the test."""
 
+import re
 from collections import Counter
 
 import numpy as np
 
-from skyclass.llm.decontamination import Retrieval, drop_leaks, find_leaks, leak_report
-from skyclass.llm.passages import Criteria, Item, word_hashes
-from tests.llm.corpus import BENCHMARK, ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words
+from skyclass.llm import bloom, queries
+from skyclass.llm.decontamination import drop_leaks, find_leaks, leak_report, unsearchable_items
+from skyclass.llm.latent import LatentSpace, Retrieval
+from skyclass.llm.passages import WordHasher
+from tests.llm.corpus import (
+    BENCHMARK,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    folder_of,
+    prose,
+    with_clashing_columns,
+    words,
+)
+from tests.llm.test_helpers import plain_subsequence
 from tests.support import table, tuples
 
 
@@ -14,25 +28,83 @@ def reworded(text, every):
     return " ".join(f"other{i}" if i % every == 1 else word for i, word in enumerate(text.split()))
 
 
+def plainly_leaks(item, text):
+    """The rules for an item without an answer, applied to a whole text."""
+    if (Counter(item) & Counter(text)).total() < min(13, len(item) / 2):
+        return False
+    common, has_answer = plain_subsequence(item, text), plain_subsequence(item[-5:], text) >= 4
+    has_run = any(f" {' '.join(item[i : i + 13])} " in f" {' '.join(text)} " for i in range(len(item) - 12))
+    return has_run or common >= max(8, len(item) * (0.5 if has_answer else 0.7))
+
+
 def test_recall_against_checking_every_item_in_every_document(spark):
     items = [prose(1_000 + i, 15 + i % 45) for i in range(300)]
-    forms = [str, str.upper, lambda text: reworded(text, 4), lambda text: " ".join(text.split()[1:15])]
-    planted = [f"{prose(i, i % 37)} {forms[i % 4](items[2 * i])}. {prose(500 + i, 20)}" for i in range(120)]
+    forms = [str, str.upper, lambda text: reworded(text, 4), lambda text: " ".join(text.split()[1:14])]
+    forms.append(lambda text: edited(text, 0, len(text.split()) // 4))
+    planted = [f"{prose(i, i % 37)} {forms[i % 5](items[2 * i])}. {prose(500 + i, 20)}" for i in range(120)]
     texts = [*planted, *(prose(2_000 + i, 100) for i in range(60))]
-    # The space has far fewer dimensions than there are passages.
     leaks = find_leaks(documents(spark, texts), table(spark, BENCHMARK, list(enumerate(items))))
-    hashed = [Item.of(i, text, "") for i, text in enumerate(items)]
     everything = {
-        (doc_id, item.item_id)
-        for doc_id, text in enumerate(map(word_hashes, texts))
-        for item in hashed
-        if np.isin(item.words, text).sum() >= 8 and Criteria().check(item, text)
+        (doc_id, item_id)
+        for doc_id, text in enumerate(re.findall(r"\w+", text.lower()) for text in texts)
+        for item_id, item in enumerate(map(str.split, items))
+        if plainly_leaks(item, text)
     }
     found = set(tuples(leaks.select("doc_id", "item_id")))
     assert found <= {(i, 2 * i) for i in range(120)} <= everything
     assert len(found) >= 0.97 * len(everything)
 
 
+def test_ten_thousand_items_need_no_more_passes_than_forty(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BITS", 2**16)
+    items = [(i, prose(1_000 + i, 30)) for i in range(10_000)]
+    texts = [f"{prose(i, 50)} {' '.join(items[i][1].split()[9:22])} {prose(500 + i, 50)}" for i in range(40)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs, passes = documents(spark, texts), []
+    for n_items in (40, 10_000):
+        leaks = find_leaks(docs.mapInArrow(counting, docs.schema), table(spark, BENCHMARK, items[:n_items]))
+        assert sorted(tuples(leaks.select("doc_id", "item_id"))) == [(i, i) for i in range(40)]
+        passes.append(rows_read.value / len(texts) - sum(passes))
+    assert passes == [4, 4]
+
+
+def test_short_and_unspaced_items(spark, tmp_path):
+    question, answer = "Which river flows through old Verlund?", prose(0, 19)
+    chinese = "一个农场有十二只羊和七只鸡，请问它们一共有多少条腿？"
+    items = [(1, question, answer), (2, chinese, None), (3, "Who painted the blue harbour?", None)]
+    items += [(4, "Capital of Verlund?", "Osterby"), (5, None, prose(1, 10))]
+    leaking = [f"{question}\nAnswer: {answer}", f"例题如下{chinese}解答见后", "WHO painted the ｂｌｕｅ harbour"]
+    leaking += ["capital of Verlund? That would be Osterby", prose(1, 10)]
+    clean = [question, "一个农场有很多动物，它们每天都在草地上吃草。", "Who painted the old blue harbour?", "Capital of Verlund?"]
+    docs = documents(spark, [f"{prose(i, 40)} {text} {prose(i + 20, 40)}" for i, text in enumerate(leaking + clean, 2)])
+    folder = folder_of(tmp_path, documents=docs, benchmark=table(spark, f"{BENCHMARK}, answer string", items))
+    rows = by_id(queries.benchmark_leaks(spark, folder))
+    assert [rows[i].item_ids for i in range(9)] == [[1], [2], [3], [4], [5], [], [], [], []]
+
+
+def test_words_are_hashed_alike_wherever_they_stand():
+    hasher, texts = WordHasher.build(), ["Über-all, ab ba 12", "", "…", "ab中文ba über"]
+    expected = [["über", "all", "ab", "ba", "12"], [], [], ["ab", "中", "文", "ba", "über"]]
+    hashes, firsts = hasher.joined(texts)
+    assert hashes.tolist() == [hasher.words(word).item() for text in expected for word in text]
+    assert firsts.tolist() == [0, 5, 5, 5, 10] and len(set(hashes)) == 7
+
+
+def test_words_of_one_topic_point_alike(spark):
+    draw, hasher = np.random.default_rng(0), WordHasher.build()
+    texts = [(i, " ".join(f"t{i % 64}w{word}" for word in draw.permutation(3)[:2])) for i in range(1_500)]
+    texts = table(spark, "key bigint, text string", texts)
+    space = LatentSpace.fit(texts, texts.limit(0), hasher, Retrieval(rank=64))
+    first, second = (space.vectors(hasher.words(" ".join(f"t{t}w{word}" for t in range(64)))) / 127 for word in (0, 1))
+    assert np.vecdot(first, second).mean() > 0.25 > 0.05 > abs(np.vecdot(first, second[::-1]).mean())
+
+
 def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question, answer, long = prose(0, 40), "forty two thousand", prose(1, 900)
     loose = " ".join(f"other{i}" if i % 5 in (1, 3) else word for i, word in enumerate(question.split()))
@@ -40,12 +112,12 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     texts.append(f"{prose(2, 50)} {' '.join(words(1, 900)[500:530])}")
     docs = documents(spark, texts)
     benchmark = table(spark, f"{BENCHMARK}, answer string", [(7, question, answer), (8, long, None)])
-    rows = by_id(leak_report(docs, find_leaks(docs, benchmark, retrieval=Retrieval(block_words=500))))
+    rows = by_id(leak_report(docs, find_leaks(docs, benchmark)))
     assert [rows[i].item_ids for i in range(5)] == [[7], [], [], [], [8]]
     assert [rows[i].contaminated for i in range(5)] == [True, False, False, False, True]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, table_size):
     item, clean = prose(0, 30), prose(1, 30)
     harmless = [(21, clean), (None, clean)]
     rows = [*ODD_TEXTS, (20, f"{prose(2, 150_000)} {item}"), (21, item), (21, item), (None, item), *harmless]
@@ -56,4 +128,10 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert Counter(tuples(kept.select("doc_id", "text"))) == Counter([*enumerate(ODD_TEXTS), *harmless])
     assert Counter(row.contaminated for row in leak_report(docs, leaks).collect()) == {True: 4, False: len(rows) - 4}
+    assert sorted(tuples(unsearchable_items(benchmark))) == [(2, 0), (3, 0), (4, 2)]
+
+
+def test_empty_tables(spark):
+    docs, benchmark = documents(spark, [prose(0, 30)]), table(spark, BENCHMARK, [(1, prose(0, 30))])
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
+    assert leak_report(docs.limit(0), find_leaks(docs.limit(0), benchmark)).count() == 0
