@@ -3,7 +3,10 @@
 The leaves are the SHA-256 digests of the stored bytes of each record, or of each unreadable stretch.
 Above them come ordered ranges of offsets, the archive, two levels of archives grouped by a hash of their
 names, and the root. Equal roots end an audit. Otherwise it reads, level by level, only the children of
-the nodes that differ. Two empty collections are equal; rows with a null name or content are no archives.
+the nodes that differ.
+
+Every file of a folder is audited, whatever its name, size or content, and a task holds no more than the leaves of
+one piece. Repeated records are leaves of their own. Two empty collections are equal.
 """
 
 from __future__ import annotations
@@ -11,25 +14,25 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyclass.llm.batches import map_rows
+from skyclass.llm.archive_files import Archives, read_range
 from skyclass.llm.documents import matching
-from skyclass.llm.warc import scan_records
-from skyclass.sources.tables import write_table
-from skyclass.sources.workspace import scratch_path, stage
+from skyclass.llm.warc import PIECE_BYTES, map_pieces
+from skyclass.llm.warc_records import Record
+from skyclass.parallel import concurrently
+from skyclass.sources.workspace import stage
 
-# The offset ranges of the two levels within an archive span 2 ** 24 and 2 ** 16 bytes.
-RANGE_BITS = (24, 16)
-ARCHIVE_LEVEL = 3
-RECORD_LEVEL = ARCHIVE_LEVEL + len(RANGE_BITS) + 1
+RANGE_BYTES = 2**16
+ARCHIVE_LEVEL, PIECE_LEVEL, RANGE_LEVEL, RECORD_LEVEL = range(3, 7)
 
 _NODES_SCHEMA = (
-    "level int, parent string, node string, digest binary, "
-    "archive string, offset bigint, length bigint, page_id bigint, url string"
+    "level int, parent string, node string, digest binary, offset bigint, length bigint, page_id bigint, url string"
 )
 
 
@@ -40,11 +43,12 @@ class MerkleTree:
     levels: tuple[DataFrame, ...]
 
     @classmethod
-    def build(cls, archives: DataFrame) -> MerkleTree:
-        """Hash rows of ``archive`` and ``content``. Each task reads its archives once; only digests are shuffled."""
-        nodes = map_rows(archives.select("archive", "content").dropna(), _archive_nodes, _NODES_SCHEMA)
-        stored = write_table(nodes, scratch_path(archives.sparkSession), ["level"])
-        levels = [stored.where(F.col("level") == level) for level in range(ARCHIVE_LEVEL, RECORD_LEVEL + 1)]
+    def build(cls, archives: Archives, piece_bytes: int = PIECE_BYTES) -> MerkleTree:
+        """Only digests are shuffled. Trees can be compared if their pieces are equally large."""
+        stored = map_pieces(archives, _piece_nodes, _NODES_SCHEMA, piece_bytes, ["level"])
+        levels = [stored.where(F.col("level") == level) for level in (PIECE_LEVEL, RANGE_LEVEL, RECORD_LEVEL)]
+        group = F.substring(F.sha2("node", 256), 1, 2 * (ARCHIVE_LEVEL - 1))
+        levels.insert(0, stage(_parents(levels[0]).withColumn("parent", group)))
         for _ in range(ARCHIVE_LEVEL):
             levels.insert(0, stage(_parents(levels[0])))
         return cls(tuple(levels))
@@ -55,6 +59,12 @@ class MerkleTree:
         return row and row.digest.hex()
 
 
+def audit_replica(original: Archives, replica: Archives) -> DataFrame:
+    """Build both trees side by side, and ``audit`` them."""
+    builds = {"expected": partial(MerkleTree.build, original), "found": partial(MerkleTree.build, replica)}
+    return audit(**concurrently(original.listing.sparkSession, builds))
+
+
 def audit(expected: MerkleTree, found: MerkleTree) -> DataFrame:
     """The records in which a replica differs: ``archive``, ``offset``, ``length``, ``page_id``, ``url``, ``status``.
 
@@ -63,9 +73,9 @@ def audit(expected: MerkleTree, found: MerkleTree) -> DataFrame:
     """
     differing = _differences(expected.levels[0], found.levels[0])
     for level in range(1, RECORD_LEVEL + 1):
-        if differing.isEmpty():
-            return _classify(expected.levels[-1].limit(0), found.levels[-1].limit(0))
         parents = stage(differing.select(F.col("node").alias("parent")))
+        if parents.isEmpty():
+            return _classify(expected.levels[-1].limit(0), found.levels[-1].limit(0))
         children = [matching(tree.levels[level], parents, ["parent"]) for tree in (expected, found)]
         differing = _differences(*children)
     return _classify(*children)
@@ -77,13 +87,13 @@ def _differences(expected: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def _classify(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """Name what became of each leaf. The windows hold one archive's leaves at most."""
+    """Name what became of each leaf."""
     leaves = expected.withColumn("side", F.lit(1)).unionByName(found.withColumn("side", F.lit(2)))
 
     def on_both_sides(*same: str) -> Column:
         return F.bit_or("side").over(Window.partitionBy("archive", *same)) == 3
 
-    changed = leaves.repartition("archive").withColumn("intact", on_both_sides("offset", "digest")).where("NOT intact")
+    changed = leaves.withColumn("intact", on_both_sides("offset", "digest")).where("NOT intact")
     lost = changed.withColumn("moved", on_both_sides("digest")).where("side = 1 OR NOT moved")
     replaced = lost.withColumn("replaced", on_both_sides("moved", "offset")).where("side = 1 OR NOT replaced")
     status = "CASE WHEN side = 2 THEN 'extra' WHEN moved THEN 'moved' WHEN replaced THEN 'corrupt' ELSE 'missing' END"
@@ -98,27 +108,21 @@ def _parents(nodes: DataFrame) -> DataFrame:
     return parents.withColumn("parent", F.left("node", F.length("node") - 2))
 
 
-def _archive_nodes(archives: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
-    for archive, content in archives:
-        view, nodes = memoryview(content), []
-        for record in scan_records(content):
-            digest = hashlib.sha256(view[record.offset : record.end]).digest()
-            parent, node = (_range_name(archive, record.offset, bits) for bits in (RANGE_BITS[-1], 0))
-            place = archive, record.offset, record.end - record.offset
-            yield RECORD_LEVEL, parent, node, digest, *place, record.page_id, record.url
-            nodes.append((record.offset, digest))
-        for depth, bits in reversed(list(enumerate(RANGE_BITS))):
-            ranges = groupby(nodes, lambda node: node[0] >> bits)
-            nodes = [(number << bits, _combine(children)) for number, children in ranges]
-            for offset, digest in nodes:
-                parent = _range_name(archive, offset, RANGE_BITS[depth - 1]) if depth else archive
-                yield ARCHIVE_LEVEL + 1 + depth, parent, _range_name(archive, offset, bits), digest, *[None] * 5
-        group = hashlib.sha256(archive.encode()).hexdigest()[: 2 * (ARCHIVE_LEVEL - 1)]
-        yield ARCHIVE_LEVEL, group, archive, _combine(nodes), *[None] * 5
-
-
-def _range_name(archive: str, offset: int, bits: int) -> str:
-    return f"{offset >> bits}:{archive}"
+def _piece_nodes(archive: str, piece: int, stream: BinaryIO, records: list[Record]) -> Iterator[tuple]:
+    piece_name, ranges, no_leaf = f"{piece}:{archive}", [], [None] * 4
+    for number, own in groupby(records, lambda record: record.offset // RANGE_BYTES):
+        range_name, leaves = f"{number}:{piece_name}", []
+        for record in own:
+            digest = hashlib.sha256()
+            for part in read_range(stream, record.offset, record.end):
+                digest.update(part)
+            leaves.append((record.offset, digest.digest()))
+            leaf = record.offset, record.end - record.offset, record.page_id, record.url
+            yield RECORD_LEVEL, range_name, f"{record.offset}:{archive}", digest.digest(), *leaf
+        ranges.append((number, _combine(leaves)))
+        yield RANGE_LEVEL, piece_name, range_name, ranges[-1][1], *no_leaf
+    if ranges:
+        yield PIECE_LEVEL, archive, piece_name, _combine(ranges), *no_leaf
 
 
 def _combine(children: Iterable[tuple[int, bytes]]) -> bytes:

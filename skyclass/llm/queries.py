@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyclass.llm.archive_files import Archives, Folder
 from skyclass.llm.arrays import total
 from skyclass.llm.chats import format_chats
 from skyclass.llm.decontamination import find_leaks, leak_report
 from skyclass.llm.divergence import SourceProfiles
 from skyclass.llm.filter_audit import audit_filters, common_filters
+from skyclass.llm.fixity import audit_replica
 from skyclass.llm.licenses import scan_licenses
 from skyclass.llm.mixing import Mix, cycling_weights
 from skyclass.llm.near_duplicates import near_duplicate_classes
@@ -118,6 +120,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leak_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
 
+def replica_damage(spark: SparkSession, original: Folder, replica: Folder) -> DataFrame:
+    """The records in which one folder of web archives differs from another: corrupt, moved, missing or extra."""
+    return audit_replica(Archives.open(spark, original), Archives.open(spark, replica))
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language and source: its divergence from each other source, and the ten terms that it overuses most."""
     profiles = SourceProfiles.fit(read_table(spark, data_dir, "documents"))

@@ -1,164 +1,111 @@
-"""Web archives (WARC 1.1, ISO 28500): write pages as gzipped records, and read archives even if damaged.
+"""Store pages as web archives, and read archives of any size in pieces, even if they are damaged.
 
-Files are read and written by Spark's own sources, so they may lie on any file system it reaches. A task
-holds a whole archive, which ``archive_bytes`` keeps small for those written here.
+An archive is cut into pieces at fixed offsets. A task takes the records that begin in its piece, starting at the
+first that it can read. That may be a false start, such as a record quoted inside another. So every piece reports
+where it began and ended, and one that does not begin where those before it ended is read again from there. The
+records are thus those of one scan from the first byte, whatever the size of the pieces.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-import uuid
-import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from urllib.parse import quote
+from typing import BinaryIO
 
-import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyclass.llm.batches import chunks, map_rows, tuples
-from skyclass.llm.documents import text_of
-from skyclass.sources import files
+from skyclass.llm.archive_files import Archives, Folder, open_file, write_files
+from skyclass.llm.batches import map_rows
+from skyclass.llm.documents import matching, text_of
+from skyclass.llm.warc_records import Record, gzipped_record, pages_in, scan_records
+from skyclass.sources.tables import write_table
+from skyclass.sources.workspace import scratch_path, stage
 
-ARCHIVE_BYTES = 2**22
-ARCHIVES_SCHEMA = "archive string, content binary"
+ARCHIVE_BYTES = 10**9
+PIECE_BYTES = 2**24
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
-_GZIP = 16 + zlib.MAX_WBITS
-_RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
-_BLANK_LINE = b"\r\n\r\n"
-_MAX_HEADER_BYTES = 2**16
-_INFLATE_STEP = 2**13
+# Makes rows of an archive's name, the number of a piece, the open archive, and the records of that piece.
+PieceWork = Callable[[str, int, BinaryIO, list[Record]], Iterable[tuple]]
 
 
-@dataclass(frozen=True)
-class Record:
-    """The bytes from ``offset`` to ``end`` of an archive. If they are unreadable, there is no block."""
+def write_pages(
+    pages: DataFrame, folder: Folder, date: str = UNKNOWN_DATE, archive_bytes: int = ARCHIVE_BYTES
+) -> Archives:
+    """Store each row of ``page_id``, ``url`` and ``html`` as one gzipped resource record, in a new folder.
 
-    offset: int
-    end: int
-    headers: dict[str, str]
-    block: bytes | None = None
-
-    @property
-    def url(self) -> str | None:
-        return self.headers.get("warc-target-uri")
-
-    @property
-    def page_id(self) -> int | None:
-        value = self.headers.get("page-id", "")
-        return int(value) if re.fullmatch(r"-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63 else None
-
-
-def write_pages(pages: DataFrame, folder: str, date: str = UNKNOWN_DATE, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Store each row of ``page_id``, ``url`` and ``html`` as one resource record, in a new folder.
-
-    A null id or URL is left out of the header, and null HTML is an empty block. White space and control
-    characters in a URL are percent-encoded. Repeated rows become repeated records.
+    A task streams its rows into archives that it closes at ``archive_bytes``. A null id or URL is left out of the
+    header, and null HTML is an empty block. White space and control characters in a URL are percent-encoded.
+    Repeated rows become repeated records, other columns are ignored, and an empty table leaves an empty folder.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", text_of("html").cast("binary"))
-    write_archives(rows.mapInArrow(partial(_pack, date, archive_bytes), ARCHIVES_SCHEMA), folder)
+    return write_files(rows, partial(_pack, date, archive_bytes), folder)
+
+
+def read_pages(archives: Archives, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """A stored table with ``page_id``, ``url`` and ``html`` of every readable resource and HTTP response."""
+    return map_pieces(archives, _unpack, "page_id bigint, url string, html string", piece_bytes).drop("archive")
 
 
-def write_archives(archives: DataFrame, folder: str) -> None:
-    """Write each ``content`` as the one file in the subfolder ``archive=<name>`` of a new folder.
+def map_pieces(
+    archives: Archives, work: PieceWork, schema: str, piece_bytes: int = PIECE_BYTES, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """A stored table of ``archive`` and the rows that ``work`` makes of each of its pieces.
 
-    Spark's text writer ends every value with a separator. A gzip member of under 16 MiB ends with a zero
-    byte, so that byte serves as the separator; other contents are closed with an empty member first.
+    The records and the unreadable stretches of all pieces hold every byte once. An empty file has one empty stretch.
     """
-    content = F.col("content")
-    ends_in_zero = F.substring(content, -1, 1) == F.lit(b"\0")
-    closed = F.when(ends_in_zero, content).otherwise(F.concat(content, F.lit(zlib.compress(b"", wbits=_GZIP))))
-    values = archives.select("archive", F.substring(closed, 1, F.length(closed) - 1).cast("string").alias("value"))
-    values.write.partitionBy("archive").text(str(folder), compression="none", lineSep="\0")
-
-
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below the folder as ``archive``, its name there, and ``content``."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(folder))
-    name = F.substr("path", F.lit(len(files.qualified(spark, str(folder)).rstrip("/")) + 2))
-    return found.select(F.regexp_replace(name, "^archive=([^/]*)/part-[^/]*$", "$1").alias("archive"), "content")
-
-
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` of every readable resource record below the folder."""
-    return map_rows(read_archives(spark, folder), _unpack, "page_id bigint, url string, html string")
-
-
-def scan_records(content: bytes) -> Iterator[Record]:
-    """The records of a plain or record-wise gzipped archive. With the unreadable stretches they cover every byte."""
-    done = at = 0
-    while start := _RECORD_START.search(content, at):
-        record = _read_record(content, start.start())
-        if record is None:
-            at = start.start() + 1
-            continue
-        if record.offset > done:
-            yield Record(done, record.offset, {})
-        yield record
-        done = at = record.end
-    if done < len(content):
-        yield Record(done, len(content), {})
-
-
-def _read_record(content: bytes, offset: int) -> Record | None:
-    if content.startswith(b"WARC/", offset):
-        return _parse(content, offset)
-    inflater, parts, at = zlib.decompressobj(_GZIP), [], offset
-    try:
-        while not inflater.eof and at < len(content):
-            parts.append(inflater.decompress(content[at : at + _INFLATE_STEP]))
-            at = min(at + _INFLATE_STEP, len(content))
-    except zlib.error:
-        return None
-    inner = _parse(b"".join(parts), 0) if inflater.eof else None
-    return inner and Record(offset, at - len(inflater.unused_data), inner.headers, inner.block)
-
-
-def _parse(content: bytes, offset: int) -> Record | None:
-    header_end = content.find(_BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
-    if header_end < 0 or not content.startswith(b"WARC/", offset):
-        return None
-    fields = (line.partition(":") for line in content[offset:header_end].decode(errors="replace").split("\r\n")[1:])
-    headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-    if not re.fullmatch("[0-9]{1,12}", headers.get("content-length", "")):
-        return None
-    first = header_end + len(_BLANK_LINE)
-    end = first + int(headers["content-length"])
-    if not content.startswith(_BLANK_LINE, end):
-        return None
-    return Record(offset, end + len(_BLANK_LINE), headers, content[first:end])
-
-
-def _record(page_id: int | None, url: str | None, block: bytes, date: str) -> bytes:
-    digest = hashlib.sha256(block).hexdigest()
-    headers = {
-        "WARC-Type": "resource",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {digest}').urn}>",
-        "WARC-Date": date,
-        "WARC-Target-URI": url and re.sub(r"[\x00-\x20\x7f]", lambda character: quote(character[0]), url),
-        "WARC-Block-Digest": f"sha256:{digest}",
-        "Page-ID": page_id,
-        "Content-Type": "text/html; charset=utf-8",
-        "Content-Length": len(block),
-    }
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items() if value is not None)]
-    return zlib.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE, 1, _GZIP)
-
-
-def _pack(date: str, archive_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (_record(*page, date) for page in tuples(batches))
-    for number, chunk in enumerate(chunks(records, len, archive_bytes)):
-        name = f"{TaskContext.get().partitionId():06d}-{number:05d}.warc.gz"
-        yield pa.record_batch({"archive": [name], "content": [b"".join(chunk)]})
-
-
-def _unpack(archives: Iterable[tuple[str, bytes]]) -> Iterator[tuple]:
-    for _, content in archives:
-        for record in scan_records(content):
-            if record.headers.get("warc-type") == "resource":
-                yield record.page_id, record.url, record.block.decode(errors="replace")
+    key, spark = ["archive", "piece"], archives.listing.sparkSession
+    columns = StructType.fromDDL(schema).names
+    scan = partial(_scan_pieces, archives.root, work, len(columns), piece_bytes)
+    with_borders = f"archive string, piece bigint, size bigint, began bigint, ended bigint, {schema}"
+    earlier = Window.partitionBy("archive").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.col("piece") * piece_bytes
+    entry = F.least(F.greatest(F.max("ended").over(earlier), start), start + piece_bytes)
+
+    numbers = F.expr(f"explode(sequence(0L, greatest(size - 1, 0L) DIV {piece_bytes:d}))")
+    due = archives.listing.withColumn("piece", numbers).withColumn("entry", F.when(start == 0, start))
+    rows = None
+    while rows is None or not due.isEmpty():
+        scanned = map_rows(archives.spread(due.select(*key, "size", "entry")), scan, with_borders)
+        stored = write_table(scanned, scratch_path(spark), partition_by)
+        rows = stored if rows is None else matching(rows, due, key, "anti").unionByName(stored)
+        borders = rows.where("began IS NOT NULL").select(*key, "size", "began", entry.alias("entry"))
+        due = stage(borders.where("began <> entry"))
+    return rows.where("began IS NULL").select("archive", *columns)
+
+
+def _scan_pieces(
+    root: FileSystem, work: PieceWork, n_columns: int, piece_bytes: int, pieces: Iterable[tuple]
+) -> Iterator[tuple]:
+    """Without a known ``entry``, the bytes before a piece's first record are taken for the end of an earlier one."""
+    for archive, piece, size, entry in pieces:
+        stop = min(size, (piece + 1) * piece_bytes)
+        with open_file(root, archive) as stream:
+            records = list(scan_records(stream, entry or piece * piece_bytes, stop)) if size else [Record(0, 0)]
+            if entry is None and not records[0].readable:
+                del records[0]
+            borders = (records[0].offset, records[-1].end) if records else (stop, stop)
+            yield archive, piece, size, *borders, *[None] * n_columns
+            yield from ((archive, piece, None, None, None, *row) for row in work(archive, piece, stream, records))
+
+
+def _pack(date: str, archive_bytes: int, pages: Iterator[tuple]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    records = (gzipped_record(*page, date) for page in pages)
+
+    def until_full(record: bytes | None) -> Iterator[bytes]:
+        size = 0
+        while record:
+            yield record
+            size += len(record)
+            record = next(records, None) if size < archive_bytes else None
+
+    for number, first in enumerate(records):
+        yield f"{TaskContext.get().partitionId():06d}-{number:05d}.warc.gz", until_full(first)
+
+
+def _unpack(archive: str, piece: int, stream: BinaryIO, records: list[Record]) -> Iterator[tuple]:
+    return (page for record in records if record.readable for page in pages_in(stream, record))
