@@ -4,8 +4,10 @@ from __future__ import annotations
 
 DIGITS = 10
 
+# Sums and squares of values below this cannot overflow.
+HUGE = 1e100
+_HUGE = f"{HUGE!r}D"
 # Scaling by a power of two is exact. This one brings the squares of all huge doubles into range.
-_HUGE = "1e100D"
 _SHRINK = f"{2.0**-600!r}D"
 
 
@@ -24,21 +26,23 @@ def unsigned_zero(value: str) -> str:
     return f"({value} + 0D)"
 
 
-def precise_mean(value: str) -> str:
+def precise_mean(value: str, any_size: bool = True) -> str:
     """The mean of doubles as an aggregate, also of many that are huge but close together.
 
     A plain sum drops their last digits once it has grown, and the mean can then be off by many deviations.
     Their leading bits, which add up exactly, are therefore summed apart from the rest. Values whose sum
-    could overflow are shrunk first.
+    could overflow are shrunk first; without ``any_size`` that is spared, and all have to be below ``HUGE``.
     """
     leading = f"if(abs({value}) < 1e38, double(float({value})), 0D)"
     rest = f"if(abs({value}) < {_HUGE}, {value} - {leading}, 0D)"
     ordinary = f"(sum({leading}) + sum({rest})) / nullif(count({value}), 0)"
-    return f"({ordinary} + avg({_shrunk(value, _HUGE)}) / {_SHRINK})"
+    return f"({ordinary} + avg({_shrunk(value, _HUGE)}) / {_SHRINK})" if any_size else f"({ordinary})"
 
 
-def sample_deviation(value: str) -> str:
-    """The sample standard deviation of doubles as an aggregate, also of values whose squares overflow."""
+def sample_deviation(value: str, any_size: bool = True) -> str:
+    """The sample standard deviation of doubles as an aggregate; with ``any_size`` also if their squares overflow."""
+    if not any_size:
+        return f"stddev_samp({value})"
     # Beside a huge value, one below its square root is as good as 0.
     of_shrunk = f"stddev_samp({_shrunk(value, f'sqrt({_HUGE})')}) / {_SHRINK}"
     return f"if(max(abs({value})) < {_HUGE}, stddev_samp({value}), {of_shrunk})"

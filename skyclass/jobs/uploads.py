@@ -6,23 +6,21 @@ the lines of files that were landed earlier.
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from skyclass.jobs.weather import CLASS, DATE, MEASUREMENTS, UNKEYED, monthly
-from skyclass.layout import Layout
+from skyclass.layout import ArrayLayout
 from skyclass.operators import csv_lines
-from skyclass.operators.cleaning import date_to_month
+from skyclass.operators.classifiers import KINDS
 from skyclass.operators.joins import lookup
-from skyclass.parallel import concurrently
+from skyclass.plans.data_sets import DataSets
 from skyclass.plans.experiment import classify_and_report
 from skyclass.plans.preparation import clean, hold_out
 from skyclass.sources import files
 from skyclass.sources.csv_files import files_with_header, read_csv_lines, scan_csv_lines
-from skyclass.sources.tables import local_table, read_table, table_path
+from skyclass.sources.tables import read_table, table_path
 from skyclass.sources.workspace import Output, releases_stages, stage
 
 HEADER = "date,precip,temp_max,temp_min,wind,weather"
@@ -34,12 +32,6 @@ SCHEMA = StructType(
     ]
 )
 
-_LAYOUT_SCORES = (
-    "header string, model string, n_files bigint, n_prepared bigint, n_test bigint, accuracy double, f1 double"
-)
-# Columns that lie beside the measurements while lines are parsed.
-_WORKING_COLUMNS = ("month", "raw_line", "fields", "n_fields", "n_bad")
-
 
 def _is_landed(spark: SparkSession, source: str) -> bool:
     return files.exists(spark, table_path(source, "csv_lines"))
@@ -112,27 +104,26 @@ def classify_csv_end_to_end(spark: SparkSession, source: str, output_dir: str |
 def classify_csv_inferred_schema(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Go from CSV files of unknown layout to evaluated classifiers, without a schema or a row key.
 
-    Files that share a header are one data set. Stores the inferred types, the refused files, and under
-    ``data_sets/<data_set>`` each one's cleaning reports and evaluation. ``reports/data_sets`` numbers them.
+    Files that share a header are one data set, and ``reports/data_sets`` numbers them. All are parsed, cleaned
+    and learned together, whatever their widths. Stores the inferred types, the refused files, and the cleaning
+    reports and the evaluation by ``data_set``.
     """
     output, lines = Output.open(spark, output_dir, "classify_csv_inferred_schema"), _lines(spark, source)
     types = output.table("reports/column_types", csv_lines.infer_types(lines))
     judged = stage(csv_lines.judge_files(lines, types, "date", CLASS))
-    output.table("reports/refused_files", judged.where("refusal IS NOT NULL").select("file_name", "refusal"))
-    accepted = judged.where("refusal IS NULL")
-    layouts = sorted(accepted.groupBy("header", "names").agg(F.count("*").alias("n_files")).collect())
-
-    def classify(number: int, header: str, names: list[str], n_files: int) -> DataFrame:
-        own = lookup(lines, accepted.where(F.col("header") == header).select("file_name"), ["file_name"], "semi")
-        schema = csv_lines.labelled_schema(names, "date", _WORKING_COLUMNS)
-        parsed = csv_lines.parse_lines(own.where(F.col("raw_line") != header).select("raw_line"), schema)
-        rows = date_to_month(parsed.where(F.col("n_fields") == len(schema)).select(*schema.names))
-        folder = Output(spark, output.path(f"data_sets/{number}"))
-        reports = classify_and_report(hold_out(rows, Layout.infer(rows)), folder)
-        sizes = F.lit(n_files).cast("long"), F.expr("n_train + n_test"), "n_test"
-        return reports["reports/scores"].select(F.lit(header), "model", *sizes, "accuracy", "f1")
-
-    numbered = [(number, layout.header) for number, layout in enumerate(layouts)]
-    output.table("reports/data_sets", local_table(spark, numbered, "data_set int, header string"))
-    scores = concurrently(spark, {number: partial(classify, number, *layout) for number, layout in enumerate(layouts)})
-    return reduce(DataFrame.union, scores.values(), local_table(spark, [], _LAYOUT_SCORES))
+    accepted = judged.where("refusal IS NULL").drop("refusal")
+    data_sets = output.table("reports/data_sets", csv_lines.number_headers(accepted))
+    numbered = stage(lookup(accepted, data_sets.select("header", "data_set"), ["header"]))
+
+    rows = csv_lines.labelled_rows(lines, numbered, "date", CLASS)
+    reports = DataSets.clean(rows, ArrayLayout(("features",), CLASS), ["data_set"]).reports()
+    columns = data_sets.selectExpr("data_set", "posexplode(names) AS (position, column_name)")
+    for name, how in (("reports/null_counts", "left"), ("reports/sigma_bounds", "inner")):
+        reports[name] = columns.join(reports[name], ["data_set", "position"], how).fillna(0)
+    reports["reports/refused_files"] = judged.where("refusal IS NOT NULL").select("file_name", "refusal")
+    scores = output.tables(reports)["reports/scores"]
+
+    expected = data_sets.withColumn("model", F.explode(F.lit(list(KINDS))))
+    sizes = "coalesce(n_train + n_test, 0) AS n_prepared", "coalesce(n_test, 0) AS n_test"
+    scored = expected.join(scores, ["data_set", "model"], "left")
+    return scored.selectExpr("header", "model", "n_files", *sizes, "accuracy", "f1")

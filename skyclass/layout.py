@@ -8,6 +8,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from skyclass.functions.sql import quoted
+
 SCALED_SUFFIX = "_s"
 
 
@@ -40,12 +42,29 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return (self.key, *self.content) if self.key else self.content
 
+    @property
+    def vector(self) -> str:
+        """The features as an ``array<double>``, in SQL."""
+        return f"array({', '.join(f'double({quoted(name)})' for name in self.features)})"
+
     @property
     def scaled(self) -> Layout:
         """The layout of the table once its features are scaled."""
         return replace(self, features=tuple(name + SCALED_SUFFIX for name in self.features))
 
 
+class ArrayLayout(Layout):
+    """A layout whose only feature column is an ``array<double>``, so that groups may differ in their features."""
+
+    @property
+    def array(self) -> str:
+        return self.features[0]
+
+    @property
+    def vector(self) -> str:
+        return quoted(self.array)
+
+
 def feature_columns(rows: DataFrame, exclude: Iterable[str | None]) -> list[str]:
     """Every column but the excluded ones, in table order."""
     excluded = set(exclude)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyclass.functions.sql import constant, double, quoted
-from skyclass.layout import Layout
+from skyclass.layout import ArrayLayout, Layout
+from skyclass.operators.feature_arrays import per_position
 from skyclass.operators.joins import lookup
 from skyclass.operators.labels import class_map
 from skyclass.sources import files
@@ -28,7 +29,11 @@ _TOTAL_ODDS = "aggregate(_scores, 0D, (total, score) -> total + exp(score - _bes
 
 
 def class_sums(rows: DataFrame, layout: Layout, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and class: ``n_rows`` and the array ``sums`` of the features. Also works on a stream."""
+    """Per group and class: ``n_rows`` and the array ``sums`` of the features. Plain columns may be a stream."""
+    if isinstance(layout, ArrayLayout):
+        key, total = [*by, layout.target], F.expr(f"sum({_count_like('value')})")
+        summed = per_position(rows, layout.vector, key, "_sums", n=F.count("*"), total=total)
+        return summed.selectExpr(*map(quoted, key), "_sums[0].n AS n_rows", "_sums.total AS sums")
     sums = ", ".join(f"sum({_count_like(name)})" for name in layout.features)
     return rows.groupBy(*by, quoted(layout.target)).agg(F.expr("count(*) AS n_rows"), F.expr(f"array({sums}) AS sums"))
 
@@ -125,7 +130,7 @@ def _choose(scored: DataFrame, classes: Column, out: str, probability: str | Non
 class GroupNaiveBayes:
     """One model per group. ``models`` is a stored table with each group's ``n_train`` and ``classes``."""
 
-    features: Sequence[str]
+    layout: Layout
     by: Sequence[str]
     models: DataFrame
 
@@ -134,7 +139,7 @@ class GroupNaiveBayes:
         cls, rows: DataFrame, layout: Layout, by: Sequence[str], smoothing: float = SMOOTHING
     ) -> GroupNaiveBayes:
         sums = class_sums(rows, layout, by)
-        total = f"aggregate(sums, {double(smoothing * len(layout.features))}, (total, x) -> total + x)"
+        total = f"aggregate(sums, {double(smoothing)} * size(sums), (total, x) -> total + x)"
         # The prior's denominator is the same for all classes of a group, and so changes no prediction.
         parameters = F.struct(
             F.col(quoted(layout.target)).alias("name"),
@@ -144,11 +149,15 @@ class GroupNaiveBayes:
         models = sums.groupBy(*by).agg(
             F.sum("n_rows").alias("n_train"), F.sort_array(F.collect_list(parameters)).alias("classes")
         )
-        return cls(layout.features, by, stage(models))
+        return cls(layout, by, stage(models))
 
     def predict(self, rows: DataFrame, out: str = "predicted", probability: str | None = None) -> DataFrame:
         """Classify each row by its group's model; the class is null if the group has none."""
         models = self.models.select(*self.by, F.col("classes").alias("_classes"))
-        scores = _log_scores(F.col("_classes"), self.features)
+        if isinstance(self.layout, ArrayLayout):
+            terms = f"zip_with({self.layout.vector}, own.weights, (x, weight) -> x * weight)"
+            scores = F.expr(f"transform(_classes, own -> aggregate({terms}, own.prior, (total, x) -> total + x))")
+        else:
+            scores = _log_scores(F.col("_classes"), self.layout.features)
         scored = lookup(rows, models, self.by, "left").withColumn("_scores", scores)
         return _choose(scored, F.col("_classes.name"), out, probability).drop("_classes")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyclass.functions.dates import month_of
 from skyclass.functions.numbers import is_finite
 from skyclass.functions.sql import all_of, quoted
-from skyclass.layout import Layout, feature_columns
+from skyclass.layout import ArrayLayout, Layout, feature_columns
 
 
 def replace_columns(rows: DataFrame, expressions: dict[str, str], suffix: str = "") -> DataFrame:
@@ -44,6 +44,8 @@ def drop_missing(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 def has_features(layout: Layout) -> str:
     """The condition that every feature is a finite number."""
+    if isinstance(layout, ArrayLayout):
+        return f"forall({layout.vector}, x -> {is_finite('x')})"
     return all_of(is_finite(quoted(name)) for name in layout.features)
 
 

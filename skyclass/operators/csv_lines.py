@@ -6,18 +6,16 @@ is spread over as many tasks as any other data.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from skyclass.functions.csv_text import is_number, parse_date, parse_field, parse_integer, split_fields
+from skyclass.functions.csv_text import is_number, parse_date, parse_double, parse_field, parse_integer, split_fields
 from skyclass.functions.sql import quoted
 from skyclass.operators.joins import lookup
+from skyclass.operators.running import running_totals
 from skyclass.sources.workspace import stage
 
 # The types that a column can be inferred to have, narrowest first; one that fits none is a string.
@@ -162,19 +160,23 @@ def judge_files(lines: DataFrame, types: DataFrame, date: str, target: str) -> D
     return judged.select("file_name", "header", "names", refusal.alias("refusal"))
 
 
-def labelled_schema(names: Sequence[str], date: str, reserved: Collection[str] = ()) -> StructType:
-    """The columns of such a table: its date, doubles, and the class as text.
+def number_headers(files: DataFrame) -> DataFrame:
+    """One row per distinct ``header``, with its ``names``, its ``n_files`` and its number ``data_set``, from 0."""
+    headers = stage(files.groupBy("header", "names").agg(F.count("*").alias("n_files")))
+    numbered = running_totals(headers, [], ["header"], {"data_set": F.lit(1)})
+    return numbered.selectExpr("data_set - 1 AS data_set", "header", "n_files", "names")
 
-    A measurement whose name is not plain, or would clash with another column, is named by its position.
-    """
-    taken = Counter(name.lower() for name in [*names, *reserved])
 
-    def measurement(position: int, name: str) -> StructField:
-        is_plain = re.fullmatch(r"(?!column_)[a-z][a-z0-9_]*(?<!_s)", name.lower()) and taken[name.lower()] == 1
-        return StructField(name if is_plain else f"column_{position}", DoubleType())
+def labelled_rows(lines: DataFrame, files: DataFrame, date: str, target: str) -> DataFrame:
+    """Parse labelled tables of any layouts in one pass, to ``data_set``, the array ``features`` and ``target``.
 
-    features = (
-        StructField(date, DateType()) if name == date else measurement(position, name)
-        for position, name in enumerate(names[:-1], 1)
-    )
-    return StructType([*features, StructField(names[-1], StringType())])
+    ``files`` is a stored table of ``file_name``, ``data_set``, ``header`` and ``names``. The features are all fields
+    but the last, with the month in place of the date; one that does not parse is null. Copies of the header and
+    lines with another number of fields are left out.
+    """
+    shape = F.size("names").alias("width"), (F.array_position("names", date) - 1).alias("date_at")
+    own = lookup(lines.select("file_name", "raw_line"), files.select("*", *shape).drop("names"), ["file_name"])
+    feature = f"if(i = date_at, double(month({parse_date('text')})), {parse_double('text')})"
+    features = f"transform(slice(fields, 1, width - 1), (text, i) -> {feature}) AS features"
+    split = _with_fields(own.where("raw_line <> header")).where("size(fields) = width")
+    return split.selectExpr("data_set", features, f"nullif(fields[width - 1], '') AS {quoted(target)}")

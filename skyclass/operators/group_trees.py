@@ -15,16 +15,15 @@ from dataclasses import dataclass
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from skyclass.layout import Layout
+from skyclass.layout import ArrayLayout, Layout
 from skyclass.operators import tree_arrays
 from skyclass.operators.cleaning import as_doubles
 from skyclass.operators.joins import lookup, shuffle_partitions
 from skyclass.operators.running import running_totals
 from skyclass.operators.splitting import SEED
 from skyclass.operators.trees import DECISION_TREE, MAX_BINS, MAX_DEPTH, N_TREES, RANDOM_FOREST
-from skyclass.operators.vectors import feature_array
 from skyclass.sources.workspace import stage
 
 # A training shard has to be large for its histograms to be smaller than its rows.
@@ -67,7 +66,8 @@ class GroupTrees:
         if large_shards:
             pieces = min(MAX_PIECES, -(-SHARDS_PER_PARTITION * shuffle_partitions(rows) // large_shards))
             groups = groups.withColumn("_shards", F.expr(f"if(_shards > 1, _shards * {pieces:d}, 1)"))
-        examples = _shard(as_doubles(rows, layout.features), layout, groups, by, seed)
+        numbers = rows if isinstance(layout, ArrayLayout) else as_doubles(rows, layout.features)
+        examples = _shard(numbers, layout, groups, by, seed)
         examples = examples.select(*by, "_shard", "_shards", "_identity", *layout.content)
 
         whole = examples.where("_shards = 1").groupBy(*by)
@@ -95,7 +95,8 @@ def bin_ranges(rows: DataFrame, features: Sequence[str], by: Sequence[str], bins
     the rows below it, times ``bins``, rounded down.
     """
     feature = [*by, "position"]
-    values = rows.select(*by, F.posexplode(feature_array(features)).alias("position", "value"))
+    arrays = (F.col(name) if isinstance(rows.schema[name].dataType, ArrayType) else F.array(name) for name in features)
+    values = rows.select(*by, F.posexplode(F.concat(*arrays)).alias("position", "value"))
     counts = stage(values.groupBy(*feature, "value").agg(F.count("*").alias("n")))
     sizes = stage(counts.groupBy(*feature).agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_values")))
     ranked = running_totals(counts, feature, ["value"], {"through": F.col("n"), "rank": F.lit(1)})

@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from skyclass.functions.numbers import is_finite, precise_mean, sample_deviation
+from skyclass.functions.numbers import HUGE, is_finite, precise_mean, sample_deviation
 from skyclass.functions.sql import all_of, double, quoted
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
@@ -147,15 +148,22 @@ def fit_until_stable(rows: DataFrame, columns: Sequence[str], n_sigma: float = N
 def _fit(
     rows: DataFrame, widths: Sequence[float], upcoming: Callable[[Sequence[SigmaStep]], Sequence[str]]
 ) -> list[SigmaFilter]:
-    """Advance one filter per width, pass by pass, until none has an upcoming column."""
-    filters = [SigmaFilter(width) for width in widths]
+    """Advance one filter per width, pass by pass, until none has an upcoming column.
+
+    A pass that meets a huge value is repeated with the slower aggregates that cannot overflow.
+    """
+    filters, any_size = [SigmaFilter(width) for width in widths], False
     while True:
         pending = {i: upcoming(f.steps)[:LOOKAHEAD] for i, f in enumerate(filters) if upcoming(f.steps)}
         if not pending:
             return filters
         flagged = rows.selectExpr("*", *(f"{filters[i].keeps} AS _alive_{i}" for i in pending))
-        measures = (", ".join(_measure(name, f"_alive_{i}") for name in names) for i, names in pending.items())
+        measures = (", ".join(_measure(name, f"_alive_{i}", any_size) for name in own) for i, own in pending.items())
         (measured,) = flagged.selectExpr(*(f"array({listed})" for listed in measures)).collect()
+        extremes = (x for stats in chain(*measured) if stats.n for x in (stats.smallest, stats.largest))
+        any_size = not any_size and any(abs(x) >= HUGE for x in extremes)
+        if any_size:
+            continue
         for (i, names), stats in zip(pending.items(), measured):
             filters[i] = _advance(filters[i], names, stats)
 
@@ -170,10 +178,10 @@ def _advance(fitted: SigmaFilter, columns: Sequence[str], measured: Sequence[Row
     return SigmaFilter(fitted.n_sigma, tuple(steps))
 
 
-def _measure(column: str, alive: str) -> str:
+def _measure(column: str, alive: str, any_size: bool) -> str:
     x = f"if({alive}, double({quoted(column)}), NULL)"
     return (
-        f"struct(count({x}) AS n, {precise_mean(x)} AS mean, {sample_deviation(x)} AS stddev, "
+        f"struct(count({x}) AS n, {precise_mean(x, any_size)} AS mean, {sample_deviation(x, any_size)} AS stddev, "
         f"min({x}) AS smallest, max({x}) AS largest)"
     )
 
@@ -184,6 +192,15 @@ def _bounds(mean: Number, stddev: Number, n_sigma: float) -> tuple[Number, Numbe
     return (mean / 2 - reach) * 2, (mean / 2 + reach) * 2
 
 
+def aggregate_bounds(x: str, name: str, n_sigma: float) -> tuple[Column, Column]:
+    """The lower and the upper bound of the doubles ``x`` as aggregates. ``name`` is for the error message."""
+    constant, value = F.expr(f"min({x}) = max({x})"), F.expr(f"min({x})")
+    finite = F.expr(is_finite(f"max(abs({x}))"))
+    stddev = F.when(finite, F.expr(sample_deviation(x))).otherwise(F.raise_error(_not_finite(name)))
+    lo, hi = _bounds(F.expr(precise_mean(x)), stddev, n_sigma)
+    return F.when(constant, value).otherwise(lo), F.when(constant, value).otherwise(hi)
+
+
 def _not_finite(column: str) -> str:
     return f"Column {column} has no finite deviation: it holds NaN or an infinity"
 
@@ -221,15 +238,11 @@ def fit_group_sigma_filter(
     """
     fitted, survivors, carried = None, rows, []
     for i, name in enumerate(columns):
-        x = f"double({quoted(name)})"
-        constant, value = F.expr(f"min({x}) = max({x})"), F.expr(f"min({x})")
-        finite = F.expr(is_finite(f"max(abs({x}))"))
-        stddev = F.when(finite, F.expr(sample_deviation(x))).otherwise(F.raise_error(_not_finite(name)))
-        lo, hi = _bounds(F.expr(precise_mean(x)), stddev, n_sigma)
+        lo, hi = aggregate_bounds(f"double({quoted(name)})", name, n_sigma)
         bounds = survivors.groupBy(*by).agg(
             *(F.expr(f"any_value({limit}) AS {limit}") for limit in carried),
-            F.when(constant, value).otherwise(lo).alias(f"_lo_{i}"),
-            F.when(constant, value).otherwise(hi).alias(f"_hi_{i}"),
+            lo.alias(f"_lo_{i}"),
+            hi.alias(f"_hi_{i}"),
         )
         fitted = GroupSigmaFilter(tuple(by), tuple(columns[: i + 1]), stage(bounds))
         if i + 1 < len(columns):

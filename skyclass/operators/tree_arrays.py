@@ -7,7 +7,7 @@ from the package, so that it can travel to the executors inside the tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,11 @@ class Settings:
     bins: int
     seed: int
 
+    def columns(self, rows: pa.Table) -> list[np.ndarray]:
+        """The values of each feature. A column of equally long lists holds several."""
+        flat = (pc.list_flatten(own) if pa.types.is_list(own.type) else own for own in rows.select(self.features))
+        return [values for column in flat for values in column.to_numpy().reshape(len(rows), -1).T]
+
 
 @dataclass
 class Trees:
@@ -55,9 +60,9 @@ class Trees:
     leaf_shares: np.ndarray
 
     @classmethod
-    def start(cls, settings: Settings, classes: pa.Array, ranges: Iterable[tuple[np.ndarray, np.ndarray]]) -> Trees:
+    def start(cls, settings: Settings, classes: pa.Array, ranges: Sequence[tuple[np.ndarray, np.ndarray]]) -> Trees:
         """Trees that are only a root. Per feature, ``ranges`` has the lowest and the highest value of each bin."""
-        cuts = np.full((len(settings.features), settings.bins - 1), np.inf)
+        cuts = np.full((len(ranges), settings.bins - 1), np.inf)
         for row, (lows, highs) in zip(cuts, ranges):
             row[: len(lows) - 1] = highs[:-1] / 2 + lows[1:] / 2
         shape = (settings.n_trees + 1, 2 ** (settings.depth + 1))
@@ -70,7 +75,7 @@ class Trees:
             return model[name][0].values.to_numpy().reshape(*rows, -1).copy()
 
         splits = array("feature", settings.n_trees + 1), array("cut_no", settings.n_trees + 1)
-        cuts = array("cuts", len(settings.features))
+        cuts = array("cuts").reshape(-1, settings.bins - 1)
         return cls(settings, model["classes"][0].values, cuts, *splits, array("leaf_cells"), array("leaf_shares"))
 
     def to_table(self, group: pa.Table) -> pa.Table:
@@ -81,8 +86,7 @@ class Trees:
 
     def bin(self, rows: pa.Table) -> np.ndarray:
         """Each value's bin, as feature x row."""
-        values = (rows[name].to_numpy() for name in self.settings.features)
-        narrow = np.min_scalar_type(self.settings.bins)
+        values, narrow = self.settings.columns(rows), np.min_scalar_type(self.settings.bins)
         return np.stack([np.searchsorted(cuts, column).astype(narrow) for cuts, column in zip(self.cuts, values)])
 
     def descend(self, tree: int, node: np.ndarray, bins: np.ndarray) -> np.ndarray:
@@ -115,7 +119,7 @@ class Trees:
             yield tree, bins.take(drawn, axis=1), labels.take(drawn), weights.take(drawn).astype(float)
 
     def histogram_shape(self, level: int) -> tuple[int, ...]:
-        return len(self.settings.features), 2**level, len(self.classes), self.settings.bins
+        return len(self.cuts), 2**level, len(self.classes), self.settings.bins
 
     def histogram(
         self, level: int, node: np.ndarray, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray
@@ -217,7 +221,7 @@ def _uniform(identity: np.ndarray, stream: int) -> np.ndarray:
 
 def grow_trees(settings: Settings, rows: pa.Table) -> pa.Table:
     """The finished trees of a group that one task holds."""
-    ranges = (_bin_ranges(rows[name].to_numpy(), settings.bins) for name in settings.features)
+    ranges = [_bin_ranges(column, settings.bins) for column in settings.columns(rows)]
     trees = Trees.start(settings, rows[settings.target].unique().sort(), ranges)
     for tree, bins, labels, weights in trees.samples(rows):
         node = trees.reach(tree, bins, 0)
@@ -229,8 +233,8 @@ def grow_trees(settings: Settings, rows: pa.Table) -> pa.Table:
 
 def start_trees(settings: Settings, bins: pa.Table, classes: pa.Table) -> pa.Table:
     """The roots of a larger group's trees, from its bins and its classes."""
-    own = (bins.filter(pc.field("position") == i).sort_by("low") for i in range(len(settings.features)))
-    ranges = ((feature["low"].to_numpy(), feature["high"].to_numpy()) for feature in own)
+    own = (bins.filter(pc.field("position") == i).sort_by("low") for i in bins["position"].unique().sort())
+    ranges = [(feature["low"].to_numpy(), feature["high"].to_numpy()) for feature in own]
     return Trees.start(settings, classes[settings.target].combine_chunks().sort(), ranges).to_table(classes)
 
 

@@ -51,10 +51,12 @@ class GroupExperiment:
     sizes: DataFrame
     cells: DataFrame
 
+    def per_model(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("model", F.explode(F.lit(list(KINDS))))
+
     def scores(self) -> DataFrame:
         """One row per group and model: ``n_train``, ``n_test``, ``accuracy`` and weighted ``f1``."""
-        key = [*self.by, "model"]
-        expected = self.sizes.withColumn("model", F.explode(F.lit(list(KINDS))))
+        key, expected = [*self.by, "model"], self.per_model(self.sizes)
         return with_sizes(join_null_safe(expected, evaluation.metrics(self.cells, key), key, "left"), key)
 
     def confusion_matrices(self) -> DataFrame:
@@ -63,13 +65,17 @@ class GroupExperiment:
 
 def run_group_experiment(rows: DataFrame, layout: Layout, by: Sequence[str], seed: int = SEED) -> GroupExperiment:
     """Give every group its own cleaning, scaling, tree, forest and naive Bayes, and test them."""
-    prepared, layout = stage(prepare_groups(rows, layout, by, seed, digits=None)), layout.scaled
+    return evaluate_groups(stage(prepare_groups(rows, layout, by, seed, digits=None)), layout.scaled, by, seed)
+
+
+def evaluate_groups(prepared: DataFrame, layout: Layout, by: Sequence[str], seed: int = SEED) -> GroupExperiment:
+    """Train and test the models of every group on stored rows that are scaled and have their split buckets."""
     train, test = sides(prepared)
     counters = f"count_if({is_training()}) AS n_train", f"count_if(NOT {is_training()}) AS n_test"
     sizes = stage(prepared.groupBy(*by).agg(*map(F.expr, counters)))
     n_train, n_test = (sizes.selectExpr(*by, f"{name} AS n") for name in ("n_train", "n_test"))
     fitted = concurrently(
-        rows.sparkSession,
+        prepared.sparkSession,
         {
             "trees": lambda: GroupTrees.fit(train, layout, by, seed=seed, sizes=n_train),
             "bayes": lambda: GroupNaiveBayes.fit(train, layout, by),

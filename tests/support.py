@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,6 +31,16 @@ def run_jobs(spark, jobs, data_dir) -> dict[object, Future]:
         return {job: pool.submit(job, spark, data_dir) for job in jobs}
 
 
+def counting_jobs(spark, action) -> tuple[object, int]:
+    """The result of an action, and the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return action(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def run_sql(data_dir, sql) -> tuple[list[str], list[tuple]]:
     """The column names and the rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -154,11 +154,16 @@ def test_each_header_is_a_data_set_and_other_files_are_refused(spark, tmp_path):
         "two_dates.csv": "not exactly one column date",
         "class_first.csv": "the last column is not weather",
     }
-    assert_rows(stored(spark, out, "reports/data_sets"), [(number, size[0]) for number, size in enumerate(sizes)])
-    assert_rows(stored(spark, out, "data_sets/1/reports/null_counts"), [(304, 1, 1, 1)])
-    counts = stored(spark, out, "data_sets/1/reports/class_counts")
-    assert_rows(counts.drop("removed_share"), [("rain", 174, 174), ("sun", 127, 126)])
-    assert stored(spark, out, "data_sets/1/reports/confusion_matrices").count() == 3 * 2 * 2
+    data_sets = stored(spark, out, "reports/data_sets").select("data_set", "header")
+    assert_rows(data_sets, [(number, size[0]) for number, size in enumerate(sizes)])
+
+    def report(name):
+        return stored(spark, out, f"reports/{name}").where("data_set = 1").drop("data_set")
+
+    assert_rows(report("null_counts"), [(0, "date", 304, 1), (1, "wet", 304, 1), (2, "weather", 304, 1)])
+    assert_rows(report("class_counts").drop("removed_share"), [("rain", 174, 174), ("sun", 127, 126)])
+    assert_rows(report("sigma_bounds").select("column_name", "removes"), [("date", False), ("wet", True)])
+    assert (report("confusion_matrices").count(), report("class_scores").count()) == (3 * 2 * 2, 3 * 2)
 
 
 def test_inferred_schema_job_reports_the_types_of_landed_lines(spark, odd_dir, tmp_path):
