@@ -25,7 +25,8 @@ def merge_corrected_readings(spark: SparkSession, data_dir: str, output_dir: str
     """Keep one current row per station and day: the latest reading, or else the last observation loaded.
 
     The first run stores the history. That run and every later one with the same ``output_dir`` upserts
-    the feed, which may be whole, a piece of it, or a repeat. Rows without a date are set aside.
+    the feed, which may be whole, a piece of it, or a repeat. Rows without a date are set aside. Once many
+    changes have gathered, they are folded into the years that they concern.
     """
     feed = _versions_of_days(read_table(spark, data_dir, "incoming_readings"), "feed", "reading_id", "received_at")
     versions = Versions(spark, Output.open(spark, output_dir, "merge_corrected_readings").path("station_days"))

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skyclass.layout import feature_columns
 from skyclass.parallel import concurrently
+from skyclass.sources import files
 from skyclass.sources.tables import read_parts
 from skyclass.sources.versions import Versions
 from skyclass.sources.workspace import is_small, stage, temporary_stages
 
+# A compaction leaves the years with the fewest changes alone, as long as those changes are at most so many.
+CARRIED_ROWS = 50_000
+
 
 def latest_rows(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``rank`` for each key; null ranks lowest.
@@ -33,7 +38,10 @@ class CurrentTable:
     The first upsert is the base, partitioned by the year of ``date``. Each later one stores only the rows
     that win their key, so it writes in proportion to what changed and supersedes no file. As a key's winner
     does not depend on the order or number of upserts, repeating one is harmless and adds no row. Rows
-    with a null in their key are set aside.
+    with a null in their key are set aside. The key has to include ``date``.
+
+    Once the changes are too many to broadcast, they are *compacted*: the years that have most of them get a new
+    base. A read therefore never shuffles the base, unless a job stopped between an upsert and its compaction.
     """
 
     versions: Versions
@@ -44,6 +52,8 @@ class CurrentTable:
 
     def read(self) -> DataFrame:
         base, changes = self._base(), self._changes()
+        if not changes.inputFiles():
+            return base
         if not is_small(changes):
             return latest_rows(base.unionByName(changes), self.key, self.rank)
         # Few keys have changed: the base is read without a shuffle.
@@ -51,7 +61,8 @@ class CurrentTable:
         return unchanged.select(*self.schema.names).unionByName(latest_rows(changes, self.key, self.rank))
 
     def set_aside(self) -> DataFrame:
-        return self.versions.read_all("set_aside", self.schema)
+        spark, paths = self.versions.spark, (own.path("set_aside") for own in self.versions.committed().values())
+        return read_parts(spark, [path for path in paths if files.exists(spark, path)], self.schema)
 
     def upsert(self, rows: DataFrame) -> None:
         keyed = reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in self.key))
@@ -67,16 +78,40 @@ class CurrentTable:
                     "set_aside": partial(version.table, "set_aside", unkeyed),
                 }
                 concurrently(self.versions.spark, writes)
+        if number and not is_small(self._changes()):
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold changes into their years, as a version of its own. The rows read stay the same, and no file goes."""
+        changes = self._changes().withColumn("year", F.year(self.date))
+        counts = sorted((n, year) for year, n in changes.groupBy("year").count().collect())
+        quiet = [year for (_, year), total in zip(counts, accumulate(n for n, _ in counts)) if total <= CARRIED_ROWS]
+        with self.versions.commit(len(self.versions.committed())) as version, temporary_stages(self.versions.spark):
+            if quiet and is_small(carried := stage(changes.where(F.col("year").isin(quiet)).drop("year").coalesce(1))):
+                version.table("changes", carried)
+                counts = counts[len(quiet) :]
+            years = [year for _, year in counts]
+            rows = self._base(years).unionByName(changes.where(F.col("year").isin(years)).drop("year"))
+            merged = latest_rows(rows, self.key, self.rank).withColumn("year", F.year(self.date))
+            version.table("base", merged, ["year"])
 
     def _base(self, years: Sequence[int] | None = None) -> DataFrame:
-        first = list(self.versions.committed().values())[:1]
-        schema = StructType([*self.schema, StructField("year", IntegerType())])
-        base = read_parts(self.versions.spark, [version.path("base") for version in first], schema)
-        return (base if years is None else base.where(F.col("year").isin(*years))).drop("year")
+        """Each year from the newest version that has it."""
+        spark, newest = self.versions.spark, {}
+        for base in (version.path("base") for version in self.versions.committed().values()):
+            names = (name for name in files.list_names(spark, base) if name.startswith("year="))
+            newest |= {int(name.removeprefix("year=")): f"{base}/{name}" for name in names}
+        return read_parts(spark, [newest[year] for year in newest if years is None or year in years], self.schema)
 
     def _changes(self) -> DataFrame:
-        later = list(self.versions.committed().values())[1:]
-        return read_parts(self.versions.spark, [version.path("changes") for version in later], self.schema)
+        """Those that the latest compaction carried over, and all after it."""
+        spark, paths = self.versions.spark, []
+        for version in reversed(self.versions.committed().values()):
+            tables = files.list_names(spark, version.folder)
+            paths += [version.path("changes")] if "changes" in tables else []
+            if "base" in tables:
+                break
+        return read_parts(spark, paths, self.schema)
 
     def _winners(self, incoming: DataFrame) -> DataFrame:
         """The stored ``incoming`` rows that outrank what their key has. Only keys and ranks are read for that."""

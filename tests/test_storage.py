@@ -1,6 +1,7 @@
 """Staged tables, versioned folders and upserts: what a stop halfway leaves behind, and what is removed."""
 
 import random
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -11,14 +12,15 @@ from pyspark.errors import AnalysisException
 from skyclass.jobs.corrections import merge_corrected_readings
 from skyclass.jobs.corrections_sql import CURRENT_STATION_DAYS
 from skyclass.jobs.locations import prepare_per_location
+from skyclass.operators import upsert
 from skyclass.parallel import concurrently
 from skyclass.settings import default_settings
-from skyclass.sources import files
+from skyclass.sources import files, workspace
 from skyclass.sources.tables import read_table, table_path
 from skyclass.sources.versions import Versions
 from skyclass.sources.workspace import Output, scratch_path, shared_folder, stage, temporary_stages
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, plan_of, run_sql, table
 
 
 def files_of(rows):
@@ -114,6 +116,38 @@ def test_a_small_feed_over_all_years_writes_only_its_winners(spark, sample_dir,
     assert len(list(out.glob("station_days/*/base"))) == 1
 
 
+def test_a_large_feed_is_folded_into_its_own_years_and_reads_need_no_shuffle(spark, tmp_path, monkeypatch, stop_after):
+    monkeypatch.setattr(workspace, "SMALL_TABLE_BYTES", 20_000)
+    monkeypatch.setattr(upsert, "CARRIED_ROWS", 10)
+    expected = {}
+
+    def days(rank, stations):
+        rows = [(date(year, 1, 1), i, rank, random.random()) for year, n in stations.items() for i in range(n)]
+        expected.update((row[:2], max(row, expected.get(row[:2], row))) for row in rows)
+        return table(spark, "day date, station int, rank int, x double", rows)
+
+    def assert_current():
+        assert_rows(current.read(), expected.values())
+        plan = plan_of(current.read())
+        assert "/base/" not in plan.partition("Exchange hashpartitioning")[2] and "SortMergeJoin" not in plan
+
+    history = days(1, {2020: 500, 2021: 500, 2022: 500})
+    current = upsert.CurrentTable(Versions(spark, str(tmp_path)), history.schema, ["day", "station"], ["rank"], "day")
+    current.upsert(history)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        current.upsert(days(3, {2020: 4, 2022: 3_000, 2023: 50}))
+        assert_current()
+        assert sorted(path.name[5:] for path in tmp_path.glob("*2-*/base/year=*")) == ["2022", "2023"]
+        current.upsert(days(2, {2020: 6, 2022: 2}))
+        assert_current()
+        feed = days(4, {2020: 3_000})
+        with stop_after(commits=1):
+            current.upsert(feed)
+        assert_rows(current.read(), expected.values())
+        current.upsert(feed)
+        assert_current()
+
+
 def test_a_job_that_returns_its_output_leaves_no_staged_table(spark, odd_dir, tmp_path):
     scratch = Path(urlparse(scratch_path(spark)).path).parent
     before = set(scratch.iterdir())
