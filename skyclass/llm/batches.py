@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
@@ -9,7 +10,8 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +29,19 @@ def _map_rows(work: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatc
         yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value with the code of its class. Spark alone would expect executors to import that."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for first in range(0, len(batch), _SLICE_ROWS):

@@ -9,6 +9,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.llm.batches import broadcast
+
 BITS_PER_KEY = 32
 MAX_BITS = 2**28
 
@@ -31,7 +33,7 @@ class BloomFilter:
         filled = bits.groupBy(F.expr("int(place DIV 64) AS number")).agg(word).toArrow()
         words = np.zeros(n_bits // 64, np.int64)
         words[filled["number"].to_numpy()] = filled["word"].to_numpy()
-        return keys.sparkSession.sparkContext.broadcast(cls(words))
+        return broadcast(keys.sparkSession, cls(words))
 
     def admitted(self, keys: np.ndarray) -> np.ndarray:
         """The positions of the keys that may be its own."""

@@ -26,10 +26,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.llm.batches import map_rows, tuples
+from skyclass.llm.batches import broadcast, map_rows, tuples
 from skyclass.llm.bloom import BloomFilter
 from skyclass.llm.documents import matching, text_of
-from skyclass.llm.latent import CONTEXT_WORDS, CORE_DISTANCE, LatentSpace, Retrieval, contexts, lead_keys
+from skyclass.llm.latent import CONTEXT_WORDS, Retrieval, fit_space
+from skyclass.llm.latent_index import HITS_SCHEMA, INDEX_SCHEMA, file_items, probe
 from skyclass.llm.passages import WORD_BYTES, Criteria, WordHasher, unpacked
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
@@ -51,7 +52,8 @@ def find_leaks(
 
     The columns are ``doc_id``, ``row_key`` (a hash of id and text), ``item_id``, the ``start`` of the examined
     stretch in words, the ``overlap`` as a share of the question's words, and ``has_answer``. Of several stretches
-    the first with the most overlap counts. Copies and verbatim runs are always found, and paraphrases nearly always.
+    the first with the most overlap counts. Copies and verbatim runs are always found, and a paraphrase
+    if it keeps two rare enough words close together.
     """
     hasher = WordHasher.build()
     texts = docs.select(F.col("doc_id").cast("long"), _row_key().alias("key"), _valid_text())
@@ -60,10 +62,10 @@ def find_leaks(
     if n_short := every_item.where(~_is_searchable(criteria)).count():
         log.warning("%d benchmark items are too short to be searched; unsearchable_items lists them", n_short)
 
-    space = docs.sparkSession.sparkContext.broadcast(LatentSpace.fit(texts, items, hasher, retrieval))
-    file_items = partial(_file_items, space, criteria.verbatim_words, retrieval)
-    index_schema = "cell bigint, lead bigint, item_key bigint, offset bigint, own binary"
-    index = stage(map_rows(items.select("key", "words", "n_question"), file_items, index_schema))
+    space = broadcast(docs.sparkSession, fit_space(texts, items, hasher, retrieval))
+    filing = partial(file_items, space, criteria.verbatim_words, retrieval)
+    spread = items.select("key", "words", "n_question").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    index = stage(map_rows(spread, filing, INDEX_SCHEMA))
     candidates = stage(_candidates(texts, index, hasher, space, retrieval))
     return stage(_confirmed(candidates, texts, items, hasher, criteria))
 
@@ -123,9 +125,9 @@ def _candidates(
     texts: DataFrame, index: DataFrame, hasher: WordHasher, space: Broadcast, retrieval: Retrieval
 ) -> DataFrame:
     """``row_key``, ``item_key``, and the word ``at`` which the item would start, for all close passages."""
-    occupied = BloomFilter.broadcast(index.select(F.explode(F.array("cell", "lead"))))
-    probe = partial(_probe, hasher, space, occupied)
-    hits = map_rows(texts.select("key", "text"), probe, "cell bigint, row_key bigint, place bigint, found binary")
+    occupied = BloomFilter.broadcast(index.select(F.explode(F.array_append("gates", F.col("cell")))))
+    lengths = index.agg(F.collect_set("length")).first()[0]
+    hits = map_rows(texts.select("key", "text"), partial(probe, hasher, space, occupied, lengths), HITS_SCHEMA)
     pairs = lookup(stage(hits), index, ["cell"]).selectExpr("row_key", "item_key", "place - offset", "own", "found")
     close = map_rows(pairs, partial(_close, space, retrieval.min_cosine), "row_key bigint, item_key bigint, at bigint")
     nearby = close.groupBy("row_key", "item_key", F.floor(F.col("at") / SLACK_WORDS).alias("step"))
@@ -150,34 +152,6 @@ def _confirmed(
     return found.groupBy(*pair).agg(best.alias("best")).select(*pair[:3], "best.*")
 
 
-def _file_items(space: Broadcast, run: int, retrieval: Retrieval, items: Iterable[tuple]) -> Iterator[tuple]:
-    for key, packed, n_question in items:
-        words, postings = unpacked(packed), set()
-        for length in {n_question, len(words)}:
-            leads, partners = space.value.cores(words[:length], run, retrieval)
-            postings.update(zip(space.value.cells(words[leads], words[partners]).tolist(), leads.tolist()))
-        cells, leads = np.array(sorted(postings), np.int64).reshape(-1, 2).T
-        around = map(bytes, contexts(words, leads, 0, len(words)))
-        yield from zip(cells.tolist(), lead_keys(words[leads]).tolist(), [key] * len(leads), leads.tolist(), around)
-
-
-def _probe(hasher: WordHasher, space: Broadcast, occupied: Broadcast, texts: Iterable[tuple]) -> Iterator[tuple]:
-    """Try every word that leads some core with each lighter word near it."""
-    distances = np.setdiff1d(np.arange(-CORE_DISTANCE, CORE_DISTANCE + 1), 0)
-    for chunk, words, firsts in hasher.stream(texts):
-        leads = occupied.value.admitted(lead_keys(words))
-        owners = np.searchsorted(firsts, leads, side="right") - 1
-        near = leads[:, None] + distances
-        lighter = space.value.weights(words.take(near, mode="clip")) <= space.value.weights(words[leads])[:, None]
-        tried, steps = np.nonzero(lighter & (firsts[owners, None] <= near) & (near < firsts[owners + 1, None]))
-        cells = space.value.cells(words[leads[tried]], words[near[tried, steps]])
-        hits = occupied.value.admitted(cells)
-        leads, owners = leads[tried[hits]], owners[tried[hits]]
-        around = map(bytes, contexts(words, leads, firsts[owners], firsts[owners + 1]))
-        keys = (chunk[owner][0] for owner in owners.tolist())
-        yield from zip(cells[hits].tolist(), keys, (leads - firsts[owners]).tolist(), around)
-
-
 def _close(space: Broadcast, min_cosine: float, pairs: Iterable[tuple]) -> Iterator[tuple]:
     for some in batched(pairs, _PAIRS_AT_ONCE):
         own, found = (unpacked(b"".join(pair[side] for pair in some)).reshape(-1, CONTEXT_WORDS) for side in (-2, -1))

@@ -1,8 +1,9 @@
 """A latent semantic space of passages, cut into cells so that close passages can be found by a join.
 
-A passage's vector is the sum of its terms' directions, weighted by TF-IDF. Its *core* is a pair of nearby rare
-words, the rarer of which is the *lead*. The passage is filed in the *cell*, the orthant, in which the vector of
-that core lies. A copy or a paraphrase that keeps one core thus lands in the same cell, and almost nothing else does.
+A passage's vector is the sum of its terms' directions, weighted by TF-IDF. Its *core* is two different rare
+words close together, the rarer of which is the *lead*. The passage is filed in the *cell*, the orthant, in which the
+vector of that core lies. A copy or a paraphrase that keeps one core thus lands in the same cell, and little else does.
+A passage of only common words has no core, as its cell would be crowded. It is filed by its whole vector instead.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ CONTEXT_WORDS = 2 * PASSAGE_WORDS - 1
 CORE_DISTANCE = 3
 
 _FITTED_PASSAGE_WORDS = 32
+# Added to the corpus's words, since no word of a tiny corpus is common enough to crowd a cell.
+_UNSEEN_WORDS = 10**6
 _CELL_DIMENSIONS = 64
 _RANDOM_ROWS = 2 ** (TERM_BITS // 2)
 
@@ -40,7 +43,8 @@ class Retrieval:
     each of at most ``fit_passages`` documents and as many items.
 
     An item is filed under its heaviest cores, ``cores_per_word`` times its words but at least ``min_cores``, and
-    under the heaviest of each of its passages. A passage of the same cell is a candidate from ``min_cosine`` on.
+    under the heaviest of each of its passages. Two words are a core if their shares of all words multiply to at most
+    ``max_chance``. A passage of the same cell is a candidate from ``min_cosine`` on.
     """
 
     rank: int = 128
@@ -48,6 +52,7 @@ class Retrieval:
     fit_terms: int = 4_096
     cores_per_word: float = 0.5
     min_cores: int = 16
+    max_chance: float = 2e-6
     min_cosine: float = 0.4
     seed: int = 1
 
@@ -57,59 +62,21 @@ def terms_of(words: np.ndarray) -> np.ndarray:
     return np.maximum(words >> (32 - TERM_BITS), words > 0)
 
 
-def lead_keys(words: np.ndarray) -> np.ndarray:
-    return (words * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-
-
-def contexts(words: np.ndarray, leads: np.ndarray, first: np.ndarray | int, end: np.ndarray | int) -> np.ndarray:
-    """The words around each lead, with 0 in the places outside its text, which runs from ``first`` to ``end``."""
-    places = leads + np.arange(1 - PASSAGE_WORDS, PASSAGE_WORDS)[:, None]
-    return np.ascontiguousarray((words.take(places, mode="clip") * ((first <= places) & (places < end))).T)
-
-
 @dataclass(frozen=True)
 class LatentSpace:
-    """A term's direction is its row of ``directions`` times a row of ``flips``. Terms of no document weigh 0."""
+    """A term's direction is its row of ``directions`` times a row of ``flips``.
+
+    Its ``rarity`` is minus the logarithm of its share of all words. Both weights are 0 if no document has it.
+    """
 
     idf: np.ndarray
+    rarity: np.ndarray
     row_of_term: np.ndarray
     directions: np.ndarray
     flips: np.ndarray
 
-    @classmethod
-    def fit(cls, texts: DataFrame, items: DataFrame, hasher: WordHasher, retrieval: Retrieval) -> LatentSpace:
-        """Both tables have a hash ``key`` and a ``text``. The weights come from all of the texts.
-
-        What the SVD does not retain of a term, which is all of a rare one, is kept as a random direction. Terms
-        that occur together thus point alike, and yet no two rare terms do.
-        """
-        idf, n_docs = _inverse_frequencies(texts, hasher)
-        seen = np.flatnonzero(idf)
-        vocabulary = np.sort(seen[np.argsort(idf[seen], kind="stable")[: retrieval.fit_terms]])
-        drawn = texts.where(F.pmod("key", F.lit(max(n_docs, 1))) < retrieval.fit_passages)
-        weigh = partial(_tf_idf_rows, hasher, idf, vocabulary)
-        own, others = (
-            map_rows(rows.select("key", "text"), weigh, "key bigint, columns array<int>, values array<double>")
-            .orderBy("key")
-            .limit(retrieval.fit_passages)
-            for rows in (items, drawn)
-        )
-        draw = np.random.default_rng(retrieval.seed)
-        latent = np.zeros((_RANDOM_ROWS + len(vocabulary), retrieval.rank))
-        if len(vocabulary):
-            matrix = stage(own.union(others).repartition(retrieval.fit_passages // 1_000 + 1))
-            basis = right_singular_vectors(matrix, len(vocabulary), retrieval.rank, seed=retrieval.seed)
-            latent[_RANDOM_ROWS:, : basis.shape[1]] = basis
-        rest = draw.normal(size=latent.shape)
-        rest *= np.sqrt((1 - np.square(latent).sum(axis=1)).clip(min=0) / np.square(rest).sum(axis=1))[:, None]
-        row_of_term = np.arange(len(idf), dtype=np.int32) % _RANDOM_ROWS
-        row_of_term[vocabulary] = np.arange(_RANDOM_ROWS, len(latent))
-        flips = draw.choice(np.array([-1, 1], np.int8), (_RANDOM_ROWS, retrieval.rank))
-        flips[0] = 1
-        return cls(idf, row_of_term, np.rint(127 * (latent + rest).clip(-1, 1)).astype(np.int8), flips)
-
-    def weights(self, words: np.ndarray) -> np.ndarray:
-        return self.idf[terms_of(words)]
+    def rarities(self, words: np.ndarray) -> np.ndarray:
+        return self.rarity[terms_of(words)]
 
     def vectors(self, words: np.ndarray, dimensions: int | None = None) -> np.ndarray:
         terms = terms_of(words)
@@ -117,57 +84,92 @@ class LatentSpace:
         flips = self.flips[:, :dimensions].take(np.where(rows < _RANDOM_ROWS, terms // _RANDOM_ROWS, 0), axis=0)
         return self.directions[:, :dimensions].take(rows, axis=0) * flips
 
-    def cells(self, leads: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """A hash of the signs of each core's vector."""
-        positive = self.vectors(leads, _CELL_DIMENSIONS) > -self.vectors(partners, _CELL_DIMENSIONS)
-        return mix(np.packbits(positive).view(np.uint64)).view(np.int64)
+    def cells(self, *columns: np.ndarray) -> np.ndarray:
+        """A hash of the signs of each row's vector. A row has one word in each of the columns."""
+        positive = sum(self.vectors(words, _CELL_DIMENSIONS).astype(np.int16) for words in columns) > 0
+        return mix(np.packbits(positive).view(np.uint64) + np.uint64(len(columns))).view(np.int64)
 
-    def cores(self, words: np.ndarray, run: int, retrieval: Retrieval) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the leads and their partners that an item is filed under. Any ``run`` words hold one core."""
-        weights = np.append(self.weights(words), np.zeros(CORE_DISTANCE))
+    def cores(self, words: np.ndarray, run: int, retrieval: Retrieval) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of an item's leads and their partners, and the starts of any ``run`` words that have no core."""
+        weights = np.append(self.rarities(words), np.zeros(CORE_DISTANCE))
         near = sliding_window_view(np.where(weights > 0, weights, -np.inf), CORE_DISTANCE + 1)
-        pairs = near[:, :1] + near[:, 1:]
+        following = sliding_window_view(np.pad(words[1:], (0, CORE_DISTANCE)), CORE_DISTANCE)
+        pairs = np.where(words[:, None] == following, 0, near[:, :1] + near[:, 1:]).ravel()
+        pairs[pairs < -np.log(retrieval.max_chance)] = 0
         count = max(retrieval.min_cores, int(retrieval.cores_per_word * len(words)))
-        heaviest = np.argsort(-pairs, axis=None, kind="stable")[:count]
+        heaviest = np.argsort(-pairs, kind="stable")[:count]
 
-        run = min(run, len(words))
-        beyond = np.where(np.arange(run)[:, None] + np.arange(1, CORE_DISTANCE + 1) < run, 0, -np.inf).ravel()
-        passages = sliding_window_view(pairs.ravel(), len(beyond))[::CORE_DISTANCE] + beyond
+        inside = (np.arange(run)[:, None] + np.arange(1, CORE_DISTANCE + 1) < run).ravel()
+        passages = sliding_window_view(pairs, len(inside))[::CORE_DISTANCE] * inside
         chosen = np.union1d(heaviest, CORE_DISTANCE * np.arange(len(passages)) + passages.argmax(axis=1))
-        left, gap = np.divmod(chosen[pairs.ravel()[chosen] > 0], CORE_DISTANCE)
+        left, gap = np.divmod(chosen[pairs[chosen] > 0], CORE_DISTANCE)
         right = left + gap + 1
         leads = np.where(weights[left] >= weights[right], left, right)
-        return leads, left + right - leads
+        return leads, left + right - leads, np.flatnonzero(~passages.any(axis=1))
 
     def cosines(self, own: np.ndarray, found: np.ndarray) -> np.ndarray:
         """For rows of contexts: the highest cosine of an item's passage with the words in the same places."""
         through = sliding_window_view(np.repeat(np.float32([0, 1, 0]), PASSAGE_WORDS)[1:-1], CONTEXT_WORDS)
         a, b = (
-            (through * self.weights(words)[:, None]) @ self.vectors(words).astype(np.float32)
+            (through * self.idf[terms_of(words)][:, None]) @ self.vectors(words).astype(np.float32)
             for words in (own, found * (own > 0))
         )
         return (np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b)).clip(min=1e-6)).max(axis=1)
 
 
-def _inverse_frequencies(texts: DataFrame, hasher: WordHasher) -> tuple[np.ndarray, int]:
-    """The smoothed idf of each term, and the number of documents."""
-    counts = texts.select("text").mapInArrow(partial(_count_terms, hasher), "term int, n bigint")
-    summed = counts.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(2**TERM_BITS)
-    frequency[summed["term"].to_numpy()] = summed["n"].to_numpy()
-    n_docs, frequency[0] = int(frequency[0]), 0
-    return ((frequency > 0) * (1 + np.log((1 + n_docs) / (1 + frequency)))).astype(np.float32), n_docs
+def fit_space(texts: DataFrame, items: DataFrame, hasher: WordHasher, retrieval: Retrieval) -> LatentSpace:
+    """Both tables have a hash ``key`` and a ``text``. The weights come from all of the texts.
+
+    What the SVD does not retain of a term, which is all of a rare one, is kept as a random direction. Terms
+    that occur together thus point alike, and yet no two rare terms do.
+    """
+    idf, rarity, n_docs = _term_weights(texts, hasher)
+    seen = np.flatnonzero(idf)
+    vocabulary = np.sort(seen[np.argsort(idf[seen], kind="stable")[: retrieval.fit_terms]])
+    drawn = texts.where(F.pmod("key", F.lit(max(n_docs, 1))) < retrieval.fit_passages)
+    weigh = partial(_tf_idf_rows, hasher, idf, vocabulary)
+    own, others = (
+        map_rows(rows.select("key", "text"), weigh, "key bigint, columns array<int>, values array<double>")
+        .orderBy("key")
+        .limit(retrieval.fit_passages)
+        for rows in (items, drawn)
+    )
+    draw = np.random.default_rng(retrieval.seed)
+    latent = np.zeros((_RANDOM_ROWS + len(vocabulary), retrieval.rank))
+    if len(vocabulary):
+        matrix = stage(own.union(others).repartition(retrieval.fit_passages // 1_000 + 1))
+        basis = right_singular_vectors(matrix, len(vocabulary), retrieval.rank, seed=retrieval.seed)
+        latent[_RANDOM_ROWS:, : basis.shape[1]] = basis
+    rest = draw.normal(size=latent.shape)
+    rest *= np.sqrt((1 - np.square(latent).sum(axis=1)).clip(min=0) / np.square(rest).sum(axis=1))[:, None]
+    row_of_term = np.arange(len(idf), dtype=np.int32) % _RANDOM_ROWS
+    row_of_term[vocabulary] = np.arange(_RANDOM_ROWS, len(latent))
+    flips = draw.choice(np.array([-1, 1], np.int8), (_RANDOM_ROWS, retrieval.rank))
+    flips[0] = 1
+    return LatentSpace(idf, rarity, row_of_term, np.rint(127 * (latent + rest).clip(-1, 1)).astype(np.int8), flips)
+
+
+def _term_weights(texts: DataFrame, hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, int]:
+    """The smoothed idf and the rarity of each term, and the number of documents."""
+    counts = texts.select("text").mapInArrow(partial(_count_terms, hasher), "term int, docs bigint, words bigint")
+    summed = counts.groupBy("term").sum("docs", "words").toArrow()
+    docs, words = totals = np.zeros((2, 2**TERM_BITS))
+    totals[:, summed["term"].to_numpy()] = summed.columns[1:]
+    idf, rarity = 1 + np.log((1 + docs[0]) / (1 + docs)), np.log((words.sum() + _UNSEEN_WORDS) / words.clip(min=1))
+    return *(np.where(words > 0, weights, 0).astype(np.float32) for weights in (idf, rarity)), int(docs[0])
 
 
 def _count_terms(hasher: WordHasher, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of the texts hold each term. Term 0 counts all of them."""
-    counts = np.zeros(2**TERM_BITS, np.int32)
+    """How many of the texts hold each term, and how often it occurs. Term 0 counts all the texts."""
+    docs, occurrences = np.zeros((2, 2**TERM_BITS), np.int64)
     for chunk, words, firsts in hasher.stream(tuples(batches)):
         terms = terms_of(words).astype(np.intp)
+        np.add.at(occurrences, terms, 1)
         for first, end in pairwise(firsts.tolist()):
-            counts[terms[first:end]] += 1
-        counts[0] += len(chunk)
-    yield pa.record_batch({"term": np.flatnonzero(counts).astype(np.int32), "n": counts[counts > 0].astype(np.int64)})
+            docs[terms[first:end]] += 1
+        docs[0] += len(chunk)
+    seen = np.flatnonzero(docs).astype(np.int32)
+    yield pa.record_batch({"term": seen, "docs": docs[seen], "words": occurrences[seen]})
 
 
 def _tf_idf_rows(hasher: WordHasher, idf: np.ndarray, vocabulary: np.ndarray, rows: Iterable[tuple]) -> Iterator[tuple]:

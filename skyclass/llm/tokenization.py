@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.llm.batches import map_rows
+from skyclass.llm.batches import broadcast, map_rows
 from skyclass.llm.documents import text_of
 from skyclass.llm.prefix_bpe import SPLIT_PATTERN, Tokenizer
 from skyclass.sources import files
@@ -91,7 +91,7 @@ def _text() -> Column:
 
 def _map(rows: DataFrame, tokenizer: Tokenizer, work: Callable[..., tuple], schema: str) -> DataFrame:
     """As a broadcast value, the tokenizer and the pieces that it remembers outlive a task."""
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = broadcast(rows.sparkSession, tokenizer)
 
     def each(partition: Iterable[tuple]) -> Iterator[tuple]:
         return ((doc_id, *work(shared.value, *values)) for doc_id, *values in partition)

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.llm.batches import chunks, run_sizes, run_starts, tuples
+from skyclass.llm.batches import broadcast, chunks, run_sizes, run_starts, tuples
 from skyclass.llm.transducer import UNKNOWN, Transducer
 from skyclass.operators.running import running_totals
 from skyclass.sources.workspace import is_small, stage
@@ -70,7 +70,7 @@ class Vocabulary:
             shards = self.shards.toArrow()
             names = zip(shards["lang"].to_pylist(), shards["first"].to_pylist())
             loaded = {name: _load(shards, row) for row, name in enumerate(names)}
-            shared = texts.sparkSession.sparkContext.broadcast(loaded)
+            shared = broadcast(texts.sparkSession, loaded)
             counts = texts.mapInArrow(partial(_count_in_place, directory, shared), _COUNTS_SCHEMA)
         else:
             routed = texts.mapInArrow(partial(_route, directory), _ROUTED_SCHEMA)

@@ -5,9 +5,9 @@ from collections import Counter
 
 import numpy as np
 
-from skyclass.llm import bloom, queries
+from skyclass.llm import bloom, decontamination, queries
 from skyclass.llm.decontamination import drop_leaks, find_leaks, leak_report, unsearchable_items
-from skyclass.llm.latent import LatentSpace, Retrieval
+from skyclass.llm.latent import Retrieval, fit_space
 from skyclass.llm.passages import WordHasher
 from tests.llm.corpus import (
     BENCHMARK,
@@ -88,6 +88,21 @@ def test_short_and_unspaced_items(spark, tmp_path):
     assert [rows[i].item_ids for i in range(9)] == [[1], [2], [3], [4], [5], [], [], [], []]
 
 
+def test_items_of_common_or_repeated_words_are_found_without_crowding_a_cell(spark, monkeypatch):
+    sizes, lookup = [], decontamination.lookup
+
+    def watching(rows, *rest):
+        sizes.append(rows.count())
+        return lookup(rows, *rest)
+
+    monkeypatch.setattr(decontamination, "lookup", watching)
+    common = "the of and in of of the in and the the in and of"
+    texts = [f"{prose(0, 30)} {common}", f"{prose(1, 30)} {'echo ' * 5_000}", *(prose(i, 2_000) for i in range(2, 30))]
+    leaks = find_leaks(documents(spark, texts), table(spark, BENCHMARK, [(0, common), (1, "echo " * 40)]))
+    assert sorted(tuples(leaks.select("doc_id", "item_id"))) == [(0, 0), (1, 1)]
+    assert max(sizes) < 10
+
+
 def test_words_are_hashed_alike_wherever_they_stand():
     hasher, texts = WordHasher.build(), ["Über-all, ab ba 12", "", "…", "ab中文ba über"]
     expected = [["über", "all", "ab", "ba", "12"], [], [], ["ab", "中", "文", "ba", "über"]]
@@ -100,7 +115,7 @@ def test_words_of_one_topic_point_alike(spark):
     draw, hasher = np.random.default_rng(0), WordHasher.build()
     texts = [(i, " ".join(f"t{i % 64}w{word}" for word in draw.permutation(3)[:2])) for i in range(1_500)]
     texts = table(spark, "key bigint, text string", texts)
-    space = LatentSpace.fit(texts, texts.limit(0), hasher, Retrieval(rank=64))
+    space = fit_space(texts, texts.limit(0), hasher, Retrieval(rank=64))
     first, second = (space.vectors(hasher.words(" ".join(f"t{t}w{word}" for t in range(64)))) / 127 for word in (0, 1))
     assert np.vecdot(first, second).mean() > 0.25 > 0.05 > abs(np.vecdot(first, second[::-1]).mean())
 

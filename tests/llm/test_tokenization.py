@@ -1,6 +1,8 @@
 import hashlib
 import random
 import struct
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -10,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skyclass.llm import queries
+from skyclass.llm.batches import broadcast
 from skyclass.llm.prefix_bpe import SPLIT_PATTERN, Tokenizer
 from skyclass.llm.tokenization import append, apply_edits, decode, encode, load_tokenizer, prefix_tables
 from skyclass.sources.tables import read_table
@@ -63,6 +66,12 @@ def test_an_empty_table_and_broken_input(spark, tokenizer):
     assert decode(encode(no_utf8, tokenizer), tokenizer).first().data == "a\ufffd".encode()
 
 
+def test_a_broadcast_tokenizer_works_where_the_package_is_not_installed(spark, tokenizer, expected_ids):
+    load = f"pickle.load(open({broadcast(spark, tokenizer)._path!r}, 'rb'))"
+    program = f"import pickle, sys; sys.modules['skyclass'] = None; sys.stdout.buffer.write({load}.encode('a word'))"
+    assert subprocess.check_output([sys.executable, "-c", program]) == expected_ids("a word")
+
+
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_any_text_round_trips(tokenizer, expected_ids, text):
