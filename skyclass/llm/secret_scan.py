@@ -2,7 +2,8 @@
 
 Everything is one Spark SQL expression per row: no shuffle and no Python. Positions count code points
 from 0, and ends are exclusive. Each row is judged alone, so repeated rows get equal results; a null or
-empty text has no spans.
+empty text has no spans. Texts and candidates of any length are scanned whole. Other columns are ignored or
+passed on whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_letters, ascii_uppercase, digits, hexdigits
+from itertools import pairwise
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +36,25 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of the alphabet is a secret if some ``window`` characters of it reach ``bits`` of entropy each."""
+    """A run of the alphabet is a secret if some ``window`` characters of it reach ``bits`` of entropy each.
+
+    A shorter run, from ``shortest`` characters on, is scored whole.
+    """
 
     kind: str
     alphabet: str
     window: int
     bits: float
+    shortest: int = 20
+
+    def bits_for(self, length: int) -> float:
+        """The threshold for a shorter run: as far below the entropy of random characters as ``bits`` is."""
+        return self.bits + self._random_entropy(length) - self._random_entropy(self.window)
+
+    def _random_entropy(self, n: int) -> float:
+        share = 1 / len(self.alphabet)
+        chances = {count: math.comb(n, count) * share**count * (1 - share) ** (n - count) for count in range(1, n + 1)}
+        return sum(chance * count / n * math.log2(n / count) for count, chance in chances.items()) / share
 
 
 # A value assigned to a telling name, a cloud access key, and a long hexadecimal string.
@@ -54,12 +69,20 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", hexdigits, 24, 3.05),
     CharacterClass("entropy_base32", ascii_uppercase + "234567", 24, 3.6),
+    CharacterClass("entropy_base36", ascii_lowercase + digits, 24, 3.6),
     CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", 24, 4.0),
 )
 
+_UNLIKE_WORDS = (
+    ".*[0-9][A-Za-z]",  # a letter after a digit
+    ".*(?:[b-df-hj-np-tv-xz]{6}|[B-DF-HJ-NP-TV-XZ]{6})",  # six consonants in a row
+    "(?i:.*[jqxz](?:[a-ik-pr-wy]*+[jqxz]){2})",  # three rare letters in one word
+    "(?>.*?[a-z](?=[A-Z](?![a-z]{2}))){3}",  # three capitals inside words that begin no syllable
+)
+
 # Random-looking strings that are no secrets.
 ALLOW_LIST = (
-    "^(?!.*[0-9][A-Za-z])",  # numbers, words, paths and names: no letter follows a digit
+    f"^(?!{'|'.join(_UNLIKE_WORDS)})",  # numbers, words, paths and names
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     "^sha(?:1|256|384|512)-",  # integrity digests of web assets
     "(?i:example|placeholder|changeme)",
@@ -85,9 +108,11 @@ def secret_spans(
     def random_looking(characters: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:
             allowed = match.value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)")
-            return F.when(allowed, False).otherwise(peak_entropy(match.value, characters) >= characters.bits)
+            by_length = F.lit([characters.bits_for(length) for length in range(1, characters.window + 1)])
+            needed = by_length[F.least(F.length(match.value), F.lit(characters.window)) - 1]
+            return F.when(allowed, False).otherwise(peak_entropy(match.value, characters) >= needed)
 
-        return F.filter(_locate(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
+        return F.filter(_locate(text, f"[{re.escape(characters.alphabet)}]{{{characters.shortest},}}"), is_secret)
 
     def ranked(rank: int, matches: Column) -> Column:
         return F.transform(matches, lambda m: record(start=m.start, rank=F.lit(rank), end=m.end))
@@ -99,33 +124,44 @@ def secret_spans(
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
-    """The highest Shannon entropy of any window of the candidate, in bits per character.
+    """The highest Shannon entropy of any window of the candidate, or that of a shorter one, in bits per character.
 
     A window's entropy is log2(w) - sum(c * log2(c)) / w over its character counts c. Sliding by one
-    changes two counts, so only their two terms of the sum are updated.
+    changes two counts, so only their two terms of the sum are updated. The counts are digits of a few integers.
     """
-    width = characters.window
+    base, size = characters.window + 2, len(characters.alphabet)
+    per_word = int(62 / math.log2(base))
+    units = F.lit([base ** (code % per_word) for code in range(size)]).cast("array<bigint>")
+    terms = [count * math.log2(max(count, 1)) for count in range(base)]
+    growth = F.lit([more - fewer for fewer, more in pairwise(terms)])
+
+    def counter(character: Column) -> Column:
+        code = F.instr(F.lit(characters.alphabet), character) - 1
+        return record(word=(code / per_word).cast("int"), unit=units[code])
+
+    def count_of(own: Column, counts: Column) -> Column:
+        return (F.call_function("div", F.get(counts, own.word), own.unit) % base).cast("int")
+
+    def unit_in(own: Column, word: Column) -> Column:
+        return F.when(own.word == word, own.unit).otherwise(0)
 
-    def term(count: Column) -> Column:
-        return count * F.log2(F.greatest(count, F.lit(1)))
+    def over(counters: Column) -> Column:
+        width = F.least(F.size(counters), F.lit(characters.window))
 
-    def over(codes: Column) -> Column:
         def slide(before: Column, i: Column) -> Column:
-            enters, leaves = codes[i], F.get(codes, i - width)
-            entering, leaving = before.counts[enters], F.get(before.counts, leaves)
-            change = term(entering + 1) - term(entering) + F.coalesce(term(leaving - 1) - term(leaving), F.lit(0.0))
+            enters, leaves = counters[i], F.get(counters, i - characters.window)
+            entering, leaving = count_of(enters, before.counts), count_of(leaves, before.counts)
+            change = growth[entering] - F.coalesce(F.get(growth, leaving - 1), F.lit(0.0))
             terms = before.terms + F.when(leaves.eqNullSafe(enters), 0.0).otherwise(change)
-            counts = F.transform(
-                before.counts, lambda n, code: n + (code == enters).cast("int") - code.eqNullSafe(leaves).cast("int")
-            )
+            counts = F.transform(before.counts, lambda n, word: n + unit_in(enters, word) - unit_in(leaves, word))
             return record(counts=counts, terms=terms, least=F.when(i >= width - 1, F.least(before.least, terms)))
 
-        no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
+        no_counts = F.array_repeat(F.lit(0).cast("long"), -(-size // per_word))
         empty = record(counts=no_counts, terms=F.lit(0.0), least=F.lit(None).cast("double"))
-        positions = F.transform(codes, lambda _, i: i)
-        return F.aggregate(positions, empty, slide, lambda last: math.log2(width) - last.least / width)
+        positions = F.transform(counters, lambda _, i: i)
+        return F.aggregate(positions, empty, slide, lambda last: F.log2(width) - last.least / width)
 
-    return let(F.transform(F.split(candidate, ""), lambda c: F.instr(F.lit(characters.alphabet), c) - 1), over)
+    return let(F.transform(F.split(candidate, ""), counter), over)
 
 
 def _locate(text: Column, pattern: str, group: int = 0) -> Column:

@@ -2,11 +2,17 @@
 
 import hashlib
 import math
+import os
 import random
 import re
+import socket
+import ssl
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, digits
+from unittest import TestCase
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyclass.llm.queries import secret_report
@@ -51,13 +57,13 @@ def test_shapes_equal_plain_regular_expressions(spark, tmp_path):
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_incremental_entropy_equals_recounting_every_window(spark, characters):
     draw, width = random.Random(0), characters.window
-    candidates = ["".join(draw.choices(characters.alphabet[: 1 + n], k=width + n)) for n in range(0, 70, 3)]
+    candidates = ["".join(draw.choices(characters.alphabet[: 1 + n], k=width - 6 + n)) for n in range(0, 70, 3)]
 
     def entropy(window):
-        return -sum(n / width * math.log2(n / width) for n in Counter(window).values())
+        return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
 
-    found = tuples(column(spark, candidates, "x string").select(peak_entropy(F.col("x"), characters)))
-    expected = [max(entropy(text[i : i + width]) for i in range(len(text) - width + 1)) for text in candidates]
+    found = tuples(column(spark, candidates, "x string").coalesce(1).select(peak_entropy(F.col("x"), characters)))
+    expected = [max(entropy(text[i : i + width]) for i in range(len(text[width:]) + 1)) for text in candidates]
     assert [peak for (peak,) in found] == pytest.approx(expected, abs=1e-9)
 
 
@@ -79,6 +85,28 @@ def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     assert all(row.spans for row in scan_secrets(documents(spark, harmless[1:3]), allow_list=()).collect())
 
 
+@pytest.mark.parametrize(
+    "alphabet, length",
+    [(ascii_letters + digits, 20), (ascii_letters + digits + "+/", 22), (ascii_letters, 40), (ascii_lowercase, 40)],
+    ids=["short", "128 bits", "letters", "small letters"],
+)
+def test_short_keys_and_keys_without_digits_are_found(spark, alphabet, length):
+    texts = [f"use {''.join(random.Random(seed).choices(alphabet, k=length))} here" for seed in range(300)]
+    assert scan_secrets(documents(spark, texts)).where(F.size("spans") > 0).count() >= 0.9 * len(texts)
+
+
+def test_long_names_and_words_raise_few_alarms(spark):
+    names = {name for module in (F, os, socket, ssl, DataFrame, TestCase) for name in dir(module) if len(name) >= 20}
+    names |= {"Geschwindigkeitsbegrenzung", "uncharacteristically", "AbstractSingletonProxyFactoryBean"}
+    assert scan_secrets(documents(spark, list(names))).where(F.size("spans") > 0).count() <= 0.02 * len(names)
+
+
+def test_a_very_long_candidate_is_scanned_to_its_end(spark):
+    blob = "Zy9" * 70_000
+    rows = by_id(scan_secrets(documents(spark, [blob, blob + KEY])))
+    assert [list(map(tuple, rows[i].spans)) for i in (0, 1)] == [[], [("entropy_base64", 0, len(blob + KEY))]]
+
+
 def test_masking_merges_spans_and_leaves_all_else(spark):
     texts = [f'😀 token = "{HEX}" and {KEY}', HEX, f"secret={HEX}.tail!", *ODD_TEXTS]
     docs = with_clashing_columns(documents(spark, [*texts, (None, HEX), (0, texts[0])]))
