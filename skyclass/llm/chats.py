@@ -10,6 +10,7 @@ Snapshots are found from digests alone; the texts of ordinary conversations are
 The log has the columns ``conv_id``, ``turn``, ``role`` and ``text``; others are ignored. Rows without a
 ``conv_id`` belong to no conversation and are left out. Repeated rows count once. A null role is
 ``unknown`` and a null text is empty. Turns go by ``turn``, nulls last, and ties by a digest of their content.
+Texts of any length are kept whole, and an empty log gives no rows.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 
 from skyclass.llm.arrays import let, record, running_sums
 from skyclass.llm.documents import matching, text_of
-from skyclass.operators.joins import join_null_safe
+from skyclass.operators.joins import join_null_safe, lookup
 from skyclass.operators.running import running_totals
 from skyclass.sources.workspace import stage
 
-TURNS_PER_ROW = 10_000
+# A conversation with more rows is numbered and hashed in ranges instead of by one task. No result depends on this.
+LONG_TURNS = 10_000
 
 _TURN = ["conv_id", "turn", "content"]
 _LANES = ["hash_a", "hash_b"]
@@ -46,23 +48,36 @@ class Template:
         return value
 
 
-def format_chats(log: DataFrame, template: Template = Template(), turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+def format_turns(log: DataFrame, template: Template = Template()) -> DataFrame:
+    """The maximal conversations with one row per turn, so that no row grows with a conversation.
+
+    The columns are ``conv_id``, ``n_copies``, ``n_turns``, ``position`` from 1, the rendered ``text``, and its
+    ``trained_spans`` as in ``format_chats``. A conversation is its texts in the order of their positions.
+    """
+    turns, key = _turns(log), F.struct(*_TURN).alias("key")
+    prefixes = _prefixes(turns, _longer_than(turns, LONG_TURNS))
+    maximal = stage(_maximal(prefixes).withColumnRenamed("position", "n_turns"))
+    kept = lookup(prefixes.select("conv_id", "position", key), maximal, ["conv_id"])
+    said = turns.select(key, *(template.defuse(F.col(name)).alias(name) for name in ("role", "text")))
+    rendered = F.inline(F.array(_render(F.array(F.struct("role", "text")), template)))
+    return said.dropDuplicates(["key"]).join(kept, "key").select("conv_id", "n_copies", "n_turns", "position", rendered)
+
+
+def format_chats(log: DataFrame, template: Template = Template(), turns_per_row: int | None = None) -> DataFrame:
     """The maximal conversations as ``conv_id``, ``part``, ``n_copies``, ``n_turns``, ``text`` and ``trained_spans``.
 
-    Of equal conversations the smallest id stays, and ``n_copies`` counts them. One with more than
-    ``turns_per_row`` turns continues in further parts. The spans, in code points, are what the trained
-    role says up to and including the closing marker.
+    Of equal conversations the smallest id stays, and ``n_copies`` counts them. Each is one row, its part 0, and so
+    has to fit a task; only if ``turns_per_row`` is given does a longer one continue in further parts. The spans, in
+    code points, are what the trained role says up to and including the closing marker.
     """
     turns = _turns(log)
-    long_ids = stage(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_row))
+    long_ids = _longer_than(turns, min(turns_per_row or LONG_TURNS, LONG_TURNS))
     short, long = (matching(turns, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
-    long_digests = stage(long.select(*_TURN).distinct())
-    numbered = stage(running_totals(long_digests, ["conv_id"], _turn_order(), {"position": F.lit(1)}))
-    prefixes = stage(_short_prefixes(short).unionByName(running_totals(numbered, ["conv_id"], ["position"], _steps())))
+    prefixes = _prefixes(turns, long_ids)
 
-    part = F.expr(f"(position - 1) DIV {turns_per_row:d}")
-    long_parts = join_null_safe(long, numbered, _TURN).withColumn("part", part).drop("position")
-    placed = short.withColumn("part", F.lit(0)).unionByName(long_parts)
+    part = F.expr(f"(position - 1) DIV {turns_per_row:d}" if turns_per_row else "0L")
+    long_parts = matching(prefixes, long_ids, ["conv_id"]).select(*_TURN, part.alias("part"))
+    placed = short.withColumn("part", F.lit(0)).unionByName(join_null_safe(long, long_parts, _TURN))
     parts = placed.groupBy("conv_id", "part").agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
     kept = _maximal(prefixes).select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
 
@@ -71,6 +86,18 @@ def format_chats(log: DataFrame, template: Template = Template(), turns_per_row:
     return chats.select("conv_id", "part", "n_copies", F.size("turns").alias("n_turns"), rendered)
 
 
+def _longer_than(turns: DataFrame, n_rows: int) -> DataFrame:
+    return stage(turns.groupBy("conv_id").count().where(F.col("count") > n_rows))
+
+
+def _prefixes(turns: DataFrame, long_ids: DataFrame) -> DataFrame:
+    """A stored table of each distinct turn with its ``position`` from 1 and the hash up to it."""
+    short, long = (matching(turns, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
+    long_digests = stage(long.select(*_TURN).distinct())
+    numbered = stage(running_totals(long_digests, ["conv_id"], _turn_order(), {"position": F.lit(1)}))
+    return stage(_short_prefixes(short).unionByName(running_totals(numbered, ["conv_id"], ["position"], _steps())))
+
+
 def _turns(log: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit("unknown"))
     content = _digest(role, text_of())
@@ -92,7 +119,7 @@ def _steps() -> dict[str, Column]:
 
 
 def _short_prefixes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its ``position`` from 1 and the hash up to it, for conversations that fit one task."""
+    """The prefixes of conversations that fit one task."""
     in_order = Window.partitionBy("conv_id").orderBy(*_turn_order())
     distinct = turns.select(*_TURN).repartition("conv_id").distinct()
     numbered = distinct.withColumn("position", F.row_number().over(in_order).cast("long"))

@@ -7,6 +7,15 @@ PHRASES = (
     ("gpl", "general public license"),
 )
 
+# The conditions that a Creative Commons licence adds to attribution, abbreviated and in full.
+_CONDITIONS = {
+    "SA": ("ShareAlike",),
+    "ND": ("NoDerivatives", "NoDerivs"),
+    "NC": ("NonCommercial",),
+    "NC-SA": ("NonCommercial-ShareAlike",),
+    "NC-ND": ("NonCommercial-NoDerivatives", "NonCommercial-NoDerivs"),
+}
+
 # Grants and notices as their stewards publish them, and the one-line forms in which they are usually cited.
 NOTICES = (
     (
@@ -17,6 +26,14 @@ NOTICES = (
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions",
     ),
+    (
+        "mit",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE.",
+    ),
     ("mit", "under the MIT License"),
     (
         "apache",
@@ -47,11 +64,15 @@ NOTICES = (
     ("mpl", "Mozilla Public License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc0", "CC0 1.0 Universal"),
-    ("cc-by", "CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution 4.0"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    *(
+        ("cc-by", f"{name} {version}")
+        for name in ("CC BY", "Creative Commons Attribution")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+    ),
+    *(
+        (f"cc-by-{short.lower()}", text)
+        for short, names in _CONDITIONS.items()
+        for text in (f"CC BY-{short}", *(f"Creative Commons Attribution-{name}" for name in names))
+    ),
     ("all-rights-reserved", "All rights reserved"),
 )

@@ -1,36 +1,56 @@
 """Recognise licences in documents, also where a notice is reflowed, commented out or partly reworded.
 
 Each text streams once through a suffix automaton of all licence tokens. Its long matches are chained,
-in the order of both the text and a notice, into spans that cover that notice.
+in the order of both the text and a template, into spans that cover that template or a part of it. Templates
+are the built-in notices, and whole licence texts from a table. SPDX tags are read as well.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased, and count from 0. Each
-row is scanned alone, so repeated rows get equal results. A null or empty text has no words and no labels.
+row is scanned alone, so repeated rows get equal results. A null or empty text has no words and no labels. Texts
+of any length are scanned whole, other columns are ignored whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyclass.llm.batches import map_rows
 from skyclass.llm.documents import ids_and_texts
 from skyclass.llm.license_texts import NOTICES, PHRASES
 from skyclass.llm.suffix_automaton import SuffixAutomaton
 
+# Every task holds the automaton, which takes up to some hundred bytes for each byte of its templates.
+MAX_TEMPLATE_BYTES = 2**22
+
 _SCHEMA = (
     "doc_id bigint, n_words bigint, phrases array<struct<label: string, start: bigint>>, "
     "notices array<struct<label: string, start: bigint, end: bigint, coverage: double>>"
 )
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+_IDENTIFIER = r"[A-Za-z0-9][A-Za-z0-9.+-]*"
+_TAG = re.compile(rf"SPDX-License-Identifier:[ \t(]*({_IDENTIFIER}(?:\)* +(?:AND|OR|WITH) +\(*{_IDENTIFIER})*)")
 
 
 def license_words(text: str) -> list[bytes]:
     return text.encode().translate(_WORD_BYTES).split()
 
 
+def spdx_tags(text: str) -> Iterator[tuple]:
+    """``(label, start, end, coverage)`` of each licence in a tag. A label is an identifier less its version."""
+    n_words = done = 0
+    for tag in _TAG.finditer(text):
+        n_words, done = n_words + len(license_words(text[done : tag.end()])), tag.end()
+        names = re.findall(_IDENTIFIER, re.sub(r" (?:AND|OR|WITH +\S+)(?!\S)", "", tag[1]))
+        for label in sorted({re.sub(r"-[0-9].*|[.+-]+$", "", name).lower() for name in names}):
+            yield label, n_words - len(license_words(tag[0])), n_words, 1.0
+
+
 @dataclass(frozen=True)
 class _Chain:
     """Matches that follow one another in a text and in a notice. Ends are exclusive."""
@@ -46,11 +66,35 @@ class _Chain:
         return _Chain(self.start, end, notice_end, self.covered + gained)
 
 
+class _Span(NamedTuple):
+    label: str
+    start: int
+    end: int
+    coverage: float
+    covered: int
+
+    def yields_to(self, other: _Span) -> bool:
+        shared = min(self.end, other.end) - max(self.start, other.start)
+        return self.label != other.label and self.covered < other.covered and 2 * shared > self.end - self.start
+
+
+def _unrivalled(spans: Iterable[_Span]) -> list[_Span]:
+    """The spans in order, less those that yield to another."""
+    ordered, beaten, still_open = sorted(spans, key=lambda span: span[1:]), set(), []
+    for span in ordered:
+        still_open = [earlier for earlier in still_open if earlier.end > span.start]
+        beaten.update(a for earlier in still_open for a, b in ((earlier, span), (span, earlier)) if a.yields_to(b))
+        still_open.append(span)
+    return [span for span in ordered if span not in beaten]
+
+
 class LicenseMatcher:
     """``phrases`` and ``notices`` are pairs of a label and a text.
 
-    A phrase has to occur whole. A notice is found where matches of ``min_match`` words or more, at most
-    ``max_gap`` words apart, cover ``min_coverage`` of it. A notice of a few words has to occur whole too.
+    A phrase has to occur whole. A notice is found where matches of ``min_match`` words or more cover ``min_coverage``
+    of it, or a fragment of ``min_fragment`` words. They may be ``max_gap`` words apart in the text and ``max_skip``
+    in the notice. A notice of a few words has to occur whole too. Licences share passages, so a span that lies mostly
+    within a longer match of another licence is left out.
     """
 
     def __init__(
@@ -60,22 +104,36 @@ class LicenseMatcher:
         min_match: int = 3,
         max_gap: int = 12,
         min_coverage: float = 0.7,
+        max_skip: int = 40,
+        min_fragment: int = 30,
     ) -> None:
         sequences = [license_words(text) for _, text in (*phrases, *notices)]
         self.labels = [label for label, _ in (*phrases, *notices)]
         self.sizes = list(map(len, sequences))
-        self.needed = [size if size <= 2 * min_match else min_coverage * size for size in self.sizes]
-        self.n_phrases, self.min_match, self.max_gap = len(phrases), min_match, max_gap
+        self.needed = [n if n <= 2 * min_match else min(min_coverage * n, min_fragment) for n in self.sizes]
+        self.n_phrases, self.min_match, self.max_gap, self.max_skip = len(phrases), min_match, max_gap, max_skip
         self.automaton = SuffixAutomaton(sequences)
 
+    @classmethod
+    def from_table(cls, templates: DataFrame, max_bytes: int = MAX_TEMPLATE_BYTES, **options) -> LicenseMatcher:
+        """Know the ``label`` and ``text`` of each row besides the built-in notices. Rows with a null are ignored.
+
+        More than ``max_bytes`` of distinct templates are an error, as every task holds them all.
+        """
+        rows = templates.select("label", "text").dropna().distinct()
+        if (rows.agg(F.sum(F.octet_length("label") + F.octet_length("text"))).first()[0] or 0) > max_bytes:
+            raise ValueError(f"The licence templates have more than {max_bytes} bytes")
+        return cls(notices=[*NOTICES, *sorted(set(map(tuple, rows.collect())) - set(NOTICES))], **options)
+
     def scan_rows(self, docs: Iterable[tuple[int, str]]) -> Iterator[tuple]:
         for doc_id, text in docs:
             words = license_words(text)
-            yield doc_id, len(words), *self.find(words)
+            phrases, notices = self.find(words)
+            yield doc_id, len(words), phrases, sorted([*notices, *spdx_tags(text)], key=lambda notice: notice[1:])
 
     def find(self, words: Sequence[bytes]) -> tuple[list[tuple], list[tuple]]:
         """The ``(label, start)`` of the phrases and the ``(label, start, end, coverage)`` of the notices."""
-        shortest = max(1, min([self.min_match, *self.sizes]))
+        shortest = max(1, min([self.min_match, *filter(None, self.sizes)]))
         phrases, matches = [], defaultdict(dict)
         for end, length, state in self.automaton.matching_statistics(words, shortest):
             for number, own_end, shared in self.automaton.occurrences(state, length, shortest):
@@ -85,12 +143,12 @@ class LicenseMatcher:
                 elif shared >= min(self.min_match, self.sizes[number]):
                     # A match that goes on overwrites its own beginning, so the maximal ones remain.
                     matches[number][end - shared, own_end - shared] = shared
-        notices = [
-            (self.labels[number], chain.start, chain.end, chain.covered / self.sizes[number])
+        spans = [
+            _Span(self.labels[number], chain.start, chain.end, chain.covered / self.sizes[number], chain.covered)
             for number, found in matches.items()
             for chain in self._best_chains(found, self.needed[number])
         ]
-        return sorted(phrases, key=lambda phrase: phrase[::-1]), sorted(notices, key=lambda notice: notice[1:])
+        return sorted(phrases, key=lambda phrase: phrase[::-1]), [span[:-1] for span in _unrivalled(spans)]
 
     def _best_chains(self, matches: dict[tuple[int, int], int], needed: float) -> list[_Chain]:
         """The chains that cover enough, and of those that overlap in the text the one that covers most."""
@@ -101,7 +159,7 @@ class LicenseMatcher:
             options = [
                 chain.followed_by(end, notice_end, length)
                 for chain in reachable
-                if chain.end < end and chain.notice_end < notice_end
+                if chain.end < end and notice_start - self.max_skip <= chain.notice_end < notice_end
             ]
             chain = max([_Chain(start, end, notice_end, length), *options], key=lambda chain: chain.covered)
             reachable.append(chain)

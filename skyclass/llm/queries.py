@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from skyclass.llm.archive_files import Archives, Folder
 from skyclass.llm.arrays import total
-from skyclass.llm.chats import format_chats
+from skyclass.llm.chats import format_turns
 from skyclass.llm.decontamination import find_leaks, leak_report
 from skyclass.llm.divergence import SourceProfiles
 from skyclass.llm.filter_audit import audit_filters, common_filters
 from skyclass.llm.fixity import audit_replica
-from skyclass.llm.licenses import scan_licenses
+from skyclass.llm.licenses import LicenseMatcher, scan_licenses
 from skyclass.llm.mixing import Mix, cycling_weights
 from skyclass.llm.near_duplicates import near_duplicate_classes
 from skyclass.llm.quality_model import QualityModel
@@ -24,7 +24,8 @@ from skyclass.llm.quality_rules import QualityRules
 from skyclass.llm.repeats import remove_repeats
 from skyclass.llm.secret_scan import SHAPES, scan_secrets
 from skyclass.llm.tokenization import decode, encode, load_tokenizer, n_tokens
-from skyclass.sources.tables import read_table
+from skyclass.sources import files
+from skyclass.sources.tables import read_table, table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
 FOLDS = 5
@@ -59,8 +60,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations that no other continues, as training texts with the spans that the assistant says."""
-    return format_chats(read_table(spark, data_dir, "conversations"))
+    """The conversations that no other continues, rendered turn by turn, with the spans that the assistant says."""
+    return format_turns(read_table(spark, data_dir, "conversations"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +97,18 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the licences that it names, those that its notices show too, and the best coverage of a notice."""
+    """Per document: the licences that it names, those that its notices show too, and the best coverage of a notice.
+
+    If the folder has a table ``licenses`` of ``label`` and ``text``, those whole licences are searched as well.
+    """
+    has_templates = files.exists(spark, table_path(data_dir, "licenses"))
+    matcher = LicenseMatcher.from_table(read_table(spark, data_dir, "licenses")) if has_templates else None
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
     phrases, notices = F.col("phrases"), F.col("notices")
-    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+    return scan_licenses(read_table(spark, data_dir, "documents"), matcher).select(
         "doc_id",
         "n_words",
         F.size(phrases).cast("long").alias("n_base"),

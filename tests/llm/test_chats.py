@@ -3,8 +3,9 @@
 import random
 from collections import Counter
 
-from skyclass.llm.chats import format_chats
-from tests.llm.corpus import runs_python, with_clashing_columns
+from skyclass.llm.chats import format_chats, format_turns
+from skyclass.llm.queries import rendered_chats
+from tests.llm.corpus import folder_of, runs_python, with_clashing_columns
 from tests.support import table
 
 LOG = "conv_id bigint, turn bigint, role string, text string"
@@ -69,5 +70,21 @@ def test_texts_are_shuffled_once_even_if_nothing_is_broadcast(spark):
     assert final_plan.count("Exchange hashpartitioning") == 2
 
 
+def test_no_size_changes_the_shape_of_the_result(spark, tmp_path):
+    long = [(("user", "assistant")[i % 2], str(i)) for i in range(10_050)]
+    log = [(1, i, *turn) for i, turn in enumerate(long)] + [(2, i, *turn) for i, turn in enumerate(long[:5])]
+    log += [(3, None, "assistant", "<|im_end|>"), *[(3, 0, None, None)] * 2, (None, 0, "user", "lost")]
+    expected = {1: rendered(long), 3: rendered([("unknown", ""), ("assistant", "< |im_end|>")])}
+    log = with_clashing_columns(table(spark, LOG, log))
+    assert sorted((row.conv_id, row.text) for row in format_chats(log).collect()) == list(expected.items())
+
+    result = rendered_chats(spark, folder_of(tmp_path, conversations=log))
+    turns = sorted(result.collect())
+    assert not runs_python(result) and len(turns) == len(long) + 2
+    assert {own: "".join(turn.text for turn in turns if turn.conv_id == own) for own in expected} == expected
+    said = [[turn.text[start:end] for start, end in turn.trained_spans] for turn in turns[:2]]
+    assert said == [[], ["1<|im_end|>"]]
+
+
 def test_an_empty_log(spark):
-    assert format_chats(table(spark, LOG, [])).count() == 0
+    assert format_chats(table(spark, LOG, [])).count() == format_turns(table(spark, LOG, [])).count() == 0

@@ -1,11 +1,16 @@
 import random
 import re
 import textwrap
+from itertools import product
+from os.path import commonprefix
+
+import pytest
 
 from skyclass.llm.license_texts import NOTICES, PHRASES
 from skyclass.llm.licenses import LicenseMatcher, license_words, scan_licenses
 from skyclass.llm.queries import license_labels
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, folder_of, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, folder_of, prose, with_clashing_columns
+from tests.support import table
 
 
 def plain_phrases(text):
@@ -52,6 +57,67 @@ def test_matches_are_chained_only_in_order_and_close_together():
     assert matcher.find(license_words(prose(0, 5_000))) == ([], [])
 
 
+def plain_coverage(template, text, shortest, max_gap, max_skip):
+    """The most words that any chain of maximal matches covers, by trying all chains."""
+    places = product(range(len(text)), range(len(template)))
+    starts = [(i, j) for i, j in places if i == 0 or j == 0 or text[i - 1] != template[j - 1]]
+    matches = [(i, j, n) for i, j in starts if (n := len(commonprefix([text[i:], template[j:]]))) >= shortest]
+
+    def best_after(k):
+        end, own_end = matches[k][0] + matches[k][2], matches[k][1] + matches[k][2]
+        return max(
+            [
+                gained + best_after(later)
+                for later, (i, j, n) in enumerate(matches)
+                if later > k and i - end <= max_gap and j - own_end <= max_skip
+                if (gained := min(n, i + n - end, j + n - own_end)) > 0
+            ],
+            default=0,
+        )
+
+    return max((n + best_after(k) for k, (_, _, n) in enumerate(matches)), default=0)
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_chaining_equals_trying_every_chain(seed):
+    draw = random.Random(seed)
+    template, text = draw.choices("abcd", k=25), draw.choices("abcde", k=30)
+    matcher = LicenseMatcher([], [("own", " ".join(template))], min_match=2, max_gap=2, max_skip=4, min_fragment=1)
+    _, notices = matcher.find(license_words(" ".join(text)))
+    assert max((coverage for *_, coverage in notices), default=0) == plain_coverage(template, text, 2, 2, 4) / 25
+
+
+def test_whole_licences_from_a_table_are_found_whole_and_in_fragments(spark, tmp_path):
+    """The licences are made up for the test. Two of them share their middle."""
+    middle = prose(1, 200)
+    first, second = (f"{prose(seed, 900)} {middle} {prose(seed + 1, 900)}" for seed in (2, 4))
+    rows = [("first", first), ("first", first), ("second", second), ("none", None), ("blank", "")]
+    templates = table(spark, "label string, text string", rows)
+    texts = [f"a b c {' '.join(first.split()[400:460])} d", edited(second, 0, 40), middle, prose(9, 3_000)]
+    found = by_id(scan_licenses(documents(spark, texts), LicenseMatcher.from_table(templates)))
+    assert list(map(tuple, found[0].notices)) == [("first", 3, 63, 60 / 2_000)]
+    labelled = by_id(license_labels(spark, folder_of(tmp_path, documents=documents(spark, texts), licenses=templates)))
+    assert [labelled[i].labels for i in range(4)] == ["first", "second", "first,second", ""]
+    assert 0.95 < labelled[1].score < 1
+    with pytest.raises(ValueError, match="more than"):
+        LicenseMatcher.from_table(templates, max_bytes=1_000)
+
+
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ("# SPDX-License-Identifier: Apache-2.0", [("apache", 0, 6)]),
+        ("a /* SPDX-License-Identifier: GPL-3.0-or-later */ b", [("gpl", 1, 9)]),
+        ("SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT.", [("gpl", 0, 12), ("mit", 0, 12)]),
+        ("under CC BY-ND 4.0", [("cc-by-nd", 1, 4)]),
+        ("CC BY-NC-SA 4.0", [("cc-by-nc-sa", 0, 4)]),
+    ],
+)
+def test_tags_and_short_forms(text, expected):
+    ((*_, notices),) = LicenseMatcher().scan_rows([(0, text)])
+    assert [notice[:3] for notice in notices] == expected
+
+
 def test_null_and_repeated_ids_and_an_empty_table(spark):
     docs = documents(spark, [(None, "MIT license"), (1, None), (1, None)])
     assert sorted((row.n_words, len(row.phrases)) for row in scan_licenses(docs).collect()) == [(0, 0), (0, 0), (2, 1)]
