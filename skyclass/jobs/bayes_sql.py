@@ -7,6 +7,7 @@ from skyclass.jobs.weather_sql import (
     bayes_model,
     bayes_predictions,
     complete,
+    each,
     scaled,
     scores,
     survivors,
@@ -39,3 +40,23 @@ SELECT fold, coalesce(n_trained, 0) AS n_train, coalesce(n, 0) AS n_test,
 FROM folds LEFT JOIN scores USING (fold)
 LEFT JOIN (SELECT fold, count(*) AS n_trained FROM trained GROUP BY fold) USING (fold)
 """
+
+RANKING_SCORES = f"""
+WITH {PREPARED},{bayes_model(_TRAIN)},
+claims AS (
+    SELECT obs_id, class, is_member, odds / list_sum(list_sort(list(odds) OVER (PARTITION BY obs_id))) AS p
+    FROM (
+        SELECT obs_id, model.weather AS class, test.weather = class AS is_member,
+               exp(log_prior + {each("{}_s * weight_{}", separator=" + ")}) AS odds
+        FROM {_TEST} AS test, model
+    )
+),
+members AS (
+    SELECT class, avg((own.p > other.p)::INT + (own.p = other.p)::INT / 2) FILTER (NOT other.is_member) AS beaten,
+           avg(other.is_member::INT) FILTER (other.p >= own.p) AS share
+    FROM claims own JOIN claims other USING (class) WHERE own.is_member GROUP BY class, own.obs_id
+)
+SELECT weather, count(class) AS support, avg(beaten) AS roc_auc,
+       CASE WHEN roc_auc IS NOT NULL THEN avg(share) END AS average_precision
+FROM model LEFT JOIN members ON class = weather GROUP BY weather
+"""

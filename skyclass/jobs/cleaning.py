@@ -7,8 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.jobs.weather import CLASS, DATE, FEATURES, HISTORY, MEASUREMENTS, cleaned_history, history, mast_days
+from skyclass.jobs.weather import (
+    CLASS,
+    DATE,
+    FEATURES,
+    HISTORY,
+    LOCATION,
+    MEASUREMENTS,
+    cleaned_history,
+    history,
+    mast_days,
+)
 from skyclass.operators.cleaning import deduplicate, drop_missing, filter_range
+from skyclass.operators.imputation import fill_with_medians
 from skyclass.operators.outliers import fit_group_sigma_filter, fit_sigma_filters, fit_until_stable
 from skyclass.operators.profiling import class_survival
 from skyclass.plans.preparation import DistinctRows, clean
@@ -35,6 +46,19 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_missing(read_table(spark, data_dir, "mast_days"))
 
 
+@releases_stages
+def fill_missing_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the whole history with its gaps filled, instead of dropping the rows that have one.
+
+    A gap takes the median of its place and day, or else of its place and calendar month, or else of the whole
+    table. ``filled`` names the measurements that received a value.
+    """
+    rows = read_table(spark, data_dir, "observations")
+    levels = [F.col(LOCATION), F.col(DATE)], [F.col(LOCATION), F.month(DATE)], []
+    output = Output.open(spark, output_dir, "fill_missing_measurements")
+    return output.table("completed", fill_with_medians(rows, MEASUREMENTS, levels))
+
+
 def range_filter(
     spark: SparkSession, data_dir: str, column: str = "temp_max", low: float = -10.0, high: float = 35.0
 ) -> DataFrame:

@@ -78,3 +78,23 @@ exits AS (SELECT obs_id, CASE WHEN max(idle) < 3 THEN max(step) END AS step FROM
 SELECT obs_id, weather, (step // 3 + 1)::INT AS removed_in, ['temp_max', 'temp_min', 'wind'][step % 3 + 1] AS removed_by
 FROM complete JOIN exits USING (obs_id)
 """
+
+_MEDIAN = "quantile_disc(CASE WHEN isfinite({}) THEN {} END, 0.5) OVER"
+_MENDED = f"""coalesce(
+        CASE WHEN isfinite({{}}) THEN {{}} END,
+        CASE WHEN placed THEN {_MEDIAN} (PARTITION BY location_id, obs_date) END,
+        CASE WHEN placed THEN {_MEDIAN} (PARTITION BY location_id, month(obs_date)) END,
+        {_MEDIAN} ()
+    ) AS mended_{{}}"""
+_RECEIVED = "CASE WHEN isfinite({}) IS NOT TRUE AND mended_{} IS NOT NULL THEN '{}' END"
+
+FILLED_HISTORY = f"""
+SELECT obs_id, location_id, station_id, obs_date, {each("mended_{} AS {}", MEASUREMENTS)}, weather, filled
+FROM (
+    SELECT *, list_filter([{each(_RECEIVED, MEASUREMENTS)}], lambda name: name IS NOT NULL) AS filled
+    FROM (
+        SELECT *, {each(_MENDED, MEASUREMENTS)}
+        FROM (SELECT *, location_id IS NOT NULL AND obs_date IS NOT NULL AS placed FROM observations)
+    )
+)
+"""

@@ -20,11 +20,13 @@ from skyclass.jobs.weather import (
 from skyclass.layout import feature_columns
 from skyclass.operators import profiling, sketches
 from skyclass.operators.cleaning import deduplicate
+from skyclass.operators.correlation import correlations
 from skyclass.operators.drift import distribution_drift
 from skyclass.operators.joins import join_null_safe, lookup
 from skyclass.operators.trees import MAX_BINS
-from skyclass.plans.preparation import COMPLETE, DistinctRows
+from skyclass.plans.preparation import COMPLETE, DistinctRows, clean
 from skyclass.sources.tables import read_table
+from skyclass.sources.workspace import releases_stages
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +86,10 @@ def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     by, dated = [LOCATION, "month"], F.col("month").isNotNull()
     readings = monthly(read_table(spark, data_dir, "incoming_readings")).select(READINGS.key, *by, *MEASUREMENTS)
     return distribution_drift(history(spark, data_dir).where(dated), readings.where(dated).distinct(), MEASUREMENTS, by)
+
+
+@releases_stages
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find redundant features of the cleaned mast days: the linear and the rank correlation of every two."""
+    rows, layout = mast_days(spark, data_dir)
+    return correlations(clean(rows, layout).rows, layout.features, layout.key)

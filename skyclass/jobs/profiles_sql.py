@@ -1,6 +1,15 @@
 """The results of the profiling jobs in DuckDB SQL."""
 
-from skyclass.jobs.weather_sql import CLEANED, FEATURES, MAST_MEASUREMENTS, MEASUREMENTS, MONTH, each
+from skyclass.jobs.weather_sql import (
+    CLEANED,
+    FEATURES,
+    MAST_MEASUREMENTS,
+    MEASUREMENTS,
+    MONTH,
+    complete,
+    each,
+    survivors,
+)
 
 FIRST_ROWS = "FROM observations ORDER BY obs_id LIMIT 40"
 
@@ -62,3 +71,28 @@ SELECT location_id, month, measurement, sum(1 - is_new)::BIGINT AS n_history, su
        max(abs(of_history - of_new)) AS distance
 FROM shares GROUP BY ALL HAVING n_new > 0
 """
+
+_MAST_FEATURES = ("month", *MAST_MEASUREMENTS)
+
+FEATURE_CORRELATIONS = f"""
+WITH doubles AS (SELECT * REPLACE ({each("{}::DOUBLE AS {}", MAST_MEASUREMENTS)}) FROM mast_days),
+{complete("doubles", "mast_row_id", _MAST_FEATURES)},{survivors(features=_MAST_FEATURES)},
+features AS (SELECT unnest({list(_MAST_FEATURES)}) AS feature, unnest(range({len(_MAST_FEATURES)})) AS position),
+cells AS (
+    SELECT mast_row_id, unnest({list(_MAST_FEATURES)}) AS feature, unnest([{each("{}", _MAST_FEATURES)}]) AS x
+    FROM survivors
+),
+ranked AS (
+    SELECT mast_row_id, feature, x - min(x) OVER (PARTITION BY feature) AS shifted,
+           rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature, x) - 1) / 2 AS place
+    FROM cells
+),
+measured AS (
+    SELECT a.feature AS feature_a, b.feature AS feature_b,
+           corr(a.shifted, b.shifted) AS pearson, corr(a.place, b.place) AS spearman
+    FROM ranked a JOIN ranked b USING (mast_row_id) GROUP BY ALL HAVING max(a.shifted) > 0 AND max(b.shifted) > 0
+)
+SELECT feature_a, feature_b, (SELECT count(*) FROM survivors) AS n_rows, pearson, spearman
+FROM (SELECT a.feature AS feature_a, b.feature AS feature_b FROM features a JOIN features b ON a.position < b.position)
+LEFT JOIN measured USING (feature_a, feature_b)
+"""

@@ -82,13 +82,18 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = (), classes: DataFram
     return counted.groupBy(*by, "actual", "predicted").agg(F.sum("n").alias("n"))
 
 
+def class_claims(scored: DataFrame, actual: str, models: Sequence[str]) -> DataFrame:
+    """``model``, ``actual``, ``class`` and ``probability`` from columns that map classes to probabilities."""
+    stacked = scored.withColumnRenamed(actual, "actual").unpivot("actual", list(models), "model", "probabilities")
+    return stacked.selectExpr("model", "actual", "explode(probabilities) AS (class, probability)")
+
+
 def calibration(scored: DataFrame, actual: str, models: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:
     """Per ``model``, ``class`` and ``bin`` of its probability: how likely the class was said to be, and was.
 
     Each of ``models`` is a column that maps classes to probabilities. Bin 0 has the lowest probabilities.
     """
-    stacked = scored.withColumnRenamed(actual, "actual").unpivot("actual", list(models), "model", "probabilities")
-    claims = stacked.selectExpr("model", "actual", "explode(probabilities) AS (class, probability)")
+    claims = class_claims(scored, actual, models)
     return claims.groupBy("model", "class", F.expr(f"least(int(probability * {bins:d}), {bins - 1}) AS bin")).agg(
         F.count("*").alias("n"),
         F.avg("probability").alias("mean_probability"),

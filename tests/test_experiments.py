@@ -32,6 +32,7 @@ TRAINING_JOBS = {
     classifiers.compare_classifiers: 3,
     classifiers.classify_wide_table: 3,
     classifiers.probability_calibration: 0,
+    classifiers.class_roc_auc: 0,
     classifiers.full_scored_table: 0,
     uploads.classify_csv_inferred_schema: 0,
     classifiers.holdout_versus_new_readings: 0,

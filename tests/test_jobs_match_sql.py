@@ -37,6 +37,8 @@ BATCH_SQL = {
     profiles.column_statistics: profiles_sql.COLUMN_STATISTICS,
     profiles.class_profile_by_month: profiles_sql.MONTHLY_CLASS_PROFILE,
     profiles.cleaning_funnel: profiles_sql.CLEANING_FUNNEL,
+    profiles.feature_correlations: profiles_sql.FEATURE_CORRELATIONS,
+    cleaning.fill_missing_measurements: cleaning_sql.FILLED_HISTORY,
     cleaning.distinct_monthly_rows: cleaning_sql.DISTINCT_MONTHLY_ROWS,
     cleaning.drop_incomplete_rows: cleaning_sql.COMPLETE_MAST_DAYS,
     cleaning.range_filter: cleaning_sql.ROWS_IN_RANGE,
