@@ -5,6 +5,25 @@ from __future__ import annotations
 import numpy as np
 
 _ROWS_AT_ONCE = 256
+_FIRST_BAND = 32
+
+
+def aligns(a: np.ndarray, b: np.ndarray, needed: int) -> bool:
+    """Whether two sequences have a common subsequence of the ``needed`` length.
+
+    Equal ends are matched outright. The band for the rest starts narrow and doubles until it holds such an
+    alignment, so the cost follows how far the edits shift the sequences against each other.
+    """
+    for _ in ("front", "back"):
+        shorter = min(len(a), len(b))
+        equal = int(np.append(a[:shorter] != b[:shorter], True).argmax())
+        a, b, needed = a[equal:][::-1], b[equal:][::-1], needed - equal
+    shorter, skips = min(len(a), len(b)), _FIRST_BAND
+    while needed > 0 and common_subsequence(a, b, max(needed, shorter - skips)) < needed:
+        if shorter - skips <= needed:
+            return False
+        skips *= 2
+    return True
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray, at_least: int = 0) -> int:

@@ -1,8 +1,8 @@
 """Group documents that are copies or near copies of one another.
 
-Two texts are similar if the best alignment of their five-word shingles matches at least 0.8 of its
-columns. That is their Jaccard similarity as long as edits keep the order, and less when passages move.
-A class is a connected component of the similar pairs that share an Order MinHash bucket.
+Two texts are candidates if they share an Order MinHash bucket and half of all their five-word shingles. They are
+similar if the best alignment of their words then matches at least 0.8 of its columns. A replaced word takes two
+columns, and a passage that moves is no match. A class is a connected component of the similar pairs.
 
 No bucket is capped, and none is expanded into pairs:
 
@@ -13,7 +13,9 @@ No bucket is capped, and none is expanded into pairs:
 4. What remains is compared in tiles of bounded size, which emit only the links that connect something.
 
 Case and white space do not matter. All texts without words, null ones too, form one class. Rows that
-share an id are one document, the one with the greatest text. A row without an id has no class.
+share an id are one document, the one with the greatest text. A row without an id has no class. Texts of any
+length are compared whole, other columns are ignored or passed on whatever their names, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from skyclass.llm.batches import map_rows
 from skyclass.llm.components import connected_components
 from skyclass.llm.documents import ids_and_texts, matching, one_per_id
-from skyclass.llm.order_minhash import LINKS_SCHEMA, SHINGLES_SCHEMA, SKETCH_SCHEMA, OrderMinHash
+from skyclass.llm.order_minhash import LINKS_SCHEMA, SHINGLES_SCHEMA, SKETCH_SCHEMA, OrderMinHash, match_share
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
 
@@ -53,11 +55,11 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     summary = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size")
     texts = stage(sketches.groupBy("digest").agg(*summary, F.first("keys").alias("keys")))
     members = _shared_buckets(texts)
-    shingles = stage(map_rows(matching(docs, members, ["doc_id"]), method.shingle_rows, SHINGLES_SCHEMA))
+    candidates = stage(matching(docs, stage(members.select("doc_id").distinct()), ["doc_id"]))
 
-    followed = stage(_link(_leader_tiles(members), shingles, method))
-    contested = _contested(members, followed, shingles, method)
-    components = connected_components(followed.union(_link(_bucket_tiles(contested), shingles, method)))
+    followed = stage(_link(_leader_tiles(members), candidates, method))
+    contested = _contested(members, followed, candidates, method)
+    components = connected_components(followed.union(_link(_bucket_tiles(contested), candidates, method)))
 
     named = lookup(texts.select("digest", F.col("doc_id").alias("node")), components, ["node"], "left")
     classes = stage(named.select("digest", F.coalesce("component", "node").alias("class_id")))
@@ -98,7 +100,7 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return seats.select(tile, "doc_id", F.col("doc_id").alias("label"), "left", (~F.col("left")).alias("right"))
 
 
-def _contested(members: DataFrame, followed: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
+def _contested(members: DataFrame, followed: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The members that may still link to a differently labelled text of their bucket.
 
     A text's label is the leader that it was found similar to, or else its own id.
@@ -107,14 +109,14 @@ def _contested(members: DataFrame, followed: DataFrame, shingles: DataFrame, met
     labelled = lookup(members.drop("leader"), linked, ["doc_id"], "left")
     mixed = stage(_in_mixed_buckets(labelled.withColumn("label", F.coalesce("label", "doc_id"))))
 
-    occurrences = matching(shingles, mixed, ["doc_id"]).select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = occurrences.groupBy("shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")
-    )
-    private = stage(holders.where("doc_id = last").groupBy("doc_id").agg(F.sum("n").alias("private")))
-    # A partner is no shorter than the bucket's shortest text, nor than the threshold allows.
-    partner_size = F.greatest("shortest", method.threshold * F.col("size"))
-    can_match = F.col("size") - F.coalesce("private", F.lit(0)) >= method.match_share * (F.col("size") + partner_size)
+    disputed = matching(texts, stage(mixed.select("doc_id").distinct()), ["doc_id"])
+    shingles = map_rows(disputed, method.shingle_rows, SHINGLES_SCHEMA)
+    occurrences = shingles.select("doc_id", F.explode("shingles").alias("shingle"))
+    holders = occurrences.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    private = stage(holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("private")))
+    # A partner is no shorter than the bucket's shortest text, nor than the overlap allows.
+    both_sizes = F.col("size") + F.greatest("shortest", method.min_jaccard * F.col("size"))
+    can_match = F.col("size") - F.coalesce("private", F.lit(0)) >= match_share(method.min_jaccard) * both_sizes
     return stage(lookup(mixed, private, ["doc_id"], "left").where(can_match).select("key", "doc_id", "size", "label"))
 
 
@@ -129,17 +131,21 @@ def _bucket_tiles(members: DataFrame) -> DataFrame:
 
     The other members fill blocks 0 to ``rest`` - 1, and those with that label the blocks after them.
     Tile (i, j) has block i on the left and block j on the right, for i < ``rest`` and i <= j.
+    Of buckets that have the same members, one is enough.
     """
-    labels = members.groupBy("key", "label").agg(F.count("*").alias("n"), F.sum(_weight()).alias("weight"))
+    summary = F.count("*").alias("n"), F.sum(_weight()).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
+    labels = members.groupBy("key", "label").agg(*summary)
     commonest = F.max(F.struct("weight", "n", "label"))
     buckets = labels.groupBy("key").agg(
         commonest.label.alias("main_label"),
         _blocks(commonest.n, commonest.weight).alias("main"),
         _blocks(F.sum("n") - commonest.n, F.sum("weight") - commonest.weight).alias("rest"),
+        F.bit_xor("who").alias("who"),
     )
+    distinct = buckets.where("rest > 0").groupBy("who", "main_label", "main", "rest").agg(F.min("key").alias("key"))
     draw, main, rest, block = F.xxhash64("doc_id"), F.col("main"), F.col("rest"), F.col("block")
     is_main = F.col("label") == F.col("main_label")
-    placed = lookup(members, stage(buckets.where("rest > 0")), ["key"]).withColumns(
+    placed = lookup(members, stage(distinct.drop("who")), ["key"]).withColumns(
         {
             "block": F.when(is_main, rest + F.pmod(draw, main)).otherwise(F.pmod(draw, rest)),
             "others": F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1),
@@ -155,7 +161,7 @@ def _bucket_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _link(seats: DataFrame, shingles: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Fetch the shingles of the texts seated in each tile, and align them there."""
-    tiles = seats.join(shingles, "doc_id").groupBy("tile")
+def _link(seats: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Fetch the texts seated in each tile, and align them there. A leader may have very many seats."""
+    tiles = lookup(seats, texts, ["doc_id"]).groupBy("tile")
     return tiles.applyInArrow(lambda tile: method.link_tile(tile), LINKS_SCHEMA)

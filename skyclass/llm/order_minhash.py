@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from skyclass.llm.alignment import common_subsequence
-from skyclass.llm.batches import flat, hash_words, mix, occurrence_numbers, shingles
+from skyclass.llm.alignment import aligns
+from skyclass.llm.batches import hash_words, mix, occurrence_numbers, shingles
 
 SKETCH_SCHEMA = "doc_id bigint, digest binary, size bigint, keys array<bigint>"
 SHINGLES_SCHEMA = "doc_id bigint, shingles array<bigint>"
@@ -25,75 +25,95 @@ class OrderMinHash:
     """Order MinHash (Marçais, DeBlasio, Pandey and Kingsford, 2019) over shingles of lower-cased words.
 
     Each of the ``tables`` ranks a text's shingles by its own hash, takes the ``samples`` lowest, and
-    hashes them in the order in which the text has them. Texts of similarity s share such a key with a
-    probability of about s ** samples, so the defaults miss three in a million pairs at the threshold.
+    hashes them in the order in which the text has them. Texts whose shingles have the Jaccard similarity j share
+    such a key with a probability of about j ** samples. The defaults miss one pair in 120 at ``min_jaccard``, one in
+    6,000 at 0.6, and none to speak of at 0.8.
+
+    Candidates are similar if their best alignment, word by word, matches ``threshold`` of its columns.
     """
 
     threshold: float = 0.8
+    min_jaccard: float = 0.5
     shingle_words: int = 5
-    samples: int = 4
-    tables: int = 24
+    samples: int = 3
+    tables: int = 36
     seed: int = 1
 
-    @property
-    def match_share(self) -> float:
-        """Two texts are similar if their alignment matches this share of their combined shingles."""
-        return self.threshold / (1 + self.threshold) - 1e-12
+    def words(self, text: str) -> np.ndarray:
+        return hash_words(text.lower().encode().split())
 
-    def shingles(self, text: str) -> np.ndarray:
-        """A text that is shorter than one shingle has one of all its words, unless it has none."""
-        words = hash_words(text.lower().encode().split())
-        return shingles(words, max(1, min(self.shingle_words, len(words))))
+    def shingles(self, words: np.ndarray) -> np.ndarray:
+        """The occurrence-labelled shingles. A text that is shorter than one has one of all its words, if it has any."""
+        return _labelled(shingles(words, max(1, min(self.shingle_words, len(words)))))
 
     def sketch_rows(self, docs: Iterable[tuple[int, str]]) -> Iterator[tuple]:
-        salts = np.random.default_rng(self.seed).integers(2**64, size=(self.tables, 1), dtype=np.uint64) | np.uint64(1)
+        salts = np.random.default_rng(self.seed).integers(2**64, size=self.tables, dtype=np.uint64) | np.uint64(1)
         for doc_id, text in docs:
-            sequence = self.shingles(text)
+            words = self.words(text)
+            sequence = self.shingles(words)
             keys = self._keys(sequence, salts) if len(sequence) else sequence
-            yield doc_id, xxhash.xxh3_128_digest(sequence), len(sequence), keys.view(np.int64)
+            yield doc_id, xxhash.xxh3_128_digest(words), len(sequence), keys.view(np.int64)
 
     def shingle_rows(self, docs: Iterable[tuple[int, str]]) -> Iterator[tuple]:
-        return ((doc_id, self.shingles(text).view(np.int64)) for doc_id, text in docs)
+        return ((doc_id, self.shingles(self.words(text)).view(np.int64)) for doc_id, text in docs)
 
     def _keys(self, sequence: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        # Numbering the occurrences of a shingle makes its repeats distinct elements.
-        labelled = mix(sequence + occurrence_numbers(sequence))
-        count, step = min(self.samples, len(sequence)), max(1, _RANKS_AT_ONCE // len(sequence))
-        ranks = (labelled * salts[first : first + step] for first in range(0, len(salts), step))
-        lowest = np.concatenate([rank.argpartition(count - 1, axis=1)[:, :count].copy() for rank in ranks])
-        keys = salts[:, 0]
+        lowest = np.empty((len(salts), min(self.samples, len(sequence))), np.intp)
+        step = max(1, _RANKS_AT_ONCE // len(sequence))
+        for first in range(0, len(salts), step):
+            ranks = sequence.astype(np.uint32) * salts[first : first + step, None].astype(np.uint32)
+            for sample in lowest[first : first + step].T:
+                sample[:] = ranks.argmin(axis=1)
+                ranks[np.arange(len(ranks)), sample] = 2**32 - 1
+        keys = salts
         for sampled in sequence[np.sort(lowest, axis=1)].T:
-            keys = keys * salts[:, 0] + sampled
+            keys = keys * salts + sampled
         return mix(keys)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Enough links between the two sides of a tile to connect all that are similar.
 
         Rows with the same ``label`` are known to be connected. A pair is aligned only if it is not yet
-        connected and has enough shingles in common regardless of their order.
+        connected and has enough shingles and words in common regardless of their order.
         """
-        ids, labels = tile["doc_id"].to_pylist(), tile["label"].to_pylist()
-        sizes = tile["shingles"].combine_chunks().value_lengths().to_numpy()
-        distinct, codes = np.unique(flat(tile["shingles"]), return_inverse=True)
-        sequences = np.split(codes.astype(np.int32), sizes.cumsum()[:-1])
-        lefts, rights = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-        lefts, rights = sorted((lefts, rights), key=len)
-        _, groups = np.unique(labels, return_inverse=True)
+        ids, texts = tile["doc_id"].to_pylist(), list(map(self.words, tile["text"].to_pylist()))
+        lefts, rights = sorted((np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right")), key=len)
+        _, groups = np.unique(tile["label"].to_numpy(), return_inverse=True)
+        by_shingles = _overlapping(list(map(self.shingles, texts)), lefts, rights, self.min_jaccard)
+        by_words = _overlapping(list(map(_labelled, texts)), lefts, rights, self.threshold)
         links = []
-        if len(lefts):
-            right_codes = np.concatenate([sequences[right] for right in rights])
-            right_starts = sizes[rights].cumsum() - sizes[rights]
-        for left in lefts:
-            present = np.zeros(len(distinct), bool)
-            present[sequences[left]] = True
-            common = np.add.reduceat(present[right_codes], right_starts, dtype=np.int64)
-            for right in rights[np.minimum(common, sizes[left]) >= self.match_share * (sizes[left] + sizes[rights])]:
-                if groups[left] != groups[right] and self.similar(sequences[left], sequences[right]):
+        for left, *overlaps in zip(lefts, by_shingles, by_words):
+            for right in rights[np.logical_and(*overlaps) & (groups[rights] != groups[left])]:
+                if groups[left] != groups[right] and self.aligned(texts[left], texts[right]):
                     links.append((ids[right], ids[left]))
                     groups[groups == groups[right]] = groups[left]
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"doc_id": pairs[:, 0], "partner": pairs[:, 1]})
 
-    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
-        needed = math.ceil(self.match_share * (len(a) + len(b)))
-        return common_subsequence(a, b, needed) >= needed
+    def aligned(self, a: np.ndarray, b: np.ndarray) -> bool:
+        return aligns(a, b, math.ceil(match_share(self.threshold) * (len(a) + len(b))))
+
+
+def match_share(similarity: float) -> float:
+    """The share of two texts' combined elements that have to be matches, for matches over columns to reach this."""
+    return similarity / (1 + similarity) - 1e-12
+
+
+def _labelled(hashes: np.ndarray) -> np.ndarray:
+    """Numbering the occurrences of a value makes its repeats distinct elements."""
+    return mix(hashes + occurrence_numbers(hashes))
+
+
+def _overlapping(
+    sets: Sequence[np.ndarray], lefts: np.ndarray, rights: np.ndarray, jaccard: float
+) -> Iterator[np.ndarray]:
+    """For each left set in turn, which of the right ones are that similar to it."""
+    sizes = np.array([len(own) for own in sets])
+    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    coded = np.split(codes, sizes.cumsum()[:-1])
+    right_codes, right_starts = np.concatenate([coded[i] for i in rights]), sizes[rights].cumsum() - sizes[rights]
+    for left in lefts:
+        present = np.zeros(len(distinct), np.int32)
+        present[coded[left]] = 1
+        common = np.add.reduceat(present.take(right_codes), right_starts, dtype=np.int32)
+        yield common >= match_share(jaccard) * (sizes[left] + sizes[rights])

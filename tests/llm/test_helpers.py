@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyclass.llm.alignment import common_subsequence
+from skyclass.llm import alignment
+from skyclass.llm.alignment import aligns, common_subsequence
 from skyclass.llm.arrays import running_sums
 from skyclass.llm.components import connected_components
 from skyclass.llm.documents import one_per_id
@@ -24,15 +25,16 @@ SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
 
 def plain_subsequence(a, b):
-    row = np.zeros(len(b) + 1, int)
+    row, b = np.zeros(len(b) + 1, int), np.asarray(b)
     for x in a:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (np.asarray(b) == x)))
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == x)))
     return row[-1]
 
 
 @given(SEQUENCES, SEQUENCES)
 def test_common_subsequence(a, b):
-    assert common_subsequence(np.array(a), np.array(b)) == plain_subsequence(a, b)
+    assert common_subsequence(np.array(a), np.array(b)) == (length := plain_subsequence(a, b))
+    assert aligns(np.array(a), np.array(b), length) and not aligns(np.array(a), np.array(b), length + 1)
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -44,6 +46,20 @@ def test_the_band_loses_no_alignment_that_is_long_enough(seed):
         length = plain_subsequence(left, right)
         assert common_subsequence(left, right, length) == length
         assert common_subsequence(left, right, length + 1) <= length
+        assert aligns(left, right, length) and not aligns(left, right, length + 1)
+
+
+def test_the_band_widens_only_as_far_as_the_edits_need(monkeypatch):
+    widths, a = [], np.arange(100_000)
+
+    def watching(left, right, at_least):
+        widths.append(len(left) + len(right) - 2 * at_least)
+        return common_subsequence(left, right, at_least)
+
+    monkeypatch.setattr(alignment, "common_subsequence", watching)
+    assert aligns(a, np.delete(a, range(50_000, 60_000)), 88_000) and widths == []
+    assert aligns(a, np.where(a % 20, a, -1), 88_000) and max(widths) < 100
+    assert aligns(a, np.roll(a, 400), 88_000) and 100 < max(widths) < 2_000
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 3_000])

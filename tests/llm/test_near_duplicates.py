@@ -3,24 +3,22 @@ from itertools import combinations
 
 import numpy as np
 
-from skyclass.llm import near_duplicates
+from skyclass.llm import near_duplicates, queries
 from skyclass.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from skyclass.llm.order_minhash import OrderMinHash
-from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import documents, edited, folder_of, prose, with_clashing_columns
 from tests.llm.test_helpers import plain_subsequence
 from tests.support import tuples
 
 
 def plain_classes(texts):
-    """Align every two texts in full, and join those that match in 0.8 of their columns."""
-    codes = {}
+    """Of every two texts that share half of their shingles, join those whose words match in 0.8 of the columns."""
     split = [text.lower().split() for text in texts]
-    shingles = [[codes.setdefault(tuple(w[i : i + 5]), len(codes)) for i in range(max(1, len(w) - 4))] for w in split]
+    shingles = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in split]
     classes = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        both = len(shingles[a]) + len(shingles[b])
-        if classes[a] != classes[b] and 9 * (Counter(shingles[a]) & Counter(shingles[b])).total() >= 4 * both:
-            if 9 * plain_subsequence(shingles[a], shingles[b]) >= 4 * both:
+        if classes[a] != classes[b] and 2 * (shingles[a] & shingles[b]).total() >= (shingles[a] | shingles[b]).total():
+            if 9 * plain_subsequence(split[a], split[b]) >= 4 * (len(split[a]) + len(split[b])):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if known == high else known for known in classes]
     return dict(enumerate(classes))
@@ -30,12 +28,12 @@ def test_classes_equal_those_of_all_pairs(spark, table_size, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 1_000)
     base, boilerplate, chain = prose(0, 150), prose(1, 120), [prose(2, 200)]
     for step in range(8):
-        chain.append(edited(chain[-1], step, 3))
+        chain.append(edited(chain[-1], step, 9))
     texts = [
-        *(edited(base, seed, seed % 7) for seed in range(70)),
-        *(f"{boilerplate} {prose(100 + seed, 5 + seed)}" for seed in range(45)),
+        *(edited(base, seed, seed % 7 * 4) for seed in range(70)),
+        *(f"{boilerplate} {prose(100 + seed, 5 + 2 * seed)}" for seed in range(45)),
         *chain[::-1],
-        *(edited(prose(200 + seed // 2, 100), seed, seed % 2 * (1 + seed % 5)) for seed in range(40)),
+        *(edited(prose(200 + seed // 2, 100), seed, seed % 2 * (1 + seed % 5 * 4)) for seed in range(40)),
         *[base.upper(), base.replace(" ", "\n "), base, "a " * 300, "a " * 270, "a " * 100],
     ]
     expected = plain_classes(texts)
@@ -48,7 +46,18 @@ def test_order_matters():
     texts = [f"{first} {second}", f"{second} {first}", edited(f"{first} {second}", 0, 2)]
     original, swapped, changed = (keys for *_, keys in method.sketch_rows(enumerate(texts)))
     assert np.mean(original == swapped) < 0.4 < np.mean(original == changed)
-    assert not method.similar(method.shingles(texts[0]), method.shingles(texts[1]))
+    assert not method.aligned(method.words(texts[0]), method.words(texts[1]))
+
+
+def test_copies_with_one_word_in_twenty_edited_are_caught(spark, tmp_path):
+    originals = [prose(seed, 100 + 20 * seed) for seed in range(60)]
+    copies = [edited(text, seed, 5 + seed) for seed, text in enumerate(originals)]
+    found = queries.near_duplicates(spark, folder_of(tmp_path, documents=documents(spark, [*originals, *copies])))
+    assert sorted(tuples(found)) == [(i, i % 60, i >= 60) for i in range(120)]
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert near_duplicate_classes(documents(spark, [])).count() == 0
 
 
 def test_odd_rows(spark):
