@@ -139,7 +139,8 @@ def test_retrained_forests_depend_on_the_readings_but_not_on_their_batches(spark
     assert (found[3000].predicted, found[3000].probability) == (None, None)
     assert {found[row[0]].forest_date for row in spring + late} == {date(2024, 1, 1)}
     assert "dust" not in {found[row[0]].predicted for row in spring + late}
-    assert {found[row[0]].forest_date for row in autumn + stray} == {date(2024, 7, 1)}
+    assert {found[row[0]].forest_date for row in autumn} == {date(2024, 7, 1)}
+    assert (found[4000].forest_date, found[4000].predicted) == (date(2099, 1, 1), "dust")
     assert accuracy([("dust", found[row[0]].predicted) for row in autumn]) > 0.8
     assert len(list((tmp_path / "batches" / "history").glob("0*"))) == 1
 
