@@ -12,15 +12,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from skyclass.llm.batches import chunks, count_up, lists_by, mix, run_sizes, run_starts, tuples
+from skyclass.llm.packed_shuffle import PACKED_SCHEMA, Buckets, filled
 from skyclass.llm.suffix_sort import deep_shallow_sort
 
 ANCHOR_BYTES = 20
-SHARED_SCHEMA = "doc_id bigint, numbers array<int>, hot_anchor bigint, weight bigint"
-PACKED_SCHEMA = "bucket int, numbers binary, texts binary"
+SHARED_SCHEMA = f"{PACKED_SCHEMA}, hot_anchor bigint, weight bigint"
+ENTRY = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("number", "i4"), ("weight", "i4")])
+RANGE = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4")])
 RANGES_SCHEMA = "doc_id bigint, starts array<int>, ends array<int>"
 
 _WINDOWS_AT_ONCE = 2**18
@@ -28,7 +29,6 @@ _ANCHORS_AT_ONCE = 2**19
 _FRAGMENTS_AT_ONCE = 2**17
 _SORTED_AT_ONCE = 2**13
 _HIGH = np.uint64(32)
-_ENTRY = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("number", "i4"), ("weight", "i4")])
 _MULTIPLIERS = {0: 0x9E3779B97F4A7C15, 6: 0xC2B2AE3D27D4EB4F, 12: 0xD6E8FEB86659FD93}
 
 
@@ -37,7 +37,7 @@ class Fragmenter:
     """An anchor is kept as a bucket, in its high half, and a tag. One that occurs ``hot_weight`` times is hot."""
 
     width: int
-    buckets: int
+    buckets: Buckets
     hot_weight: int
 
     @property
@@ -74,9 +74,10 @@ class Fragmenter:
             lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
         return lowest
 
-    def _bucketed(self, hashes: np.ndarray) -> np.ndarray:
-        hashes = mix(hashes.astype(np.uint64))
-        return (hashes >> _HIGH) % np.uint64(self.buckets) << _HIGH | hashes & np.uint64(2**32 - 1)
+    def _to_documents(self, doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        """Ranges, merged and packed for the buckets of their documents."""
+        merged = merge_ranges(doc_ids, starts, ends)
+        return pa.table(self.buckets.pack(_records(RANGE, self.buckets.anchors(merged[0]) >> _HIGH << _HIGH, *merged)))
 
     def list_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchors of ``(doc_id, data)`` by bucket, each with its document and its number in it.
@@ -88,7 +89,7 @@ class Fragmenter:
         for chunk in chunks(cuts, lambda cut: len(cut[1]), _ANCHORS_AT_ONCE):
             sizes = np.array([len(hashes) for _, hashes in chunk])
             doc_ids, numbers = np.repeat([doc_id for doc_id, _ in chunk], sizes), count_up(sizes).astype(np.int32)
-            anchors = self._bucketed(np.concatenate([hashes for _, hashes in chunk]))
+            anchors = self.buckets.anchors(np.concatenate([hashes for _, hashes in chunk]))
             weights = np.ones(len(anchors), np.int32)
             order = np.argsort(anchors)
             firsts = run_starts(anchors[order])
@@ -96,40 +97,40 @@ class Fragmenter:
             weights[order[np.repeat(shared, counts)]] = 0
             weights[order[firsts[shared]]] = counts[shared]
             known = weights == 0
-            anchors[known] = self._bucketed(mix(doc_ids[known].view(np.uint64)) + numbers[known].astype(np.uint64))
-            yield _pack(np.rec.fromarrays([anchors, doc_ids, numbers, weights], _ENTRY).view(_ENTRY, np.ndarray))
+            places = mix(doc_ids[known].view(np.uint64)) + numbers[known].astype(np.uint64)
+            anchors[known] = self.buckets.anchors(places)
+            yield self.buckets.pack(_records(ENTRY, anchors, doc_ids, numbers, weights))
 
-    def find_shared(self, bucket: pa.Table) -> pa.Table:
-        """Per document the numbers of its anchors that another one has too, and a row for each hot anchor."""
-        entries = _unpack(bucket, _ENTRY)
+    def find_shared(self, entries: np.ndarray) -> pa.Table:
+        """The numbers of each document's anchors that another has too, as packed ranges, and a row per hot anchor."""
         order = np.argsort(entries["anchor"])
-        anchors, doc_ids, numbers, weights = (entries[name][order] for name in _ENTRY.names)
+        anchors, doc_ids, numbers, weights = (entries[name][order] for name in ENTRY.names)
         firsts = run_starts(anchors)
         shared = _spans_documents(doc_ids, firsts) | np.logical_or.reduceat(weights != 1, firsts)
         chosen = np.repeat(shared, run_sizes(firsts, len(anchors)))
         totals = np.add.reduceat(weights, firsts, dtype=np.int64)
         hot = totals >= self.hot_weight
-        marks = lists_by("doc_id", doc_ids[chosen], numbers=numbers[chosen])
+        marks = self._to_documents(doc_ids[chosen], numbers[chosen], numbers[chosen] + 1)
         hottest = pa.table({"hot_anchor": anchors[firsts[hot]].astype(np.int64), "weight": totals[hot]})
         return pa.concat_tables([marks, hottest], promote_options="default")
 
     def pack_shared(self, hot: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The fragments that ``(doc_id, data, numbers)`` names, compressed by bucket."""
+        """The fragments that ``(doc_id, data, starts, ends)`` names by ranges of numbers, compressed by bucket."""
         marked = (self._fragments(*row) for row in tuples(batches) if row[2])
         for chunk in chunks(marked, len, _FRAGMENTS_AT_ONCE):
             fragments = np.concatenate(chunk)
             is_hot = np.isin(fragments["anchor"], hot)
-            yield _pack(np.concatenate([fragments[~is_hot], *self._scatter(fragments[is_hot])]))
+            yield self.buckets.pack(np.concatenate([fragments[~is_hot], *self._scatter(fragments[is_hot])]))
 
-    def _fragments(self, doc_id: int, data: bytes, numbers: list[int]) -> np.ndarray:
-        starts, hashes = self.cut(data)
-        fragments, numbers = np.zeros(len(numbers), self.record), np.sort(numbers)
+    def _fragments(self, doc_id: int, data: bytes, firsts: list[int], ends: list[int]) -> np.ndarray:
+        (starts, hashes), sizes = self.cut(data), np.subtract(ends, firsts)
+        fragments, numbers = np.zeros(sizes.sum(), self.record), np.repeat(firsts, sizes) + count_up(sizes)
         room = fragments["bytes"].shape[1]
-        fragments["anchor"] = self._bucketed(hashes[numbers])
+        fragments["anchor"] = self.buckets.anchors(hashes[numbers])
         fragments["doc_id"], fragments["start"] = doc_id, starts[numbers]
         fragments["length"] = run_sizes(starts, len(data) - self.width + 1)[numbers] + self.width - 1
         following = np.ndarray((len(data), room), np.uint8, data + bytes(room), strides=(1, 1))[fragments["start"]]
-        fragments["bytes"] = following * _filled(fragments)
+        fragments["bytes"] = following * filled(fragments)
         return fragments
 
     def _scatter(self, fragments: np.ndarray) -> Iterator[np.ndarray]:
@@ -143,8 +144,8 @@ class Fragmenter:
             windows = self._windows(part[~later])
             later_windows = _later_copies(windows, self.width)
             settled, windows = np.concatenate([part[later], windows[later_windows]]), windows[~later_windows]
-            windows["anchor"] = self._bucketed(windows["bytes"][:, : self.width] @ salts)
-            settled["anchor"], settled["settled"] = self._bucketed(settled["doc_id"]), True
+            windows["anchor"] = self.buckets.anchors(windows["bytes"][:, : self.width] @ salts)
+            settled["anchor"], settled["settled"] = self.buckets.anchors(settled["doc_id"]), True
             yield from (windows, settled)
 
     def _windows(self, fragments: np.ndarray) -> np.ndarray:
@@ -157,12 +158,11 @@ class Fragmenter:
         windows["bytes"][:, : self.width] = sliding_window_view(fragments["bytes"], self.width, axis=1)[owners, offsets]
         return windows
 
-    def find_repeats(self, bucket: pa.Table) -> pa.Table:
-        """Per document the byte ranges that a bucket's suffix array shows to occur in an earlier one.
+    def find_repeats(self, fragments: np.ndarray) -> pa.Table:
+        """The packed byte ranges that a bucket's suffix array shows to occur in an earlier document.
 
         Fragments that repeat as a whole are settled first, so only the distinct ones are sorted suffix by suffix.
         """
-        fragments = _unpack(bucket, self.record)
         place = ["doc_id", "start", "length"]
         repeats = [[fragments[name][fragments["settled"]] for name in place]]
         for part in _whole_anchors(fragments, np.flatnonzero(~fragments["settled"])):
@@ -174,8 +174,13 @@ class Fragmenter:
             for found, chosen in ((part, later), (windows, _later_copies(windows, self.width))):
                 repeats.append([found[name][chosen] for name in place])
         doc_ids, starts, lengths = map(np.concatenate, zip(*repeats))
-        doc_ids, starts, ends = merge_ranges(doc_ids, starts, starts + lengths)
-        return lists_by("doc_id", doc_ids, starts=starts, ends=ends)
+        return self._to_documents(doc_ids, starts, starts + lengths)
+
+
+def ranges_by_document(ranges: np.ndarray) -> pa.Table:
+    """One row per document, whose merged ranges are no more than its bytes."""
+    doc_ids, starts, ends = merge_ranges(ranges["doc_id"], ranges["start"], ranges["end"])
+    return lists_by("doc_id", doc_ids, starts=starts, ends=ends)
 
 
 def merge_ranges(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -188,41 +193,8 @@ def merge_ranges(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> t
     return distinct[starts[opens] >> 32], starts[opens].astype(np.int32), reach[np.roll(opens, -1)].astype(np.int32)
 
 
-def _pack(records: np.ndarray) -> pa.RecordBatch:
-    """One compressed row per bucket. The numbers go byte plane by byte plane, and the texts without padding."""
-    compress, width = zstandard.ZstdCompressor(level=1).compress, _number_bytes(records.dtype)
-    buckets = (records["anchor"] >> _HIGH).astype(np.int32)
-    order = np.argsort(buckets, kind="stable")
-    firsts, numbers, texts = run_starts(buckets[order]), [], []
-    for places in np.split(order, firsts[1:]):
-        own = records[places]
-        numbers.append(compress(own.view(np.uint8).reshape(len(own), -1)[:, :width].T.tobytes()))
-        texts.append(compress(own["bytes"][_filled(own)]) if width < own.itemsize else b"")
-    return pa.record_batch({"bucket": buckets[order[firsts]], "numbers": numbers, "texts": texts})
-
-
-def _unpack(bucket: pa.Table, record: np.dtype) -> np.ndarray:
-    decompressor, width = zstandard.ZstdDecompressor(), _number_bytes(record)
-
-    def parts(name: str) -> list[np.ndarray]:
-        return [np.frombuffer(decompressor.decompress(packed.as_buffer()), np.uint8) for packed in bucket[name]]
-
-    planes = np.concatenate([part.reshape(width, -1) for part in parts("numbers")], axis=1)
-    records = np.zeros(planes.shape[1], record)
-    records.view(np.uint8).reshape(len(records), -1)[:, :width] = planes.T
-    if width < record.itemsize:
-        records["bytes"][_filled(records)] = np.concatenate(parts("texts"))
-    return records
-
-
-def _number_bytes(record: np.dtype) -> int:
-    return record.fields["bytes"][1] if "bytes" in record.names else record.itemsize
-
-
-def _filled(fragments: np.ndarray) -> np.ndarray:
-    """Which of the fragments' bytes are text. A settled fragment needs none."""
-    lengths = np.where(fragments["settled"], 0, fragments["length"])
-    return np.arange(fragments["bytes"].shape[1], dtype=np.int16) < lengths[:, None]
+def _records(record: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays(fields, record).view(record, np.ndarray)
 
 
 def _spans_documents(doc_ids: np.ndarray, firsts: np.ndarray) -> np.ndarray:

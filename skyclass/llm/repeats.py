@@ -6,7 +6,8 @@ The shuffles therefore carry about seven bytes per anchor, and text only where i
 
 Texts are UTF-8 bytes, and a null text is empty. Matches never cross documents, repeats within one document
 stay, and all strings are judged on the input. Rows that share an id are one document, the one with the
-greatest text. A row without an id is neither earlier nor later than any other, and stays whole.
+greatest text. A row without an id is neither earlier nor later than any other, and stays whole. Texts of any
+length are compared whole, other columns are ignored whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,16 @@ from pyspark.sql import functions as F
 
 from skyclass.llm.batches import map_rows
 from skyclass.llm.documents import ids_and_texts, one_per_id
-from skyclass.llm.fragments import ANCHOR_BYTES, PACKED_SCHEMA, RANGES_SCHEMA, SHARED_SCHEMA, Fragmenter, merge_ranges
+from skyclass.llm.fragments import (
+    ANCHOR_BYTES,
+    ENTRY,
+    RANGE,
+    RANGES_SCHEMA,
+    SHARED_SCHEMA,
+    Fragmenter,
+    ranges_by_document,
+)
+from skyclass.llm.packed_shuffle import PACKED_SCHEMA, Buckets
 from skyclass.sources.workspace import stage
 
 WIDTH = 50
@@ -43,33 +53,27 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, hot_weight: int = HOT_WE
     texts = ids_and_texts(one_per_id(docs)).select("doc_id", F.col("text").cast("binary").alias("data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     n_buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
-    fragmenter = Fragmenter(width, n_buckets, hot_weight)
+    buckets = Buckets.of(n_buckets)
+    fragmenter = Fragmenter(width, buckets, hot_weight)
+
+    def with_ranges(packed: DataFrame) -> DataFrame:
+        """Both joins are outer, so that they read the same shuffle of the texts."""
+        return texts.join(buckets.apply(packed, RANGE, ranges_by_document, RANGES_SCHEMA), "doc_id", "left")
 
     comparable = texts.where(f"doc_id IS NOT NULL AND length(data) >= {width}")
     anchors = comparable.mapInArrow(fragmenter.list_anchors, PACKED_SCHEMA)
-    shared = stage(anchors.groupBy("bucket").applyInArrow(lambda bucket: fragmenter.find_shared(bucket), SHARED_SCHEMA))
+    shared = stage(buckets.apply(anchors, ENTRY, fragmenter.find_shared, SHARED_SCHEMA))
     hottest = shared.where("hot_anchor IS NOT NULL").orderBy(F.desc("weight"), "hot_anchor").limit(HOT_ANCHORS)
     hot = hottest.toArrow()["hot_anchor"].to_numpy().astype(np.uint64)
 
-    # Both joins are outer, so that they read the same shuffle of the texts.
-    marked = texts.join(_gather(shared.where("doc_id IS NOT NULL"), "numbers"), "doc_id", "left")
-    packed = marked.mapInArrow(partial(fragmenter.pack_shared, hot), PACKED_SCHEMA)
-    ranges = packed.groupBy("bucket").applyInArrow(lambda bucket: fragmenter.find_repeats(bucket), RANGES_SCHEMA)
-    return map_rows(texts.join(_gather(ranges, "starts", "ends"), "doc_id", "left"), _cut_out, _RESULT_SCHEMA)
-
-
-def _gather(lists: DataFrame, *names: str) -> DataFrame:
-    """Each document's lists joined into one, which is no longer than the document itself."""
-    parts = lists.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("parts"))
-    return parts.select("doc_id", *(F.flatten(F.col("parts")[name]).alias(name) for name in names))
+    marked = with_ranges(shared.where("hot_anchor IS NULL"))
+    fragments = marked.mapInArrow(partial(fragmenter.pack_shared, hot), PACKED_SCHEMA)
+    repeats = buckets.apply(fragments, fragmenter.record, fragmenter.find_repeats, PACKED_SCHEMA)
+    return map_rows(with_ranges(repeats), _cut_out, _RESULT_SCHEMA)
 
 
 def _cut_out(docs: Iterable[tuple]) -> Iterator[tuple]:
-    for doc_id, data, starts, ends in docs:
-        if not starts:
-            yield doc_id, len(data), [], data
-            continue
-        merged = merge_ranges(np.zeros(len(starts), int), np.array(starts), np.array(ends))
-        _, starts, ends = (values.tolist() for values in merged)
+    for doc_id, data, *ranges in docs:
+        starts, ends = (values or [] for values in ranges)
         kept = b"".join(data[first:end] for first, end in zip([0, *ends], [*starts, len(data)]))
         yield doc_id, len(data), list(zip(starts, ends)), kept

@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from skyclass.llm import packed_shuffle
+from skyclass.llm.fragments import RANGE
 from skyclass.llm.queries import repeated_spans
 from skyclass.llm.repeats import remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, edited, folder_of, prose, with_clashing_columns
@@ -45,6 +47,20 @@ def test_removal_is_exact_whichever_anchors_are_hot(spark, width, hot_weight):
     assert [(row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in rows] == plain_removal(texts, width)
 
 
+def test_removal_is_exact_through_coarse_buckets(spark, monkeypatch):
+    monkeypatch.setattr(packed_shuffle, "FAN_OUT", 4)
+    texts = corpus()
+    rows = sorted(remove_repeats(documents(spark, texts), hot_weight=20).collect())
+    assert [(row.n_bytes, list(map(tuple, row.spans)), row.kept) for row in rows] == plain_removal(texts)
+
+
+@pytest.mark.parametrize("n_buckets", [4_096, 4_097, 12_000_000, 10**9])
+def test_rows_stay_full_however_many_buckets_there_are(n_buckets):
+    buckets, records = packed_shuffle.Buckets.of(n_buckets), np.zeros(2**19, RANGE)
+    records["anchor"] = buckets.anchors(np.arange(len(records)))
+    assert len(buckets.pack(records)) <= len(records) / 128
+
+
 def test_report_with_odd_ids(spark, tmp_path):
     text = prose(0, 30)
     size = len(text.encode())
