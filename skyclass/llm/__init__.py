@@ -10,6 +10,9 @@
 ``mixing``           draw blocks of tokens from the sources in target proportions
 ``chats``            drop logged conversations that a longer one continues, and render the rest
 ``warc``, ``fixity`` store pages as web archives, and locate damage in a replica
+``divergence``       compare the sources of a language by their use of words
+``tokenization``     encode and decode byte-level BPE tokens, and follow edits
+``filter_audit``     show what filters remove in each order
 ``queries``          each of these as a job over a folder of tables
 
 Documents are rows with an integer ``doc_id`` and a ``text``; a null text counts as empty everywhere.

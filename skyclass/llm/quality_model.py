@@ -3,6 +3,7 @@
 Shards of the training sample descend side by side from the same weights, and after each pass their
 weights are averaged. A score depends on the whole text and on nothing else, so repeated rows score alike.
 A null or empty text is scored by its end-of-text marker. Without labelled documents every score is 0.5.
+Texts of any length are scored whole, other columns are ignored whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 Two fixed rules come first: too few words, and mostly repeated words. The learned list follows. Applying
 all of them is one Spark SQL projection, without a shuffle and without Python. Each row is judged alone,
 so repeated rows get equal verdicts; a null or empty text has no words and fails the first rule.
+Texts of any length are judged whole, other columns are ignored or passed on whatever their names, and an empty
+table gives no rows.
 """
 
 from __future__ import annotations
