@@ -42,17 +42,17 @@ class Retrieval:
     """The space has ``rank`` dimensions, at least 64. It is fitted on the ``fit_terms`` commonest terms, in one passage
     each of at most ``fit_passages`` documents and as many items.
 
-    An item is filed under its heaviest cores, ``cores_per_word`` times its words but at least ``min_cores``, and
-    under the heaviest of each of its passages. Two words are a core if their shares of all words multiply to at most
-    ``max_chance``. A passage of the same cell is a candidate from ``min_cosine`` on.
+    Two words are a core if their shares of all words multiply to at most ``max_chance``. An item is filed under all
+    its cores below ``slight_chance``, its ``min_cores`` heaviest, and the heaviest of each of its passages. A passage
+    of the same cell is a candidate from ``min_cosine`` on.
     """
 
     rank: int = 128
     fit_passages: int = 4_000
     fit_terms: int = 4_096
-    cores_per_word: float = 0.5
     min_cores: int = 16
     max_chance: float = 2e-6
+    slight_chance: float = 1e-9
     min_cosine: float = 0.4
     seed: int = 1
 
@@ -86,8 +86,10 @@ class LatentSpace:
 
     def cells(self, *columns: np.ndarray) -> np.ndarray:
         """A hash of the signs of each row's vector. A row has one word in each of the columns."""
-        positive = sum(self.vectors(words, _CELL_DIMENSIONS).astype(np.int16) for words in columns) > 0
-        return mix(np.packbits(positive).view(np.uint64) + np.uint64(len(columns))).view(np.int64)
+        total = self.vectors(columns[0], _CELL_DIMENSIONS).astype(np.int16)
+        for words in columns[1:]:
+            total += self.vectors(words, _CELL_DIMENSIONS)
+        return mix(np.packbits(total > 0).view(np.uint64) + np.uint64(len(columns))).view(np.int64)
 
     def cores(self, words: np.ndarray, run: int, retrieval: Retrieval) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places of an item's leads and their partners, and the starts of any ``run`` words that have no core."""
@@ -96,7 +98,7 @@ class LatentSpace:
         following = sliding_window_view(np.pad(words[1:], (0, CORE_DISTANCE)), CORE_DISTANCE)
         pairs = np.where(words[:, None] == following, 0, near[:, :1] + near[:, 1:]).ravel()
         pairs[pairs < -np.log(retrieval.max_chance)] = 0
-        count = max(retrieval.min_cores, int(retrieval.cores_per_word * len(words)))
+        count = max(retrieval.min_cores, np.count_nonzero(pairs >= -np.log(retrieval.slight_chance)))
         heaviest = np.argsort(-pairs, kind="stable")[:count]
 
         inside = (np.arange(run)[:, None] + np.arange(1, CORE_DISTANCE + 1) < run).ravel()
