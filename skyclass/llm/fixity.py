@@ -32,7 +32,8 @@ RANGE_BYTES = 2**16
 ARCHIVE_LEVEL, PIECE_LEVEL, RANGE_LEVEL, RECORD_LEVEL = range(3, 7)
 
 _NODES_SCHEMA = (
-    "level int, parent string, node string, digest binary, offset bigint, length bigint, page_id bigint, url string"
+    "level int, parent string, node string, digest binary, "
+    "offset bigint, length bigint, readable boolean, page_id bigint, url string"
 )
 
 
@@ -41,6 +42,7 @@ class MerkleTree:
     """Stored tables of nodes, one per level from the root down. A node names itself and its parent."""
 
     levels: tuple[DataFrame, ...]
+    piece_bytes: int
 
     @classmethod
     def build(cls, archives: Archives, piece_bytes: int = PIECE_BYTES) -> MerkleTree:
@@ -51,7 +53,7 @@ class MerkleTree:
         levels.insert(0, stage(_parents(levels[0]).withColumn("parent", group)))
         for _ in range(ARCHIVE_LEVEL):
             levels.insert(0, stage(_parents(levels[0])))
-        return cls(tuple(levels))
+        return cls(tuple(levels), piece_bytes)
 
     def root(self) -> str | None:
         """The digest of the whole collection; None if that is empty."""
@@ -71,14 +73,16 @@ def audit(expected: MerkleTree, found: MerkleTree) -> DataFrame:
     A record is ``corrupt`` if other bytes begin at its offset, ``moved`` if it lies intact elsewhere in
     its archive, and otherwise ``missing``. What only the replica has is ``extra``.
     """
+    if expected.piece_bytes != found.piece_bytes:
+        raise ValueError("Only trees over pieces of the same size can be compared")
     differing = _differences(expected.levels[0], found.levels[0])
     for level in range(1, RECORD_LEVEL + 1):
         parents = stage(differing.select(F.col("node").alias("parent")))
         if parents.isEmpty():
-            return _classify(expected.levels[-1].limit(0), found.levels[-1].limit(0))
+            return _classify(expected.levels[-1].limit(0), found.levels[-1].limit(0), found.piece_bytes)
         children = [matching(tree.levels[level], parents, ["parent"]) for tree in (expected, found)]
         differing = _differences(*children)
-    return _classify(*children)
+    return _classify(*children, found.piece_bytes)
 
 
 def _differences(expected: DataFrame, found: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def _differences(expected: DataFrame, found: DataFrame) -> DataFrame:
     return sides.groupBy("node", "digest").agg(F.bit_or("side").alias("sides")).where("sides < 3").select("node")
 
 
-def _classify(expected: DataFrame, found: DataFrame) -> DataFrame:
+def _classify(expected: DataFrame, found: DataFrame, piece_bytes: int) -> DataFrame:
     """Name what became of each leaf."""
     leaves = expected.withColumn("side", F.lit(1)).unionByName(found.withColumn("side", F.lit(2)))
 
@@ -96,8 +100,13 @@ def _classify(expected: DataFrame, found: DataFrame) -> DataFrame:
     changed = leaves.withColumn("intact", on_both_sides("offset", "digest")).where("NOT intact")
     lost = changed.withColumn("moved", on_both_sides("digest")).where("side = 1 OR NOT moved")
     replaced = lost.withColumn("replaced", on_both_sides("moved", "offset")).where("side = 1 OR NOT replaced")
+    # The remains of a record are cut where a piece ends, but what follows the cut is nothing extra.
+    first, last = f"offset DIV {piece_bytes:d} + 1", f"(offset + length - 1) DIV {piece_bytes:d}"
+    spanned = expected.where(f"{first} <= {last}").selectExpr("archive", f"explode(sequence({first}, {last})) AS piece")
+    cuts = spanned.selectExpr("archive", f"piece * {piece_bytes:d} AS offset", "2 AS side", "false AS readable")
+    reported = replaced.join(cuts, cuts.columns, "anti")
     status = "CASE WHEN side = 2 THEN 'extra' WHEN moved THEN 'moved' WHEN replaced THEN 'corrupt' ELSE 'missing' END"
-    return replaced.select("archive", "offset", "length", "page_id", "url", F.expr(status).alias("status"))
+    return reported.select("archive", "offset", "length", "page_id", "url", F.expr(status).alias("status"))
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def _parents(nodes: DataFrame) -> DataFrame:
 
 
 def _piece_nodes(archive: str, piece: int, stream: BinaryIO, records: list[Record]) -> Iterator[tuple]:
-    piece_name, ranges, no_leaf = f"{piece}:{archive}", [], [None] * 4
+    piece_name, ranges, no_leaf = f"{piece}:{archive}", [], [None] * 5
     for number, own in groupby(records, lambda record: record.offset // RANGE_BYTES):
         range_name, leaves = f"{number}:{piece_name}", []
         for record in own:
@@ -117,7 +126,7 @@ def _piece_nodes(archive: str, piece: int, stream: BinaryIO, records: list[Recor
             for part in read_range(stream, record.offset, record.end):
                 digest.update(part)
             leaves.append((record.offset, digest.digest()))
-            leaf = record.offset, record.end - record.offset, record.page_id, record.url
+            leaf = record.offset, record.end - record.offset, record.readable, record.page_id, record.url
             yield RECORD_LEVEL, range_name, f"{record.offset}:{archive}", digest.digest(), *leaf
         ranges.append((number, _combine(leaves)))
         yield RANGE_LEVEL, piece_name, range_name, ranges[-1][1], *no_leaf
