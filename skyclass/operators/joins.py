@@ -18,6 +18,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` for keys that cannot be hot, such as row ids. It spares counting them, and reads ``rows`` once."""
+    return join_null_safe(rows, F.broadcast(table) if is_small(table) else table, on, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of the stored ``table`` to ``rows``. Null keys match each other.
 
