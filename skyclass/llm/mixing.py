@@ -5,8 +5,13 @@ draws its source counts from a multinomial distribution. The k-th slot that a so
 a permutation of that source's blocks, a new one for each pass over it, and the blocks are joined by index.
 Only the slots and one row per document are planned; the texts move when the blocks are asked for.
 
+No task orders a whole source. Its documents are hashed into *runs* of about equal size, as many as it needs, and
+the runs follow one another. The texts are shuffled once, to their runs. The first few documents of a run go to the
+run before it as well, which needs them to complete its last block.
+
 Tokens are words. Everything follows from hashes of the seed, so reruns and retried tasks agree. A null
 source is a source of its own, a null or empty text has no tokens, and repeated rows are separate documents.
+A long text simply fills many blocks. Other columns are ignored whatever their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -19,12 +24,12 @@ from pyspark.sql import functions as F
 
 from skyclass.llm.arrays import let, record
 from skyclass.llm.documents import SPACE, WORD, text_of, words_of
-from skyclass.operators.joins import lookup
+from skyclass.operators.joins import join_null_safe, lookup
 from skyclass.operators.running import running_totals
 from skyclass.sources.workspace import stage
 
-# A source is packed in this many independent runs of documents, so that no task orders all of it.
-RUNS = 1_024
+# However long its documents are, a run has about this many or more, so that few of them are among its first.
+RUN_DOCUMENTS = 32
 PERMUTATION_ROUNDS = 48
 
 
@@ -36,6 +41,7 @@ class Recipe:
     max_epochs: float = 2.0
     block_tokens: int = 1_024
     shard_blocks: int = 4_096
+    run_tokens: int = 2**20
     seed: int = 1
 
 
@@ -62,20 +68,24 @@ class Mix:
         Each source then gives exactly its target, rounded to whole tokens.
         """
         sizes = stage(_sized(docs, recipe).drop("text"))
-        runs = stage(sizes.groupBy("source", "run").agg(F.sum("size").alias("run_size")))
-        totals = stage(runs.groupBy("source").agg(F.sum("run_size").alias("source_size")))
-        ranked = running_totals(totals, [], [F.col("source").asc_nulls_last()], {"rank": F.lit(1)})
+        load = F.least(F.col("size") + 1, F.lit(recipe.run_tokens // RUN_DOCUMENTS + 1))
+        n_runs = _div(F.sum(load), recipe.run_tokens) + 1
+        totals = stage(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), n_runs.alias("n_runs")))
+        counters = {"rank": F.lit(1), "runs_through": F.col("n_runs")}
+        ranked = running_totals(totals, [], [F.col("source").asc_nulls_last()], counters)
         weight = F.greatest(weigh(F.col("source"), F.col("rank") - 1).cast("double"), F.lit(0.0))
         sources = _with_quotas(_with_targets(stage(ranked.withColumn("weight", weight)), recipe), recipe)
 
-        earlier = Window.partitionBy("source").orderBy("run").rowsBetween(Window.unboundedPreceding, 0)
-        starts = runs.select("source", "run", (F.sum("run_size").over(earlier) - F.col("run_size")).alias("run_start"))
-        described = lookup(starts, sources.select("source", "rank", "source_size", "target"), ["source"])
-        return cls(recipe, sizes, stage(described), sources, stage(_slots(sources, recipe)))
+        by_run = _in_runs(sizes, sources).groupBy("rank", "run", "source_size", "target")
+        runs = stage(by_run.agg(F.sum("size").alias("run_size")))
+        ends = running_totals(runs, ["rank"], ["run"], {"run_end": F.col("run_size")})
+        placed = ends.withColumn("run_start", F.col("run_end") - F.col("run_size")).drop("run_size")
+        return cls(recipe, sizes, stage(placed), sources, stage(_slots(sources, recipe)))
 
     def usage(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``source`` and the tokens ``taken``."""
-        pieces = self._pieces(self.sizes).join(self.slots.select("rank", "block", "length"), ["rank", "block"], "left")
+        slots = self.slots.select("rank", "block", "length")
+        pieces = self._pieces(self._placed(_in_runs(self.sizes, self.sources))).join(slots, ["rank", "block"], "left")
         taken = F.greatest(F.least("tokens", F.col("length") - F.col("at")), F.lit(0))
         document = ["doc_id", "size", "source_size", "target", "source"]
         used = pieces.groupBy(*document, "run", "number").agg(F.sum(F.when(F.col("length") > 0, taken)).alias("taken"))
@@ -87,10 +97,28 @@ class Mix:
         The columns are ``shard``, ``position`` (the key by which to sort a shard), ``source``, ``epoch``,
         ``block``, ``n_tokens``, ``doc_ids`` and ``text``. Only a source's last block and last slot may be short.
         """
-        pieces = self._pieces(_sized(docs, self.recipe)).where("tokens > 0")
-        blocks = pieces.groupBy("rank", "block").agg(
-            F.sort_array(F.collect_list(F.struct("at", "tokens", "doc_id", "piece"))).alias("pieces")
-        )
+        width, run = self.recipe.block_tokens, F.col("run")
+        # A run makes the blocks that begin in it, from ``first`` to before ``end``.
+        first, end = (_div(F.col(border) + width - 1, width) for border in ("run_start", "run_end"))
+        numbers = F.explode(F.sequence(first, end - 1)).alias("block")
+        makers = self.runs.where(first < end).select("rank", numbers, run.alias("maker"))
+
+        placed = self._placed(_in_runs(self.sizes, self.sources)).withColumn("block", _div(F.col("start"), width))
+        heads = placed.where((F.col("size") > 0) & (F.col("block") < first)).join(makers, ["rank", "block"])
+        reach = heads.groupBy("source").agg(F.max("draw").alias("last_draw"), F.max(run - F.col("maker")).alias("hops"))
+        texts = _in_runs(_sized(docs, self.recipe), stage(join_null_safe(self.sources, reach, ["source"], "left")))
+        hops = F.sequence(F.lit(0), F.when(F.col("draw") <= F.col("last_draw"), F.col("hops")).otherwise(0))
+        sent = texts.withColumn("hop", F.explode(hops)).withColumn("run", run - F.col("hop"))
+
+        pieces = self._pieces(self._placed(sent, "hop")).where(F.col("block").between(first, end - 1))
+        gathered = F.sort_array(F.collect_list(F.struct("at", "tokens", "doc_id", "piece")))
+        blocks = pieces.where("tokens > 0").groupBy("run", "block").agg(gathered.alias("pieces"))
+
+        # Joined by the run alone, the blocks stay where they were cut, and pick their slots by index.
+        slots = self.slots.join(makers.withColumnRenamed("maker", "run"), ["rank", "block"]).repartition("run")
+        uses = slots.groupBy("run", "block").agg(F.collect_list(F.struct("*")).alias("uses"))
+        by_run = uses.groupBy("run").agg(F.map_from_entries(F.collect_list(F.struct("block", "uses"))).alias("uses"))
+        filled = blocks.join(by_run, "run").select("pieces", F.inline(F.col("uses")[F.col("block")]))
         length = F.col("length")
 
         def cut(piece: Column) -> Column:
@@ -98,24 +126,27 @@ class Mix:
             return F.when(piece.at + piece.tokens <= length, piece.piece).otherwise(head)
 
         used = F.filter("pieces", lambda piece: piece.at < length)
-        return self.slots.join(blocks, ["rank", "block"]).select(
+        return filled.select(
             *("shard", "position", "source", "epoch", "block"),
             length.alias("n_tokens"),
             used.doc_id.alias("doc_ids"),
             F.array_join(F.transform(used, cut), separator).alias("text"),
         )
 
-    def _pieces(self, sized: DataFrame) -> DataFrame:
+    def _placed(self, in_runs: DataFrame, *first_by: str) -> DataFrame:
+        """Add each document's ``number`` in its run, and the token of its source at which it will ``start``."""
+        order = Window.partitionBy("run").orderBy(*first_by, "draw", "doc_id", "size")
+        before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+        own = in_runs.drop(*(name for name in self.sources.columns if name != "source"))
+        ordered = own.withColumns({"start": before, "number": F.row_number().over(order)})
+        return ordered.join(self.runs, "run").withColumn("start", F.col("run_start") + F.col("start"))
+
+    def _pieces(self, placed: DataFrame) -> DataFrame:
         """Cut documents at the block borders: ``tokens`` of them lie ``at`` an offset of a ``block``.
 
         Rows with a ``text`` also get that part of it as ``piece``. An empty document is one piece of no tokens.
         """
         width, size, start = self.recipe.block_tokens, F.col("size"), F.col("start")
-        order = Window.partitionBy("source", "run").orderBy("draw", "doc_id", "size")
-        before = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)) - size
-        placed = lookup(sized, self.runs, ["source", "run"]).withColumns(
-            {"start": F.col("run_start") + before, "number": F.row_number().over(order)}
-        )
 
         def cut(tokens: Column | None) -> Column:
             def piece(block: Column) -> Column:
@@ -129,7 +160,7 @@ class Mix:
             last = start + F.greatest(size - 1, F.lit(0))
             return F.transform(F.sequence(_div(start, width), _div(last, width)), piece)
 
-        pieces = let(_tokens(F.col("text")), cut) if "text" in sized.columns else cut(None)
+        pieces = let(_tokens(F.col("text")), cut) if "text" in placed.columns else cut(None)
         return placed.select("*", F.inline(pieces)).drop("text")
 
 
@@ -158,8 +189,11 @@ def _tokens(text: Column) -> Column:
 def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id", text_of())
     size = F.size(words_of(text_of())).cast("long")
-    sized = docs.select("doc_id", "source", text_of().alias("text"), size.alias("size"), draw.alias("draw"))
-    return sized.withColumn("run", F.pmod("draw", F.lit(RUNS)))
+    return docs.select("doc_id", "source", text_of().alias("text"), size.alias("size"), draw.alias("draw"))
+
+
+def _in_runs(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    return lookup(sized, sources, ["source"]).withColumn("run", F.col("runs_through") - F.pmod("draw", "n_runs"))
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyclass.llm.mixing import Mix, Recipe, cycling_weights, permuted
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import tuples
+from skyclass.llm.queries import source_mix
+from skyclass.sources.workspace import stage
+from tests.llm.corpus import ODD_TEXTS, documents, folder_of, with_clashing_columns
+from tests.support import plan_of, tuples
 
-RECIPE = Recipe(block_tokens=16, shard_blocks=40)
+RECIPE = Recipe(block_tokens=16, shard_blocks=40, run_tokens=4)
 WEIGHTS = cycling_weights([3, 1, 2])
 
 
@@ -56,6 +58,31 @@ def test_every_source_gives_its_target_and_the_blocks_hold_what_is_counted(spark
     assert len({(block.source, block.epoch, block.block) for block in blocks}) == len(blocks)
 
 
+def test_runs_follow_the_size_of_their_source_and_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sources = ["huge"] * 2_000 + ["tiny"] * 20
+    docs = stage(documents(session, [f"w{i} " * 19 for i in range(len(sources))], sources))
+    mix = Mix.plan(docs, WEIGHTS, Recipe(block_tokens=16, run_tokens=1_000))
+    runs = mix.runs.groupBy("rank").agg(F.count("*"), F.max(F.col("run_end") - F.col("run_start")) < 1_500)
+    assert sorted(tuples(runs)) == [(1, 41, True), (2, 1, True)]
+    blocks = mix.blocks(docs)
+    assert sum(block.n_tokens for block in blocks.collect()) == pytest.approx(1.5 * 19 * len(sources), abs=1)
+    assert plan_of(blocks).split("== Initial Plan ==")[0].count("text:string") == 1
+
+
+def test_taken_words_equal_a_walk_over_the_slots(spark, tmp_path):
+    sources = ["a", "b", "b"] * 40
+    docs = documents(spark, [f"w{i} " * (i * 37 % 300) for i in range(len(sources))], sources)
+    mix, taken = Mix.plan(docs, WEIGHTS), Counter()
+    in_order = sorted(mix.sizes.collect(), key=lambda row: row.draw)
+    for slot in mix.slots.collect():
+        owners = [row.doc_id for row in in_order if row.source == slot.source for _ in range(row.size)]
+        taken.update(owners[1_024 * slot.block :][: slot.length])
+    usage = source_mix(spark, folder_of(tmp_path, documents=docs))
+    assert Counter(dict(tuples(usage.select("doc_id", "taken")))) == taken
+
+
 def test_odd_rows_and_reruns(spark):
     texts = [*ODD_TEXTS, "w " * 20_000, (None, "no id"), (3, "one")]
     docs = documents(spark, texts, ["s", None] * 5 + ["s"])
