@@ -112,11 +112,15 @@ class LatentSpace:
     def cosines(self, own: np.ndarray, found: np.ndarray) -> np.ndarray:
         """For rows of contexts: the highest cosine of an item's passage with the words in the same places."""
         through = sliding_window_view(np.repeat(np.float32([0, 1, 0]), PASSAGE_WORDS)[1:-1], CONTEXT_WORDS)
+        found, best = found * (own > 0), np.ones(len(own))
+        # Equal passages have the cosine 1, which spares their vectors.
+        differing = ((own != found) @ through.T).all(axis=1)
         a, b = (
             (through * self.idf[terms_of(words)][:, None]) @ self.vectors(words).astype(np.float32)
-            for words in (own, found * (own > 0))
+            for words in (own[differing], found[differing])
         )
-        return (np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b)).clip(min=1e-6)).max(axis=1)
+        best[differing] = (np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b)).clip(min=1e-6)).max(axis=1)
+        return best
 
 
 def fit_space(texts: DataFrame, items: DataFrame, hasher: WordHasher, retrieval: Retrieval) -> LatentSpace:
