@@ -34,10 +34,14 @@ _MULTIPLIERS = {0: 0x9E3779B97F4A7C15, 6: 0xC2B2AE3D27D4EB4F, 12: 0xD6E8FEB86659
 
 @dataclass(frozen=True)
 class Fragmenter:
-    """An anchor is kept as a bucket, in its high half, and a tag. One that occurs ``hot_weight`` times is hot."""
+    """An anchor is kept as a bucket, in its high half, and a tag. One that occurs ``hot_weight`` times is hot.
+
+    What is found in the buckets of the anchors returns to the documents through buckets of their own, the ``homes``.
+    """
 
     width: int
     buckets: Buckets
+    homes: Buckets
     hot_weight: int
 
     @property
@@ -77,7 +81,7 @@ class Fragmenter:
     def _to_documents(self, doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
         """Ranges, merged and packed for the buckets of their documents."""
         merged = merge_ranges(doc_ids, starts, ends)
-        return pa.table(self.buckets.pack(_records(RANGE, self.buckets.anchors(merged[0]) >> _HIGH << _HIGH, *merged)))
+        return pa.table(self.homes.pack(_records(RANGE, self.homes.anchors(merged[0]) >> _HIGH << _HIGH, *merged)))
 
     def list_anchors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The anchors of ``(doc_id, data)`` by bucket, each with its document and its number in it.

@@ -53,12 +53,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, hot_weight: int = HOT_WE
     texts = ids_and_texts(one_per_id(docs)).select("doc_id", F.col("text").cast("binary").alias("data"))
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     n_buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // BUCKET_BYTES)
-    buckets = Buckets.of(n_buckets)
-    fragmenter = Fragmenter(width, buckets, hot_weight)
+    buckets, homes = Buckets.of(n_buckets), Buckets.of(n_bytes // BUCKET_BYTES + 1)
+    fragmenter = Fragmenter(width, buckets, homes, hot_weight)
 
     def with_ranges(packed: DataFrame) -> DataFrame:
         """Both joins are outer, so that they read the same shuffle of the texts."""
-        return texts.join(buckets.apply(packed, RANGE, ranges_by_document, RANGES_SCHEMA), "doc_id", "left")
+        return texts.join(homes.apply(packed, RANGE, ranges_by_document, RANGES_SCHEMA), "doc_id", "left")
 
     comparable = texts.where(f"doc_id IS NOT NULL AND length(data) >= {width}")
     anchors = comparable.mapInArrow(fragmenter.list_anchors, PACKED_SCHEMA)
