@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyclass.operators.joins import join_null_safe
-from skyclass.sources.workspace import is_small
+from skyclass.operators.joins import attach
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -41,8 +40,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "semi") -> DataFrame:
     """A semi or anti join with a stored table, which is broadcast if it is small on disk. Nulls match."""
-    right = keys.select(*on)
-    return join_null_safe(rows, F.broadcast(right) if is_small(keys) else right, on, how)
+    return attach(rows, keys.select(*on), on, how)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, seed: int) -> DataFrame:

@@ -1,16 +1,18 @@
 """Group documents that are copies or near copies of one another.
 
-Two texts are candidates if they share an Order MinHash bucket and half of all their five-word shingles. They are
-similar if the best alignment of their words then matches at least 0.8 of its columns. A replaced word takes two
-columns, and a passage that moves is no match. A class is a connected component of the similar pairs.
+Two texts are similar if the five-word shingles that they share cover 0.8 of the words of each, and the best
+alignment of their words matches 0.8 of its columns. A replaced word takes two columns, and a passage that moves is
+no match. A class is a connected component of the similar pairs that Order MinHash brings together.
 
 No bucket is capped, and none is expanded into pairs:
 
 1. Equal texts collapse to their smallest id.
-2. Every text is aligned with one leader of its buckets. That settles most groups in linear time.
-3. In buckets that are still not connected, a text is set aside if it has too many shingles of its own
-   to be similar to any other. This bound is exact, and removes texts that only share boilerplate.
-4. What remains is compared in tiles of bounded size, which emit only the links that connect something.
+2. A text is set aside if too many of its words lie in no shingle that any other has. This bound is exact, and
+   removes the texts that only share boilerplate.
+3. Buckets with the same leader merge into a *crowd*, and every text is aligned with one of its leaders. That
+   settles most groups in linear time.
+4. Crowds that are still not connected are compared in tiles of bounded size, which emit only the links that
+   connect something.
 
 Case and white space do not matter. All texts without words, null ones too, form one class. Rows that
 share an id are one document, the one with the greatest text. A row without an id has no class. Texts of any
@@ -23,11 +25,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyclass.llm.arrays import let
 from skyclass.llm.batches import map_rows
 from skyclass.llm.components import connected_components
 from skyclass.llm.documents import ids_and_texts, matching, one_per_id
-from skyclass.llm.order_minhash import LINKS_SCHEMA, SHINGLES_SCHEMA, SKETCH_SCHEMA, OrderMinHash, match_share
-from skyclass.operators.joins import lookup
+from skyclass.llm.order_minhash import LINKS_SCHEMA, SHINGLES_SCHEMA, SKETCH_SCHEMA, OrderMinHash
+from skyclass.operators.joins import attach, lookup
 from skyclass.sources.workspace import stage
 
 # The shingles on one side of a tile. A short text weighs more than it is, to limit the number of pairs too.
@@ -52,29 +55,46 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
 
 def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     sketches = stage(map_rows(docs, method.sketch_rows, SKETCH_SCHEMA))
-    summary = F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size")
-    texts = stage(sketches.groupBy("digest").agg(*summary, F.first("keys").alias("keys")))
-    members = _shared_buckets(texts)
-    candidates = stage(matching(docs, stage(members.select("doc_id").distinct()), ["doc_id"]))
-
-    followed = stage(_link(_leader_tiles(members), candidates, method))
-    contested = _contested(members, followed, candidates, method)
-    components = connected_components(followed.union(_link(_bucket_tiles(contested), candidates, method)))
-
-    named = lookup(texts.select("digest", F.col("doc_id").alias("node")), components, ["node"], "left")
+    summary = F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("keys").alias("keys")
+    texts = stage(sketches.groupBy("digest").agg(*summary))
+    entries = _shared_buckets(texts)
+    mates = stage(entries.groupBy("doc_id", "size").agg(F.sum("n").alias("mates")))
+    candidates = stage(matching(docs, mates, ["doc_id"]))
+    crowds = _crowds(attach(entries.select("key", "doc_id"), _coverable(mates, candidates, method), ["doc_id"]))
+
+    followed = stage(_link(_leader_tiles(crowds), candidates, method))
+    # A text's label is the leader that it was found similar to, or else its own id.
+    labelled = attach(crowds, followed, ["doc_id"], "left").withColumn("label", F.coalesce("partner", "doc_id"))
+    components = connected_components(followed.union(_link(_crowd_tiles(labelled), candidates, method)))
+
+    named = attach(texts.select("digest", F.col("doc_id").alias("node")), components, ["node"], "left")
     classes = stage(named.select("digest", F.coalesce("component", "node").alias("class_id")))
     return lookup(sketches.select("doc_id", "digest"), classes, ["digest"]).select("doc_id", "class_id")
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """``key``, ``doc_id``, ``size`` and ``leader`` for the buckets of two or more texts.
-
-    The most copied text leads, as it is the likeliest original of the others.
-    """
-    entries = texts.select(F.explode("keys").alias("key"), "doc_id", "size", "copies")
-    leader = F.min_by("doc_id", F.struct(-F.col("copies"), "doc_id"))
-    buckets = entries.groupBy("key").agg(leader.alias("leader"), F.count("*").alias("n")).where("n > 1")
-    return stage(lookup(entries.drop("copies"), stage(buckets.drop("n")), ["key"]))
+    """``key``, ``doc_id`` and ``size`` for the buckets that have two or more texts, and their number ``n``."""
+    entries = texts.select(F.explode("keys").alias("key"), "doc_id", "size")
+    return stage(lookup(entries, stage(entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")), ["key"]))
+
+
+def _coverable(sized: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """A stored table of the rows whose texts could be covered enough by the shingles that occur more than once."""
+    shingles = map_rows(texts, method.shingle_rows, SHINGLES_SCHEMA)
+    occurrences = shingles.select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
+    only = (F.min(name).alias(name) for name in ("doc_id", "place"))
+    private = occurrences.groupBy("shingle").agg(*only, F.count("*").alias("n")).where("n = 1").repartition("doc_id")
+    places = private.groupBy("doc_id").agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+    # A word is uncovered if all the shingles through it are private, or would reach beyond an end of the text.
+    width, size = method.shingle_words, F.col("size")
+    beyond = F.lit(list(range(1, width))).cast("array<bigint>")
+    before, after = F.transform(beyond, lambda i: i - width), F.transform(beyond, lambda i: size + i - 1)
+    lacking = F.concat(before, F.coalesce("places", F.array()), after)
+    uncovered = let(lacking, lambda own: F.filter(own, lambda at, i: F.get(own, i + width - 1) == at + width - 1))
+    n_words = size + width - 1
+    coverable = (n_words - F.size(uncovered)) / n_words >= method.threshold
+    return stage(sized.join(places, "doc_id", "left").where(coverable).drop("places"))
 
 
 def _weight() -> Column:
@@ -86,9 +106,19 @@ def _blocks(n: Column, weight: Column) -> Column:
     return F.least(n, F.ceil(weight / TILE_SHINGLES))
 
 
-def _leader_tiles(members: DataFrame) -> DataFrame:
+def _crowds(members: DataFrame) -> DataFrame:
+    """A stored table of each ``leader``, the texts in the buckets that it leads, and the ``count`` of those buckets.
+
+    The text with the most ``mates`` in all its buckets leads, as it is the likeliest original of the others. A large
+    group fills a bucket in every table, and these thus become one crowd.
+    """
+    leading = members.groupBy("key").agg(F.min_by("doc_id", F.struct(-F.col("mates"), "doc_id")).alias("leader"))
+    return stage(lookup(members, stage(leading), ["key"]).groupBy("leader", "doc_id", "size").count())
+
+
+def _leader_tiles(crowds: DataFrame) -> DataFrame:
     """Tiles of one leader on the left and a block of the texts that share most buckets with it on the right."""
-    shared = members.where("doc_id <> leader").groupBy("doc_id", "size", "leader").count()
+    shared = crowds.where("doc_id <> leader")
     best = F.max_by("leader", F.struct("count", -F.col("leader")))
     followers = stage(shared.groupBy("doc_id", "size").agg(best.alias("leader")))
     leaders = stage(followers.groupBy("leader").agg(_blocks(F.count("*"), F.sum(_weight())).alias("blocks")))
@@ -100,52 +130,22 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return seats.select(tile, "doc_id", F.col("doc_id").alias("label"), "left", (~F.col("left")).alias("right"))
 
 
-def _contested(members: DataFrame, followed: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The members that may still link to a differently labelled text of their bucket.
-
-    A text's label is the leader that it was found similar to, or else its own id.
-    """
-    linked = followed.select("doc_id", F.col("partner").alias("label"))
-    labelled = lookup(members.drop("leader"), linked, ["doc_id"], "left")
-    mixed = stage(_in_mixed_buckets(labelled.withColumn("label", F.coalesce("label", "doc_id"))))
-
-    disputed = matching(texts, stage(mixed.select("doc_id").distinct()), ["doc_id"])
-    shingles = map_rows(disputed, method.shingle_rows, SHINGLES_SCHEMA)
-    occurrences = shingles.select("doc_id", F.explode("shingles").alias("shingle"))
-    holders = occurrences.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
-    private = stage(holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("private")))
-    # A partner is no shorter than the bucket's shortest text, nor than the overlap allows.
-    both_sizes = F.col("size") + F.greatest("shortest", method.min_jaccard * F.col("size"))
-    can_match = F.col("size") - F.coalesce("private", F.lit(0)) >= match_share(method.min_jaccard) * both_sizes
-    return stage(lookup(mixed, private, ["doc_id"], "left").where(can_match).select("key", "doc_id", "size", "label"))
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    mixed = F.min("label") < F.max("label")
-    buckets = members.groupBy("key").agg(F.min("size").alias("shortest"), mixed.alias("mixed"))
-    return lookup(members, stage(buckets.where("mixed").drop("mixed")), ["key"])
-
-
-def _bucket_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that bring together any two members of a bucket, except two with the bucket's commonest label.
+def _crowd_tiles(members: DataFrame) -> DataFrame:
+    """Tiles that bring together any two members of a crowd, except two with the crowd's commonest label.
 
     The other members fill blocks 0 to ``rest`` - 1, and those with that label the blocks after them.
     Tile (i, j) has block i on the left and block j on the right, for i < ``rest`` and i <= j.
-    Of buckets that have the same members, one is enough.
     """
-    summary = F.count("*").alias("n"), F.sum(_weight()).alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("who")
-    labels = members.groupBy("key", "label").agg(*summary)
+    labels = members.groupBy("leader", "label").agg(F.count("*").alias("n"), F.sum(_weight()).alias("weight"))
     commonest = F.max(F.struct("weight", "n", "label"))
-    buckets = labels.groupBy("key").agg(
+    crowds = labels.groupBy("leader").agg(
         commonest.label.alias("main_label"),
         _blocks(commonest.n, commonest.weight).alias("main"),
         _blocks(F.sum("n") - commonest.n, F.sum("weight") - commonest.weight).alias("rest"),
-        F.bit_xor("who").alias("who"),
     )
-    distinct = buckets.where("rest > 0").groupBy("who", "main_label", "main", "rest").agg(F.min("key").alias("key"))
     draw, main, rest, block = F.xxhash64("doc_id"), F.col("main"), F.col("rest"), F.col("block")
     is_main = F.col("label") == F.col("main_label")
-    placed = lookup(members, stage(distinct.drop("who")), ["key"]).withColumns(
+    placed = lookup(members, stage(crowds.where("rest > 0")), ["leader"]).withColumns(
         {
             "block": F.when(is_main, rest + F.pmod(draw, main)).otherwise(F.pmod(draw, rest)),
             "others": F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1),
@@ -153,7 +153,7 @@ def _bucket_tiles(members: DataFrame) -> DataFrame:
     )
     other = F.col("other")
     return placed.withColumn("other", F.explode("others")).select(
-        F.xxhash64("key", F.least(block, other), F.greatest(block, other)).alias("tile"),
+        F.xxhash64("leader", F.least(block, other), F.greatest(block, other)).alias("tile"),
         "doc_id",
         "label",
         (block <= other).alias("left"),

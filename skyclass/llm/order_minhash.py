@@ -26,32 +26,37 @@ class OrderMinHash:
 
     Each of the ``tables`` ranks a text's shingles by its own hash, takes the ``samples`` lowest, and
     hashes them in the order in which the text has them. Texts whose shingles have the Jaccard similarity j share
-    such a key with a probability of about j ** samples. The defaults miss one pair in 120 at ``min_jaccard``, one in
-    6,000 at 0.6, and none to speak of at 0.8.
+    such a key with a probability of about j ** samples. The defaults miss one pair in 120 at 0.5, one in 6,000 at 0.6,
+    and none to speak of at 0.8.
 
-    Candidates are similar if their best alignment, word by word, matches ``threshold`` of its columns.
+    Candidates are similar if the shingles that they share cover ``threshold`` of the words of each, and their best
+    alignment, word by word, matches as large a share of its columns.
     """
 
     threshold: float = 0.8
-    min_jaccard: float = 0.5
     shingle_words: int = 5
     samples: int = 3
     tables: int = 36
     seed: int = 1
 
+    @property
+    def match_share(self) -> float:
+        """The share of two texts' combined words that an alignment has to match."""
+        return self.threshold / (1 + self.threshold) - 1e-12
+
     def words(self, text: str) -> np.ndarray:
         return hash_words(text.lower().encode().split())
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
-        """The occurrence-labelled shingles. A text that is shorter than one has one of all its words, if it has any."""
-        return _labelled(shingles(words, max(1, min(self.shingle_words, len(words)))))
+        """A text that is shorter than one shingle has one of all its words, unless it has none."""
+        return shingles(words, max(1, min(self.shingle_words, len(words))))
 
     def sketch_rows(self, docs: Iterable[tuple[int, str]]) -> Iterator[tuple]:
         salts = np.random.default_rng(self.seed).integers(2**64, size=self.tables, dtype=np.uint64) | np.uint64(1)
         for doc_id, text in docs:
             words = self.words(text)
             sequence = self.shingles(words)
-            keys = self._keys(sequence, salts) if len(sequence) else sequence
+            keys = self._keys(_labelled(sequence), salts) if len(sequence) else sequence
             yield doc_id, xxhash.xxh3_128_digest(words), len(sequence), keys.view(np.int64)
 
     def shingle_rows(self, docs: Iterable[tuple[int, str]]) -> Iterator[tuple]:
@@ -74,29 +79,27 @@ class OrderMinHash:
         """Enough links between the two sides of a tile to connect all that are similar.
 
         Rows with the same ``label`` are known to be connected. A pair is aligned only if it is not yet
-        connected and has enough shingles and words in common regardless of their order.
+        connected and has enough words in common regardless of their order.
         """
         ids, texts = tile["doc_id"].to_pylist(), list(map(self.words, tile["text"].to_pylist()))
         lefts, rights = sorted((np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right")), key=len)
         _, groups = np.unique(tile["label"].to_numpy(), return_inverse=True)
-        by_shingles = _overlapping(list(map(self.shingles, texts)), lefts, rights, self.min_jaccard)
-        by_words = _overlapping(list(map(_labelled, texts)), lefts, rights, self.threshold)
         links = []
-        for left, *overlaps in zip(lefts, by_shingles, by_words):
-            for right in rights[np.logical_and(*overlaps) & (groups[rights] != groups[left])]:
-                if groups[left] != groups[right] and self.aligned(texts[left], texts[right]):
+        for left, overlaps in zip(lefts, _overlapping(list(map(_labelled, texts)), lefts, rights, self.match_share)):
+            for right in rights[overlaps & (groups[rights] != groups[left])]:
+                if groups[left] != groups[right] and self.similar(texts[left], texts[right]):
                     links.append((ids[right], ids[left]))
                     groups[groups == groups[right]] = groups[left]
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table({"doc_id": pairs[:, 0], "partner": pairs[:, 1]})
 
-    def aligned(self, a: np.ndarray, b: np.ndarray) -> bool:
-        return aligns(a, b, math.ceil(match_share(self.threshold) * (len(a) + len(b))))
-
-
-def match_share(similarity: float) -> float:
-    """The share of two texts' combined elements that have to be matches, for matches over columns to reach this."""
-    return similarity / (1 + similarity) - 1e-12
+    def similar(self, a: np.ndarray, b: np.ndarray) -> bool:
+        for own, other in ((a, b), (b, a)):
+            wanted, known = self.shingles(own), np.sort(self.shingles(other))
+            shared = known.take(np.searchsorted(known, wanted), mode="clip") == wanted
+            if np.convolve(shared, np.ones(self.shingle_words, bool)).mean() < self.threshold:
+                return False
+        return aligns(a, b, math.ceil(self.match_share * (len(a) + len(b))))
 
 
 def _labelled(hashes: np.ndarray) -> np.ndarray:
@@ -104,10 +107,8 @@ def _labelled(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes + occurrence_numbers(hashes))
 
 
-def _overlapping(
-    sets: Sequence[np.ndarray], lefts: np.ndarray, rights: np.ndarray, jaccard: float
-) -> Iterator[np.ndarray]:
-    """For each left set in turn, which of the right ones are that similar to it."""
+def _overlapping(sets: Sequence[np.ndarray], lefts: np.ndarray, rights: np.ndarray, share: float) -> Iterator:
+    """For each left set in turn, the right ones with which it has this share of their combined sizes in common."""
     sizes = np.array([len(own) for own in sets])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     coded = np.split(codes, sizes.cumsum()[:-1])
@@ -116,4 +117,4 @@ def _overlapping(
         present = np.zeros(len(distinct), np.int32)
         present[coded[left]] = 1
         common = np.add.reduceat(present.take(right_codes), right_starts, dtype=np.int32)
-        yield common >= match_share(jaccard) * (sizes[left] + sizes[rights])
+        yield common >= share * (sizes[left] + sizes[rights])

@@ -12,12 +12,17 @@ from tests.support import tuples
 
 
 def plain_classes(texts):
-    """Of every two texts that share half of their shingles, join those whose words match in 0.8 of the columns."""
+    """Join every two texts that cover 0.8 of each other by shingles, and whose words match in 0.8 of the columns."""
     split = [text.lower().split() for text in texts]
-    shingles = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in split]
-    classes = list(range(len(texts)))
+    shingles = [[tuple(w[i : i + 5]) for i in range(len(w) - 4)] for w in split]
+    known, classes = list(map(set, shingles)), list(range(len(texts)))
+
+    def is_covered(own, other):
+        covered = {i + step for i, shingle in enumerate(shingles[own]) if shingle in known[other] for step in range(5)}
+        return 5 * len(covered) >= 4 * len(split[own])
+
     for a, b in combinations(range(len(texts)), 2):
-        if classes[a] != classes[b] and 2 * (shingles[a] & shingles[b]).total() >= (shingles[a] | shingles[b]).total():
+        if classes[a] != classes[b] and is_covered(a, b) and is_covered(b, a):
             if 9 * plain_subsequence(split[a], split[b]) >= 4 * (len(split[a]) + len(split[b])):
                 low, high = sorted((classes[a], classes[b]))
                 classes = [low if known == high else known for known in classes]
@@ -33,7 +38,7 @@ def test_classes_equal_those_of_all_pairs(spark, table_size, monkeypatch):
         *(edited(base, seed, seed % 7 * 4) for seed in range(70)),
         *(f"{boilerplate} {prose(100 + seed, 5 + 2 * seed)}" for seed in range(45)),
         *chain[::-1],
-        *(edited(prose(200 + seed // 2, 100), seed, seed % 2 * (1 + seed % 5 * 4)) for seed in range(40)),
+        *(edited(prose(200 + seed // 2, 100), seed, seed % 2 * (1 + seed % 5)) for seed in range(40)),
         *[base.upper(), base.replace(" ", "\n "), base, "a " * 300, "a " * 270, "a " * 100],
     ]
     expected = plain_classes(texts)
@@ -46,7 +51,15 @@ def test_order_matters():
     texts = [f"{first} {second}", f"{second} {first}", edited(f"{first} {second}", 0, 2)]
     original, swapped, changed = (keys for *_, keys in method.sketch_rows(enumerate(texts)))
     assert np.mean(original == swapped) < 0.4 < np.mean(original == changed)
-    assert not method.aligned(method.words(texts[0]), method.words(texts[1]))
+    assert not method.similar(method.words(texts[0]), method.words(texts[1]))
+
+
+def test_the_sketch_finds_nearly_all_pairs_even_at_the_threshold():
+    method = OrderMinHash()
+    pairs = [(prose(seed, 100), edited(prose(seed, 100), seed, 5 + seed % 9)) for seed in range(500)]
+    similar = [pair for pair in pairs if method.similar(*map(method.words, pair))]
+    assert similar == [pair for pair in pairs if plain_classes(pair)[1] == 0] != pairs
+    assert np.mean([np.equal(*(row[-1] for row in method.sketch_rows(enumerate(p)))).any() for p in similar]) > 0.95
 
 
 def test_copies_with_one_word_in_twenty_edited_are_caught(spark, tmp_path):
@@ -56,6 +69,20 @@ def test_copies_with_one_word_in_twenty_edited_are_caught(spark, tmp_path):
     assert sorted(tuples(found)) == [(i, i % 60, i >= 60) for i in range(120)]
 
 
+def test_a_templated_group_is_not_compared_in_pairs(spark, monkeypatch):
+    seats, link, template = [], near_duplicates._link, prose(0, 80)
+
+    def counting(rows, *rest):
+        seats.append(rows.count())
+        return link(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_link", counting)
+    texts = [" ".join([template, *(f"own{i}x{j}" for j in range(i % 100))]) for i in range(3_000)]
+    classes = dict(tuples(near_duplicate_classes(documents(spark, texts))))
+    assert classes == {i: 0 if i % 100 <= 20 else i for i in range(len(texts))}
+    assert sum(seats) < len(texts)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
