@@ -4,6 +4,7 @@
 ``sources``    reading tables and CSV files, and storing results
 ``operators``  one step each, from DataFrame to DataFrame or to a small fitted object
 ``plans``      the steps chained into preparation and experiments, for any labelled table
+``ml``         the steps as stages of a Spark ML pipeline
 ``jobs``       batch jobs over the weather tables
 ``streaming``  jobs that follow the feeds
 """

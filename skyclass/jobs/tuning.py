@@ -6,12 +6,17 @@ from collections.abc import Sequence
 from functools import partial
 from statistics import fmean
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyclass.jobs.weather import CLASS, FEATURES, HISTORY, held_out_history, history
+from skyclass.jobs.weather import CLASS, DATE, FEATURES, HISTORY, held_out_history, history
+from skyclass.ml.classification import ClassEvaluator, Classifier
+from skyclass.ml.cleaning import DateToMonth, WithoutOutliers
+from skyclass.ml.features import Featurizer
 from skyclass.operators import evaluation
-from skyclass.operators.classifiers import score
+from skyclass.operators.classifiers import NAIVE_BAYES, score
 from skyclass.operators.outliers import sigma_filter
 from skyclass.operators.splitting import SEED, WEIGHTS, fold_of, is_training, sides
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
@@ -19,6 +24,7 @@ from skyclass.operators.tuning import accuracy_by_depth, cells_by_forest_size
 from skyclass.parallel import concurrently
 from skyclass.plans.preparation import DistinctRows
 from skyclass.sources.tables import local_table
+from skyclass.sources.workspace import Output, releases_stages
 
 
 def _n_train(tree: TreeModel) -> int:
@@ -96,3 +102,43 @@ def outlier_filter_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         .na.fill(0, ["n_train"])
         .selectExpr("model AS variant", f"class AS {CLASS}", "n_train", "support", "n_correct", "class_recall")
     )
+
+
+@releases_stages
+def filter_width_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    widths: Sequence[float] = (2.0, 3.0, 5.0),
+    folds: int = 3,
+    kind: str = NAIVE_BAYES,
+) -> DataFrame:
+    """Choose the width of the outlier filter by cross-validation, and save the winner as a Spark ML pipeline.
+
+    Bounds, ranges and model are fitted anew in every fold, and the rows that validate keep their outliers. Of
+    equally good widths the widest wins. ``pipeline`` is fitted to the whole history, and classifies raw readings.
+    If a fold has no rows, the scores are null and no pipeline is saved.
+    """
+    output = Output.open(spark, output_dir, "filter_width_search")
+    widths = sorted(set(map(float, widths)), reverse=True)
+    distinct = DistinctRows.of(history(spark, data_dir), HISTORY, seed=SEED)
+    examples = distinct.complete.select(*HISTORY.content, F.expr(fold_of(folds)).alias("fold"))
+    rows = [(width, None, None, False) for width in widths]
+    if examples.select("fold").distinct().count() == folds:
+        featurizer = Featurizer(inputCols=FEATURES, labelCol=CLASS, clip=True)
+        classifier = Classifier(inputCols=HISTORY.scaled.features, labelCol=CLASS, kind=kind)
+        learner = WithoutOutliers(Pipeline(stages=[featurizer, classifier]), inputCols=FEATURES)
+        search = CrossValidator(
+            estimator=learner,
+            estimatorParamMaps=[{learner.nSigma: width} for width in widths],
+            evaluator=ClassEvaluator(labelCol=CLASS, metricName="accuracy"),
+            numFolds=folds,
+            foldCol="fold",
+            parallelism=len(widths),
+        ).fit(examples)
+        PipelineModel([DateToMonth(inputCol=DATE), *search.bestModel.stages]).save(output.path("pipeline"))
+        best = widths[search.avgMetrics.index(max(search.avgMetrics))]
+        scores = zip(widths, search.avgMetrics, search.stdMetrics)
+        rows = [(width, mean, deviation, width == best) for width, mean, deviation in scores]
+    schema = "n_sigma double, cv_accuracy double, cv_deviation double, is_best boolean"
+    return output.table("scores", local_table(spark, rows, schema))

@@ -19,6 +19,8 @@ from skyclass.jobs import (
     profiles_sql,
     trees,
     trees_sql,
+    tuning,
+    tuning_sql,
     uploads,
     uploads_sql,
 )
@@ -63,6 +65,7 @@ BATCH_SQL = {
     bayes.train_only_preparation: bayes_sql.PREDICTIONS_WITHOUT_LEAKAGE,
     bayes.naive_bayes_cross_validation: bayes_sql.FOLD_SCORES,
     trees.best_split_per_feature: trees_sql.BEST_SPLITS,
+    tuning.filter_width_search: tuning_sql.ACCURACY_BY_WIDTH,
     locations.prepare_per_location: locations_sql.PREPARED_ROWS,
     locations.naive_bayes_per_location: locations_sql.BAYES_PREDICTIONS,
     forecasts.accuracy_and_f1: forecasts_sql.PROVIDER_SCORES,
