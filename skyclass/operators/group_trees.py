@@ -9,9 +9,11 @@ the bins come from all rows of a group, so the size of the shards changes no tre
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,11 @@ from pyspark.sql.types import ArrayType, StructType
 from skyclass.layout import ArrayLayout, Layout
 from skyclass.operators import tree_arrays
 from skyclass.operators.cleaning import as_doubles
-from skyclass.operators.joins import lookup, shuffle_partitions
+from skyclass.operators.joins import join_null_safe, lookup, shuffle_partitions
 from skyclass.operators.running import running_totals
 from skyclass.operators.splitting import SEED
 from skyclass.operators.trees import DECISION_TREE, MAX_BINS, MAX_DEPTH, N_TREES, RANDOM_FOREST
-from skyclass.sources.workspace import stage
+from skyclass.sources.workspace import is_small, stage
 
 # A training shard has to be large for its histograms to be smaller than its rows.
 TRAINING_SHARD_ROWS = 500_000
@@ -32,6 +34,13 @@ SCORING_SHARD_ROWS = 50_000
 # While large groups have fewer shards than this per shuffle partition, each shard is cut into up to so many pieces.
 SHARDS_PER_PARTITION = 4
 MAX_PIECES = 8
+# Models are broadcast up to this size in memory. Their size on disk does not tell, as stunted trees compress to little.
+BROADCAST_MODEL_BYTES = 32 * 2**20
+
+_MODEL_BYTES = (
+    "8L * (size(classes) + size(cuts) + size(feature) + 2L * size(leaf_cells)) + octet_length(array_join(classes, ''))"
+)
+_PREDICTIONS = f"{DECISION_TREE} string, {RANDOM_FOREST} string"
 
 cloudpickle.register_pickle_by_value(tree_arrays)
 
@@ -79,14 +88,41 @@ class GroupTrees:
     def predict(
         self, rows: DataFrame, shard_rows: int = SCORING_SHARD_ROWS, sizes: DataFrame | None = None
     ) -> DataFrame:
-        """Add the columns ``decision_tree`` and ``random_forest``; they are null if the group has no model."""
+        """Add the columns ``decision_tree`` and ``random_forest``; they are null if the group has no model.
+
+        Small models are sent to the rows. Otherwise the rows are shuffled to their models, in shards.
+        """
+        if self._fit_in_memory():
+            return self._predict_in_place(rows)
         by = self.settings.by
         groups = _shard_counts(rows, by, shard_rows, sizes)
         shards = _shard(rows, self.layout, groups, by, self.settings.seed).drop("_identity", "_shards")
-        schema = StructType([*shards.schema, *StructType.fromDDL(f"{DECISION_TREE} string, {RANDOM_FOREST} string")])
+        schema = StructType([*shards.schema, *StructType.fromDDL(_PREDICTIONS)])
         copies = _copy_per_shard(self.models, groups, by)
         return _apply(tree_arrays.classify, [self.settings], shards, copies, [*by, "_shard"], schema).drop("_shard")
 
+    def _fit_in_memory(self) -> bool:
+        total = self.models.selectExpr(f"coalesce(sum({_MODEL_BYTES}), 0)")
+        return is_small(self.models) and total.first()[0] <= BROADCAST_MODEL_BYTES
+
+    def _predict_in_place(self, rows: DataFrame) -> DataFrame:
+        spark, settings, models = rows.sparkSession, self.settings, self.models.toArrow()
+        shared = spark.sparkContext.broadcast(models)
+
+        def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(pa.table, batches):
+                runs = np.unique(batch["_model"].to_numpy(), return_index=True, return_counts=True)
+                for number, start, size in zip(*runs):
+                    own, model = batch.slice(start, size), shared.value.slice(number, 1)
+                    yield from tree_arrays.classify(settings, own, model).to_batches()
+
+        keys = models.select(settings.by).append_column("_model", pa.array(range(len(models)), pa.int32()))
+        numbered = join_null_safe(rows, F.broadcast(spark.createDataFrame(keys)), settings.by, "left")
+        # A group without a model points past the last one. Sorting leaves each batch with few models to unpack.
+        ordered = numbered.withColumn("_model", F.coalesce("_model", F.lit(len(models)))).sortWithinPartitions("_model")
+        schema = StructType([*ordered.schema, *StructType.fromDDL(_PREDICTIONS)])
+        return ordered.mapInArrow(classify, schema).drop("_model")
+
 
 def bin_ranges(rows: DataFrame, features: Sequence[str], by: Sequence[str], bins: int) -> DataFrame:
     """Per group and feature ``position``: the ``low`` and ``high`` end of each bin, from all of the group's rows.

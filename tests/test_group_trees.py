@@ -11,7 +11,7 @@ from skyclass.operators.bayes import GroupNaiveBayes
 from skyclass.operators.group_trees import GroupTrees
 from skyclass.operators.trees import DECISION_TREE, RANDOM_FOREST, TreeModel
 from skyclass.sources.workspace import stage
-from tests.support import accuracy, assert_rows, table, tuples
+from tests.support import accuracy, assert_rows, plan_of, table, tuples
 
 SCHEMA = "id bigint, place string, a double, b double, noise double, kind string"
 LAYOUT = Layout(("a", "b", "noise"), "kind", "id")
@@ -78,6 +78,15 @@ def test_spreading_groups_over_shards_changes_no_prediction(train, held_out, tab
     assert_rows(sharded, tuples(whole))
 
 
+def test_rows_are_shuffled_only_if_the_models_are_too_large_in_memory(train, held_out, monkeypatch):
+    trees = GroupTrees.fit(train, LAYOUT, ["place"])
+    in_place = trees.predict(held_out)
+    monkeypatch.setattr(group_trees, "BROADCAST_MODEL_BYTES", int(0.9 * trees.models.toArrow().nbytes))
+    shuffled = trees.predict(held_out, shard_rows=100)
+    assert "hashpartitioning" in plan_of(shuffled) and "hashpartitioning" not in plan_of(in_place)
+    assert_rows(in_place, tuples(shuffled))
+
+
 def test_a_lone_large_group_keeps_most_tasks_busy(train, monkeypatch):
     filled, grow = [], group_trees._grow
 
