@@ -2,13 +2,15 @@
 
 A streaming aggregate cannot take back what it has counted. Instead Spark's keyed state holds the latest
 row of each key, and a row that replaces it moves one count from the old group to the new. A batch thus
-costs what it brings, however many keys are known. The days of one year share a state row.
+costs what it brings, however many keys are known. A block of neighbouring series shares one state row per year,
+which is an Arrow table of bounded size and is updated as a whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from io import BytesIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,37 +22,37 @@ from skyclass.sources.tables import read_parts
 from skyclass.sources.versions import Versions
 from skyclass.sources.workspace import Output
 
-_STATE_SCHEMA = "day array<int>, at array<bigint>, tie array<bigint>, group array<string>"
+# Series whose ids differ only in so many low bits form a block. Its state has at most 64 times 366 days.
+BLOCK_BITS = 6
 
 
 def count_moves(rows: DataFrame, series: str, date: str, at: str, tie: str, groups: Sequence[str]) -> DataFrame:
     """A stream of ``groups`` and ``n``, the change in the number of days whose latest row is in that group.
 
-    A day is a ``date`` of a ``series``. Its latest row has the greatest timestamp ``at``, and then the
-    greatest integer ``tie``. None of these four may be null.
+    A day is a ``date`` of an integer ``series``. Its latest row has the greatest timestamp ``at``, and then
+    the greatest integer ``tie``. None of these four may be null.
     """
-    state_columns = StructType.fromDDL(_STATE_SCHEMA).names
 
-    def latest(frame: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-        return frame.sort_values(["at", "tie"]).drop_duplicates(key, keep="last")
+    def latest(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.sort_values(["at", "tie"]).drop_duplicates(["series", "day"], keep="last", ignore_index=True)
 
     def reduce_locally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (latest(frame, ["series", "day"]) for frame in frames)
+        return map(latest, frames)
 
     def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = {day: row for day, *row in zip(*state.get)} if state.exists else {}
-        after, moves = dict(before), {}
+        before = after = pd.read_feather(BytesIO(state.get[0])) if state.exists else None
         for frame in frames:
-            for day, *row in zip(*(frame[name].tolist() for name in state_columns)):
-                after[day] = max(row, after.get(day, row))
-        for days, sign in ((before, -1), (after, 1)):
-            for *_, group in days.values():
-                moves[group] = moves.get(group, 0) + sign
-        state.update((list(after), *map(list, zip(*after.values()))))
-        yield pd.DataFrame({"group": list(moves), "n": list(moves.values())})
+            after = latest(pd.concat([after, frame.drop(columns=["block", "year"])]))
+        moves = after["group"].value_counts()
+        if before is not None:
+            moves = moves.sub(before["group"].value_counts(), fill_value=0).astype("int64")
+        after.to_feather(saved := BytesIO())
+        state.update((saved.getvalue(),))
+        yield moves[moves != 0].reset_index(name="n")
 
     packed = rows.select(
         F.col(series).alias("series"),
+        F.shiftright(series, BLOCK_BITS).alias("block"),
         F.year(date).alias("year"),
         F.unix_date(date).alias("day"),
         F.unix_micros(at).alias("at"),
@@ -58,9 +60,9 @@ def count_moves(rows: DataFrame, series: str, date: str, at: str, tie: str, grou
         F.to_json(F.struct(*groups)).alias("group"),
     )
     # Reducing each batch where it is read keeps a hot day from flooding the task that holds its state.
-    states = packed.mapInPandas(reduce_locally, packed.schema).groupBy("series", "year")
+    states = packed.mapInPandas(reduce_locally, packed.schema).groupBy("block", "year")
     moves = states.applyInPandasWithState(
-        update, "group string, n bigint", _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        update, "group string, n bigint", "days binary", "append", GroupStateTimeout.NoTimeout
     )
     return moves.select(F.from_json("group", rows.select(*groups).schema).alias("group"), "n").select("group.*", "n")
 

@@ -69,6 +69,23 @@ def test_a_batch_that_fails_halfway_is_redone(spark, odd_dir, arrivals, tmp_path
     assert_matches_sql(job(spark, arrivals.data_dir, tmp_path / "out"), odd_dir, STREAM_SQL[job])
 
 
+def test_corrections_move_counts_only_for_their_own_station_and_day(spark, arrivals, tmp_path):
+    job, rng = monitoring.stream_class_distribution, random.Random(5)
+    stations = -(2**63), -65, -1, 0, 1, 63, 64, 2**62, 2**62 + 1, 2**63 - 1
+    days = date(2023, 12, 31), date(2024, 1, 1), date(2024, 12, 31)
+
+    def reading(number):
+        at, weather = datetime(2025, 1, rng.randint(1, 3), tzinfo=UTC), rng.choice(["sun", "rain", "", None])
+        place = rng.choice([1, 2, None])
+        return 2**60 + number, place, rng.choice(stations), at, rng.choice(days), 0.0, 9.0, 1.0, 2.0, weather
+
+    readings = [reading(number) for number in rng.sample(range(150), 150)]
+    for part, rows in enumerate([readings[:20], readings[20:], readings[:40]]):
+        arrivals.deliver_rows("incoming_readings", part, rows)
+    counts = job(spark, arrivals.data_dir, tmp_path / "out", FILE_BY_FILE)
+    assert_matches_sql(counts, arrivals.data_dir, STREAM_SQL[job])
+
+
 def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, odd_dir, arrivals, tmp_path):
     job, output_dir = monitoring.stream_null_report, tmp_path / "out"
     arrivals.deliver(0)
