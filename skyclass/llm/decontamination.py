@@ -18,7 +18,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from skyclass.llm.bloom import BloomFilter
 from skyclass.llm.documents import matching, text_of
 from skyclass.llm.latent import CONTEXT_WORDS, Retrieval, fit_space
 from skyclass.llm.latent_index import HITS_SCHEMA, INDEX_SCHEMA, file_items, probe
-from skyclass.llm.passages import WORD_BYTES, Criteria, WordHasher, unpacked
+from skyclass.llm.passages import WORD_BYTES, Criteria, WordHasher, unpacked, unpacked_column
 from skyclass.operators.joins import lookup
 from skyclass.sources.workspace import stage
 
@@ -128,8 +127,9 @@ def _candidates(
     occupied = BloomFilter.broadcast(index.select(F.explode(F.array_append("gates", F.col("cell")))))
     lengths = index.agg(F.collect_set("length")).first()[0]
     hits = map_rows(texts.select("key", "text"), partial(probe, hasher, space, occupied, lengths), HITS_SCHEMA)
-    pairs = lookup(stage(hits), index, ["cell"]).selectExpr("row_key", "item_key", "place - offset", "own", "found")
-    close = map_rows(pairs, partial(_close, space, retrieval.min_cosine), "row_key bigint, item_key bigint, at bigint")
+    same_cell = lookup(stage(hits), index, ["cell"])
+    pairs = same_cell.selectExpr("row_key", "item_key", "place - offset AS at", "own", "found")
+    close = pairs.mapInArrow(partial(_close, space, retrieval.min_cosine), "row_key bigint, item_key bigint, at bigint")
     nearby = close.groupBy("row_key", "item_key", F.floor(F.col("at") / SLACK_WORDS).alias("step"))
     return nearby.agg(F.min("at").alias("at")).drop("step")
 
@@ -152,10 +152,12 @@ def _confirmed(
     return found.groupBy(*pair).agg(best.alias("best")).select(*pair[:3], "best.*")
 
 
-def _close(space: Broadcast, min_cosine: float, pairs: Iterable[tuple]) -> Iterator[tuple]:
-    for some in batched(pairs, _PAIRS_AT_ONCE):
-        own, found = (unpacked(b"".join(pair[side] for pair in some)).reshape(-1, CONTEXT_WORDS) for side in (-2, -1))
-        yield from (some[number][:-2] for number in np.flatnonzero(space.value.cosines(own, found) >= min_cosine))
+def _close(space: Broadcast, min_cosine: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in filter(len, batches):
+        own, found = (unpacked_column(pairs[side])[0].reshape(-1, CONTEXT_WORDS) for side in ("own", "found"))
+        parts = (slice(first, first + _PAIRS_AT_ONCE) for first in range(0, len(pairs), _PAIRS_AT_ONCE))
+        cosines = np.concatenate([space.value.cosines(own[part], found[part]) for part in parts])
+        yield pairs.drop_columns(["own", "found"]).filter(cosines >= min_cosine)
 
 
 def _suspects(hasher: WordHasher, keys: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,8 @@ _FITTED_PASSAGE_WORDS = 32
 _UNSEEN_WORDS = 10**6
 _CELL_DIMENSIONS = 64
 _RANDOM_ROWS = 2 ** (TERM_BITS // 2)
+# One row for each passage of a context, with ones at its words.
+_PASSAGES = sliding_window_view(np.repeat(np.float32([0, 1, 0]), PASSAGE_WORDS)[1:-1], CONTEXT_WORDS).copy()
 
 
 @dataclass(frozen=True)
@@ -111,17 +113,24 @@ class LatentSpace:
 
     def cosines(self, own: np.ndarray, found: np.ndarray) -> np.ndarray:
         """For rows of contexts: the highest cosine of an item's passage with the words in the same places."""
-        through = sliding_window_view(np.repeat(np.float32([0, 1, 0]), PASSAGE_WORDS)[1:-1], CONTEXT_WORDS)
         found, best = found * (own > 0), np.ones(len(own))
         # Equal passages have the cosine 1, which spares their vectors.
-        differing = ((own != found) @ through.T).all(axis=1)
-        a, b = (
-            (through * self.idf[terms_of(words)][:, None]) @ self.vectors(words).astype(np.float32)
-            for words in (own[differing], found[differing])
-        )
-        best[differing] = (np.vecdot(a, b) / np.sqrt(np.vecdot(a, a) * np.vecdot(b, b)).clip(min=1e-6)).max(axis=1)
+        differing = ((own != found) @ _PASSAGES.T).all(axis=1)
+        (a, a_squared), (b, b_squared) = self._passages(own[differing]), self._passages(found[differing])
+        best[differing] = (np.vecdot(a, b) / np.sqrt(a_squared * b_squared).clip(min=1e-6)).max(axis=1)
         return best
 
+    def _passages(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors of each context's passages, and their squared lengths.
+
+        The pairs of one cell repeat their contexts, so each distinct one is computed once.
+        """
+        whole_rows = contexts.view(f"V{CONTEXT_WORDS * contexts.itemsize}").ravel()
+        _, firsts, numbers = np.unique(whole_rows, return_index=True, return_inverse=True)
+        words = contexts[firsts]
+        passages = (_PASSAGES * self.idf[terms_of(words)][:, None]) @ self.vectors(words).astype(np.float32)
+        return passages[numbers], np.vecdot(passages, passages)[numbers]
+
 
 def fit_space(texts: DataFrame, items: DataFrame, hasher: WordHasher, retrieval: Retrieval) -> LatentSpace:
     """Both tables have a hash ``key`` and a ``text``. The weights come from all of the texts.

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from skyclass.llm.alignment import common_subsequence
 from skyclass.llm.batches import chunks, mix, shingles
@@ -71,6 +72,14 @@ def unpacked(words: bytes) -> np.ndarray:
     return np.frombuffer(words, np.uint32)
 
 
+def unpacked_column(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all rows of a binary column, and where each row's begin, followed by their number."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    firsts = np.frombuffer(offsets, np.int64)[packed.offset : packed.offset + len(packed) + 1]
+    return unpacked(data[firsts[0] : firsts[-1]]), (firsts - firsts[0]) // WORD_BYTES
+
+
 @dataclass(frozen=True)
 class Criteria:
     """When a stretch of a document gives an item away. One of these suffices:

@@ -4,10 +4,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from skyclass.llm import bloom, decontamination, queries
 from skyclass.llm.decontamination import drop_leaks, find_leaks, leak_report, unsearchable_items
-from skyclass.llm.latent import Retrieval, fit_space
+from skyclass.llm.latent import CONTEXT_WORDS, PASSAGE_WORDS, LatentSpace, Retrieval, fit_space, terms_of
 from skyclass.llm.passages import WordHasher
 from tests.llm.corpus import (
     BENCHMARK,
@@ -111,6 +113,25 @@ def test_words_are_hashed_alike_wherever_they_stand():
     assert firsts.tolist() == [0, 5, 5, 5, 10] and len(set(hashes)) == 7
 
 
+def test_cosines_of_repeated_contexts_are_those_of_their_plain_passages():
+    draw, n_terms = np.random.default_rng(0), 50
+    idf = np.append(0, draw.uniform(1, 9, n_terms - 1)).astype(np.float32)
+    directions = draw.integers(-127, 128, (n_terms, 64), np.int8)
+    space = LatentSpace(idf, idf, np.arange(n_terms), directions, np.ones((1, 64), np.int8))
+    contexts = draw.integers(1, n_terms, (6, CONTEXT_WORDS), np.uint32) << 12
+    contexts[0, :5] = 0
+    own, found = contexts[draw.integers(6, size=(2, 60))]
+
+    def cosine(*passages):
+        a, b = (idf[terms_of(words)] @ directions[terms_of(words)] for words in passages)
+        return a @ b / np.linalg.norm(a) / np.linalg.norm(b)
+
+    places = [slice(first, first + PASSAGE_WORDS) for first in range(PASSAGE_WORDS)]
+    expected = [max(cosine(a[at], (b * (a > 0))[at]) for at in places) for a, b in zip(own, found)]
+    assert space.cosines(own, found) == pytest.approx(expected, abs=1e-5)
+    assert space.cosines(own, own).tolist() == [1] * 60
+
+
 def test_words_of_one_topic_point_alike(spark):
     draw, hasher = np.random.default_rng(0), WordHasher.build()
     texts = [(i, " ".join(f"t{i % 64}w{word}" for word in draw.permutation(3)[:2])) for i in range(1_500)]
