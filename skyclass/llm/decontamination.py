@@ -40,6 +40,7 @@ SLACK_WORDS = 8
 ANSWER_GAP_WORDS = 32
 
 _PAIRS_AT_ONCE = 128
+_CASES_AT_ONCE = 256
 
 log = logging.getLogger(__name__)
 
@@ -143,11 +144,11 @@ def _confirmed(
     described = lookup(candidates, items.drop("text").withColumnRenamed("key", "item_key"), ["item_key"])
     slack = f"({SLACK_WORDS} + n_words DIV 2 + if(n_question < n_words, {ANSWER_GAP_WORDS}, 0))"
     start, end = f"greatest(at - {slack}, 0)", f"at + n_words + {slack}"
-    stretch = f"substring(text, int({start} * {WORD_BYTES} + 1), int(({end} - {start}) * {WORD_BYTES}))"
+    stretch = f"substring(text, int({start} * {WORD_BYTES} + 1), int(({end} - {start}) * {WORD_BYTES})) AS stretch"
     pair = ["doc_id", "row_key", "item_id", "item_key"]
-    cases = described.join(suspects, "row_key").selectExpr(*pair, start, "words", "n_question", stretch)
+    cases = described.join(suspects, "row_key").selectExpr(*pair, f"{start} AS start", "words", "n_question", stretch)
     schema = ", ".join([*(f"{name} bigint" for name in pair), "start bigint, overlap double, has_answer boolean"])
-    found = map_rows(cases, partial(_check, criteria), schema)
+    found = cases.mapInArrow(partial(_check, criteria), schema)
     best = F.max_by(F.struct("start", "overlap", "has_answer"), F.struct("overlap", -F.col("start"), "has_answer"))
     return found.groupBy(*pair).agg(best.alias("best")).select(*pair[:3], "best.*")
 
@@ -168,7 +169,16 @@ def _suspects(hasher: WordHasher, keys: Broadcast, batches: Iterable[pa.RecordBa
         yield pa.record_batch({"doc_id": doc_ids, "row_key": row_keys, "text": texts})
 
 
-def _check(criteria: Criteria, cases: Iterable[tuple]) -> Iterator[tuple]:
-    for *case, words, n_question, stretch in cases:
-        if verdict := criteria.check(unpacked(words), n_question, unpacked(stretch)):
-            yield *case, *verdict
+def _check(criteria: Criteria, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = (batch.slice(first, _CASES_AT_ONCE) for batch in batches for first in range(0, len(batch), _CASES_AT_ONCE))
+    inputs = ["words", "n_question", "stretch"]
+    for cases in slices:
+        cases = cases.filter(criteria.plausible(cases["words"], cases["n_question"].to_numpy(), cases["stretch"]))
+        verdicts = [
+            criteria.check(unpacked(words), n_question, unpacked(stretch))
+            for words, n_question, stretch in tuples([cases.select(inputs)])
+        ]
+        if any(verdicts):
+            overlap, has_answer = map(pa.array, zip(*filter(None, verdicts)))
+            leaks = cases.drop_columns(inputs).filter([verdict is not None for verdict in verdicts])
+            yield leaks.append_column("overlap", overlap).append_column("has_answer", has_answer)

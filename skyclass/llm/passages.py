@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from skyclass.llm.alignment import common_subsequence
-from skyclass.llm.batches import chunks, mix, shingles
+from skyclass.llm.batches import chunks, mix
 
 WORD_BYTES = 4
 
@@ -101,6 +101,21 @@ class Criteria:
     closing_words: int = 5
     shortest_item: int = 4
 
+    def plausible(self, items: pa.Array, n_question: np.ndarray, stretches: pa.Array) -> np.ndarray:
+        """Which of many cases ``check`` might accept, judged at once from the words that item and stretch share.
+
+        No leak is lost: a common subsequence and a common run both consist of shared words.
+        """
+        (own, firsts), (found, found_firsts) = unpacked_column(items), unpacked_column(stretches)
+        own, found = _by_case(own, firsts), np.sort(_by_case(found, found_firsts))
+        is_shared = np.append(found, -1)[np.searchsorted(found, own)] == own
+        shared = np.append(0, is_shared.cumsum())
+        share = (shared[firsts[:-1] + n_question] - shared[firsts[:-1]]) / n_question
+        possible = share >= min(self.overlap, self.paraphrase_overlap, 1)
+        run = self.verbatim_words
+        possible[own[np.flatnonzero(shared[run:] - shared[:-run] == run)] >> 32] = True
+        return possible
+
     def check(self, words: np.ndarray, n_question: int, stretch: np.ndarray) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if the stretch leaks the item that has these words."""
         question, own_answer = words[:n_question], words[n_question:]
@@ -120,5 +135,15 @@ class Criteria:
         return (overlap, has_answer) if leaks else None
 
 
+def _by_case(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Each word with the number of its row in the upper 32 bits."""
+    return np.repeat(np.arange(len(firsts) - 1) << 32, np.diff(firsts)) | words
+
+
 def _share_run(a: np.ndarray, b: np.ndarray, length: int) -> bool:
-    return not set(shingles(a, length).tolist()).isdisjoint(shingles(b, length).tolist())
+    return not set(_runs(a, length)).isdisjoint(_runs(b, length))
+
+
+def _runs(words: np.ndarray, length: int) -> Iterator[bytes]:
+    packed, size = words.tobytes(), length * WORD_BYTES
+    return (packed[start : start + size] for start in range(0, len(packed) - size + 1, WORD_BYTES))

@@ -10,7 +10,7 @@ import pytest
 from skyclass.llm import bloom, decontamination, queries
 from skyclass.llm.decontamination import drop_leaks, find_leaks, leak_report, unsearchable_items
 from skyclass.llm.latent import CONTEXT_WORDS, PASSAGE_WORDS, LatentSpace, Retrieval, fit_space, terms_of
-from skyclass.llm.passages import WordHasher
+from skyclass.llm.passages import Criteria, WordHasher
 from tests.llm.corpus import (
     BENCHMARK,
     ODD_TEXTS,
@@ -113,6 +113,20 @@ def test_words_are_hashed_alike_wherever_they_stand():
     assert firsts.tolist() == [0, 5, 5, 5, 10] and len(set(hashes)) == 7
 
 
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(overlap=0.3, verbatim_words=4), Criteria(2, 2)])
+def test_counting_shared_words_loses_no_leak_and_spares_most_other_checks(criteria):
+    draw, cases = np.random.default_rng(0), []
+    for _ in range(2_000):
+        item, before, after = (draw.integers(1, 400, draw.integers(low, 40), np.uint32) << 23 for low in (2, 0, 0))
+        part = item[draw.integers(len(item)) :] if draw.random() < 0.5 else item[draw.random(len(item)) < draw.random()]
+        stretch = np.concatenate([before, part, after])[: draw.choice([0, 200], p=[0.1, 0.9])]
+        cases.append((item, draw.integers(1, len(item) + 1), stretch))
+    items, stretches = (pa.array([case[side].tobytes() for case in cases])[7:] for side in (0, 2))
+    plausible = criteria.plausible(items, np.array([case[1] for case in cases[7:]]), stretches)
+    leaks = np.array([criteria.check(*case) is not None for case in cases[7:]])
+    assert leaks.sum() > 100 and plausible[leaks].all() and plausible[~leaks].mean() < 0.5
+
+
 def test_cosines_of_repeated_contexts_are_those_of_their_plain_passages():
     draw, n_terms = np.random.default_rng(0), 50
     idf = np.append(0, draw.uniform(1, 9, n_terms - 1)).astype(np.float32)
