@@ -95,15 +95,21 @@ def secret_spans(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """An array of ``(kind, start, end)``, ordered by start and then by kind as listed.
 
     Matches of one kind are leftmost and do not overlap; different kinds may. The allow-list suppresses
-    candidates of the character classes only: a known shape is always reported.
+    candidates of the character classes only: a known shape is always reported. Its span is the secret alone or,
+    with ``whole_matches``, all that its pattern matched, such as the name to which the secret is assigned.
     """
 
     def shaped(shape: Shape) -> Column:
-        return F.filter(_locate(text, shape.pattern, shape.group), lambda m: F.length(m.value) >= shape.min_length)
+        secrets = _locate(text, shape.pattern, shape.group)
+        if whole_matches and shape.group:
+            matches = F.regexp_extract_all(text, F.lit(shape.pattern), 0)
+            secrets = F.zip_with(secrets, matches, lambda m, whole: m.withField("start", m.end - F.length(whole)))
+        return F.filter(secrets, lambda m: F.length(m.value) >= shape.min_length)
 
     def random_looking(characters: CharacterClass) -> Column:
         def is_secret(match: Column) -> Column:

@@ -30,7 +30,7 @@ def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", "(?ai)" + assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,13 @@ def test_shapes_equal_plain_regular_expressions(spark, tmp_path):
     assert min(seen[kind] for kind in ("assign", "access", "hex")) > 3
 
 
+def test_a_reported_assignment_begins_with_its_name_but_only_the_value_has_to_be_long(spark, tmp_path):
+    docs = documents(spark, ['😀 Token = "made.up.value"', "password = made.up.val", "secret=0000000000000000"])
+    rows = by_id(secret_report(spark, folder_of(tmp_path, documents=docs)))
+    assert [rows[i].spans for i in range(3)] == ["assign:2:24", "", "assign:0:23,hex:7:23"]
+    assert list(map(tuple, by_id(scan_secrets(docs))[0].spans)) == [("assign", 11, 24)]
+
+
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_incremental_entropy_equals_recounting_every_window(spark, characters):
     draw, width = random.Random(0), characters.window
