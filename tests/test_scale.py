@@ -1,12 +1,16 @@
 """The properties that let the jobs scale: what is read, what is broadcast, and how hot keys are spread."""
 
+import re
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from skyclass.functions.numbers import rounded, rounded_column
 from skyclass.jobs import bayes, cleaning, features, forecasts, locations, profiles, trees, uploads
+from skyclass.layout import Layout
+from skyclass.operators.classifiers import KINDS, fit_classifier, full_scores
 from skyclass.operators.evaluation import confusion_matrix
 from skyclass.operators.joins import lookup
 from skyclass.operators.running import running_totals
@@ -15,6 +19,8 @@ from skyclass.sources.workspace import stage
 from skyclass.streaming.runner import merge_copies
 from tests.support import assert_rows, plan_of, table, tuples
 
+LINE = Layout(("x",), "kind")
+
 
 @pytest.fixture
 def cluster_like(spark, monkeypatch):
@@ -26,6 +32,20 @@ def cluster_like(spark, monkeypatch):
     return session
 
 
+def examples(spark, n_classes=3):
+    """3,000 rows in one partition. Each class is a stretch of ``x``."""
+    return spark.range(0, 3000, 1, 1).selectExpr("sqrt(id) AS x", f"string(id * {n_classes} div 3000) AS kind")
+
+
+def repeated_per_element(rows):
+    """The bodies of the lambdas in the optimised plan, as one text."""
+    plan, bodies = rows._jdf.queryExecution().optimizedPlan().toString(), []
+    for opening in re.finditer(r"lambdafunction(?=\()", plan):
+        depths = accumulate({"(": 1, ")": -1}.get(character, 0) for character in plan[opening.end() :])
+        bodies.append(plan[opening.end() :][: list(depths).index(0)])
+    return " ".join(bodies)
+
+
 def skewed(spark):
     """A third of the rows have the key 0 and another third no key."""
     return spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
@@ -126,3 +146,17 @@ def test_fitted_steps_apply_without_a_shuffle_or_python(spark, odd_dir, job):
 def test_no_cross_join_and_no_window_over_the_rows(spark, odd_dir, job):
     plan = plan_of(job(spark, odd_dir))
     assert not any(word in plan for word in ("CartesianProduct", "NestedLoop", "Window", "SinglePartition"))
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_full_scores_ask_the_model_once_per_row_and_not_once_per_class(spark, kind):
+    model = fit_classifier(examples(spark), LINE, kind)
+    repeated = repeated_per_element(full_scores(model, examples(spark), ["2", "0", "1"]))
+    assert repeated and not any(word in repeated for word in ("UDF", "aggregate("))
+
+
+def test_the_quick_rounding_gives_the_bits_of_the_slow_one(spark):
+    ties = "(id + 0.5D) / 1e10D, (id * 9999991 + 0.5D) / 1e10D"
+    odd = "double(NULL), double('nan'), double('inf'), -0.0D, -1e-12D, 1e300D"
+    values = spark.range(-20_000, 20_000).selectExpr(f"explode(array(sin(id), id / 7D, {ties}, {odd})) AS x")
+    assert values.where(f"NOT (string({rounded_column('x')}) <=> string({rounded('x')}))").count() == 0
