@@ -160,3 +160,9 @@ def test_the_quick_rounding_gives_the_bits_of_the_slow_one(spark):
     odd = "double(NULL), double('nan'), double('inf'), -0.0D, -1e-12D, 1e300D"
     values = spark.range(-20_000, 20_000).selectExpr(f"explode(array(sin(id), id / 7D, {ties}, {odd})) AS x")
     assert values.where(f"NOT (string({rounded_column('x')}) <=> string({rounded('x')}))").count() == 0
+
+
+def test_posteriors_add_up_their_odds_once_per_row(spark):
+    model = fit_classifier(examples(spark), LINE, "naive_bayes")
+    repeated = repeated_per_element(model.probabilities(examples(spark)))
+    assert "EXP(" in repeated and "aggregate(" not in repeated
