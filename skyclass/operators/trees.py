@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -26,6 +27,7 @@ from skyclass.operators.splitting import SEED
 from skyclass.operators.tree_nodes import FittedTrees, Node, read_nodes
 from skyclass.operators.vectors import assemble
 from skyclass.sources import files
+from skyclass.sources.workspace import stage_in_pieces, temporary_stages
 
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
@@ -33,6 +35,9 @@ MAX_DEPTH = 5
 MAX_BINS = 32
 N_TREES = 20
 
+# Spark ML caches each task's rows as one block of objects, some twenty times their size on disk.
+MAX_TASK_ROWS = 500_000
+
 _LEARNERS = {
     DECISION_TREE: (DecisionTreeClassifier, DecisionTreeClassificationModel, {}),
     RANDOM_FOREST: (
@@ -43,6 +48,17 @@ _LEARNERS = {
 }
 
 
+@contextmanager
+def _in_small_tasks(rows: DataFrame, layout: Layout, n_rows: int) -> Iterator[DataFrame]:
+    """All the rows, in tasks of at most ``MAX_TASK_ROWS``. If they already are, they stay as they lie."""
+    crowded = rows.groupBy(F.spark_partition_id()).count().where(F.col("count") > MAX_TASK_ROWS)
+    if n_rows <= MAX_TASK_ROWS or crowded.isEmpty():
+        yield rows
+        return
+    with temporary_stages(rows.sparkSession):
+        yield stage_in_pieces(rows.select(*map(quoted, layout.content)), MAX_TASK_ROWS)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted tree or forest. ``model`` is ``None`` if there were no rows; it then predicts null.
@@ -73,11 +89,12 @@ class TreeModel:
         label = (F.array_position(constant(classes), F.col(quoted(layout.target))) - 1).cast("double")
         # Declaring the classes spares the learner a pass, and it insists on at least two.
         declared = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-        examples = assemble(rows, layout.features, "_features").select(
-            "_features", label.alias("_label", metadata=declared)
-        )
         settings = {"maxDepth": MAX_DEPTH, "maxBins": MAX_BINS, "seed": SEED, **defaults, **params}
-        model = learner(featuresCol="_features", labelCol="_label", **settings).fit(examples)
+        with _in_small_tasks(rows, layout, sum(class_sizes.values())) as pieces:
+            examples = assemble(pieces, layout.features, "_features").select(
+                "_features", label.alias("_label", metadata=declared)
+            )
+            model = learner(featuresCol="_features", labelCol="_label", **settings).fit(examples)
         return cls(rows.sparkSession, kind, layout.features, class_sizes, model)
 
     @property

@@ -15,17 +15,20 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import partial, wraps
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyclass.parallel import concurrently
 from skyclass.sources import files
-from skyclass.sources.tables import write_table
+from skyclass.sources.tables import read_parts, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_BYTES = 8 * 2**20
 
+_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "1g"}
+
 log = logging.getLogger(__name__)
 _scratch: dict[str, files.TemporaryFolder] = {}
 _scratch_lock = threading.Lock()
@@ -87,6 +90,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
+def stage_in_pieces(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Stage ``rows`` so that no task reads more than ``max_rows`` of them. Nothing is shuffled.
+
+    Spark packs small files into one task, and only a session's settings can stop that. The table is
+    therefore read by a copy of the session.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    rows.write.option("maxRecordsPerFile", max_rows).parquet(path)
+    reader = spark.newSession()
+    for name, value in {**spark.conf.getAll, **_TASK_PER_FILE}.items() - reader.conf.getAll.items():
+        reader.conf.set(name, value)
+    # In the order of their names, so that files of equal size go to the same tasks in every run.
+    pieces = sorted(map(unquote, spark.read.schema(rows.schema).parquet(path).inputFiles()))
+    return read_parts(reader, pieces, rows.schema)
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the files behind a stored table are small enough to broadcast, or to sort in one task."""
     uris = table.inputFiles()

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from skyclass.functions.numbers import rounded, rounded_column
@@ -166,3 +167,21 @@ def test_posteriors_add_up_their_odds_once_per_row(spark):
     model = fit_classifier(examples(spark), LINE, "naive_bayes")
     repeated = repeated_per_element(model.probabilities(examples(spark)))
     assert "EXP(" in repeated and "aggregate(" not in repeated
+
+
+@pytest.mark.parametrize("kind", ["decision_tree", "random_forest"])
+def test_trees_learn_from_all_rows_in_tasks_of_bounded_size(spark, monkeypatch, kind):
+    fit, task_sizes = Estimator.fit, []
+
+    def watching(learner, rows):
+        task_sizes.append(sorted(Counter(tuples(rows.select(F.spark_partition_id()))).values()))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(Estimator, "fit", watching)
+    rows, settings = examples(spark), spark.conf.getAll
+    whole = fit_classifier(rows, LINE, kind)
+    monkeypatch.setattr("skyclass.operators.trees.MAX_TASK_ROWS", 140, raising=False)
+    first, second = (fit_classifier(rows, LINE, kind) for _ in range(2))
+    assert task_sizes == [[3000], [60, *[140] * 21], [60, *[140] * 21]] and spark.conf.getAll == settings
+    assert first.nodes == second.nodes and first.predict(rows).where("predicted = kind").count() > 2900
+    assert kind == "random_forest" or first.nodes == whole.nodes
