@@ -4,8 +4,10 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.ml import Estimator
 
 from skyclass.jobs.weather import CLASS
 from skyclass.sources.tables import read_table
@@ -162,6 +164,22 @@ def test_retrained_forests_depend_on_the_readings_but_not_on_their_batches(spark
     assert len(list((tmp_path / "batches" / "history").glob("0*"))) == 1
 
 
+def test_only_one_forest_at_a_time_caches_its_rows(spark, arrivals, tmp_path, monkeypatch):
+    fit, times = Estimator.fit, []
+
+    def timed(learner, rows):
+        began, model = time.monotonic(), fit(learner, rows)
+        times.append((began, time.monotonic()))
+        return model
+
+    monkeypatch.setattr(Estimator, "fit", timed)
+    days = enumerate(odd_tables.plain_days(random.Random(1), 60, 2024))
+    readings = [(i, 1, 1, datetime(2024 + i % 3, 3, 9, tzinfo=UTC), *day) for i, day in days]
+    arrivals.deliver_rows("incoming_readings", 0, readings)
+    assert learning.stream_retrain_forest(spark, arrivals.data_dir, tmp_path / "forests").count() == 60
+    assert len(times) == 3 and all(earlier[1] <= later[0] for earlier, later in pairwise(sorted(times)))
+
+
 def test_retrained_forest_beats_guessing(spark, sample_dir):
     predictions = learning.stream_retrain_forest(spark, sample_dir)
     readings = read_table(spark, sample_dir, "incoming_readings").select("reading_id", CLASS).distinct()
