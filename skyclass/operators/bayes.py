@@ -20,6 +20,7 @@ from skyclass.layout import ArrayLayout, Layout
 from skyclass.operators.feature_arrays import per_position
 from skyclass.operators.joins import lookup
 from skyclass.operators.labels import class_map
+from skyclass.operators.vectors import feature_array
 from skyclass.sources import files
 from skyclass.sources.workspace import stage
 
@@ -113,10 +114,10 @@ class NaiveBayes:
 def _log_scores(classes: Column, features: Sequence[str]) -> Column:
     """One score for each ``(prior, weights)``. The model is data, so the expression does not grow with its classes."""
 
-    def score(own: Column) -> Column:
-        return sum((F.col(quoted(name)) * own.weights[i] for i, name in enumerate(features)), own.prior)
+    def scores(x: Column) -> Column:
+        return F.transform(classes, lambda own: sum((x[i] * own.weights[i] for i in range(len(features))), own.prior))
 
-    return F.transform(classes, score)
+    return let(feature_array(features), scores)
 
 
 def _choose(scored: DataFrame, classes: Column, out: str, probability: str | None) -> DataFrame:

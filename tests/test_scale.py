@@ -185,3 +185,10 @@ def test_trees_learn_from_all_rows_in_tasks_of_bounded_size(spark, monkeypatch,
     assert task_sizes == [[3000], [60, *[140] * 21], [60, *[140] * 21]] and spark.conf.getAll == settings
     assert first.nodes == second.nodes and first.predict(rows).where("predicted = kind").count() > 2900
     assert kind == "random_forest" or first.nodes == whole.nodes
+
+
+@pytest.mark.parametrize("n_classes", [3, 150])
+def test_naive_bayes_computes_each_feature_once_per_row(spark, n_classes):
+    rows = examples(spark, n_classes)
+    model = fit_classifier(rows, LINE, "naive_bayes")
+    assert "SQRT" not in repeated_per_element(model.raw_scores(rows).select("raw_scores"))
