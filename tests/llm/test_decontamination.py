@@ -57,6 +57,20 @@ def test_recall_against_checking_every_item_in_every_document(spark):
     assert len(found) >= 0.97 * len(everything)
 
 
+def test_documents_outside_the_fitted_sample_are_searched_as_well(spark):
+    items = [prose(1_000 + i, 30) for i in range(40)]
+    texts = [f"{prose(i, 20)} {reworded(item, 4)} {prose(500 + i, 10)}" for i, item in enumerate(items)]
+    benchmark = table(spark, BENCHMARK, list(enumerate(items)))
+    leaks = find_leaks(documents(spark, texts), benchmark, retrieval=Retrieval(fit_passages=3))
+    everything = {
+        (doc_id, item_id)
+        for doc_id, text in enumerate(map(str.split, texts))
+        for item_id, item in enumerate(map(str.split, items))
+        if plainly_leaks(item, text)
+    }
+    assert len(everything & set(tuples(leaks.select("doc_id", "item_id")))) >= 0.97 * len(everything) > 38
+
+
 def test_ten_thousand_items_need_no_more_passes_than_forty(spark, monkeypatch):
     monkeypatch.setattr(bloom, "MAX_BITS", 2**16)
     items = [(i, prose(1_000 + i, 30)) for i in range(10_000)]
